@@ -51,8 +51,3 @@ def spaced_text(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The distinct lower-case words of a text or comma-joined list, sorted."""
     return F.sort_array(F.array_distinct(F.array_remove(F.split(F.lower(spaced_text(text)), r"\s+"), "")))
-
-
-def prefixed(prefix: str, values: Column) -> Column:
-    """Each value as ``prefix=value``, which keeps equal values of different columns apart."""
-    return F.transform(values, lambda value: F.concat(F.lit(f"{prefix}="), value))

@@ -6,7 +6,9 @@ predicates say so without ``coalesce``, which would keep them from reaching the
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,6 +38,11 @@ def abandoned_or_finished(abandoned_pct: int, finished_pct: int) -> Column:
     return pct_at_most(abandoned_pct) | pct_at_least(finished_pct)
 
 
-def within_days(days: int, last_day: Column) -> Column:
+def latest_day(log: DataFrame) -> Column:
+    """The latest date of ``log``, as a subquery."""
+    return log.agg(F.max("last_watch_dt")).scalar()
+
+
+def within_days(days: int, last_day: Column | dt.date | None) -> Column:
     """Rows of the ``days`` calendar days that end on ``last_day``, and any later ones."""
-    return F.col("last_watch_dt") > F.date_sub(last_day, days)
+    return F.col("last_watch_dt") > F.date_sub(F.lit(last_day), days)

@@ -31,9 +31,10 @@ class FactorModel(Model):
 
     def lists(self, users: DataFrame, n: int) -> DataFrame:
         """A user whom the model doesn't know has a zero vector, and so gets the items with the most bias."""
-        vectors = users.select("user_id").join(self.user_factors, "user_id", "left").fillna({"bias": 0.0})
-        vectors = vectors.withColumn("factors", F.coalesce("factors", F.array_repeat(F.lit(0).cast("float"), self.width)))
-        return top_items(materialize(vectors), self.item_factors, n, self.barred)
+        zero = F.array_repeat(F.lit(0).cast("float"), self.width)
+        known = users.select("user_id").join(self.user_factors, "user_id", "left")
+        vectors = known.fillna({"bias": 0.0}).withColumn("factors", F.coalesce("factors", zero))
+        return top_items(vectors, self.item_factors, n, self.barred, most_users=users.count())
 
     def recommend(self, users: DataFrame, n: int) -> DataFrame:
         return to_ranked(self.lists(users, n))
@@ -66,7 +67,7 @@ class Factors(Recommender):
     exclude: str = "nothing"
     abandoned_pct: int = 5
     finished_pct: int = 95
-    passes: int = 4
+    passes: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -77,7 +78,7 @@ class Factors(Recommender):
         log = data.interactions
         learned = pct_at_least(self.pct_low) & pct_at_most(self.pct_high)
         weight = F.when(learned, watched_pct() / 100 if self.weighted else 1.0).otherwise(0.0)
-        watches = log.groupBy("user_id", "item_id").agg(F.log1p(F.sum(weight)).alias("weight"))
+        watches = materialize(log.groupBy("user_id", "item_id").agg(F.log1p(F.sum(weight)).alias("weight")))
         result = factorize(self._cells(watches, data), self.factors, self.passes, self.seed)
 
         rows, columns = result.rows.select("row.*", "factors"), result.columns.select("column.*", "bias", "factors")

@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.watches import within_days
+from reelrank.functions.watches import latest_day, within_days
 from reelrank.models.base import Model, Recommender
-from reelrank.operators.joins import pair_counts
 from reelrank.operators.ranking import RANKED_COLUMNS, STABLE_DECIMALS, best_first, top_n
-from reelrank.operators.similarity import nearest_items
+from reelrank.operators.similarity import nearest_items, watch_counts
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset
 
@@ -47,6 +46,6 @@ class ItemNeighbours(Recommender):
 
     def fit(self, data: Dataset) -> NeighbourModel:
         log = data.interactions
-        recent = log.where(within_days(self.days_back + 1, log.agg(F.max("last_watch_dt")).scalar()))
-        watched = materialize(pair_counts(recent))
+        recent = log.where(within_days(self.days_back + 1, latest_day(log)))
+        watched = materialize(watch_counts(recent))
         return NeighbourModel(nearest_items(watched, self.k, self.tolerance), watched)

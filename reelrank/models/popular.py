@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.watches import substantial, within_days
+from reelrank.functions.watches import latest_day, substantial, within_days
 from reelrank.models.base import Model, Recommender
 from reelrank.operators.cleaning import USER_FILLS
 from reelrank.operators.features import UNKNOWN
 from reelrank.operators.indexing import free_slots
-from reelrank.operators.joins import distinct_pairs, salted_join
+from reelrank.operators.joins import distinct_pairs, salted_join, spread
 from reelrank.operators.ranking import (
     RANKED_COLUMNS,
     best_first,
@@ -25,10 +25,6 @@ from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset
 
 
-def _last_day(rows: DataFrame) -> Column:
-    return rows.agg(F.max("last_watch_dt")).scalar()
-
-
 def _everyone() -> Column:
     """The segment key of the overall ranking; that of a real segment has one value per profile column."""
     return F.array().cast("array<string>")
@@ -52,7 +48,7 @@ class PopularModel(Model):
         return users.select("user_id", self.shared_list(n).alias("list")).select("user_id", "list.*")
 
     def recommend(self, users: DataFrame, n: int) -> DataFrame:
-        return to_ranked(self.lists(users, n))
+        return to_ranked(self.lists(spread(users, "user_id"), n))
 
     def rankings(self, users: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
         """The ``segment`` whose ranking each user takes, and the scores of each such ranking."""
@@ -80,7 +76,7 @@ class SegmentModel(Model):
         return fill_missing_lists(served.select("user_id", "list.*"))
 
     def recommend(self, users: DataFrame, n: int) -> DataFrame:
-        return to_ranked(self.lists(users, n))
+        return to_ranked(self.lists(spread(users, "user_id"), n))
 
     def rankings(self, users: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
         """As for ``PopularModel``. A segment that can't fill a list of ``n`` gives way to the overall ranking."""
@@ -140,7 +136,7 @@ class Popular(Recommender):
         return UnseenModel(model, data.interactions) if self.exclude_seen else model
 
     def _popularity(self, rows: DataFrame, data: Dataset) -> PopularModel | SegmentModel:
-        recent = rows.where(within_days(self.days, _last_day(rows)))
+        recent = rows.where(within_days(self.days, latest_day(rows)))
         return PopularModel(recent.groupBy("item_id").agg(F.count("*").alias("score")))
 
 
@@ -165,22 +161,25 @@ class SegmentPopular(Popular):
         segment = F.array(*map(self._label, self.segment))
 
         if self.shared_window:
-            counted = self._segmented(rows, _last_day(rows), profiles, segment)
+            last_days = None
+            earliest_end = latest_end = rows.agg(F.max("last_watch_dt")).first()[0]
         else:
             # Last days come from one row per user, so only recent rows have to meet the profiles.
             user_days = rows.groupBy("user_id").agg(F.max("last_watch_dt").alias("last_day"))
             by_segment = user_days.join(profiles, "user_id", "left").groupBy(segment.alias("segment"))
             last_days = materialize(by_segment.agg(F.max("last_day").alias("last_day")))
-            recent = self._segmented(rows, last_days.agg(F.min("last_day")).scalar(), profiles, segment)
-            counted = recent.join(last_days, "segment").where(within_days(self.days, F.col("last_day")))
-
-        scores = materialize(counted.groupBy("segment", "item_id").agg(F.count("*").alias("score")))
-        overall = super()._popularity(rows, data) if self.fall_back else None
-        return SegmentModel(scores, profiles, segment, overall)
-
-    def _segmented(self, rows: DataFrame, last_day: Column, profiles: DataFrame, segment: Column) -> DataFrame:
-        recent = rows.where(within_days(self.days, last_day)).select("user_id", "item_id", "last_watch_dt")
-        return salted_join(recent, profiles, ["user_id"]).withColumn("segment", segment)
+            earliest_end, latest_end = last_days.agg(F.min("last_day"), F.max("last_day")).first()
+
+        recent = rows.where(within_days(self.days, earliest_end)).select("user_id", "item_id", "last_watch_dt")
+        counted = salted_join(recent, profiles, ["user_id"]).withColumn("segment", segment)
+        if last_days is not None:
+            counted = counted.join(last_days, "segment").where(within_days(self.days, F.col("last_day")))
+        # No segment's window starts later than the overall one, so one count serves both rankings.
+        in_overall = F.count_if(within_days(self.days, latest_end)).alias("overall")
+        counts = materialize(counted.groupBy("segment", "item_id").agg(F.count("*").alias("score"), in_overall))
+        overall = counts.where(F.col("overall") > 0).groupBy("item_id").agg(F.sum("overall").alias("score"))
+        fallback = PopularModel(overall) if self.fall_back else None
+        return SegmentModel(counts.drop("overall"), profiles, segment, fallback)
 
     def _label(self, column: str) -> Column:
         fill = self.missing or str(USER_FILLS.get(column, UNKNOWN))

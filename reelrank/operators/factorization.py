@@ -51,10 +51,12 @@ class Factorization:
 def factorize(
     cells: DataFrame, rank: int, passes: int, seed: int = 0, max_broadcast: int = MAX_BROADCAST_NUMBERS
 ) -> Factorization:
-    """Factorize ``cells``: one ``weight`` for each distinct (``row``, ``column``), with keys of any type."""
+    """Factorize ``cells``: one ``weight`` for each distinct (``row``, ``column``), with keys of any type.
+
+    The cells are read more than once, so they should come from a stored table.
+    """
     if rank < 1 or passes < 1:
         raise ValueError("rank and passes must be at least 1")
-    cells = materialize(cells)
     totals = materialize(cells.groupBy("column").agg(F.sum("weight").alias("total"), F.count("*").alias("cells")))
     n_columns, n_cells, weight = totals.agg(F.count("*"), F.sum("cells"), F.sum("total")).first()
     weight = weight or 1.0
@@ -80,9 +82,9 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
 
 def _row_means(batch: pa.RecordBatch, keys: np.ndarray, factors: np.ndarray):
     """For packed rows, each factor's damped weighted means, with the cells' (row, column, weight)."""
-    row = pc.list_parent_indices(batch["keys"]).to_numpy()
-    column = np.searchsorted(keys, pc.list_flatten(batch["keys"]).to_numpy())
-    weight = pc.list_flatten(batch["weights"]).to_numpy()
+    row = pc.list_parent_indices(batch["cells"]).to_numpy()
+    key, weight = (field.to_numpy() for field in pc.list_flatten(batch["cells"]).flatten())
+    column = np.searchsorted(keys, key)
     totals = np.bincount(row, weight) + ROW_PRIOR
     return np.stack([np.bincount(row, weight * factor[column]) / totals for factor in factors]), (row, column, weight)
 
@@ -96,9 +98,8 @@ def _by_broadcast(
     """
     spark = cells.sparkSession
     key = F.xxhash64("column").alias("key")
-    packed_cells = F.sort_array(F.collect_list(F.struct(key, "weight")))
     by_row = cells.repartition(task_count(spark, n_cells, CELLS_PER_TASK), "row").groupBy("row")
-    packed = materialize(by_row.agg(packed_cells["key"].alias("keys"), packed_cells["weight"].alias("weights")))
+    packed = materialize(by_row.agg(F.collect_list(F.struct(key, "weight")).alias("cells")))
     keys, scale = (values.to_numpy() for values in columns.select(key, "scale").toArrow().sort_by("key").columns)
 
     def column_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,19 +115,23 @@ def _by_broadcast(
             means, _ = _row_means(batch, *shared.value)
             yield pa.record_batch({"row": batch["row"], "factors": to_vectors(means.T.astype(np.float32))})
 
+    @F.arrow_udf("array<float>")
+    def column_factors(column_key: pa.Array, column_scale: pa.Array) -> pa.Array:
+        known_keys, scaled = shared.value
+        found = scaled[:, np.searchsorted(known_keys, column_key.to_numpy())]
+        return to_vectors((found / column_scale.to_numpy() ** 2).T.astype(np.float32))
+
     basis = np.random.default_rng(seed).standard_normal((rank, len(keys)))
+    shared = spark.sparkContext.broadcast((keys, basis * scale))
     for _ in range(passes):
-        shared = spark.sparkContext.broadcast((keys, basis * scale))
         basis = sum_pieces(packed.drop("row").mapInArrow(column_sums, PIECE_SCHEMA), basis.shape) * scale
-        basis = _whitening(basis @ basis.T).T @ basis
         shared.destroy()
+        shared = spark.sparkContext.broadcast((keys, _whitening(basis @ basis.T).T @ basis * scale))
 
-    shared = spark.sparkContext.broadcast((keys, basis * scale))
     rows = materialize(packed.mapInArrow(row_factors, f"row {dict(cells.dtypes)['row']}, factors array<float>"))
+    columns = materialize(columns.select("column", "bias", column_factors(key, "scale").alias("factors")))
     shared.destroy()
-    vectors = pa.table({"key": keys, "factors": to_vectors((basis / scale).T.astype(np.float32))})
-    with_vectors = columns.withColumn("key", key).join(spark.createDataFrame(vectors), "key")
-    return Factorization(rows, materialize(with_vectors.select("column", "bias", "factors")))
+    return Factorization(rows, columns)
 
 
 def _by_joins(cells: DataFrame, columns: DataFrame, rank: int, passes: int, seed: int) -> Factorization:

@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import list_entries, spaced_text
+from reelrank.functions.text import list_entries, spaced_text, words
 from reelrank.operators.profiling import value_counts
+from reelrank.sources.scratch import materialize
 
 # The catalogue columns that hold comma-joined lists.
 LIST_COLUMNS = ("genres", "countries", "studios", "directors", "actors", "keywords")
 
 UNKNOWN = "unknown"
 MAX_INDICATORS = 2_000
+MAX_TOKENS = 256
 
 
 def category(name: str) -> Column:
@@ -76,6 +78,10 @@ class Indicator:
         """1 where the category has this value, else 0."""
         return F.col(self.column).cast("string").eqNullSafe(self.value).cast("int")
 
+    def stored(self) -> Column:
+        """The column in an encoded table. Its name comes from the data, so it has to be quoted."""
+        return F.col("`" + self.name.replace("`", "``") + "`")
+
 
 @dataclass(frozen=True)
 class OneHot:
@@ -103,3 +109,72 @@ class OneHot:
     def transform(self, table: DataFrame) -> DataFrame:
         """``table`` with the indicator columns appended."""
         return table.select("*", *(indicator.flag().alias(indicator.name) for indicator in self.indicators))
+
+
+@dataclass(frozen=True)
+class FeatureEncoder:
+    """Turns columns of the profiles or the catalogue into one array of numbers for a learner.
+
+    Numbers and vectors (of the given ``widths``) come first, missing ones as 0. Then comes a flag for each
+    (column, token) of the ``vocabulary``, a token being a category's label or one of a text's words.
+    """
+
+    table: DataFrame
+    widths: Mapping[str, int]
+    categorical: Sequence[str]
+    text: Sequence[str]
+    vocabulary: Sequence[tuple[str, str]]
+
+    @classmethod
+    def fit(
+        cls,
+        table: DataFrame,
+        key: str,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        text: Sequence[str],
+        max_tokens: int = MAX_TOKENS,
+    ) -> FeatureEncoder:
+        """An encoder of those columns whose vocabulary is the ``max_tokens`` tokens that most rows have."""
+        vectors = {name for name, kind in table.dtypes if kind.startswith("array")}
+        numbers = [(F.col(n) if n in vectors else F.array(n)).cast("array<float>").alias(n) for n in numeric]
+        prepared = table.select(key, *numbers, *categorical, *(words(F.col(name)).alias(name) for name in text))
+        prepared = materialize(prepared) if text or vectors else prepared
+        widths = {n: prepared.agg(F.max(F.array_size(n))).first()[0] or 0 if n in vectors else 1 for n in numeric}
+
+        tokens = {name: F.array(category(name)) for name in categorical} | {name: F.col(name) for name in text}
+        vocabulary = []
+        if tokens:
+            by_column = F.explode(F.map_from_arrays(F.lit(list(tokens)), F.array(*tokens.values())))
+            counts = prepared.select(by_column).select("key", F.explode("value")).groupBy("key", "col").count()
+            commonest = counts.orderBy(F.desc("count"), "key", "col").limit(max_tokens)
+            vocabulary = sorted((row.key, row.col) for row in commonest.collect())
+        return cls(prepared, widths, categorical, text, vocabulary)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of ``table`` that are encoded."""
+        return [*self.widths, *self.categorical, *self.text]
+
+    def filled(self) -> dict[str, Column]:
+        """Each of those columns with a stand-in for a missing value."""
+        zeros = {name: F.array_repeat(F.lit(0).cast("float"), width) for name, width in self.widths.items()}
+        return {
+            **{name: F.when(F.get(name, 0).isNull(), zero).otherwise(F.col(name)) for name, zero in zeros.items()},
+            **{name: category(name) for name in self.categorical},
+            **{name: F.coalesce(name, F.array()) for name in self.text},
+        }
+
+    def features(self) -> Column:
+        """The array for a row that has the columns of ``table``."""
+        values = self.filled()
+        flags = (
+            F.array_contains(values[name], token) if name in self.text else values[name] == token
+            for name, token in self.vocabulary
+        )
+        return F.concat(*(values[name] for name in self.widths), F.array(*flags).cast("array<float>"))
+
+    def features_of_unknown(self) -> Column:
+        """The array for an id that ``table`` lacks."""
+        flags = [name in self.categorical and token == UNKNOWN for name, token in self.vocabulary]
+        return F.lit([False] * sum(self.widths.values()) + flags).cast("array<float>")

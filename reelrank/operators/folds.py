@@ -104,8 +104,8 @@ class Folds:
     def train_audience(self) -> tuple[DataFrame, DataFrame]:
         """Per fold, the distinct train users of each item (``item_users``) and in all (``all_users``)."""
         return (
-            self._count_per_fold(self._first_days, "first_day", ["item_id"], "item_users"),
-            self._count_per_fold(self._first_day_of("user_id", "first_day"), "first_day", [], "all_users"),
+            self._count_per_fold(self._first_days("user_id", "item_id"), "first_day", ["item_id"], "item_users"),
+            self._count_per_fold(self._first_days("user_id"), "first_day", [], "all_users"),
         )
 
     def _start_array(self) -> Column:
@@ -117,7 +117,7 @@ class Folds:
     def _period_rows(self) -> DataFrame:
         day = F.col("last_watch_dt")
         tested = (day >= self.starts[0]) & (day < self.periods[-1][1]) if self.periods else F.lit(False)
-        latest_start = F.array_max(F.filter(self._start_array(), lambda start: start <= day))
+        latest_start = F.coalesce(*(F.when(day >= start, start) for start in reversed(self.starts)), day)
         return self.log.where(tested).withColumn("fold_start", latest_start)
 
     def _count_per_fold(self, rows: DataFrame, day: str, keys: list[str], name: str) -> DataFrame:
@@ -126,34 +126,28 @@ class Folds:
         daily = rows.groupBy(day, *keys).count().withColumn("fold_start", F.explode(later_starts))
         return daily.groupBy("fold_start", *keys).agg(F.sum("count").alias(name))
 
-    @cached_property
-    def _first_days(self) -> DataFrame:
-        pairs = self._any_train().groupBy("user_id", "item_id")
-        return materialize(pairs.agg(F.min("last_watch_dt").alias("first_day")))
-
-    def _first_day_of(self, key: str, name: str) -> DataFrame:
-        return self._any_train().groupBy(key).agg(F.min("last_watch_dt").alias(name))
+    def _first_days(self, *keys: str) -> DataFrame:
+        return self._any_train().groupBy(*keys).agg(F.min("last_watch_dt").alias("first_day"))
 
     @cached_property
     def _judged_pairs(self) -> DataFrame:
         """Each fold's test pairs with their ``n_rows`` and their ``fate`` under the filters."""
-
-        def known(since: str) -> Column:
-            return F.coalesce(F.col(since) < F.col("fold_start"), F.lit(False))
-
-        fate = (
-            F.when(~known("user_since") & self.filters.new_users, "new_user")
-            .when(~known("item_since") & self.filters.new_items, "new_item")
-            .when(known("first_day") & self.filters.seen_pairs, "seen")
-            .otherwise("kept")
-        )
-        pairs = self._period_rows().groupBy("fold_start", "user_id", "item_id").agg(F.count("*").alias("n_rows"))
-        dated = (
-            pairs.join(self._first_days, ["user_id", "item_id"], "left")
-            .join(materialize(self._first_day_of("item_id", "item_since")), "item_id", "left")
-            .join(self._first_day_of("user_id", "user_since"), "user_id", "left")
-        )
-        return materialize(dated.select(*pairs.columns, fate.alias("fate")))
+        known = F.coalesce(F.col("first_day") < F.col("fold_start"), F.lit(False))
+
+        def judge(pairs: DataFrame, first_days: DataFrame, dropped: Column, fate: str) -> DataFrame:
+            dated = pairs.join(first_days, first_days.columns[:-1], "left")
+            return dated.withColumn("fate", F.when(dropped, fate).otherwise(F.col("fate"))).drop("first_day")
+
+        tested = self._period_rows().groupBy("fold_start", "user_id", "item_id")
+        judged = tested.agg(F.count("*").alias("n_rows"), F.lit("kept").alias("fate"))
+        # The filters are applied last to first, so that the first one to drop a pair has the last word.
+        if self.filters.seen_pairs:
+            judged = judge(judged, self._first_days("user_id", "item_id"), known, "seen")
+        if self.filters.new_items:
+            judged = judge(judged, materialize(self._first_days("item_id")), ~known, "new_item")
+        if self.filters.new_users:
+            judged = judge(judged, self._first_days("user_id"), ~known, "new_user")
+        return materialize(judged)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import spread
 from reelrank.sources.scratch import materialize
 
 INDEX_BUCKETS = 16_384
@@ -56,23 +57,24 @@ def free_slots(
         F.sort_array(F.collect_set(F.col("slot").cast("bigint"))).alias("slots")
     )
     in_order = Window.partitionBy("user_id").orderBy("start")
-    so_far = F.sum(F.size("slots")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    in_all = F.sum(F.size("slots")).over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    size = F.size("slots")
+    so_far = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_all = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     spans = (
-        users.join(blocks, "user_id", "left")
+        spread(users, "user_id")
+        .join(spread(blocks, "user_id"), "user_id", "left")
         .withColumn("slots", F.coalesce("slots", F.array()))
-        .withColumns(
-            {"before": so_far - F.size("slots"), "end": F.lead("start").over(in_order) - so_far, "taken": in_all}
-        )
-    )
-    position, before = F.col("position"), F.col("before")
-    has_begun = (before == 0) | (position >= F.col("start") - before)
-    is_open = F.col("end").isNull() | (position < F.col("end"))
-    slot = F.aggregate("slots", position + before, lambda free, used: free + (used <= free).cast("bigint"))
-    return (
-        spans.withColumn("position", F.explode(positions(F.col("taken"))))
-        .where(has_begun & is_open)
-        .select(*users.columns, "position", slot.alias("slot"))
+        .withColumns({"before": so_far - size, "end": F.lead("start").over(in_order) - so_far, "taken": in_all})
     )
+    before, end = F.col("before"), F.col("end")
+
+    def in_span(position: Column) -> Column:
+        return ((before == 0) | (position >= F.col("start") - before)) & (end.isNull() | (position < end))
+
+    def step_over(free: Column, used: Column) -> Column:
+        return F.when(used <= free, free + 1).otherwise(free)
+
+    def with_slot(position: Column) -> Column:
+        return F.struct(position.alias("position"), F.aggregate("slots", position + before, step_over).alias("slot"))
+
+    return spans.select(*users.columns, F.inline(F.transform(F.filter(positions(F.col("taken")), in_span), with_slot)))

@@ -13,6 +13,19 @@ HOT_SHARE = 0.01
 _PROBE_FRACTION = 0.02
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` over all shuffle partitions, by ``keys`` if given, ahead of a step that does much per row.
+
+    Left to itself Spark sizes tasks by their input, and would give one task millions of narrow user rows
+    that then grow a hundredfold.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key, spreading each hot key over all shuffle partitions.
 
@@ -23,13 +36,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     fingerprint = F.xxhash64(*keys)
     probe = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
     is_hot = fingerprint.isin(probe.freqItems(["key"], HOT_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(rows)
     # Neither ingredient depends on row order, so a retried task sends each row where it went before.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     aligned = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     return (
-        rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         .join(aligned.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
         .drop("_salt")
     )

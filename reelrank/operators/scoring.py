@@ -107,6 +107,7 @@ def top_items(
     *,
     decimals: int | None = None,
     recall: float | None = None,
+    most_users: int | None = None,
     items_per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
     """The list of each user's ``n`` best-scored items, leaving out the pairs of ``barred``.
@@ -114,10 +115,13 @@ def top_items(
     Scores are compared as they are, or rounded to ``decimals``. With ``recall``, the search is approximate:
     a random probe of users is scored against all items, and the others only against as many of the most
     promising items as hold that share of the probe's results. Returned scores are always the true ones.
+
+    ``most_users`` is a bound on the number of users, which saves counting them.
     """
     kinds = dict(user_factors.dtypes + item_factors.dtypes)
     schema = f"user_id {kinds['user_id']}, item_ids array<{kinds['item_id']}>, scores array<double>"
-    shards = task_count(user_factors.sparkSession, user_factors.count(), USERS_PER_SHARD)
+    n_users = user_factors.count() if most_users is None else most_users
+    shards = task_count(user_factors.sparkSession, n_users, USERS_PER_SHARD)
     blocks = max(1, math.ceil(item_factors.count() / items_per_block))
     shard_of_user = F.pmod(F.hash("user_id"), F.lit(shards))
     block_of_item = F.pmod(F.hash("item_id"), F.lit(blocks))

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import spread
+
 
 def ordered_sequences(events: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
     """One row per key with all its values in the array ``name``: by time, then by value, repeats kept.
 
     The result itself holds a key's whole history in one row. The sorting is still spread out: each of a
-    key's days is sorted on its own, and the last step only joins finished pieces end to end. Where a
+    key's months is sorted on its own, and the last step only joins finished pieces end to end. Where a
     history may outgrow a row, use ``ordered_chunks``.
     """
     in_order = F.sort_array(F.collect_list(F.struct(time, value)))[value]
-    days = events.groupBy(key, F.to_date(time).alias("day")).agg(in_order.alias("piece"))
-    pieces = F.sort_array(F.collect_list(F.struct("day", "piece")))["piece"]
-    return days.groupBy(key).agg(F.flatten(pieces).alias(name))
+    by_month = spread(events.withColumn("month", F.trunc(time, "month")), key, "month").groupBy(key, "month")
+    pieces = F.sort_array(F.collect_list(F.struct("month", "piece")))["piece"]
+    return by_month.agg(in_order.alias("piece")).groupBy(key).agg(F.flatten(pieces).alias(name))
 
 
 def ordered_chunks(events: DataFrame, key: str, time: str, value: str, name: str, length: int) -> DataFrame:

@@ -14,9 +14,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import pair_counts
 from reelrank.operators.ranking import STABLE_DECIMALS, best_first, top_n
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
@@ -27,20 +29,25 @@ PRODUCTS_PER_TASK = 500_000_000
 # With a tolerance, only users with more items than this have their weakest products skipped.
 HEAVY_USER_ITEMS = 100
 
+_BUNDLES_PER_SHARD = 64
 _ITEMS_PER_BATCH = 64
 
 
-def _unit_vectors(counts: DataFrame, user_sizes: DataFrame, tolerance: float) -> DataFrame:
+def watch_counts(log: DataFrame) -> DataFrame:
+    """The distinct (user, item) with their ``n_rows``, and the user's number of items as ``user_items``."""
+    return pair_counts(log).withColumn("user_items", F.count("*").over(Window.partitionBy("user_id")))
+
+
+def _unit_vectors(counts: DataFrame, n_items: int, tolerance: float) -> DataFrame:
     """The non-zero entries (``weight``) of each item's normalized vector, with the ``floor`` for partners.
 
     A user's entries all have one sign, which cancels in every product, so it is dropped. An item may skip
     its heavy users' entries below ``tolerance`` / (its own weight on those users): the skipped products then
     add up to less than ``tolerance`` for any neighbour.
     """
-    n_items = counts.agg(F.count_distinct("item_id")).scalar()
     weight, heavy = F.col("weight"), F.col("user_items") > HEAVY_USER_ITEMS
-    tf_idf = F.sqrt("n_rows") * F.abs(F.log(n_items) - F.log(F.col("user_items") + 1))
-    entries = materialize(counts.join(user_sizes, "user_id").withColumn("weight", tf_idf).where(weight > 0))
+    tf_idf = F.sqrt("n_rows") * F.abs(F.log(F.lit(n_items)) - F.log(F.col("user_items") + 1))
+    entries = counts.withColumn("weight", tf_idf).where(weight > 0)
     items = entries.groupBy("item_id").agg(
         F.sqrt(F.sum(weight * weight)).alias("norm"), F.sum(F.when(heavy, weight)).alias("on_heavy")
     )
@@ -85,19 +92,19 @@ def nearest_items(
 ) -> DataFrame:
     """Each item's ``k`` most similar items, itself among them: ``item_id, rank, neighbour_id, similarity``.
 
-    ``counts`` has ``n_rows`` for each distinct (user, item). A user weighs sqrt(n_rows) * (ln(all items) -
+    ``counts`` is a stored table of ``watch_counts``. A user weighs sqrt(n_rows) * (ln(all items) -
     ln(1 + the user's items)) in an item's vector. Results are exact by default. With a ``tolerance``, heavy
     users' products are skipped as far as no similarity can fall short of the true one by more than that.
     """
-    user_sizes = counts.groupBy("user_id").agg(F.count("*").alias("user_items"))
-    rows, products = user_sizes.agg(F.sum("user_items"), F.sum(F.pow("user_items", 2))).first()
+    by_item = counts.groupBy("item_id").agg(F.count("*").alias("rows"), F.sum("user_items").alias("products"))
+    n_items, rows, products = by_item.agg(F.count("*"), F.sum("rows"), F.sum("products")).first()
     shards = math.ceil((rows or 1) / rows_per_shard)
     blocks = math.ceil(task_count(counts.sparkSession, products or 0, PRODUCTS_PER_TASK) / shards)
     # With one shard a task's sums are final, and it can keep the best ones only.
     keep = k if shards == 1 else None
 
     def cosines(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
+        shard = pa.Table.from_struct_array(pc.list_flatten(pa.Table.from_batches(batches)["entries"]))
         ids, item = np.unique(shard["item_id"].to_numpy(), return_inverse=True)
         in_block = np.flatnonzero(item % blocks == key[0].as_py() % blocks)
         for some in batched(_cosine_rows(shard, item, in_block), _ITEMS_PER_BATCH):
@@ -108,11 +115,15 @@ def nearest_items(
             similarity = np.concatenate(list(map(np.take, sums, kept)), dtype=float)
             yield pa.record_batch({"item_id": item_ids, "neighbour_id": neighbour_ids, "similarity": similarity})
 
-    first_tile = F.pmod(F.hash("user_id"), F.lit(shards)) * blocks
+    # Entries are bundled first, so that copying a shard to its tiles moves few large rows, not many small ones.
+    entries = _unit_vectors(counts, n_items, tolerance)
+    bundle = F.pmod(F.xxhash64("user_id"), F.lit(shards * _BUNDLES_PER_SHARD)).cast("int").alias("bundle")
+    first_tile = F.col("bundle") % shards * blocks
     id_type = dict(counts.dtypes)["item_id"]
     sums = (
-        _unit_vectors(counts, user_sizes, tolerance)
-        .withColumn("tile", F.explode(F.sequence(first_tile, first_tile + blocks - 1)))
+        entries.groupBy(bundle)
+        .agg(F.collect_list(F.struct(*entries.columns)).alias("entries"))
+        .select("entries", F.explode(F.sequence(first_tile, first_tile + blocks - 1)).alias("tile"))
         .repartitionById(shards * blocks, "tile")
         .groupBy("tile")
         .applyInArrow(cosines, f"item_id {id_type}, neighbour_id {id_type}, similarity double")

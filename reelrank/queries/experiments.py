@@ -110,7 +110,9 @@ def tune_factor_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_last_day(spark: SparkSession, folder: str) -> DataFrame:
     """MAP@10 and novelty of the weekly popularity list on the last day of the log."""
-    return validation.validate(Dataset.load(spark, folder), presets.WEEKLY_POPULAR, LastDay()).drop("fold_start")
+    fold = validation.validate(Dataset.load(spark, folder), presets.WEEKLY_POPULAR, LastDay()).drop("fold_start")
+    # Aggregating gives the one row even for an empty log, which has no fold.
+    return fold.agg(*(F.max(name).alias(name) for name in fold.columns)).fillna({"n_users": 0})
 
 
 def baseline_popular_folds(spark: SparkSession, folder: str) -> DataFrame:

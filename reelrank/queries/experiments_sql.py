@@ -7,6 +7,7 @@ from reelrank.queries.shared_sql import (
     SUBSTANTIAL,
     WEEKLY_FOLDS,
     hit_precisions,
+    neighbour_lists,
     profiled,
     ranking,
     segment_lists,
@@ -55,6 +56,12 @@ def _fold_lists(where: str, days: int) -> str:
     return f"{_FOLD_USERS}, lists AS (FROM fold_users JOIN {popular} USING (fold_start) WHERE rank <= 10)"
 
 
+def _neighbour_lists_of_fold(number: int) -> str:
+    start = f"(SELECT fold_start FROM folds ORDER BY fold_start LIMIT 1 OFFSET {number})"
+    train, users = (f"(FROM {table} WHERE fold_start = {start})" for table in ("fold_train", "fold_users"))
+    return f"SELECT {start} AS fold_start, * FROM ({neighbour_lists(train, users)})"
+
+
 def popular_holdout_map(days: int, where: str = ANY_DURATION) -> str:
     """The holdout MAP@10 of popularity over ``days`` days of the train rows that meet ``where``."""
     return f"""
@@ -120,6 +127,12 @@ lists AS (
 {_BASELINE_METRICS}
 """
 
+BASELINE_NEIGHBOURS_FOLDS = f"""
+WITH {WEEKLY_FOLDS}, {_FOLD_USERS},
+lists AS ({" UNION ALL ".join(map(_neighbour_lists_of_fold, range(3)))}),
+{_BASELINE_METRICS}
+"""
+
 COLD_START_COMPARISON = f"""
 WITH {HOLDOUT}, {_WARM_AND_COLD}, {segment_lists("train", SUBSTANTIAL, "cold")},
 popular AS (FROM cold, overall WHERE rank <= 10), segment AS (FROM segment_lists WHERE rank <= 10)

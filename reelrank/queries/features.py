@@ -57,11 +57,10 @@ def onehot_users(spark: SparkSession, folder: str) -> DataFrame:
     """The indicator columns of each user's age, income and sex as ``flags``, and the ``active`` ones' names."""
     users = clean_users(read_table(spark, folder, "users"))
     encoding = features.OneHot.fit(users, {"age": "", "income": "", "sex": "sex_"})
-    table = encoding.transform(users)
-    flags = {name: table[index] for index, name in enumerate(table.columns) if index >= len(users.columns)}
-    active = F.array(*(F.when(flag == 1, name) for name, flag in flags.items())).cast("array<string>")
-    return table.select(
-        "user_id", F.array(*flags.values()).cast("array<int>").alias("flags"), F.array_compact(active).alias("active")
+    flags = F.array(*(indicator.stored() for indicator in encoding.indicators))
+    names = F.array(*(F.when(indicator.stored() == 1, indicator.name) for indicator in encoding.indicators))
+    return encoding.transform(users).select(
+        "user_id", flags.cast("array<int>").alias("flags"), F.array_compact(names.cast("array<string>")).alias("active")
     )
 
 

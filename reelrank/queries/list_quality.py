@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import entry_set
-from reelrank.functions.watches import within_days
+from reelrank.functions.watches import latest_day, within_days
 from reelrank.operators import accuracy, diversity
 from reelrank.operators.audience import check_deliveries
 from reelrank.operators.ranking import rank_candidates
@@ -41,7 +41,7 @@ def map_by_model(spark: SparkSession, folder: str) -> DataFrame:
 def precision_recall_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's precision, recall and reciprocal rank at cuts 1 to 10, against the last week's watches."""
     log = read_table(spark, folder, "interactions")
-    last_week = log.where(within_days(7, log.agg(F.max("last_watch_dt")).scalar()))
+    last_week = log.where(within_days(7, latest_day(log)))
     return accuracy.precision_recall_curve(_delivered(spark, folder), last_week, LIST_LENGTH, _BY_MODEL)
 
 

@@ -14,6 +14,13 @@ valid AS (
 )
 """
 
+ANALYST_USERS = """
+SELECT user_id, coalesce(age, 'age_unknown') AS age, coalesce(income, 'income_unknown') AS income,
+       CASE sex WHEN 'М' THEN 'M' WHEN 'Ж' THEN 'F' ELSE coalesce(sex, 'sex_unknown') END AS sex,
+       coalesce(kids_flg <> 0, false) AS kids_flg
+FROM viewers
+"""
+
 LINE_OUTCOMES = f"""
 WITH {_VALID_LINES}
 SELECT line_id, CASE WHEN line = 'user_id,item_id,last_watch_dt,total_dur,watched_pct' THEN 'header'

@@ -28,7 +28,7 @@ def _for_targets(spark: SparkSession, folder: str, recommender: Recommender) ->
 def _for_warm_targets(spark: SparkSession, folder: str, recommender: Recommender, n: int) -> DataFrame:
     data, targets = Dataset.load(spark, folder), read_table(spark, folder, "target_users")
     warm = targets.select("user_id").join(data.interactions.select("user_id").distinct(), "user_id", "semi")
-    return recommender.fit(data).recommend(warm, n)
+    return recommender.fit(data).recommend(materialize(warm), n)
 
 
 def popular_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,8 @@ def item_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_item_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """As ``item_neighbours`` with less work on heavy users; no similarity is more than 0.04 too low."""
-    return ItemNeighbours(tolerance=0.04).fit(Dataset.load(spark, folder)).neighbours
+    neighbours = ItemNeighbours(tolerance=0.04).fit(Dataset.load(spark, folder)).neighbours
+    return neighbours.withColumn("similarity", F.round("similarity", STABLE_DECIMALS))
 
 
 def neighbour_recs(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +78,11 @@ def neighbour_recs(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_factor_recs(spark: SparkSession, folder: str) -> DataFrame:
     """The stored factor model's ten best items for each target user, but for finished and abandoned ones."""
-    targets, users, items, log = read_tables(spark, folder, "target_users", "user_factors", "item_factors", "interactions")
-    asked = materialize(users.join(targets, "user_id", "semi"))
-    closed = log.where(abandoned_or_finished(5, 95))
-    return to_ranked(top_items(asked, items, LIST_LENGTH, closed, decimals=STABLE_DECIMALS))
+    users, items = read_tables(spark, folder, "user_factors", "item_factors")
+    targets, log = read_tables(spark, folder, "target_users", "interactions")
+    asked, closed = users.join(targets, "user_id", "semi"), log.where(abandoned_or_finished(5, 95))
+    lists = top_items(asked, items, LIST_LENGTH, closed, decimals=STABLE_DECIMALS, most_users=targets.count())
+    return to_ranked(lists)
 
 
 def approx_factor_recs(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +127,6 @@ def boosted_rerank(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_features(read_table(spark, folder, "candidates"), {"editorial": 1.0, "session": 1.0})
     examples = materialize(label_watched(scores.drop("score_scaled"), data.interactions))
     ranker = BoostedRanker(("score_0", "score_1"), presets.RANKER_CATEGORIES, ("countries", "genres"), trees=20)
-    scored = ranker.fit(examples, *ranker_tables(data)).score(examples)
+    scored = ranker.fit(examples, *ranker_tables(data)).score(examples, "y")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first("probability")))
     return scored.select("user_id", "item_id", "y", "probability", rank.alias("rank"))

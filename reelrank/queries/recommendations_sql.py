@@ -4,34 +4,16 @@ from reelrank.queries.shared_sql import (
     ANY_DURATION,
     SUBSTANTIAL,
     delivered,
+    neighbour_lists,
+    neighbours,
     profiled,
     ranking,
     segment_lists,
+    ten_best,
     unseen_top,
 )
 
 _TARGETS = "(SELECT user_id FROM target_users)"
-_NEIGHBOURS = """
-counts AS (
-    SELECT user_id, item_id, count(*) AS n FROM interactions
-    WHERE last_watch_dt >= (SELECT max(last_watch_dt) FROM interactions) - 60 GROUP BY ALL
-),
-weights AS (
-    SELECT user_id, item_id, sqrt(n) * (
-        ln((SELECT nullif(count(DISTINCT item_id), 0) FROM counts)) - ln(1 + count(*) OVER (PARTITION BY user_id))) AS w
-    FROM counts
-),
-units AS (SELECT user_id, item_id, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS u FROM weights WHERE w <> 0),
-neighbours AS (
-    SELECT item_id, row_number() OVER (
-        PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank, neighbour_id, similarity
-    FROM (
-        SELECT a.item_id, b.item_id AS neighbour_id, sum(a.u * b.u) AS similarity
-        FROM units a JOIN units b USING (user_id) GROUP BY ALL
-    )
-    WHERE similarity > 0 QUALIFY rank <= 10
-)
-"""
 
 
 def _blend(pairs: str) -> str:
@@ -43,14 +25,6 @@ FROM {pairs} QUALIFY rank <= 10
 """
 
 
-def _ten_best(scores: str) -> str:
-    return f"""
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)::INT AS rank,
-       item_id, score
-FROM {scores} QUALIFY rank <= 10
-"""
-
-
 POPULAR_TITLES = f"""
 SELECT rank, item_id, lower(title) AS title, score
 FROM {ranking("interactions", "watched_pct >= 20 AND total_dur >= 7000", 14)} LEFT JOIN titles USING (item_id)
@@ -79,16 +53,9 @@ FROM {profiled(_TARGETS)} JOIN {ranking(profiled("recent"), "true", 8, ("age", "
 WHERE rank <= 10
 """
 
-ITEM_NEIGHBOURS = f"WITH {_NEIGHBOURS} FROM neighbours"
+ITEM_NEIGHBOURS = f"WITH {neighbours('interactions')} FROM neighbours"
 
-NEIGHBOUR_RECS = f"""
-WITH {_NEIGHBOURS},
-scores AS (
-    SELECT user_id, neighbour_id AS item_id, sum(n * similarity) AS score
-    FROM counts JOIN {_TARGETS} USING (user_id) JOIN neighbours USING (item_id) GROUP BY user_id, neighbour_id
-)
-{_ten_best("scores ANTI JOIN counts USING (user_id, item_id)")}
-"""
+NEIGHBOUR_RECS = neighbour_lists("interactions", _TARGETS)
 
 STORED_FACTOR_RECS = f"""
 WITH closed AS (FROM interactions WHERE coalesce(watched_pct, 0) <= 5 OR watched_pct >= 95),
@@ -96,7 +63,7 @@ scores AS (
     SELECT user_id, item_id, list_dot_product(u.factors::DOUBLE[], i.factors::DOUBLE[]) + u.bias + i.bias AS score
     FROM (FROM user_factors SEMI JOIN target_users USING (user_id)) u, item_factors i
 )
-{_ten_best("scores ANTI JOIN closed USING (user_id, item_id)")}
+{ten_best("scores ANTI JOIN closed USING (user_id, item_id)")}
 """
 
 RANK_BLEND = _blend("products")

@@ -117,3 +117,48 @@ lists AS (
     FROM (SELECT DISTINCT * FROM candidates) QUALIFY rank <= {n}
 )
 """
+
+
+def ten_best(scores: str) -> str:
+    """A statement that ranks each user's ten highest ``scores``, compared to nine decimals."""
+    return f"""
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)::INT AS rank,
+       item_id, score
+FROM {scores} QUALIFY rank <= 10
+"""
+
+
+def neighbours(rows: str) -> str:
+    """``counts`` of the pairs in the last 60 days of ``rows``, all items' ``cosines`` and their ten ``neighbours``."""
+    return f"""
+counts AS (
+    SELECT user_id, item_id, count(*) AS n FROM {rows}
+    WHERE last_watch_dt >= (SELECT max(last_watch_dt) FROM {rows}) - 60 GROUP BY ALL
+),
+weights AS (
+    SELECT user_id, item_id, sqrt(n) * (ln(n_items) - ln(1 + count(*) OVER (PARTITION BY user_id))) AS w
+    FROM counts, (SELECT count(DISTINCT item_id) AS n_items FROM counts)
+),
+units AS (SELECT user_id, item_id, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS u FROM weights WHERE w <> 0),
+cosines AS (
+    SELECT a.item_id, b.item_id AS neighbour_id, sum(a.u * b.u) AS similarity
+    FROM units a JOIN units b USING (user_id) GROUP BY ALL HAVING similarity > 0
+),
+neighbours AS (
+    SELECT item_id, row_number() OVER (
+        PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank, neighbour_id, similarity
+    FROM cosines QUALIFY rank <= 10
+)
+"""
+
+
+def neighbour_lists(rows: str, users: str) -> str:
+    """A statement that gives each of ``users`` the ten unwatched items closest to their recent ``rows``."""
+    return f"""
+WITH {neighbours(rows)},
+scores AS (
+    SELECT user_id, neighbour_id AS item_id, sum(n * similarity) AS score
+    FROM counts SEMI JOIN {users} USING (user_id) JOIN neighbours USING (item_id) GROUP BY user_id, neighbour_id
+)
+{ten_best("scores ANTI JOIN counts USING (user_id, item_id)")}
+"""

@@ -43,11 +43,13 @@ def submit_two_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def submit_three_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Factor candidates re-ranked with their vectors for warm users, else segment or overall popularity."""
-    model = TwoStep(
-        models=(Factors(factors=50, weighted=True, exclude="closed"),),
-        ranker=BoostedRanker(("user_vector", "item_vector"), (*RANKER_CATEGORIES, "income"), ("genres",)),
-        depth=150,
+    ranker = BoostedRanker(
+        numeric=("user_vector", "item_vector"),
+        categorical=(*RANKER_CATEGORIES, "income"),
+        text=("genres",),
+        feature_share=0.25,
     )
+    model = TwoStep((Factors(factors=50, weighted=True, exclude="closed"),), ranker, depth=150)
     return _submit(spark, folder, Lineup(model, fallback=SUBSTANTIAL_POPULAR, profile_fallback=SUBSTANTIAL_BY_SEGMENT))
 
 

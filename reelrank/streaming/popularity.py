@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.watches import within_days
+from reelrank.functions.watches import latest_day, within_days
 from reelrank.models.popular import Popular, PopularModel
 from reelrank.streaming.runner import StreamJob
 
@@ -31,7 +31,7 @@ class PopularityStream(StreamJob):
         windows = self.parts("window")
         arrived = batch.where(self.model.qualifies()).select("last_watch_dt", "item_id", F.lit(1).alias("score"))
         rows = arrived.unionByName(windows.read(windows.before(number)[-1:], _COUNTS))
-        recent = rows.where(within_days(self.model.days, rows.agg(F.max("last_watch_dt")).scalar()))
+        recent = rows.where(within_days(self.model.days, latest_day(rows)))
         windows.add(number, recent.groupBy("last_watch_dt", "item_id").agg(F.sum("score").alias("score")))
         scores = windows.read([number], _COUNTS).groupBy("item_id").agg(F.sum("score").alias("score"))
         self.parts("list").add(number, PopularModel(scores).top(self.n))
