@@ -27,17 +27,22 @@ def parse_id_list(text: Column) -> Column:
     return F.when(text.rlike(_ID_LIST), numbers.try_cast("array<bigint>"))
 
 
-def parse_watch_line(line: Column) -> Column:
-    """A CSV line of the watch log as a struct of its five typed fields; null if any of them is wrong.
+def split_watch_line(line: Column) -> Column:
+    """A CSV line of the watch log as its five fields; null unless each has the right form as it stands."""
+    return F.when(line.rlike(_WATCH_LINE), F.split(line, ","))
 
-    Nothing is trimmed or unquoted. An empty duration is null and an empty percentage is 0.
+
+def typed_watch(fields: Column) -> Column:
+    """The fields of ``split_watch_line`` as a typed struct; null if they are, or if there is no such date.
+
+    An empty duration is null and an empty percentage is 0.
     """
-    user, item, day, duration, percent = (F.get(F.split(line, ","), index) for index in range(5))
+    user, item, day, duration, percent = (fields[index] for index in range(5))
     watch = F.struct(
-        user.try_cast("bigint").alias("user_id"),
-        item.try_cast("bigint").alias("item_id"),
+        user.cast("bigint").alias("user_id"),
+        item.cast("bigint").alias("item_id"),
         day.try_cast("date").alias("last_watch_dt"),
-        duration.try_cast("bigint").alias("total_dur"),
-        F.coalesce(percent.try_cast("double").try_cast("int"), F.lit(0)).alias("watched_pct"),
+        F.nullif(duration, F.lit("")).cast("bigint").alias("total_dur"),
+        F.concat(F.lit("0"), F.substring_index(percent, ".", 1)).cast("int").alias("watched_pct"),
     )
-    return F.when(line.rlike(_WATCH_LINE) & day.try_cast("date").isNotNull(), watch)
+    return F.when(day.try_cast("date").isNotNull(), watch)

@@ -67,10 +67,13 @@ class DocumentEmbedding:
         frequent = materialize(actions.groupBy("action").count().where(F.col("count") >= self.min_count))
         n_words, n_tokens = frequent.agg(F.count("*"), F.sum("count")).first()
         if n_words == 0:
-            return DocumentModel(frequent.select("action", F.lit(None).cast("array<double>").alias("vector")), self.size)
+            no_vector = F.lit(None).cast("array<double>").alias("vector")
+            return DocumentModel(frequent.select("action", no_vector), self.size)
 
         # A hash stands in for each token, which may be very long.
-        word = F.xxhash64("action") if n_words <= self.max_words else F.pmod(F.xxhash64("action"), F.lit(self.max_words))
+        word = F.xxhash64("action")
+        if n_words > self.max_words:
+            word = F.pmod(word, F.lit(self.max_words))
         words = frequent.select("action", word.cast("string").alias("word"))
         events = materialize(salted_join(actions, words, ["action"], "inner").drop("action"))
         sentences = ordered_chunks(events, "user_id", "event_timestamp", "word", "sentence", SENTENCE_LENGTH)

@@ -100,7 +100,8 @@ class Factors(Recommender):
         """The matrix to factorize: rows are users and item features, columns are items and user features."""
         no_feature = F.lit(None).cast("string")
         cells = watches.withColumns({"user_feature": no_feature, "item_feature": no_feature})
-        for entity, table, names in (("user", data.users, self.user_features), ("item", data.items, self.item_features)):
+        sides = [("user", data.users, self.user_features), ("item", data.items, self.item_features)]
+        for entity, table, names in sides:
             if names:
                 cells = cells.unionByName(self._feature_cells(watches, entity, table, names), allowMissingColumns=True)
 

@@ -12,7 +12,7 @@ from reelrank.models.base import Model, Recommender
 from reelrank.operators.cleaning import USER_FILLS
 from reelrank.operators.features import UNKNOWN
 from reelrank.operators.indexing import free_slots
-from reelrank.operators.joins import distinct_pairs, salted_join, spread
+from reelrank.operators.joins import salted_join, spread
 from reelrank.operators.ranking import (
     RANKED_COLUMNS,
     best_first,
@@ -109,7 +109,8 @@ class UnseenModel(Model):
         # One row per item: the window is no larger than the catalogue, however long the log.
         place = F.row_number().over(Window.partitionBy("segment").orderBy(*best_first())) - 1
         ranking = materialize(scores.withColumn("slot", place.cast("bigint")))
-        watched = distinct_pairs(self.history).join(readers, "user_id").join(ranking, ["segment", "item_id"])
+        own = salted_join(self.history.select("user_id", "item_id"), readers, ["user_id"], "inner")
+        watched = own.join(ranking, ["segment", "item_id"])
         picks = free_slots(readers, watched, lambda _: F.sequence(F.lit(0), F.lit(n - 1)))
         found = picks.join(ranking, ["segment", "slot"])
         return found.withColumn("rank", F.col("position") + 1).select(*RANKED_COLUMNS)

@@ -1,25 +1,24 @@
 """How well ranked suggestions match what users watched.
 
-Suggestions meet the truth in a join on (user, item), so no user's history is ever gathered: the only
-arrays hold the ranks of one list's hits. ``by`` names further columns that tell lists apart, such as the
-model.
+The truth is reduced to distinct pairs and joined to the suggestions, so no user's history is ever
+gathered: the only array built is that of the ranks at which a list hits. ``by`` names further columns that
+tell lists apart, such as the model. Those that the truth has too, such as the fold, must match for a hit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import array_sum, average_precision, precision_sum
+from reelrank.operators.ranking import listed_items
+from reelrank.sources.scratch import materialize
 
 
 def hit_ranks(ranked: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per list, with the ranks at which it holds an item of the user's ``truth`` as ``hits``.
-
-    Those ``by`` columns that ``truth`` has too, such as the fold, must match for a hit.
-    """
+    """One row per list of ranked rows, with the ranks that hold an item of the user's ``truth`` as ``hits``."""
     on = [*(name for name in by if name in truth.columns), "user_id", "item_id"]
     relevant = truth.select(*on).distinct().withColumn("hit", F.lit(True))
     hits = F.collect_list(F.when(F.col("hit"), F.col("rank")))
@@ -31,11 +30,6 @@ def judged_lists(ranked: DataFrame, truth: DataFrame, by: Sequence[str] = ()) ->
     return hit_ranks(ranked, truth, by).join(truth.select("user_id").distinct(), "user_id", "semi")
 
 
-def truth_sizes(truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each user's number of distinct items, as ``n_relevant``."""
-    return truth.groupBy("user_id", *by).agg(F.count_distinct("item_id").alias("n_relevant"))
-
-
 def _at_cuts(lists: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Each list once per cut ``k``, with the hits among its first ``k`` items."""
     per_cut = lists.withColumn("k", F.explode(F.lit(list(cuts))))
@@ -61,7 +55,8 @@ def mean_average_precision(
 
 def precision_recall_curve(ranked: DataFrame, truth: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
     """Mean precision and recall per user, and mean reciprocal rank per relevant pair, for each cut to ``n``."""
-    lists = hit_ranks(ranked.where(F.col("rank") <= n), truth, by).join(truth_sizes(truth), "user_id")
+    sizes = truth.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_relevant"))
+    lists = hit_ranks(ranked.where(F.col("rank") <= n), truth, by).join(sizes, "user_id")
     reciprocal_ranks = array_sum(F.transform("hits", lambda rank: 1 / rank))
     return (
         _at_cuts(lists, range(1, n + 1))
@@ -75,32 +70,40 @@ def precision_recall_curve(ranked: DataFrame, truth: DataFrame, n: int, by: Sequ
     )
 
 
-def user_recall(ranked: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per user of ``truth``, with or without a list, measured against all that they watched.
+def _with_hits(lists: DataFrame, truth: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Lists with the ranks of their ``hits`` and the user's number of distinct items, ``n_relevant``.
 
-    ``recall`` is the share of their items that were listed. ``recall_ap`` is average precision with their
-    number of items as the divisor, so unlike ``ap`` it falls with every item that was missed.
+    Each relevant pair looks itself up in its user's list, so the work doesn't grow with the lists' length.
     """
     keys = ["user_id", *by]
-    matches = ranked.join(truth.select(*keys, "item_id").distinct(), [*keys, "item_id"], "semi")
-    hit_lists = matches.groupBy(*keys).agg(F.collect_list("rank").alias("hits"))
-    hits: Column = F.coalesce("hits", F.array())
-    return (
-        truth_sizes(truth, by)
-        .join(hit_lists, keys, "left")
-        .select(
-            *keys,
-            (F.size(hits) / F.col("n_relevant")).alias("recall"),
-            (precision_sum(hits) / F.col("n_relevant")).alias("recall_ap"),
-        )
+    on = [name for name in keys if name in truth.columns]
+    rank = F.array_position("item_ids", F.col("item_id"))
+    looked_up = lists.join(truth.select(*on, "item_id").distinct(), on, "left").withColumn("rank", rank)
+    return looked_up.groupBy(*keys).agg(
+        *(F.first(name).alias(name) for name in lists.columns if name not in keys),
+        F.collect_list(F.nullif("rank", F.lit(0))).alias("hits"),
+        F.count("item_id").alias("n_relevant"),
+    )
+
+
+def with_recall(lists: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Lists measured against all that their user has in ``truth``; null for users who have nothing.
+
+    ``recall`` is the share of those items that were listed. ``recall_ap`` is average precision with their
+    number as the divisor, so unlike ``ap`` it falls with every item that was missed.
+    """
+    return _with_hits(lists, truth, by).select(
+        *lists.columns,
+        F.try_divide(F.size("hits"), "n_relevant").alias("recall"),
+        F.try_divide(precision_sum(F.col("hits")), "n_relevant").alias("recall_ap"),
     )
 
 
 def with_average_precision(lists: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Lists, which are read twice, with the average precision ``ap`` of their ``item_ids``."""
-    keys = ["user_id", *by]
-    on = [name for name in (*keys, "item_id") if name in truth.columns]
-    entries = lists.select(*keys, F.posexplode("item_ids").alias("index", "item_id"))
-    matches = entries.join(truth.select(*on).distinct(), on, "semi")
-    scores = matches.groupBy(*keys).agg(average_precision(F.collect_list(F.col("index") + 1)).alias("ap"))
-    return lists.join(scores, keys, "left").select(*lists.columns, F.coalesce("ap", F.lit(0.0)).alias("ap"))
+    """Lists with the average precision ``ap`` of their ``item_ids``.
+
+    Lists seldom reach more than a small part of the catalogue, and the rest of the truth isn't shuffled.
+    """
+    lists = materialize(lists)
+    possible_hits = truth.join(listed_items(lists), "item_id", "semi")
+    return _with_hits(lists, possible_hits, by).select(*lists.columns, average_precision(F.col("hits")).alias("ap"))

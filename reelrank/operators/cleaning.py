@@ -33,6 +33,9 @@ ANALYST_SEXES = {"М": "M", "Ж": "F"}
 FIRST_DECADE, LAST_DECADE = 1920, 2020
 HIGHEST_CHILD_RATING = 12
 
+# The cleaned values of a user or item of which nothing is known.
+BLANKS = {**USER_FILLS, **ITEM_FILLS, "release_year_cat": f"{LAST_DECADE}_inf", "for_kids_rating": -1}
+
 
 def release_decade(year: Column) -> Column:
     """A release year's label: ``inf_1920``, a decade like ``1990-2000``, or ``2020_inf``."""
@@ -53,7 +56,7 @@ def clean_items(items: DataFrame) -> DataFrame:
     """The catalogue with gaps filled, lists in canonical form, the release decade and a child rating."""
     suits_children = (F.col("age_rating") <= HIGHEST_CHILD_RATING).cast("int")
     return (
-        items.withColumn("for_kids_rating", F.coalesce(suits_children, F.lit(-1)))
+        items.withColumn("for_kids_rating", F.coalesce(suits_children, F.lit(BLANKS["for_kids_rating"])))
         .fillna(ITEM_FILLS)
         .withColumns(
             {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.formats import WATCH_HEADER, parse_watch_line
+from reelrank.functions.formats import WATCH_HEADER, split_watch_line, typed_watch
 from reelrank.operators.cleaning import clean_interactions
 from reelrank.operators.ranking import top_n
 
@@ -15,7 +15,8 @@ WATCH_COLUMNS = tuple(WATCH_HEADER.split(","))
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line with its ``status`` (``header``, ``accepted`` or ``rejected``) and, if accepted, its fields."""
     status = F.when(F.col("watch").isNotNull(), "accepted").when(F.col("line") == WATCH_HEADER, "header")
-    parsed = lines.withColumn("watch", parse_watch_line(F.col("line")))
+    split = lines.withColumn("fields", split_watch_line(F.col("line")))
+    parsed = split.withColumn("watch", typed_watch(F.col("fields")))
     return parsed.select(*lines.columns, status.otherwise("rejected").alias("status"), "watch.*")
 
 

@@ -16,28 +16,30 @@ from reelrank.operators.joins import mark_watched
 from reelrank.sources.scratch import materialize
 
 
-def mean_log_audience(ranked: DataFrame, audience: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_users`` and ``log_audience``: log2 of ``item_users``, averaged within lists and then over them.
-
-    An item that ``audience`` lacks counts as having one user.
-    """
-    on = [name for name in audience.columns if name != "item_users"]
-    known = ranked.join(materialize(audience), on, "left")
-    lists = known.groupBy("user_id", *by).agg(F.avg(F.log2(F.coalesce("item_users", F.lit(1)))).alias("mean"))
-    return lists.groupBy(*by).agg(F.count("*").alias("n_users"), F.avg("mean").alias("log_audience"))
-
-
-def novelty_among(all_users: Column) -> Column:
-    """Mean inverse user frequency, -log2(item's users / all users), from ``log_audience``."""
-    return F.log2(all_users) - F.col("log_audience")
+def _log_audience(entries: DataFrame, audience: DataFrame, list_keys: Sequence[str]) -> DataFrame:
+    """Per list, the mean log2 of its items' ``item_users``; an item that ``audience`` lacks has one user."""
+    known = entries.join(materialize(audience), [name for name in audience.columns if name != "item_users"], "left")
+    return known.groupBy(*list_keys).agg(F.avg(F.log2(F.coalesce("item_users", F.lit(1)))).alias("log_audience"))
 
 
 def novelty(ranked: DataFrame, log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How little known the listed items are to the users of ``log``; null if it is empty."""
+    """Mean inverse user frequency: -log2(item's users / all users of ``log``), averaged within and over lists."""
     audience = log.groupBy("item_id").agg(F.count_distinct("user_id").alias("item_users"))
     all_users = log.agg(F.count_distinct("user_id")).scalar()
-    means = mean_log_audience(ranked, audience, by)
-    return means.select(*by, "n_users", novelty_among(all_users).alias("novelty"))
+    lists = _log_audience(ranked, audience, ["user_id", *by])
+    means = lists.groupBy(*by).agg(F.count("*").alias("n_users"), F.avg("log_audience").alias("mean"))
+    return means.select(*by, "n_users", (F.log2(all_users) - F.col("mean")).alias("novelty"))
+
+
+def novelty_by_audience(lists: DataFrame, item_users: DataFrame, all_users: DataFrame, key: str) -> DataFrame:
+    """The ``novelty`` of the non-empty lists of each ``key``, such as a fold, which has audiences of its own.
+
+    Equal lists are measured once.
+    """
+    distinct = lists.groupBy(key, "item_ids").count()
+    measured = _log_audience(distinct.withColumn("item_id", F.explode("item_ids")), item_users, distinct.columns)
+    means = measured.groupBy(key).agg((F.sum(F.col("count") * F.col("log_audience")) / F.sum("count")).alias("mean"))
+    return means.join(all_users, key).select(key, (F.log2("all_users") - F.col("mean")).alias("novelty"))
 
 
 def aggregate_diversity(ranked: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import list_entries, spaced_text, words
+from reelrank.operators.cleaning import BLANKS
 from reelrank.operators.profiling import value_counts
 from reelrank.sources.scratch import materialize
 
@@ -42,19 +43,12 @@ def feature_vocabulary(lists: DataFrame) -> DataFrame:
     return features.groupBy("feature").agg(F.count("*").alias("n_ids"))
 
 
-def attach_sides(pairs: DataFrame, users: DataFrame | None, items: DataFrame | None) -> DataFrame:
-    """``pairs`` with the columns of their user and item, null where those are unknown; no pair is lost."""
-    for key, side in (("user_id", users), ("item_id", items)):
-        if side is not None:
-            pairs = pairs.join(side, key, "left")
-    return pairs
-
-
 def ranker_inputs(
     pairs: DataFrame, users: DataFrame, items: DataFrame, categorical: Sequence[str], text: Sequence[str]
 ) -> DataFrame:
     """``pairs`` with filled categories, and each list column as plain words under ``<name>_text``."""
-    return attach_sides(pairs, users, items).select(
+    described = pairs.join(users, "user_id", "left").join(items, "item_id", "left")
+    return described.select(
         *pairs.columns,
         *(category(name).alias(name) for name in categorical),
         *(spaced_text(F.col(name)).alias(f"{name}_text") for name in text),
@@ -115,15 +109,16 @@ class OneHot:
 class FeatureEncoder:
     """Turns columns of the profiles or the catalogue into one array of numbers for a learner.
 
-    Numbers and vectors (of the given ``widths``) come first, missing ones as 0. Then comes a flag for each
-    (column, token) of the ``vocabulary``, a token being a category's label or one of a text's words.
+    Numbers and vectors (of the given ``widths``) come first. Then comes a flag for each token of each
+    column's ``vocabulary``, a token being a category's label or one of a text's words. A missing value is
+    taken as cleaning would fill it, so an id that the table lacks is encoded like a row of nulls.
     """
 
     table: DataFrame
+    key: str
     widths: Mapping[str, int]
-    categorical: Sequence[str]
     text: Sequence[str]
-    vocabulary: Sequence[tuple[str, str]]
+    vocabulary: Mapping[str, list[str]]
 
     @classmethod
     def fit(
@@ -136,45 +131,49 @@ class FeatureEncoder:
         max_tokens: int = MAX_TOKENS,
     ) -> FeatureEncoder:
         """An encoder of those columns whose vocabulary is the ``max_tokens`` tokens that most rows have."""
-        vectors = {name for name, kind in table.dtypes if kind.startswith("array")}
+        vectors = [name for name in numeric if dict(table.dtypes)[name].startswith("array")]
         numbers = [(F.col(n) if n in vectors else F.array(n)).cast("array<float>").alias(n) for n in numeric]
-        prepared = table.select(key, *numbers, *categorical, *(words(F.col(name)).alias(name) for name in text))
-        prepared = materialize(prepared) if text or vectors else prepared
-        widths = {n: prepared.agg(F.max(F.array_size(n))).first()[0] or 0 if n in vectors else 1 for n in numeric}
-
-        tokens = {name: F.array(category(name)) for name in categorical} | {name: F.col(name) for name in text}
-        vocabulary = []
+        labels = [F.col(name).cast("string") for name in categorical]
+        prepared = table.select(key, *numbers, *labels, *(words(F.col(name)).alias(name) for name in text))
+        if text or vectors:
+            prepared = materialize(prepared)
+        widths = dict.fromkeys(numeric, 1) | {n: prepared.agg(F.max(F.array_size(n))).first()[0] or 0 for n in vectors}
+
+        tokens = {name: F.array(name) for name in categorical} | {name: F.col(name) for name in text}
+        vocabulary = {name: [] for name in tokens}
         if tokens:
             by_column = F.explode(F.map_from_arrays(F.lit(list(tokens)), F.array(*tokens.values())))
-            counts = prepared.select(by_column).select("key", F.explode("value")).groupBy("key", "col").count()
-            commonest = counts.orderBy(F.desc("count"), "key", "col").limit(max_tokens)
-            vocabulary = sorted((row.key, row.col) for row in commonest.collect())
-        return cls(prepared, widths, categorical, text, vocabulary)
+            found = prepared.select(by_column.alias("name", "tokens")).withColumn("token", F.explode("tokens"))
+            counts = found.dropna(subset=["token"]).groupBy("name", "token").count()
+            for name, token, _ in sorted(counts.orderBy(F.desc("count"), "name", "token").take(max_tokens)):
+                vocabulary[name].append(token)
+        return cls(prepared, key, widths, text, vocabulary)
 
     @property
     def columns(self) -> list[str]:
-        """The columns of ``table`` that are encoded."""
-        return [*self.widths, *self.categorical, *self.text]
-
-    def filled(self) -> dict[str, Column]:
-        """Each of those columns with a stand-in for a missing value."""
-        zeros = {name: F.array_repeat(F.lit(0).cast("float"), width) for name, width in self.widths.items()}
-        return {
-            **{name: F.when(F.get(name, 0).isNull(), zero).otherwise(F.col(name)) for name, zero in zeros.items()},
-            **{name: category(name) for name in self.categorical},
-            **{name: F.coalesce(name, F.array()) for name in self.text},
-        }
+        """The columns that are encoded."""
+        return [*self.widths, *self.vocabulary]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``columns`` of their key, none of them null."""
+
+        def filled(name: str) -> Column:
+            if name in self.widths:
+                blank = F.array_repeat(F.lit(BLANKS.get(name, 0)).cast("float"), self.widths[name])
+                return F.when(F.get(name, 0).isNull(), blank).otherwise(F.col(name))
+            if name in self.text:
+                return F.coalesce(name, words(F.lit(BLANKS.get(name, ""))))
+            return F.coalesce(name, F.lit(str(BLANKS.get(name, UNKNOWN))))
+
+        return rows.join(self.table, self.key, "left").withColumns({name: filled(name) for name in self.columns})
 
     def features(self) -> Column:
-        """The array for a row that has the columns of ``table``."""
-        values = self.filled()
-        flags = (
-            F.array_contains(values[name], token) if name in self.text else values[name] == token
-            for name, token in self.vocabulary
-        )
-        return F.concat(*(values[name] for name in self.widths), F.array(*flags).cast("array<float>"))
-
-    def features_of_unknown(self) -> Column:
-        """The array for an id that ``table`` lacks."""
-        flags = [name in self.categorical and token == UNKNOWN for name, token in self.vocabulary]
-        return F.lit([False] * sum(self.widths.values()) + flags).cast("array<float>")
+        """The array for a row that has been through ``attach``."""
+
+        def flags(name: str) -> Column:
+            def has(token: Column) -> Column:
+                return F.array_contains(name, token) if name in self.text else F.col(name) == token
+
+            return F.transform(F.lit(self.vocabulary[name]).cast("array<string>"), has).cast("array<float>")
+
+        return F.concat(*self.widths, *map(flags, self.vocabulary))

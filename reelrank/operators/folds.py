@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import count, islice, pairwise, takewhile
 
@@ -101,16 +101,14 @@ class Folds:
         counted = folds.join(train, "fold_start", "left").join(test, "fold_start", "left")
         return counted.select("fold_start", "fold_end", *_COUNTS).fillna(0)
 
-    def train_audience(self) -> tuple[DataFrame, DataFrame]:
-        """Per fold, the distinct train users of each item (``item_users``) and in all (``all_users``)."""
+    def train_audience(self, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Per fold, the distinct train users of each of ``items`` (``item_users``) and in all (``all_users``)."""
+        of_items = replace(self, log=self.log.join(items, "item_id", "semi"))
         return (
-            self._count_per_fold(self._first_days("user_id", "item_id"), "first_day", ["item_id"], "item_users"),
+            self._count_per_fold(of_items._first_days("user_id", "item_id"), "first_day", ["item_id"], "item_users"),
             self._count_per_fold(self._first_days("user_id"), "first_day", [], "all_users"),
         )
 
-    def _start_array(self) -> Column:
-        return F.lit(self.starts).cast("array<date>")
-
     def _any_train(self) -> DataFrame:
         return self.train(self.starts[-1]) if self.periods else self.log.limit(0)
 
@@ -122,7 +120,7 @@ class Folds:
 
     def _count_per_fold(self, rows: DataFrame, day: str, keys: list[str], name: str) -> DataFrame:
         """The number of rows dated before each fold's start. Only daily totals are handed to the folds."""
-        later_starts = F.filter(self._start_array(), lambda start: start > F.col(day))
+        later_starts = F.filter(F.lit(self.starts).cast("array<date>"), lambda start: start > F.col(day))
         daily = rows.groupBy(day, *keys).count().withColumn("fold_start", F.explode(later_starts))
         return daily.groupBy("fold_start", *keys).agg(F.sum("count").alias(name))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import spread
 from reelrank.sources.scratch import materialize
 
-INDEX_BUCKETS = 16_384
+INDEX_BUCKETS = 2**14
 SLOTS_PER_BLOCK = 65_536
 
 
@@ -20,7 +20,7 @@ def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
     Values are numbered within hash buckets and shifted by the sizes of the earlier buckets. There is no
     global sort, and the numbers depend on the set of values alone, so a retried task repeats them.
     """
-    ids = rows.select(key).distinct().withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(INDEX_BUCKETS)))
+    ids = rows.select(key).distinct().withColumn("bucket", F.hash(key).bitwiseAND(INDEX_BUCKETS - 1))
     earlier = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     offsets = ids.groupBy("bucket").count().select("bucket", earlier.alias("offset"))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(key))
@@ -62,7 +62,7 @@ def free_slots(
     in_all = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     spans = (
         spread(users, "user_id")
-        .join(spread(blocks, "user_id"), "user_id", "left")
+        .join(blocks, "user_id", "left")
         .withColumn("slots", F.coalesce("slots", F.array()))
         .withColumns({"before": so_far - size, "end": F.lead("start").over(in_order) - so_far, "taken": in_all})
     )

@@ -18,12 +18,13 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` over all shuffle partitions, by ``keys`` if given, ahead of a step that does much per row.
+    """``rows`` over the shuffle partitions, by ``keys`` if given, ahead of a step that does much per row.
 
     Left to itself Spark sizes tasks by their input, and would give one task millions of narrow user rows
     that then grow a hundredfold.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    # One partition fewer, since Spark drops a repartition that changes nothing and then merges small tasks.
+    return rows.repartition(max(_shuffle_partitions(rows) - 1, 1), *keys)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

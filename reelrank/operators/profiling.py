@@ -57,11 +57,17 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return names.join(profile, "column_name", "left").fillna(0)
 
 
-def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of rows per column and non-null value, the value as text."""
-    cells = table.select([F.col(name).cast("string") for name in columns])
-    values = cells.unpivot([], list(columns), "column_name", "value").dropna()
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The number of rows per column and non-null value, the value as text, within each group ``by``."""
+    cells = table.select(*by, *(F.col(name).cast("string") for name in columns))
+    values = cells.unpivot(list(by), list(columns), "column_name", "value").dropna(subset=["value"])
+    return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("n_rows"))
+
+
+def gap_profile(table: DataFrame, gaps: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``value_counts`` of ``columns`` among the rows that are ``missing`` each of the columns ``gaps``."""
+    missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in gaps)))
+    return value_counts(table.withColumn("missing", F.explode(missing)), columns, ["missing"])
 
 
 def count_repeated(table: DataFrame, *keys: Column | str) -> DataFrame:

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.sources.scratch import materialize
+
 RANKED_COLUMNS = ("user_id", "rank", "item_id", "score")
 
 # Sums of doubles differ in their last bits from one partitioning to the next; this many decimals don't.
@@ -72,3 +74,8 @@ def to_ranked(lists: DataFrame, *kept: str) -> DataFrame:
     entries = lists.select("user_id", "scores", *kept, F.posexplode("item_ids").alias("index", "item_id"))
     rank, score = (F.col("index") + 1).alias("rank"), F.get("scores", "index").alias("score")
     return entries.select("user_id", rank, "item_id", score, *kept)
+
+
+def listed_items(lists: DataFrame) -> DataFrame:
+    """The distinct items in any of the lists, stored so that a join knows how few they are."""
+    return materialize(lists.select(F.explode("item_ids").alias("item_id")).distinct())

@@ -136,9 +136,9 @@ def top_items(
     def best(users: pa.Table, items: pa.Table) -> pa.Table:
         if len(users) and len(items):
             return _best_in_tile(users, items, n, decimals, recall)
-        nothing = np.zeros(len(users), int)
-        ids, scores = pa.array([], items["item_id"].type), pa.array([], pa.float64())
-        return pa.table({"user_id": users["user_id"], "item_ids": ragged(ids, nothing), "scores": ragged(scores, nothing)})
+        lengths = np.zeros(len(users), int)
+        no_ids, no_scores = (ragged(pa.array([], kind), lengths) for kind in (items["item_id"].type, pa.float64()))
+        return pa.table({"user_id": users["user_id"], "item_ids": no_ids, "scores": no_scores})
 
     users = user_factors.select("user_id", "bias", "factors", F.xxhash64("user_id").alias("shuffled"))
     users = users.withColumn("block", each_of(blocks))

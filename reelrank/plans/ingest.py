@@ -25,7 +25,7 @@ def ingest_lines(lines: DataFrame, output_folder: str) -> DataFrame:
 
 
 class WatchHistory:
-    """A stored table of each user's last watch of each item, into which numbered batches are merged.
+    """A stored table of each user's last watch of each item, into which batches are merged.
 
     Rewriting the table for each batch would cost far more than the batch. So a merge stores just the
     batch's own last watches, which ``read`` lays over the base: new pairs appear and older rows give way.
@@ -43,9 +43,10 @@ class WatchHistory:
         """Write the first base from the watch log, unless that has been done."""
         self._bases.add(0, last_watches(log))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Merge a batch of watches. Merging one twice, or out of order, doesn't change the table."""
-        self._batches.add(max(self._batches.numbers(), default=0) + 1, last_watches(rows))
+    def merge(self, rows: DataFrame, name: str) -> None:
+        """Merge a batch of watches, unless one of that name has been. The order of batches doesn't matter."""
+        if not self._batches.has_tag(name):
+            self._batches.add(max(self._batches.numbers(), default=0) + 1, last_watches(rows), tag=name)
         if len(self._waiting()) >= self._compact_every:
             self.compact()
 
@@ -66,8 +67,12 @@ class WatchHistory:
 
 
 def merge_deliveries(history: WatchHistory, lines: DataFrame) -> None:
-    """Merge the valid lines into the history, one batch per day of ``received_at``."""
+    """Merge the valid lines into the history, one batch per day of ``received_at``.
+
+    A day that was merged before is skipped, unless more of its lines have come since.
+    """
     received = F.col("received_at")
-    for (day,) in sorted(lines.select(F.to_date(received)).distinct().collect()):
+    for day, count in sorted(lines.groupBy(F.to_date(received)).count().collect()):
         start, end = (F.lit(str(edge)).cast("timestamp_ntz") for edge in (day, day + dt.timedelta(1)))
-        history.merge(accepted_rows(parse_lines(lines.where((received >= start) & (received < end)))))
+        delivery = lines.where((received >= start) & (received < end))
+        history.merge(accepted_rows(parse_lines(delivery)), f"{day}.{count}-lines")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.cleaning import analyst_items, analyst_users, clean_interactions, clean_items, clean_users
-from reelrank.operators.ranking import union_all
+from reelrank.operators.ranking import labelled_union
 from reelrank.operators.sampling import sample_unwatched
+from reelrank.session import concurrently
 from reelrank.sources.tables import find_table, read_table, store_table
 
 _CLEANERS = {"users": clean_users, "items": clean_items, "interactions": clean_interactions}
@@ -18,6 +19,15 @@ _ANALYST_CLEANERS = {"users": analyst_users, "items": analyst_items, "interactio
 JOBS = (*_CLEANERS, "unused")
 
 
+def _store_cleaned(
+    spark: SparkSession, cleaners: Mapping[str, Callable], raw_folder: str, output_folder: str
+) -> dict[str, DataFrame]:
+    def store(name: str) -> tuple[str, DataFrame]:
+        return name, store_table(cleaners[name](read_table(spark, raw_folder, name)), output_folder, name)
+
+    return dict(concurrently(spark, store, cleaners))
+
+
 def preprocess(
     spark: SparkSession, jobs: Collection[str], raw_folder: str, output_folder: str, seed: int = 0
 ) -> dict[str, DataFrame]:
@@ -28,17 +38,16 @@ def preprocess(
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOBS}")
-    stored = {
-        name: store_table(clean(read_table(spark, raw_folder, name)), output_folder, name)
-        for name, clean in _CLEANERS.items()
-        if name in jobs
-    }
+    cleaners = {name: clean for name, clean in _CLEANERS.items() if name in jobs}
+    stored = _store_cleaned(spark, cleaners, raw_folder, output_folder)
     if "unused" in jobs:
         stored["unused"] = store_unused(spark, output_folder, output_folder, seed=seed)
     return stored
 
 
-def store_unused(spark: SparkSession, data_folder: str, output_folder: str, per_user: int = 10, seed: int = 0) -> DataFrame:
+def store_unused(
+    spark: SparkSession, data_folder: str, output_folder: str, per_user: int = 10, seed: int = 0
+) -> DataFrame:
     """Draw unwatched items for each user, the rankers' negative examples, and store them as ``unused``."""
     log, items = read_table(spark, data_folder, "interactions"), read_table(spark, data_folder, "items")
     return store_table(sample_unwatched(log, items, per_user, seed), output_folder, "unused")
@@ -49,19 +58,14 @@ def folder_summary(spark: SparkSession, folder: str) -> DataFrame:
     tables = {name: table for name in JOBS if (table := find_table(spark, folder, name)) is not None}
     if not tables:
         raise FileNotFoundError(f"no tables in {folder}")
-    return union_all(
-        table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            (F.count_distinct("user_id") if "user_id" in table.columns else F.lit(None).cast("bigint")).alias("n_users"),
-        )
-        for name, table in tables.items()
-    )
+
+    def sizes(table: DataFrame) -> DataFrame:
+        users = F.count_distinct("user_id") if "user_id" in table.columns else F.lit(None).cast("bigint")
+        return table.agg(F.count("*").alias("n_rows"), users.alias("n_users"))
+
+    return labelled_union("table_name", {name: sizes(table) for name, table in tables.items()})
 
 
 def export_for_analysts(spark: SparkSession, raw_folder: str, output_folder: str) -> dict[str, DataFrame]:
     """Store the analysts' variant of the three cleaned tables, and return them."""
-    return {
-        name: store_table(clean(read_table(spark, raw_folder, name)), output_folder, name)
-        for name, clean in _ANALYST_CLEANERS.items()
-    }
+    return _store_cleaned(spark, _ANALYST_CLEANERS, raw_folder, output_folder)

@@ -11,6 +11,7 @@ from reelrank.functions.watches import pct_at_least
 from reelrank.models import Recommender
 from reelrank.operators.audience import COLD, COLD_PROFILE, WARM, user_tiers
 from reelrank.operators.ranking import union_all
+from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset
 
@@ -53,10 +54,11 @@ class Lineup:
         ``min_train_pct`` applies to the main model here. Fallbacks and tiers go by all of ``data``.
         """
         tiers = self.tiers(users, data)
-        fallbacks = {COLD_PROFILE: self.profile_fallback, COLD: self.fallback}
-        models = {WARM: self.recommender.fit(self.train_rows(data))}
-        models |= {tier: fallback.fit(data) for tier, fallback in fallbacks.items() if fallback is not None}
-        return union_all(
-            model.lists(tiers.where(F.col("tier") == tier), self.n).select("user_id", F.lit(tier).alias("tier"), "item_ids")
-            for tier, model in models.items()
-        )
+        recommenders = {WARM: self.recommender, COLD_PROFILE: self.profile_fallback, COLD: self.fallback}
+
+        def serve_tier(tier: str) -> DataFrame:
+            model = recommenders[tier].fit(self.train_rows(data) if tier == WARM else data)
+            lists = model.lists(tiers.where(F.col("tier") == tier), self.n)
+            return lists.select("user_id", F.lit(tier).alias("tier"), "item_ids")
+
+        return union_all(concurrently(users.sparkSession, serve_tier, filter(recommenders.get, recommenders)))

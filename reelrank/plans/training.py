@@ -18,6 +18,7 @@ from reelrank.operators.folds import FoldPlan
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.ranking import labelled_union
 from reelrank.plans.serving import Lineup
+from reelrank.session import concurrently
 from reelrank.sources.run_log import log_run
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset
@@ -85,8 +86,8 @@ def make_splits(log: DataFrame, plan: Holdout | FoldPlan) -> list[Split]:
     folds = plan.cut(log)
     for fold in folds.stats().collect():
         logger.info("fold %s", fold.asDict())
-    pairs = folds.test_pairs()
-    splits = [Split(folds.train(start), pairs.where(F.col("fold_start") == start), str(start)) for start in folds.starts]
+    pairs, fold_start = folds.test_pairs(), F.col("fold_start")
+    splits = [Split(folds.train(start), pairs.where(fold_start == start), str(start)) for start in folds.starts]
     return splits or [Split(log.limit(0), pairs)]
 
 
@@ -95,15 +96,19 @@ def evaluate(data: Dataset, experiment: Experiment, splits: list[Split] | None =
     lineup = experiment.lineup
     splits = splits or make_splits(data.interactions, experiment.split)
 
-    trained_on = {split.name: lineup.train_rows(data.with_interactions(split.train)) for split in splits}
-    lists = labelled_union("split", {split.name: lineup.serve(split.test, trained_on[split.name]) for split in splits})
+    def serve(split: Split) -> tuple[str, DataFrame]:
+        return split.name, lineup.serve(split.test, lineup.train_rows(data.with_interactions(split.train)))
+
+    lists = labelled_union("split", dict(concurrently(data.interactions.sparkSession, serve, splits)))
     tests = labelled_union("split", {split.name: split.test for split in splits})
     truth = data.interactions if experiment.truth == "all" else tests
-    scored = with_average_precision(materialize(lists), truth, ["split"])
+    scored = with_average_precision(lists, truth, ["split"])
     return Evaluation(materialize(scored), experiment.metric)
 
 
-def train(spark: SparkSession, data_folder: str, experiment: Experiment, run_log: str, allow_empty: bool = False) -> Evaluation:
+def train(
+    spark: SparkSession, data_folder: str, experiment: Experiment, run_log: str, allow_empty: bool = False
+) -> Evaluation:
     """Evaluate an experiment on a data folder and append its metrics, parameters and time to the run log.
 
     It fails if no user can be evaluated, unless ``allow_empty``.

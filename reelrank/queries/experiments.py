@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,13 @@ def train_factor_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_featured_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The same for a watch-weighted model with age, sex and genres, in which half-watched items may return."""
-    model = Factors(factors=150, weighted=True, user_features=("age", "sex"), item_features=("genres",), exclude="closed")
+    model = replace(presets.WIDE_FACTORS, user_features=("age", "sex"), item_features=("genres",))
     return _user_scores(_on_holdout(spark, folder, Lineup(model, fallback=POPULAR)))
 
 
 def train_weighted_segment_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Each test user's list from a watch-weighted factor model, or from segment popularity if they are cold."""
-    model = Factors(factors=150, weighted=True, exclude="closed")
-    lineup = Lineup(model, fallback=presets.SUBSTANTIAL_BY_SEGMENT, min_train_pct=10)
+    lineup = Lineup(presets.WIDE_FACTORS, fallback=presets.SUBSTANTIAL_BY_SEGMENT, min_train_pct=10)
     return _user_scores(_on_holdout(spark, folder, lineup)).drop("ap")
 
 
@@ -141,10 +142,15 @@ def segment_candidate_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return validation.candidate_coverage(Dataset.load(spark, folder), presets.SUBSTANTIAL_BY_SEGMENT, depth=200)
 
 
+def factor_candidate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the 100 factor candidates that ``side_feature_rerank_holdout`` re-ranks."""
+    return validation.candidate_coverage(Dataset.load(spark, folder), presets.WIDE_FACTORS, depth=100)
+
+
 def side_feature_rerank_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Each warm user's factor candidates re-ranked by profile and catalogue features, scored on test alone."""
     model = TwoStep(
-        models=(Factors(factors=150, weighted=True, exclude="closed"),),
+        models=(presets.WIDE_FACTORS,),
         ranker=BoostedRanker(categorical=RANKER_CATEGORIES, text=("genres",), trees=30),
     )
-    return validation.reranking_gain(Dataset.load(spark, folder), model).drop("ap_before")
+    return validation.reranking_gain(Dataset.load(spark, folder), model)

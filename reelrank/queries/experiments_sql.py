@@ -31,7 +31,9 @@ LEFT JOIN {hit_precisions("lists", "interactions")} USING (user_id)
 GROUP BY metric
 """
 
-_FOLD_USERS = "fold_users AS (SELECT fold_start, user_id, count(DISTINCT item_id) AS relevant FROM fold_test GROUP BY ALL)"
+_FOLD_USERS = """
+fold_users AS (SELECT fold_start, user_id, count(DISTINCT item_id) AS relevant FROM fold_test GROUP BY ALL)
+"""
 
 # The baselines' metrics of ``lists``, per fold.
 _BASELINE_METRICS = f"""
@@ -94,7 +96,8 @@ POPULAR_FOLDS_MAP = f"""
 WITH {WEEKLY_FOLDS}, {_fold_lists(ANY_DURATION, 10)}
 SELECT *, avg(map10) OVER () AS mean_map10 FROM (
     SELECT fold_start, count(*) AS n_users, avg(coalesce(total / hits, 0)) AS map10
-    FROM fold_users LEFT JOIN {hit_precisions("lists", "interactions", "fold_start, user_id")} USING (fold_start, user_id)
+    FROM fold_users
+    LEFT JOIN {hit_precisions("lists", "interactions", "fold_start, user_id")} USING (fold_start, user_id)
     GROUP BY fold_start
 )
 """

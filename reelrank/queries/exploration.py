@@ -61,6 +61,13 @@ def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_union("table_name", counts)
 
 
+def catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What kind of titles lack an original name, year, country or rating, which tells how to fill the gaps."""
+    items = read_table(spark, folder, "items")
+    gaps = ("title_orig", "release_year", "countries", "age_rating")
+    return profiling.gap_profile(items, gaps, ["content_type", "genres", "countries", "age_rating"])
+
+
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue entries that agree in type, name, directors and countries: one work under several ids."""
     items = clean_items(read_table(spark, folder, "items"))

@@ -49,6 +49,15 @@ CATEGORY_FREQUENCIES = " UNION ALL ".join(
     for name in names
 )
 
+CATALOGUE_GAPS = " UNION ALL ".join(
+    f"""
+    SELECT '{gap}' AS missing, '{name}' AS column_name, {name}::VARCHAR AS value, count(*) AS n_rows
+    FROM titles WHERE {gap} IS NULL AND {name} IS NOT NULL GROUP BY {name}
+    """
+    for gap in ("title_orig", "release_year", "countries", "age_rating")
+    for name in ("content_type", "genres", "countries", "age_rating")
+)
+
 DUPLICATE_TITLES = """
 SELECT item_id, lower(t.title) AS title, min(item_id) OVER work AS first_item_id, count(*) OVER work AS group_size
 FROM titles t

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from reelrank.models import Popular, SegmentPopular
+from reelrank.models import Factors, Popular, SegmentPopular
 from reelrank.operators.features import UNKNOWN
 
 LIST_LENGTH = 10
@@ -28,3 +28,6 @@ WEEKLY_POPULAR = Popular(days=7, min_dur=None)
 WEEKLY_BY_GROUP = SegmentPopular(
     days=8, min_dur=None, segment=("age", "income", "sex"), shared_window=True, fall_back=False, missing=UNKNOWN
 )
+
+# Weighted by watch share; titles that were neither abandoned nor finished may be suggested again.
+WIDE_FACTORS = Factors(factors=150, weighted=True, exclude="closed")

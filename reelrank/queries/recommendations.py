@@ -38,6 +38,11 @@ def popular_titles(spark: SparkSession, folder: str) -> DataFrame:
     return top.join(data.items, "item_id", "left").select("rank", "item_id", F.lower("title").alias("title"), "score")
 
 
+def popular_recs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each target user, the most popular recent items with their counts, watched ones included."""
+    return _for_targets(spark, folder, presets.POPULAR)
+
+
 def popular_unseen_recs(spark: SparkSession, folder: str) -> DataFrame:
     """For each target user, the most popular recent items that they haven't watched."""
     return _for_targets(spark, folder, presets.UNSEEN_POPULAR)
@@ -50,6 +55,11 @@ def segment_top_items(spark: SparkSession, folder: str) -> DataFrame:
     return model.top(CANDIDATE_DEPTH).select(age, sex, "rank", "item_id", "score")
 
 
+def segment_recs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each target user, their segment's most popular items with their counts, or the overall ones."""
+    return _for_targets(spark, folder, presets.SUBSTANTIAL_BY_SEGMENT)
+
+
 def segment_unseen_recs(spark: SparkSession, folder: str) -> DataFrame:
     """For each target user, unwatched items popular in their segment, or overall where that has too few."""
     return _for_targets(spark, folder, presets.UNSEEN_BY_SEGMENT)

@@ -31,6 +31,10 @@ FROM {ranking("interactions", "watched_pct >= 20 AND total_dur >= 7000", 14)} LE
 WHERE rank <= 10
 """
 
+POPULAR_RECS = f"""
+SELECT user_id, rank, item_id, score FROM {_TARGETS}, {ranking("interactions", ANY_DURATION)} WHERE rank <= 10
+"""
+
 POPULAR_UNSEEN_RECS = f"""
 WITH offered AS (FROM {_TARGETS}, {ranking("interactions", ANY_DURATION)})
 FROM {unseen_top("offered", "interactions")}
@@ -41,6 +45,10 @@ SELECT age, sex, rank, item_id, score
 FROM {ranking(profiled("interactions", "age_unknown"), SUBSTANTIAL, by=("age", "sex"))} WHERE rank <= 100
 """
 
+SEGMENT_RECS = f"""
+WITH {segment_lists("interactions", SUBSTANTIAL, "target_users")} FROM segment_lists WHERE rank <= 10
+"""
+
 SEGMENT_UNSEEN_RECS = f"""
 WITH {segment_lists("interactions", ANY_DURATION, "target_users", at_least=10)}
 FROM {unseen_top("segment_lists", "interactions")}
@@ -49,7 +57,8 @@ FROM {unseen_top("segment_lists", "interactions")}
 SOCDEM_RECS = f"""
 WITH recent AS (FROM interactions QUALIFY last_watch_dt >= max(last_watch_dt) OVER () - 7)
 SELECT user_id, rank, item_id, score
-FROM {profiled(_TARGETS)} JOIN {ranking(profiled("recent"), "true", 8, ("age", "income", "sex"))} USING (age, income, sex)
+FROM {profiled(_TARGETS)}
+JOIN {ranking(profiled("recent"), "true", 8, ("age", "income", "sex"))} USING (age, income, sex)
 WHERE rank <= 10
 """
 

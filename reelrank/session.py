@@ -1,19 +1,25 @@
-"""The Spark session that the command line uses, and sizing of compute-heavy stages."""
+"""The Spark session that the command line uses, and ways of keeping its cores busy."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Folds and trials repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+CONCURRENT_JOBS = 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
@@ -27,3 +33,11 @@ def task_count(spark: SparkSession, work: int, per_task: int) -> int:
     Adaptive execution sizes tasks by bytes, which is too coarse for stages that compute a lot per row.
     """
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / per_task))
+
+
+def concurrently(spark: SparkSession, work: Callable, inputs: Iterable) -> list:
+    """``work`` applied to each input, a few at a time, so that one job's stages fill the gaps of another."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Each call is wrapped anew, which gives it its own copy of the caller's job group and properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work), value) for value in inputs]
+        return [job.result() for job in running]

@@ -33,12 +33,16 @@ class PartFolder:
         """The numbers of the complete parts, rising."""
         return sorted(self._complete())
 
-    def add(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def has_tag(self, tag: str) -> bool:
+        """Whether a complete part was added with this tag."""
+        return any(folder.endswith(f"_{tag}") for folder in self._complete().values())
+
+    def add(self, number: int, rows: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> None:
         """Store ``rows`` as the part of that number, unless it is there already."""
         if number not in self._complete():
+            name = "_".join(filter(None, [f"{number:08d}", uuid.uuid4().hex[:8], tag]))
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            attempt = f"{self.path}/part={number:08d}_{uuid.uuid4().hex[:8]}"
-            writer.parquet(attempt, partitionBy=list(partition_by))
+            writer.parquet(f"{self.path}/part={name}", partitionBy=list(partition_by))
 
     def read(self, numbers: Iterable[int], schema: str) -> DataFrame:
         """The rows of those parts together; no parts give an empty table."""

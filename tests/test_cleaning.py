@@ -102,10 +102,12 @@ def test_one_hot_refuses_an_id_column(spark):
 
 
 def test_feature_encoder_treats_a_missing_id_like_a_row_of_nulls(spark):
-    rows = [title(1, release_year=1990, content_type="film", genres="A, b"), title(2)]
-    encoder = features.FeatureEncoder.fit(table(spark, "items", rows), "item_id", ["release_year"], ["content_type"], ["genres"])
-    assert encoder.vocabulary == [("content_type", "film"), ("content_type", "unknown"), ("genres", "a"), ("genres", "b")]
-    assert rows_of(encoder.table.select("item_id", encoder.features(), encoder.features_of_unknown())) == [
-        (1, [1990, 1, 0, 1, 1], [0, 0, 1, 0, 0]),
-        (2, [0, 0, 1, 0, 0], [0, 0, 1, 0, 0]),
+    rows = [title(0, release_year=1990, content_type="film", countries="A, b"), title(1)]
+    items = cleaning.clean_items(table(spark, "items", rows))
+    encoder = features.FeatureEncoder.fit(items, "item_id", ["release_year"], ["content_type"], ["countries"])
+    assert encoder.vocabulary == {"content_type": ["film"], "countries": ["a", "b", "россия"]}
+    assert rows_of(encoder.attach(spark.range(3).toDF("item_id")).select("item_id", encoder.features())) == [
+        (0, [1990, 1, 1, 1, 0]),
+        (1, [2020, 0, 0, 0, 1]),
+        (2, [2020, 0, 0, 0, 1]),
     ]

@@ -124,11 +124,12 @@ def test_ingestion_stores_good_lines_and_sets_bad_ones_aside(spark, tmp_path):
 @pytest.mark.parametrize("compact_every", [1, 2, 9])
 def test_history_ignores_late_and_repeated_batches_across_restarts(spark, tmp_path, compact_every):
     newer, older = [watch(1, 1, 9), watch(3, 3, 9)], [watch(1, 1, 7), watch(2, 2, 1), watch(3, 3, 9, None)]
-    for batch in (newer, older, older):
+    for name, batch in [("tuesday", newer), ("monday", older), ("monday", older), ("resent", older)]:
         history = WatchHistory(spark, str(tmp_path), compact_every)
         history.load(table(spark, "interactions", [watch(1, 1, 4), watch(1, 1, 5), watch(2, 2, 5)]))
-        history.merge(table(spark, "interactions", batch))
+        history.merge(table(spark, "interactions", batch), name)
         assert rows_of(history.read()) == [watch(1, 1, 9), watch(2, 2, 5), watch(3, 3, 9)]
+    assert len(list((tmp_path / "batches").iterdir())) == 3
 
 
 def test_the_command_line_prepares_trains_and_searches(spark, raw, tmp_path, capsys):

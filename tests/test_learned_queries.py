@@ -10,7 +10,7 @@ import pytest
 from reelrank.queries import experiments, exploration, features, loading, recommendations, submissions
 from reelrank.queries.experiments_sql import popular_holdout_map
 from reelrank.queries.exploration_sql import TARGET_USER_TIERS
-from reelrank.queries.features_sql import ACTION_DOCUMENTS, RANKER_INPUT_TABLE
+from reelrank.queries.features_sql import ACTION_DOCUMENTS
 from reelrank.queries.shared_sql import (
     ANY_DURATION,
     HOLDOUT,
@@ -122,7 +122,8 @@ class Checker:
     def assert_near_popularity(self, where):
         """Warm lists vary, and score at least half of what the fallback's list would."""
         warm = "SELECT user_id FROM result WHERE warm"
-        popular = self.mean_precision(f"FROM ({warm}), {ranking('train', where)} WHERE rank <= 10", warm, "interactions")
+        fallback_lists = f"FROM ({warm}), {ranking('train', where)} WHERE rank <= 10"
+        popular = self.mean_precision(fallback_lists, warm, "interactions")
         assert self.value("SELECT avg(ap) FROM result WHERE warm") >= popular / 2
         assert self.count("SELECT DISTINCT item_ids FROM result WHERE warm") > 50
 
@@ -180,7 +181,8 @@ def test_sampled_pairs_are_an_even_half(check):
 def test_matrix_has_dense_one_to_one_indexes(check):
     check.run(features.interaction_matrix)
     check.assert_same(
-        "SELECT user_id, item_id, weight FROM result", "SELECT user_id, item_id, count(*) FROM interactions GROUP BY ALL"
+        "SELECT user_id, item_id, weight FROM result",
+        "SELECT user_id, item_id, count(*) FROM interactions GROUP BY ALL",
     )
     for entity in ("user", "item"):
         ids = check.count(f"SELECT DISTINCT {entity}_id FROM result")
@@ -304,14 +306,15 @@ def test_boosted_ranks_tell_watched_from_unwatched(check):
     check.run(recommendations.boosted_rerank)
     check.assert_same("SELECT user_id, item_id FROM result", "SELECT DISTINCT user_id, item_id FROM candidates")
     check.assert_same(
-        "SELECT user_id, item_id FROM result WHERE y = 1", "SELECT user_id, item_id FROM candidates INTERSECT FROM watched"
+        "SELECT user_id, item_id FROM result WHERE y = 1",
+        "SELECT user_id, item_id FROM candidates INTERSECT FROM watched",
     )
     check.assert_none("FROM result WHERE probability NOT BETWEEN 0 AND 1")
     check.assert_none(
         "FROM result QUALIFY rank <> row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, item_id)"
     )
     check.assert_none(
-        f"""SELECT item_id FROM result JOIN ({RANKER_INPUT_TABLE}) USING (user_id, item_id)
+        """SELECT item_id FROM result LEFT JOIN viewers USING (user_id)
             JOIN (SELECT user_id, item_id, list_sort(list(DISTINCT model_name || score)) AS scores
                   FROM candidates GROUP BY ALL) USING (user_id, item_id)
             GROUP BY item_id, age, sex, scores HAVING count(DISTINCT probability) > 1"""
@@ -392,6 +395,13 @@ def test_two_stage_holdout(check):
     check.assert_near_popularity(SUBSTANTIAL)
 
 
+def test_factor_candidates_cover_far_more_than_chance(check):
+    check.run(experiments.factor_candidate_coverage)
+    ((n_users, mean, quartile),) = check.rows("FROM result")
+    assert n_users == check.count("SELECT user_id FROM train INTERSECT SELECT user_id FROM test")
+    assert mean > 4 * 100 / check.count("SELECT DISTINCT item_id FROM train") and 0 <= quartile <= 1
+
+
 def test_side_feature_reranking(check):
     check.run(experiments.side_feature_rerank_holdout)
     users = "SELECT user_id FROM result"

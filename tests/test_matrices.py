@@ -74,7 +74,8 @@ def test_strict_lookup_fails_on_an_unknown_user(spark):
 def watch_matrix():
     """Light users, heavy ones, one who saw all items, and one who saw all but one and so weighs nothing."""
     random = np.random.default_rng(3)
-    counts = random.integers(1, 4, (80, 150)) * (random.random((80, 150)) < np.where(np.arange(80) < 6, 0.8, 0.03)[:, None])
+    density = np.where(np.arange(80) < 6, 0.8, 0.03)[:, None]
+    counts = random.integers(1, 4, (80, 150)) * (random.random((80, 150)) < density)
     counts[:, 1] = 1
     counts[0], counts[1], counts[1, 0] = 1, 2, 0
     return counts

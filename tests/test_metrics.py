@@ -39,8 +39,9 @@ def test_mean_average_precision(ranked, truth):
     ]
 
 
-def test_recall_counts_users_without_a_list(ranked, truth):
-    assert rows_of(accuracy.user_recall(ranked.where("user_id = 1"), truth)) == [
+def test_recall_falls_with_every_missed_item(spark, truth):
+    lists = literal_table(spark, [(1, LISTED[1]), (2, []), (3, LISTED[3])], "user_id int, item_ids array<int>")
+    assert rows_of(accuracy.with_recall(lists, truth).drop("item_ids")) == [
         (1, pytest.approx(1 / 3), pytest.approx(0.2 / 3)),
         (2, 0, 0),
         (3, 0, 0),

@@ -136,7 +136,8 @@ def test_a_ranker_uses_stored_negatives_and_scores_strangers(spark, two_tastes):
     unused = table(spark, "unused", [(user, 1) for user in range(24)] * 20)
     data = Dataset(two_tastes.interactions, two_tastes.users, two_tastes.items, unused)
     ranker = TwoStep((Popular(),), BY_TYPE).fit(data).ranker
-    film, series, strangers = (row[2] for row in rows_of(ranker.score(table(spark, "unused", [(0, 0), (1, 1), (99, 99)]))))
+    scored = ranker.score(table(spark, "unused", [(0, 0), (1, 1), (99, 99)]))
+    film, series, strangers = (probability for _, _, probability in rows_of(scored))
     assert series < 0.5 < film and 0 <= strangers <= 1
 
 

@@ -32,6 +32,7 @@ STATEMENTS = {
     exploration.data_quality_report: exploration_sql.DATA_QUALITY_REPORT,
     exploration.column_profile: exploration_sql.COLUMN_PROFILE,
     exploration.category_frequencies: exploration_sql.CATEGORY_FREQUENCIES,
+    exploration.catalogue_gaps: exploration_sql.CATALOGUE_GAPS,
     exploration.duplicate_titles: exploration_sql.DUPLICATE_TITLES,
     exploration.watch_histograms: exploration_sql.WATCH_HISTOGRAMS,
     exploration.duration_quantiles: exploration_sql.DURATION_QUANTILES,
@@ -57,8 +58,10 @@ STATEMENTS = {
     features.pair_factor_features: features_sql.PAIR_FACTOR_FEATURES,
     features.user_factor_lookup: features_sql.USER_FACTOR_LOOKUP,
     recommendations.popular_titles: recommendations_sql.POPULAR_TITLES,
+    recommendations.popular_recs: recommendations_sql.POPULAR_RECS,
     recommendations.popular_unseen_recs: recommendations_sql.POPULAR_UNSEEN_RECS,
     recommendations.segment_top_items: recommendations_sql.SEGMENT_TOP_ITEMS,
+    recommendations.segment_recs: recommendations_sql.SEGMENT_RECS,
     recommendations.segment_unseen_recs: recommendations_sql.SEGMENT_UNSEEN_RECS,
     recommendations.socdem_recs: recommendations_sql.SOCDEM_RECS,
     recommendations.item_neighbours: recommendations_sql.ITEM_NEIGHBOURS,

@@ -8,7 +8,8 @@ from tests.tables import day, rows_of, table, watch
 @pytest.mark.parametrize("shared", [True, False])
 @pytest.mark.parametrize(("test_size", "cut"), [(0.9, 1), (0.7, 3), (0.3, 7), (0.1, 9)])
 def test_holdout_cuts_through_copies(spark, shared, test_size, cut):
-    in_order = [watch(9, 9, 0), watch(1, 1, 1, None, None), *[watch(1, 1, 1, None, 0)] * 6, watch(1, 1, 1), watch(0, 0, 2)]
+    copies = [watch(1, 1, 1, None, 0)] * 6
+    in_order = [watch(9, 9, 0), watch(1, 1, 1, None, None), *copies, watch(1, 1, 1), watch(0, 0, 2)]
     train, test = Holdout(test_size, shared).split(table(spark, "interactions", reversed(in_order)))
     assert rows_of(train) == rows_of(table(spark, "interactions", in_order[: cut + 1]))
     assert rows_of(test) == rows_of(table(spark, "interactions", in_order[cut + (not shared) :]))
