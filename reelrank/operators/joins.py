@@ -14,7 +14,9 @@ _PROBE_FRACTION = 0.02
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of shuffle partitions if someone has sized it to the data, else the number of cores."""
+    spark = rows.sparkSession
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import spread
-
 
 def ordered_sequences(events: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
     """One row per key with all its values in the array ``name``: by time, then by value, repeats kept.
@@ -16,7 +14,7 @@ def ordered_sequences(events: DataFrame, key: str, time: str, value: str, name:
     history may outgrow a row, use ``ordered_chunks``.
     """
     in_order = F.sort_array(F.collect_list(F.struct(time, value)))[value]
-    by_month = spread(events.withColumn("month", F.trunc(time, "month")), key, "month").groupBy(key, "month")
+    by_month = events.groupBy(key, F.trunc(time, "month").alias("month"))
     pieces = F.sort_array(F.collect_list(F.struct("month", "piece")))["piece"]
     return by_month.agg(in_order.alias("piece")).groupBy(key).agg(F.flatten(pieces).alias(name))
 

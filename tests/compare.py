@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same folder."""
+"""Comparing a result with that of DuckDB SQL over the same folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -28,14 +28,14 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, folder: str) -> None:
     """Fail unless columns and rows agree, in any row order and up to rounding noise."""
     with connect(folder) as connection:
         cursor = connection.execute(sql)
         columns = [column[0] for column in cursor.description]
         expected = sorted(cursor.fetchall(), key=_sort_key)
-    actual = sorted(map(tuple, result.collect()), key=_sort_key)
-    assert result.columns == columns
+    actual = sorted((tuple(row.values()) for row in result.to_pylist()), key=_sort_key)
+    assert result.column_names == columns
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected, strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -40,3 +41,29 @@ def unwatched_folder(spark, tmp_path_factory) -> str:
     tables = awkward_tables()
     kept = {name: tables[name] for name in ("target_users", "candidates", "user_factors")}
     return write_folder(tmp_path_factory.mktemp("unwatched"), kept)
+
+
+@pytest.fixture
+def folder(request, tables) -> str:
+    """The folder that the test's ``tables`` parameter names."""
+    return request.getfixturevalue(f"{tables}_folder")
+
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The module's selected (``query``, ``tables``), run a few at a time because each leaves most cores idle."""
+
+    def run(query, path):
+        return query(spark, path).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(query, name): pool.submit(run, query, request.getfixturevalue(f"{name}_folder")) for query, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(running, query, tables):
+    """The future result of the test's ``query``, as an Arrow table."""
+    return running[query, tables]

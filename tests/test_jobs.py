@@ -21,6 +21,7 @@ from reelrank.sources.submissions import submission_rows
 from reelrank.sources.tables import Dataset, read_file, read_table, write_csv
 from tests.tables import rows_of, table, title, watch
 
+# User, item, day of the month, seconds and percent: a log on which popularity has a MAP@10 of 0.85.
 DECEMBER_WATCHES = [
     (1, 1, 6, 4250, 72),
     (1, 2, 7, 4300, 90),

@@ -11,138 +11,27 @@ from reelrank.queries import experiments, exploration, features, loading, recomm
 from reelrank.queries.experiments_sql import popular_holdout_map
 from reelrank.queries.exploration_sql import TARGET_USER_TIERS
 from reelrank.queries.features_sql import ACTION_DOCUMENTS
-from reelrank.queries.shared_sql import (
-    ANY_DURATION,
-    HOLDOUT,
-    SUBSTANTIAL,
-    hit_precisions,
-    neighbours,
-    ranking,
-    segment_lists,
-)
+from reelrank.queries.shared_sql import ANY_DURATION, SUBSTANTIAL, neighbours, ranking
+from tests.checker import Checker
 from tests.compare import connect
 
 CLOSED = "coalesce(watched_pct, 0) <= 5 OR watched_pct >= 95"
 PARTLY = "watched_pct BETWEEN 10 AND 90"
 
 
-class Checker:
-    """Runs a query and asks DuckDB about its ``result``, next to the folder's tables and a few helpers."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.db = spark, folder, connect(folder)
-        self.define(
-            train=f"WITH {HOLDOUT} FROM train",
-            test=f"WITH {HOLDOUT} FROM test",
-            watched="SELECT DISTINCT user_id, item_id FROM interactions",
-            audience="SELECT item_id, count(*) AS n FROM watched GROUP BY ALL",
-            warm_targets="SELECT user_id FROM target_users SEMI JOIN interactions USING (user_id)",
-        )
-
-    def define(self, **tables):
-        for name, sql in tables.items():
-            self.db.execute(f"CREATE OR REPLACE TABLE {name} AS {sql}")
-
-    def run(self, query):
-        """Also defines ``listed``, the result as ranked rows, if it holds lists."""
-        self.db.register("arrived", query(self.spark, self.folder).toArrow())
-        self.define(result="FROM arrived")
-        if "item_ids" in [column for column, *_ in self.rows("DESCRIBE result")]:
-            self.define(
-                listed="SELECT *, unnest(item_ids) AS item_id, generate_subscripts(item_ids, 1) AS rank FROM result"
-            )
-
-    def rows(self, sql):
-        return self.db.execute(sql).fetchall()
-
-    def value(self, sql):
-        return self.rows(sql)[0][0]
-
-    def count(self, sql):
-        return self.value(f"SELECT count(*) FROM ({sql})")
-
-    def assert_none(self, sql):
-        assert self.rows(f"FROM ({sql}) LIMIT 3") == []
-
-    def assert_same(self, left, right):
-        self.assert_none(f"({left}) EXCEPT ALL ({right})")
-        self.assert_none(f"({right}) EXCEPT ALL ({left})")
-
-    def precisions(self, lists, users, truth):
-        return f"""SELECT user_id, coalesce(total / hits, 0) AS expected
-                   FROM ({users}) LEFT JOIN {hit_precisions(f"({lists})", truth)} USING (user_id)"""
-
-    def mean_precision(self, lists, users, truth):
-        return self.value(f"SELECT avg(expected) FROM ({self.precisions(lists, users, truth)})")
-
-    def random_lists(self, users):
-        return f"""
-            WITH pool AS (SELECT item_id, row_number() OVER (ORDER BY item_id) - 1 AS place FROM train GROUP BY 1)
-            SELECT user_id, rank, item_id FROM (FROM ({users}), range(1, 11) r(rank))
-            JOIN pool ON place = (hash(user_id, rank) % (SELECT count(*) FROM pool))::BIGINT"""
-
-    def assert_ranked(self, users, n):
-        """``result`` has ``n`` distinct items for just these users, by falling finite score."""
-        self.assert_same("SELECT user_id, rank FROM result", f"FROM {users}, range(1, {n + 1})")
-        self.assert_none("SELECT user_id, item_id FROM result GROUP BY ALL HAVING count(*) > 1")
-        self.assert_none("FROM result WHERE NOT isfinite(score)")
-        self.assert_none(
-            "FROM result QUALIFY rank <> row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)"
-        )
-
-    def assert_personal_and_well_known(self):
-        """Some two items come in either order, which no removal can cause, and listed items have an audience."""
-        orders = """SELECT a.item_id AS x, b.item_id AS y FROM result a JOIN result b USING (user_id)
-                    WHERE a.rank < b.rank"""
-        assert self.count(f"({orders}) INTERSECT (SELECT y, x FROM ({orders}))") > 20
-        listed = self.value("SELECT avg(n) FROM result JOIN audience USING (item_id)")
-        assert listed >= 2 * self.value("SELECT avg(n) FROM audience")
-
-    def assert_full_lists(self, which, pool):
-        self.assert_none(f"FROM result WHERE {which} AND (len(item_ids) <> 10 OR list_unique(item_ids) <> 10)")
-        self.assert_none(f"FROM (FROM listed WHERE {which}) ANTI JOIN {pool} USING (item_id)")
-
-    def assert_popular_lists(self, which, rows, where):
-        expected = f"SELECT user_id, rank, item_id FROM result, {ranking(rows, where)} WHERE {which} AND rank <= 10"
-        self.assert_same(f"SELECT user_id, rank, item_id FROM listed WHERE {which}", expected)
-
-    def segment_candidates(self, which, rows, n):
-        lists = segment_lists(rows, SUBSTANTIAL, f"(FROM result WHERE {which})")
-        return f"WITH {lists} SELECT user_id, rank, item_id FROM segment_lists WHERE rank <= {n}"
-
-    def assert_holdout_users(self):
-        expected = "SELECT DISTINCT user_id, user_id IN (SELECT user_id FROM train) FROM test"
-        self.assert_same("SELECT user_id, warm FROM result", expected)
-        self.assert_full_lists("warm", "train")
-
-    def assert_precisions(self, truth):
-        expected = self.precisions("FROM listed", "SELECT user_id FROM result", truth)
-        self.assert_none(f"FROM result JOIN ({expected}) USING (user_id) WHERE abs(ap - expected) > 1e-9")
-
-    def assert_near_popularity(self, where):
-        """Warm lists vary, and score at least half of what the fallback's list would."""
-        warm = "SELECT user_id FROM result WHERE warm"
-        fallback_lists = f"FROM ({warm}), {ranking('train', where)} WHERE rank <= 10"
-        popular = self.mean_precision(fallback_lists, warm, "interactions")
-        assert self.value("SELECT avg(ap) FROM result WHERE warm") >= popular / 2
-        assert self.count("SELECT DISTINCT item_ids FROM result WHERE warm") > 50
-
-    def assert_one_list_per_profile(self):
-        self.assert_none(
-            """SELECT age, sex FROM result JOIN viewers USING (user_id) WHERE warm
-               GROUP BY ALL HAVING count(DISTINCT item_ids) > 1"""
-        )
+def checks(query):
+    """Run the test on the query's result for the sample data and for the awkward rows."""
+    return pytest.mark.parametrize(("query", "tables"), [(query, "sample"), (query, "awkward")])
 
 
 @pytest.fixture
-def check(spark, sample_folder):
-    checker = Checker(spark, sample_folder)
-    yield checker
-    checker.db.close()
+def check(outcome, folder, tables):
+    with connect(folder) as connection:
+        yield Checker(connection, outcome.result(), has_signal=tables == "sample")
 
 
+@checks(loading.preprocess_unused_items)
 def test_unused_items_are_unwatched_and_evenly_drawn(check):
-    check.run(loading.preprocess_unused_items)
     check.define(
         pool="SELECT item_id FROM titles INTERSECT SELECT item_id FROM interactions",
         sizes="SELECT user_id, count(*) FILTER (item_id IN (FROM pool)) AS seen FROM watched GROUP BY user_id",
@@ -163,8 +52,8 @@ def test_unused_items_are_unwatched_and_evenly_drawn(check):
     )
 
 
+@checks(features.sample_candidate_pairs)
 def test_sampled_pairs_are_an_even_half(check):
-    check.run(features.sample_candidate_pairs)
     check.define(
         pairs="""SELECT DISTINCT c.user_id, c.item_id, (w.user_id IS NOT NULL)::INT AS y
                  FROM candidates c LEFT JOIN watched w ON c.user_id = w.user_id AND c.item_id = w.item_id"""
@@ -178,8 +67,8 @@ def test_sampled_pairs_are_an_even_half(check):
         )
 
 
+@checks(features.interaction_matrix)
 def test_matrix_has_dense_one_to_one_indexes(check):
-    check.run(features.interaction_matrix)
     check.assert_same(
         "SELECT user_id, item_id, weight FROM result",
         "SELECT user_id, item_id, count(*) FROM interactions GROUP BY ALL",
@@ -190,16 +79,16 @@ def test_matrix_has_dense_one_to_one_indexes(check):
         check.assert_same(f"SELECT {entity}_index FROM ({mapping})", f"FROM range({ids})")
 
 
+@checks(exploration.approx_item_audience)
 def test_estimated_audiences_are_close(check):
-    check.run(exploration.approx_item_audience)
     check.assert_same("SELECT item_id, n_rows FROM result", "SELECT item_id, count(*) FROM interactions GROUP BY ALL")
     both = "result JOIN audience USING (item_id)"
     assert check.value(f"SELECT avg((abs(n_users - n) <= greatest(0.05 * n, 2))::INT) FROM {both}") >= 0.99
     check.assert_none(f"FROM {both} WHERE n_users < 1 OR abs(n_users - n) > greatest(0.2 * n, 5)")
 
 
+@checks(exploration.approx_duration_quantiles)
 def test_estimated_quartiles_are_close(check):
-    check.run(exploration.approx_duration_quantiles)
     groups = check.rows(
         """SELECT coalesce(content_type, 'unknown'), list(total_dur ORDER BY total_dur)
            FROM interactions LEFT JOIN titles USING (item_id) WHERE total_dur IS NOT NULL GROUP BY 1"""
@@ -211,8 +100,8 @@ def test_estimated_quartiles_are_close(check):
         assert np.abs(np.flatnonzero(values == duration) + 1 - n_rows * level / 100).min() <= n_rows / 1000 + 1
 
 
+@checks(recommendations.approx_item_neighbours)
 def test_approximate_neighbours_are_close(check):
-    check.run(recommendations.approx_item_neighbours)
     check.define(
         cosines=f"WITH {neighbours('interactions')} SELECT item_id, neighbour_id, similarity AS cosine FROM cosines",
         exact=f"WITH {neighbours('interactions')} FROM neighbours",
@@ -225,9 +114,9 @@ def test_approximate_neighbours_are_close(check):
     assert check.value("SELECT sum(cosine) FROM found WHERE item_id <> neighbour_id") >= 0.9 * best
 
 
+@checks(recommendations.approx_factor_recs)
 def test_approximate_factor_lists_are_mostly_the_best(check):
-    check.run(recommendations.approx_factor_recs)
-    check.assert_ranked("(SELECT user_id FROM user_factors)", 10)
+    check.assert_ranked("user_factors", 10, "item_factors")
     item_ids, item_bias, items = map(np.array, zip(*check.rows("FROM item_factors ORDER BY item_id"), strict=True))
     good = []
     for bias, vector, listed, scores in check.rows(
@@ -240,8 +129,8 @@ def test_approximate_factor_lists_are_mostly_the_best(check):
     assert np.mean(good) >= 0.9
 
 
+@checks(features.action_doc_vectors)
 def test_document_vectors_put_similar_users_close(check):
-    check.run(features.action_doc_vectors)
     check.assert_same("SELECT user_id, doc_len FROM result", f"SELECT user_id, doc_len FROM ({ACTION_DOCUMENTS})")
     rows = check.rows(f"SELECT doc, n_known, vector FROM result JOIN ({ACTION_DOCUMENTS}) USING (user_id)")
     overall = Counter(token for document, _, _ in rows for token in document)
@@ -253,11 +142,12 @@ def test_document_vectors_put_similar_users_close(check):
     codes = np.unique(favourites, return_inverse=True)[1]
     units = np.array([vector / np.linalg.norm(vector) for _, _, vector in rows])
     cosines, alike = units @ units.T, codes[:, None] == codes
-    assert cosines[alike & ~np.eye(len(rows), dtype=bool)].mean() > cosines[~alike].mean()
+    if check.has_signal:
+        assert cosines[alike & ~np.eye(len(rows), dtype=bool)].mean() > cosines[~alike].mean()
 
 
+@checks(features.export_embeddings)
 def test_exported_embeddings_prefer_watched_items(check):
-    check.run(features.export_embeddings)
     check.assert_same(
         "SELECT entity, id FROM result", "SELECT 'user', user_id FROM watched UNION SELECT 'item', item_id FROM watched"
     )
@@ -274,36 +164,38 @@ def test_exported_embeddings_prefer_watched_items(check):
            JOIN items a ON a.id = d.item_id JOIN items b ON b.place = d.place
            ANTI JOIN watched w ON w.user_id = d.user_id AND w.item_id = b.id"""
     )
-    assert won >= 0.8
+    if check.has_signal:
+        assert won >= 0.8
 
 
+@checks(recommendations.factor_unseen_recs)
 def test_factor_lists_leave_out_partly_watched_items(check):
-    check.run(recommendations.factor_unseen_recs)
-    check.assert_ranked("warm_targets", 10)
-    check.assert_none(f"FROM result JOIN interactions USING (user_id, item_id) WHERE {PARTLY}")
-    check.assert_personal_and_well_known()
+    check.assert_ranked("warm_targets", 10, "interactions", PARTLY)
+    if check.has_signal:
+        check.assert_personal_and_well_known()
 
 
+@checks(recommendations.featured_factor_recs)
 def test_featured_lists_leave_out_watched_items(check):
-    check.run(recommendations.featured_factor_recs)
-    check.assert_ranked("warm_targets", 10)
-    check.assert_none("FROM result JOIN watched USING (user_id, item_id)")
-    check.assert_personal_and_well_known()
+    check.assert_ranked("warm_targets", 10, "interactions", "true")
+    if check.has_signal:
+        check.assert_personal_and_well_known()
 
 
+@checks(recommendations.weighted_factor_candidates)
 def test_weighted_candidates_beat_popular_ones(check):
-    check.run(recommendations.weighted_factor_candidates)
-    check.assert_ranked("warm_targets", 100)
+    check.assert_ranked("warm_targets", 100, "interactions")
     check.define(
         learned=f"SELECT DISTINCT user_id, item_id FROM interactions WHERE {PARTLY}",
         popular="SELECT item_id FROM learned GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 100",
     )
     by_popularity = check.count("FROM learned JOIN warm_targets USING (user_id) JOIN popular USING (item_id)")
-    assert check.count("FROM learned JOIN result USING (user_id, item_id)") > by_popularity
+    if check.has_signal:
+        assert check.count("FROM learned JOIN result USING (user_id, item_id)") > by_popularity
 
 
+@checks(recommendations.boosted_rerank)
 def test_boosted_ranks_tell_watched_from_unwatched(check):
-    check.run(recommendations.boosted_rerank)
     check.assert_same("SELECT user_id, item_id FROM result", "SELECT DISTINCT user_id, item_id FROM candidates")
     check.assert_same(
         "SELECT user_id, item_id FROM result WHERE y = 1",
@@ -324,11 +216,12 @@ def test_boosted_ranks_tell_watched_from_unwatched(check):
            FROM (SELECT sum(y) AS watched, sum(1 - y) AS others,
                         sum(sum(1 - y)) OVER (ORDER BY probability) AS up_to_here FROM result GROUP BY probability)"""
     )
-    assert area_under_curve >= 0.6
+    if check.has_signal:
+        assert area_under_curve >= 0.6
 
 
+@checks(experiments.search_popular_params)
 def test_searched_popularity_settings_are_scored_exactly(check):
-    check.run(experiments.search_popular_params)
     check.assert_same("SELECT trial FROM result", "FROM range(1, 11)")
     assert check.count("SELECT DISTINCT days, min_pct, min_dur FROM result") == 10
     check.assert_same("SELECT map10 FROM result WHERE is_best", "SELECT max(map10) FROM result")
@@ -338,44 +231,45 @@ def test_searched_popularity_settings_are_scored_exactly(check):
         assert score == pytest.approx(check.value(popular_holdout_map(days, where)), abs=1e-12)
 
 
+@checks(experiments.tune_factor_model)
 def test_factor_search_marks_its_best_trial(check):
-    check.run(experiments.tune_factor_model)
     assert check.count("SELECT DISTINCT factors, pct_low, pct_high FROM result") == check.count("FROM result") > 1
     check.assert_same("SELECT map10 FROM result WHERE is_best", "SELECT max(map10) FROM result")
     check.assert_none("FROM result WHERE map10 NOT BETWEEN 0.1 AND 1")
 
 
+@checks(experiments.train_factor_holdout)
 def test_factor_holdout(check):
-    check.run(experiments.train_factor_holdout)
     check.assert_holdout_users()
     check.assert_popular_lists("NOT warm", "train", ANY_DURATION)
     check.assert_precisions("interactions")
-    check.assert_near_popularity(ANY_DURATION)
+    if check.has_signal:
+        check.assert_near_popularity(ANY_DURATION)
 
 
+@checks(experiments.train_featured_holdout)
 def test_featured_holdout(check):
-    check.run(experiments.train_featured_holdout)
-    check.assert_holdout_users()
-    check.assert_none(f"FROM listed JOIN train USING (user_id, item_id) WHERE warm AND ({CLOSED})")
+    check.assert_holdout_users(CLOSED)
     check.assert_popular_lists("NOT warm", "train", ANY_DURATION)
     check.assert_precisions("interactions")
-    check.assert_near_popularity(ANY_DURATION)
+    if check.has_signal:
+        check.assert_near_popularity(ANY_DURATION)
 
 
+@checks(experiments.train_weighted_segment_holdout)
 def test_weighted_holdout_with_segment_fallback(check):
-    check.run(experiments.train_weighted_segment_holdout)
     check.define(train="FROM train WHERE watched_pct >= 10")
-    check.assert_holdout_users()
-    check.assert_none(f"FROM listed JOIN train USING (user_id, item_id) WHERE warm AND ({CLOSED})")
+    check.assert_holdout_users(CLOSED)
     cold_lists = "SELECT user_id, rank, item_id FROM listed WHERE NOT warm"
     check.assert_same(cold_lists, check.segment_candidates("NOT warm", "train", 10))
     warm_pairs = check.count("SELECT DISTINCT user_id, item_id FROM test JOIN result USING (user_id) WHERE warm")
     by_chance = warm_pairs * 10 / check.count("SELECT DISTINCT item_id FROM train")
-    assert check.count("FROM listed SEMI JOIN test USING (user_id, item_id) WHERE warm") >= 2 * by_chance
+    if check.has_signal:
+        assert check.count("FROM listed SEMI JOIN test USING (user_id, item_id) WHERE warm") >= 2 * by_chance
 
 
+@checks(experiments.train_two_step_holdout)
 def test_two_step_holdout(check):
-    check.run(experiments.train_two_step_holdout)
     check.assert_holdout_users()
     check.assert_full_lists("warm", f"(SELECT item_id FROM {ranking('train', ANY_DURATION)} WHERE rank <= 100)")
     check.assert_one_list_per_profile()
@@ -383,38 +277,42 @@ def test_two_step_holdout(check):
     check.assert_precisions("interactions")
     warm = "SELECT user_id FROM result WHERE warm"
     by_chance = check.mean_precision(check.random_lists(warm), warm, "interactions")
-    assert check.value("SELECT avg(ap) FROM result WHERE warm") >= 2 * by_chance
+    if check.has_signal:
+        assert check.value("SELECT avg(ap) FROM result WHERE warm") >= 2 * by_chance
 
 
+@checks(experiments.train_two_stage_holdout)
 def test_two_stage_holdout(check):
-    check.run(experiments.train_two_stage_holdout)
     check.define(train="FROM train WHERE watched_pct >= 10")
     check.assert_holdout_users()
     check.assert_popular_lists("NOT warm", "train", SUBSTANTIAL)
     check.assert_precisions("interactions")
-    check.assert_near_popularity(SUBSTANTIAL)
+    if check.has_signal:
+        check.assert_near_popularity(SUBSTANTIAL)
 
 
+@checks(experiments.factor_candidate_coverage)
 def test_factor_candidates_cover_far_more_than_chance(check):
-    check.run(experiments.factor_candidate_coverage)
     ((n_users, mean, quartile),) = check.rows("FROM result")
     assert n_users == check.count("SELECT user_id FROM train INTERSECT SELECT user_id FROM test")
-    assert mean > 4 * 100 / check.count("SELECT DISTINCT item_id FROM train") and 0 <= quartile <= 1
+    if check.has_signal:
+        assert mean > 4 * 100 / check.count("SELECT DISTINCT item_id FROM train") and 0 <= quartile <= 1
 
 
+@checks(experiments.side_feature_rerank_holdout)
 def test_side_feature_reranking(check):
-    check.run(experiments.side_feature_rerank_holdout)
     users = "SELECT user_id FROM result"
     check.assert_same(users, "SELECT user_id FROM train INTERSECT SELECT user_id FROM test")
-    check.assert_full_lists("true", "train")
-    check.assert_none(f"FROM listed JOIN train USING (user_id, item_id) WHERE {CLOSED}")
+    check.assert_full_lists("true", "train", CLOSED)
     check.assert_precisions("test")
-    assert check.count("SELECT DISTINCT item_ids FROM result") > 50
-    assert check.value("SELECT avg(ap) FROM result") > check.mean_precision(check.random_lists(users), users, "test")
+    if check.has_signal:
+        assert check.count("SELECT DISTINCT item_ids FROM result") > 50
+        by_chance = check.mean_precision(check.random_lists(users), users, "test")
+        assert check.value("SELECT avg(ap) FROM result") > by_chance
 
 
+@checks(submissions.submit_two_stage)
 def test_two_stage_submission(check):
-    check.run(submissions.submit_two_stage)
     check.assert_same("SELECT user_id, warm FROM result", f"SELECT user_id, tier = 'warm' FROM ({TARGET_USER_TIERS})")
     check.assert_popular_lists("NOT warm", "interactions", SUBSTANTIAL)
     check.assert_one_list_per_profile()
@@ -425,18 +323,19 @@ def test_two_stage_submission(check):
     def share_watched(pairs):
         return check.count(f"FROM {pairs} JOIN watched USING (user_id, item_id)") / check.count(f"FROM {pairs}")
 
-    assert share_watched("chosen") > share_watched("offered")
+    if check.has_signal:
+        assert share_watched("chosen") > share_watched("offered")
 
 
+@checks(submissions.submit_three_tier)
 def test_three_tier_submission(check):
-    check.run(submissions.submit_three_tier)
     check.assert_same("SELECT user_id, tier FROM result", TARGET_USER_TIERS)
     check.assert_popular_lists("tier = 'cold'", "interactions", SUBSTANTIAL)
     profiled = "tier = 'cold_profile'"
     expected = check.segment_candidates(profiled, "interactions", 10)
     check.assert_same(f"SELECT user_id, rank, item_id FROM listed WHERE {profiled}", expected)
-    check.assert_full_lists("tier = 'warm'", "interactions")
-    check.assert_none(f"FROM listed JOIN interactions USING (user_id, item_id) WHERE {CLOSED}")
-    assert check.count("SELECT DISTINCT item_ids FROM result WHERE tier = 'warm'") > 20
-    listed = check.value("SELECT avg(n) FROM listed JOIN audience USING (item_id) WHERE tier = 'warm'")
-    assert listed > check.value("SELECT avg(n) FROM audience")
+    check.assert_full_lists("tier = 'warm'", "interactions", CLOSED)
+    if check.has_signal:
+        assert check.count("SELECT DISTINCT item_ids FROM result WHERE tier = 'warm'") > 20
+        listed = check.value("SELECT avg(n) FROM listed JOIN audience USING (item_id) WHERE tier = 'warm'")
+        assert listed > check.value("SELECT avg(n) FROM audience")

@@ -7,6 +7,7 @@ from reelrank.operators import accuracy
 from reelrank.sources.literal import literal_table
 from tests.tables import rows_of
 
+# Three users' lists, best first, and what each of them watched.
 LISTED = {1: [2, 3, 4, 5, 1], 2: [1, 2, 3, 4, 5], 3: [1, 2, 3, 4, 5]}
 WATCHED = {1: [1, 10, 9], 2: [1, 2, 3], 3: [10, 20, 30, 40, 50]}
 

@@ -104,10 +104,9 @@ NEED_TEST_USERS = {
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "unwatched"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(f"{tables}_folder")
+def test_query_matches_sql(query, tables, folder, outcome):
     if tables == "unwatched" and query in NEED_TEST_USERS:
         with pytest.raises(ValueError, match="no user can be evaluated"):
-            query(spark, folder)
+            outcome.result()
     else:
-        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+        assert_matches_sql(outcome.result(), STATEMENTS[query], folder)

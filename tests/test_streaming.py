@@ -48,8 +48,8 @@ def test_batches_crashes_and_restarts_change_nothing(spark, awkward_folder, tmp_
 
     deliver(2)
     deliver(3)
-    assert_matches_sql(catch_up(), sql, awkward_folder)
-    assert_matches_sql(catch_up(), sql, awkward_folder)
+    assert_matches_sql(catch_up().toArrow(), sql, awkward_folder)
+    assert_matches_sql(catch_up().toArrow(), sql, awkward_folder)
 
 
 def test_a_late_row_moves_its_user_to_the_earlier_day(spark, tmp_path):
