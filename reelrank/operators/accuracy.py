@@ -70,7 +70,7 @@ def precision_recall_curve(ranked: DataFrame, truth: DataFrame, n: int, by: Sequ
     )
 
 
-def _with_hits(lists: DataFrame, truth: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_hits(lists: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lists with the ranks of their ``hits`` and the user's number of distinct items, ``n_relevant``.
 
     Each relevant pair looks itself up in its user's list, so the work doesn't grow with the lists' length.
@@ -92,7 +92,7 @@ def with_recall(lists: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> D
     ``recall`` is the share of those items that were listed. ``recall_ap`` is average precision with their
     number as the divisor, so unlike ``ap`` it falls with every item that was missed.
     """
-    return _with_hits(lists, truth, by).select(
+    return with_hits(lists, truth, by).select(
         *lists.columns,
         F.try_divide(F.size("hits"), "n_relevant").alias("recall"),
         F.try_divide(precision_sum(F.col("hits")), "n_relevant").alias("recall_ap"),
@@ -106,4 +106,4 @@ def with_average_precision(lists: DataFrame, truth: DataFrame, by: Sequence[str]
     """
     lists = materialize(lists)
     possible_hits = truth.join(listed_items(lists), "item_id", "semi")
-    return _with_hits(lists, possible_hits, by).select(*lists.columns, average_precision(F.col("hits")).alias("ap"))
+    return with_hits(lists, possible_hits, by).select(*lists.columns, average_precision(F.col("hits")).alias("ap"))

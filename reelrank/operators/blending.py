@@ -1,8 +1,8 @@
-"""Combining the ranked rows of several models, told apart by ``model_name``."""
+"""Combining the suggestions of several models."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +25,49 @@ def rank_product_blend(ranked: DataFrame, depth: int, n: int, watched: DataFrame
     return best.withColumn("score", F.pow("product", 1 / depth)).select(*RANKED_COLUMNS)
 
 
-def score_features(scored: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """One row per proposed pair, with ``score_0``, ``score_1``, ... for the models of ``weights``, in order.
+def scores_by_model(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
+    """One row per pair, with ``score_0``, ``score_1``, ... of the named models; null where one lacks the pair."""
+    scores = (F.max(F.when(F.col("model_name") == name, F.col("score"))) for name in model_names)
+    return scored.groupBy("user_id", "item_id").agg(*(score.alias(f"score_{i}") for i, score in enumerate(scores)))
 
-    ``score_scaled`` is the weighted sum of the scores, each standardized over all of its model's rows. A
-    model that didn't propose the pair adds 0 to both. If that column isn't used, Spark skips the pass for
-    the means and deviations.
+
+def merge_lists(lists: Sequence[DataFrame]) -> DataFrame:
+    """Several models' lists for the same users as one: all ``item_ids``, the first model's first.
+
+    ``scores_0``, ``scores_1``, ... run alongside, null or absent where a model lacks the item.
+    """
+    merged = lists[0].withColumnRenamed("scores", "scores_0")
+    for index, more in enumerate(lists[1:], 1):
+        added = more.select("user_id", F.map_from_arrays("item_ids", "scores").alias("added"))
+        # Zipped maps keep the keys of the first in their order, followed by the new ones.
+        aligned = F.map_zip_with(F.map_from_arrays("item_ids", "item_ids"), "added", lambda item, _, score: score)
+        merged = (
+            # The planner takes a map for a few bytes, and would broadcast lists that are far too large.
+            merged.join(added.hint("merge"), "user_id")
+            .withColumn("added", aligned)
+            .withColumns({"item_ids": F.map_keys("added"), f"scores_{index}": F.map_values("added")})
+            .drop("added")
+        )
+    return merged
+
+
+def score_features(pairs: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Pairs with a score per model, with 0 for the missing ones and with ``score_scaled``.
+
+    That is the weighted sum of the scores present, each standardized over all the pairs that have it. If the
+    column isn't used, Spark skips the pass for the means and deviations.
     """
-    own_scores = [F.when(F.col("model_name") == name, F.col("score").cast("double")) for name in weights]
     columns = [f"score_{index}" for index in range(len(weights))]
 
-    def moments_of(score: Column) -> Column:
-        deviation = F.when(F.min(score) < F.max(score), F.stddev_pop(score))
-        return F.struct(F.avg(score).alias("mean"), deviation.alias("deviation"))
-
-    moments = scored.agg(F.array(*map(moments_of, own_scores))).scalar()
-    scaled = F.lit(0.0)
-    for index, weight in enumerate(weights.values()):
-        z = F.try_divide(F.col(columns[index]) - moments[index]["mean"], moments[index]["deviation"])
-        scaled += weight * F.coalesce(z, F.lit(0.0))
-    pairs = scored.groupBy("user_id", "item_id").agg(
-        *(F.max(score).alias(column) for score, column in zip(own_scores, columns, strict=True))
-    )
+    def moments_of(column: str) -> Column:
+        deviation = F.when(F.min(column) < F.max(column), F.stddev_pop(column))
+        return F.struct(F.avg(column).alias("mean"), deviation.alias("deviation")).alias(column)
+
+    moments = pairs.agg(F.struct(*map(moments_of, columns))).scalar()
+
+    def standardized(column: str) -> Column:
+        centred = F.col(column) - moments[column]["mean"]
+        return F.coalesce(F.try_divide(centred, moments[column]["deviation"]), F.lit(0.0))
+
+    scaled = sum(weight * standardized(column) for weight, column in zip(weights, columns, strict=True))
     return pairs.withColumn("score_scaled", scaled).fillna(0.0, columns)

@@ -69,11 +69,11 @@ def to_lists(ranked: DataFrame, users: DataFrame) -> DataFrame:
     return fill_missing_lists(users.select("user_id").join(lists, "user_id", "left"))
 
 
-def to_ranked(lists: DataFrame, *kept: str) -> DataFrame:
-    """Lists as ranked rows, followed by the ``kept`` columns."""
-    entries = lists.select("user_id", "scores", *kept, F.posexplode("item_ids").alias("index", "item_id"))
+def to_ranked(lists: DataFrame) -> DataFrame:
+    """Lists as ranked rows."""
+    entries = lists.select("user_id", "scores", F.posexplode("item_ids").alias("index", "item_id"))
     rank, score = (F.col("index") + 1).alias("rank"), F.get("scores", "index").alias("score")
-    return entries.select("user_id", rank, "item_id", score, *kept)
+    return entries.select("user_id", rank, "item_id", score)
 
 
 def listed_items(lists: DataFrame) -> DataFrame:

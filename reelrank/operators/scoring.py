@@ -8,7 +8,6 @@ lets only the best ``n`` per user out, so user-item pairs never become rows and
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,79 +22,87 @@ from reelrank.session import task_count
 USERS_PER_SHARD = 50_000
 ITEMS_PER_BLOCK = 50_000
 
-# Inside a task: users multiplied at once, the items that set the bar for the others, and the users who
-# are scored in full to calibrate an approximate search.
+# Inside a task: the users multiplied at once, the items that are taken or skipped together, and the users
+# who are scored in full to calibrate an approximate search.
 _USERS_PER_STEP = 64
-_PROMISING_ITEMS = 1_024
+_ITEMS_PER_SLAB = 256
 _PROBE_USERS = 512
 
 
-@dataclass(frozen=True)
 class _Tile:
-    """A shard of users and a block of items, with the biases as two more factors.
+    """A shard of users and a block of items as matrices, with the biases as two more factors.
 
-    Items are in order of promise; ``id_order`` holds each one's place by id. ``barred`` lists the (user,
-    item) positions that may not be suggested, by rising user.
+    Items are in order of promise, by bias and vector length. A user's n-th best score among the first few is
+    a bar for the rest: slabs whose Cauchy-Schwarz bound lies below it aren't multiplied at all, and of the
+    others only scores that clear it get sorted. Neither shortcut changes the result.
     """
 
-    users: np.ndarray
-    items: np.ndarray
-    id_order: np.ndarray
-    barred: tuple[np.ndarray, np.ndarray]
-    n: int
-    decimals: int | None
+    def __init__(self, users: pa.Table, items: pa.Table, n: int, decimals: int | None) -> None:
+        self.n, self.decimals = n, decimals
+        items = items.sort_by("item_id")
+        user_factors, item_factors = to_matrix(users["factors"]), to_matrix(items["factors"])
+        user_bias, item_bias = users["bias"].to_numpy(), items["bias"].to_numpy()
+        user_length, item_length = np.linalg.norm(user_factors, axis=1), np.linalg.norm(item_factors, axis=1)
+        good_pull = 2 * np.median(user_length) / math.sqrt(user_factors.shape[1])
+
+        self.place_by_id = order = np.argsort(-(item_bias + good_pull * item_length), kind="stable")
+        self.item_ids = items["item_id"].take(order).combine_chunks()
+        self.users = np.column_stack([user_factors, user_bias, np.ones(len(users))])
+        self.items = np.column_stack([item_factors, np.ones(len(items)), item_bias])[order]
+        # With lengths in place of the vectors, the same product bounds each user's scores in each slab.
+        self.user_bounds = np.column_stack([user_length * (1 + 1e-9), self.users[:, -2:]])
+        item_bounds = np.column_stack([item_length[order], self.items[:, -2:]])
+        self.slab_bounds = np.maximum.reduceat(item_bounds, range(0, len(items), _ITEMS_PER_SLAB))
+        self.barred_user = pc.list_parent_indices(users["barred"]).to_numpy()
+        self.barred_item = pc.index_in(pc.list_flatten(users["barred"]), self.item_ids).to_numpy()
 
     def search(self, first: int, end: int, depth: int) -> list[tuple[np.ndarray, ...]]:
         """For users ``first`` to before ``end``, the (user, item, score) of their best among ``depth`` items."""
         steps = range(first, min(end, len(self.users)), _USERS_PER_STEP)
-        return [self._step(start, min(start + _USERS_PER_STEP, end), depth) for start in steps]
+        return [self._best(slice(start, min(start + _USERS_PER_STEP, end)), depth) for start in steps]
+
+    def _scores(self, users: slice, depth: int) -> np.ndarray:
+        scores = self.users[users] @ self.items[:depth].T
+        theirs = slice(*np.searchsorted(self.barred_user, [users.start, users.stop]))
+        user, item = self.barred_user[theirs] - users.start, self.barred_item[theirs]
+        scores[user[item < depth], item[item < depth]] = -np.inf
+        return scores
+
+    def _best(self, users: slice, depth: int) -> tuple[np.ndarray, ...]:
+        scores = self._scores(users, min(depth, _ITEMS_PER_SLAB * (2 + 4 * self.n // _ITEMS_PER_SLAB)))
+        nth = -min(self.n, scores.shape[1])
+        slack = 0 if self.decimals is None else 10.0**-self.decimals
+        bar = np.partition(scores, nth)[:, [nth]] - slack
+        bar = np.maximum(bar - 1e-12 * (1 + np.abs(bar)), np.finfo(float).min)
 
-    def _step(self, first: int, end: int, depth: int) -> tuple[np.ndarray, ...]:
-        scores = self.users[first:end] @ self.items[:depth].T
-        user, item = (side[slice(*np.searchsorted(self.barred[0], [first, end]))] for side in self.barred)
-        scores[user[item < depth] - first, item[item < depth]] = -np.inf
+        open_slabs = np.flatnonzero((self.user_bounds[users] @ self.slab_bounds.T >= bar).any(axis=0))
+        reach = min(depth, (open_slabs.max(initial=0) + 1) * _ITEMS_PER_SLAB)
+        if reach > scores.shape[1]:
+            scores = self._scores(users, reach)
 
-        # The n-th best of the promising items is a bar that few others clear, and only those get sorted.
-        promising = scores[:, : max(_PROMISING_ITEMS, 8 * self.n)]
-        nth = -min(self.n, promising.shape[1])
-        slack = 0 if self.decimals is None else 10.0**-self.decimals
-        bar = np.maximum(np.partition(promising, nth)[:, nth] - slack, np.finfo(float).min)
-        user, item = np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
+        user, item = np.divmod(np.flatnonzero(scores >= bar), scores.shape[1])
         score = scores[user, item]
         compared = score if self.decimals is None else score.round(self.decimals)
-        order = np.lexsort((self.id_order[item], -compared, user))
+        order = np.lexsort((self.place_by_id[item], -compared, user))
         best = order[np.arange(len(user)) - np.searchsorted(user, user) < self.n]
-        return user[best] + first, item[best], score[best]
+        return user[best] + users.start, item[best], score[best]
 
 
 def _best_in_tile(users: pa.Table, items: pa.Table, n: int, decimals: int | None, recall: float | None) -> pa.Table:
-    users, items = users.sort_by("shuffled"), items.sort_by("item_id")
-    user_factors, item_factors = to_matrix(users["factors"]), to_matrix(items["factors"])
-    user_bias, item_bias = users["bias"].to_numpy(), items["bias"].to_numpy()
-    typical_pull = np.median(np.linalg.norm(user_factors, axis=1)) / math.sqrt(user_factors.shape[1]) * 2
-    id_order = np.argsort(-(item_bias + typical_pull * np.linalg.norm(item_factors, axis=1)), kind="stable")
-    item_ids = items["item_id"].take(id_order).combine_chunks()
-    barred_items = pc.index_in(pc.list_flatten(users["barred"]), item_ids)
-    tile = _Tile(
-        np.column_stack([user_factors, user_bias, np.ones(len(users))]),
-        np.column_stack([item_factors, np.ones(len(items)), item_bias])[id_order],
-        id_order,
-        (pc.list_parent_indices(users["barred"]).to_numpy(), barred_items.to_numpy()),
-        n,
-        decimals,
-    )
-
-    depth = len(items)
-    found = tile.search(0, _PROBE_USERS, depth)
-    winners = np.concatenate([item for _, item, _ in found])
-    if recall is not None and len(winners):
-        most_barred = np.bincount(tile.barred[0], minlength=1).max()
-        depth = max(int(np.quantile(winners, recall)) + 1, n + most_barred)
-    found += tile.search(_PROBE_USERS, len(users), depth)
-
-    user, item, score = map(np.concatenate, zip(*found, strict=True))
+    users = users.sort_by("shuffled")
+    user, item_ids, scores = np.zeros(0, int), pa.array([], items["item_id"].type), np.zeros(0)
+    if len(users) and len(items):
+        tile, depth = _Tile(users, items, n, decimals), len(items)
+        found = tile.search(0, _PROBE_USERS, depth)
+        winners = np.concatenate([item for _, item, _ in found])
+        if recall is not None and len(winners):
+            most_barred = np.bincount(tile.barred_user, minlength=1).max()
+            depth = max(int(np.quantile(winners, recall)) + 1, n + most_barred)
+        found += tile.search(_PROBE_USERS, len(users), depth)
+        user, item, scores = map(np.concatenate, zip(*found, strict=True))
+        item_ids = tile.item_ids.take(item)
     lengths = np.bincount(user, minlength=len(users))
-    lists = {"item_ids": ragged(item_ids.take(item), lengths), "scores": ragged(pa.array(score), lengths)}
+    lists = {"item_ids": ragged(item_ids, lengths), "scores": ragged(pa.array(scores), lengths)}
     return pa.table({"user_id": users["user_id"], **lists})
 
 
@@ -134,11 +141,7 @@ def top_items(
         return placed.repartitionById(shards * blocks, "tile").groupBy("tile")
 
     def best(users: pa.Table, items: pa.Table) -> pa.Table:
-        if len(users) and len(items):
-            return _best_in_tile(users, items, n, decimals, recall)
-        lengths = np.zeros(len(users), int)
-        no_ids, no_scores = (ragged(pa.array([], kind), lengths) for kind in (items["item_id"].type, pa.float64()))
-        return pa.table({"user_id": users["user_id"], "item_ids": no_ids, "scores": no_scores})
+        return _best_in_tile(users, items, n, decimals, recall)
 
     users = user_factors.select("user_id", "bias", "factors", F.xxhash64("user_id").alias("shuffled"))
     users = users.withColumn("block", each_of(blocks))

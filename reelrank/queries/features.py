@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.models import DocumentEmbedding, Factors
 from reelrank.models.documents import document_actions
 from reelrank.operators import features
-from reelrank.operators.blending import score_features
+from reelrank.operators.blending import score_features, scores_by_model
 from reelrank.operators.cleaning import USER_FILLS, clean_items, clean_users
 from reelrank.operators.indexing import sparse_matrix
 from reelrank.operators.joins import distinct_pairs, label_watched, pair_counts
@@ -17,7 +17,7 @@ from reelrank.operators.sampling import sample_pairs_exactly
 from reelrank.operators.scoring import look_up_users, pair_scores
 from reelrank.operators.sequences import ordered_sequences
 from reelrank.plans.embeddings import store_embeddings
-from reelrank.queries.presets import CANDIDATE_DEPTH, RANKER_CATEGORIES
+from reelrank.queries.presets import CANDIDATE_DEPTH, DELIVERING_MODELS, RANKER_CATEGORIES
 from reelrank.sources.scratch import materialize, scratch_folder
 from reelrank.sources.tables import read_table, read_tables
 
@@ -104,9 +104,8 @@ def candidate_union(spark: SparkSession, folder: str) -> DataFrame:
 def two_stage_features(spark: SparkSession, folder: str) -> DataFrame:
     """The re-ranker's training table: both delivered scores, their weighted standard score, and the label."""
     candidates, log = read_tables(spark, folder, "candidates", "interactions")
-    weights = {"editorial": 0.2, "session": 0.8}
-    ranked = rank_candidates(candidates.where(F.col("model_name").isin(*weights)), CANDIDATE_DEPTH)
-    return label_watched(score_features(ranked, weights), log)
+    ranked = rank_candidates(candidates.where(F.col("model_name").isin(*DELIVERING_MODELS)), CANDIDATE_DEPTH)
+    return label_watched(score_features(scores_by_model(ranked, DELIVERING_MODELS), weights=(0.2, 0.8)), log)
 
 
 def sample_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,9 @@ from reelrank.operators.features import UNKNOWN
 LIST_LENGTH = 10
 CANDIDATE_DEPTH = 100
 
+# The outside systems whose scores in ``candidates`` become ``score_0`` and ``score_1``.
+DELIVERING_MODELS = ("editorial", "session")
+
 # The categories that the rankers usually learn from.
 RANKER_CATEGORIES = ("age", "sex", "release_year_cat", "content_type")
 

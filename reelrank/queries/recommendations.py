@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.watches import abandoned_or_finished
 from reelrank.models import BoostedRanker, Factors, ItemNeighbours, Popular, Recommender
 from reelrank.models.hybrid import ranker_tables
-from reelrank.operators.blending import rank_product_blend, score_features
+from reelrank.operators.blending import rank_product_blend, scores_by_model
 from reelrank.operators.joins import label_watched
 from reelrank.operators.ranking import STABLE_DECIMALS, best_first, rank_candidates, to_ranked
 from reelrank.operators.scoring import top_items
@@ -134,8 +134,8 @@ def rank_blend_unseen(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_rerank(spark: SparkSession, folder: str) -> DataFrame:
     """All delivered candidates, ranked per user by boosted trees over scores, categories and words."""
     data = Dataset.load(spark, folder)
-    scores = score_features(read_table(spark, folder, "candidates"), {"editorial": 1.0, "session": 1.0})
-    examples = materialize(label_watched(scores.drop("score_scaled"), data.interactions))
+    scores = scores_by_model(read_table(spark, folder, "candidates"), presets.DELIVERING_MODELS).fillna(0.0)
+    examples = materialize(label_watched(scores, data.interactions))
     ranker = BoostedRanker(("score_0", "score_1"), presets.RANKER_CATEGORIES, ("countries", "genres"), trees=20)
     scored = ranker.fit(examples, *ranker_tables(data)).score(examples, "y")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first("probability")))

@@ -53,10 +53,14 @@ class Checker:
         return self.value(f"SELECT avg(expected) FROM ({self.precisions(lists, users, truth)})")
 
     def random_lists(self, users):
+        n_items = self.count("SELECT DISTINCT item_id FROM train")
         return f"""
             WITH pool AS (SELECT item_id, row_number() OVER (ORDER BY item_id) - 1 AS place FROM train GROUP BY 1)
-            SELECT user_id, rank, item_id FROM (FROM ({users}), range(1, 11) r(rank))
-            JOIN pool ON place = (hash(user_id, rank) % (SELECT count(*) FROM pool))::BIGINT"""
+            SELECT user_id, rank, item_id FROM pool JOIN (
+                SELECT user_id, unnest(range(1, 11)) AS rank,
+                       (hash(user_id, unnest(range(1, 11))) % {n_items})::BIGINT AS place
+                FROM ({users})
+            ) USING (place)"""
 
     def assert_as_long_as_possible(self, ranked, users, n, pool, barred=None):
         """Just ``users`` have rows: ``n`` distinct items of ``pool``, or all but their rows' that meet ``barred``."""

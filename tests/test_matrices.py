@@ -55,6 +55,15 @@ def test_top_items_match_a_full_sort(spark, n_items, items_per_block):
         assert (listed, listed_scores) == (best, list(scores[user, best]))
 
 
+def test_skipping_weak_items_changes_no_list(spark):
+    random = np.random.default_rng(4)
+    users, items = random.normal(size=(200, 9)), random.normal(size=(5_000, 9)) * random.lognormal(0, 0.5, (5_000, 1))
+    result = top_items(factor_table(spark, "user_factors", users), factor_table(spark, "item_factors", items), 50)
+    users, items = users.astype(np.float32).astype(float), items.astype(np.float32).astype(float)
+    best = np.argsort(-(users[:, 1:] @ items[:, 1:].T + items[:, 0]), axis=1)[:, :50]
+    assert lists_of(result) == dict(enumerate(best.tolist()))
+
+
 def test_approximate_top_items_reach_their_recall(spark):
     random = np.random.default_rng(2)
     users, items = random.normal(size=(12_000, 6)), random.normal(size=(2_000, 6))

@@ -15,7 +15,7 @@ from reelrank.models import (
     TwoStep,
 )
 from reelrank.models.specs import flat_params, from_spec
-from reelrank.operators.blending import rank_product_blend
+from reelrank.operators.blending import merge_lists, rank_product_blend
 from reelrank.sources.literal import literal_table
 from reelrank.sources.tables import Dataset
 from tests.tables import lists_of, rows_of, table, title, watch
@@ -100,6 +100,17 @@ def test_any_first_place_wins_a_blend(spark):
     assert rows_of(blended) == [("u1", 1, "i1", 0), ("u1", 2, "i4", 0), ("u2", 1, "i1", 0), ("u2", 2, "i2", 3**0.25)]
 
 
+def test_merged_lists_keep_each_score_with_its_item(spark):
+    proposed = [list(range(90, 0, -3)), [], list(range(0, 99, 2))]
+    schema = "user_id int, item_ids array<bigint>, scores array<double>"
+    lists = [literal_table(spark, [(1, items, [item / 2 for item in items])], schema) for items in proposed]
+    ((_, merged, *scores),) = merge_lists(lists).collect()
+    assert merged == list(dict.fromkeys(proposed[0] + proposed[2]))
+    for items, aligned in zip(proposed, scores, strict=True):
+        found = {item: score for item, score in zip(merged, aligned, strict=False) if score is not None}
+        assert found == {item: item / 2 for item in items}
+
+
 def test_a_blend_takes_a_depth_per_model_and_drops_seen_items(spark):
     log = [watch(1, 1, 0), watch(2, 1, 0), watch(2, 2, 0), watch(3, 2, 0), watch(3, 3, 5), watch(3, 4, 5)]
     blend = RankBlend((Popular(days=9), Popular(days=1)), depth=(2, 1), exclude_seen=True)
