@@ -69,7 +69,8 @@ class SegmentModel(Model):
         return top_n(self.scores, ["segment"], best_first(), n).select("segment", "rank", "item_id", "score")
 
     def lists(self, users: DataFrame, n: int) -> DataFrame:
-        lists = self.top(n).groupBy("segment").agg(F.struct(*list_columns()).alias("list"))
+        # Every segment is a hot key. Once the lists are stored, Spark can broadcast them or split the join.
+        lists = materialize(self.top(n).groupBy("segment").agg(F.struct(*list_columns()).alias("list")))
         served = self._segments(users).join(lists, "segment", "left")
         if self.overall is not None:
             served = served.withColumn("list", F.coalesce("list", self.overall.shared_list(n)))

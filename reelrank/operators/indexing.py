@@ -21,6 +21,7 @@ def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
     global sort, and the numbers depend on the set of values alone, so a retried task repeats them.
     """
     ids = rows.select(key).distinct().withColumn("bucket", F.hash(key).bitwiseAND(INDEX_BUCKETS - 1))
+    # The offsets have one row per bucket, which bounds both their window and their broadcast.
     earlier = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     offsets = ids.groupBy("bucket").count().select("bucket", earlier.alias("offset"))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(key))

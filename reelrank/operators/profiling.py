@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, IntegralType, StructField
 
 from reelrank.operators.joins import salted_join
+from reelrank.sources.literal import literal_table
 
 # The relative standard error of estimated distinct counts.
 DISTINCT_ERROR = 0.0125
@@ -53,7 +54,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
             bound(F.max).alias("max_value"),
         )
     )
-    names = table.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    names = literal_table(table.sparkSession, [(name,) for name in table.columns], "column_name string")
     return names.join(profile, "column_name", "left").fillna(0)
 
 
@@ -105,6 +106,7 @@ def histograms(table: DataFrame, measures: Mapping[str, tuple[Column, int]]) ->
     ranges = table.agg(per_measure(range_fields).alias("ranges")).select(F.inline("ranges")).dropna()
     values = table.select(F.inline(per_measure(lambda value, _: [value.alias("value")]))).dropna()
     place = F.expr("cast(if(value - low = span, bins - 1, bins * (value - low) div span) as int)")
+    # There is one range per measure, so the broadcast doesn't grow with the table.
     counts = values.join(F.broadcast(ranges), "measure").groupBy("measure", place.alias("bin")).count()
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
     return every_bin.join(counts, ["measure", "bin"], "left").select(

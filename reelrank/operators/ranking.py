@@ -38,7 +38,7 @@ def best_first(score: Column | str = "score", tie: str = "item_id") -> list[Colu
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, or of the table without ``keys``, with their ``rank`` from 1.
 
-    Spark cuts each group to ``n`` rows before the shuffle too, so a huge group never meets in one task.
+    For ``n`` below 1,000 Spark cuts each group before the shuffle too, so a huge one never meets in one task.
     """
     if not keys:
         rows = rows.orderBy(*order).limit(n)

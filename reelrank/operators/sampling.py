@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.indexing import dense_index, free_slots
-from reelrank.operators.joins import membership
 from reelrank.operators.selection import locate
 from reelrank.sources.scratch import materialize
 
@@ -58,7 +57,9 @@ def sample_unwatched(log: DataFrame, items: DataFrame | None, per_user: int = 10
     """
     if per_user < 1:
         raise ValueError("per_user must be at least 1")
-    pool = log if items is None else membership("item_id", watched=log, listed=items).where("watched and listed")
+    pool = log.select("item_id").distinct()
+    if items is not None:
+        pool = pool.join(items, "item_id", "semi")
     slots = materialize(dense_index(pool, "item_id", "slot"))
     size = slots.count()
     drawn = free_slots(

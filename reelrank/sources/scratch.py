@@ -31,7 +31,9 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the stored copy.
 
-    This cuts the lineage of a table that is read several times, and tells the planner its true size.
+    This cuts the lineage of a table that is read several times, and tells the planner its true size. That
+    matters for an aggregate that is joined on a skewed key: stored, it is broadcast if it is small, and
+    otherwise lets adaptive execution split the join.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from reelrank.sources.files import exists
 from reelrank.sources.parts import PartFolder
@@ -17,17 +17,22 @@ from reelrank.sources.schemas import ALIASES, SCHEMAS
 logger = logging.getLogger(__name__)
 
 
+def _as_written(field: StructField) -> StructField:
+    """The field with a type that holds each of its values exactly and also takes a decimal point."""
+    wider = {IntegerType(): DoubleType(), LongType(): DecimalType(20, 1)}.get(field.dataType)
+    return field if wider is None or field.name.endswith("_id") else StructField(field.name, wider)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read RFC 4180 CSV with a header. Columns are taken by position, and a value that doesn't fit fails.
 
-    An empty field is null and a quoted empty one is empty text. Small integers may be written like
-    ``72.0``, as exporters do for columns with gaps.
+    An empty field is null and a quoted empty one is empty text. Whole numbers other than ids may be
+    written like ``72.0``, as exporters do for columns with gaps.
     """
     fields = StructType.fromDDL(schema).fields
-    written = [StructField(f.name, DoubleType()) if f.dataType == IntegerType() else f for f in fields]
     rows = spark.read.csv(
         path,
-        schema=StructType(written),
+        schema=StructType([_as_written(field) for field in fields]),
         header=True,
         escape='"',
         nullValue="\0",

@@ -119,7 +119,7 @@ def test_a_blend_takes_a_depth_per_model_and_drops_seen_items(spark):
 
 
 BY_TYPE = BoostedRanker(categorical=("sex", "content_type"), trees=2)
-BY_WORDS = BoostedRanker(("score_0", "score_scaled"), ("sex",), ("genres",), trees=2)
+BY_WORDS = BoostedRanker(("score_0", "score_scaled", "kids_flg"), ("sex",), ("genres",), trees=2)
 
 
 @pytest.mark.parametrize(
@@ -176,4 +176,4 @@ def test_specs_describe_nested_models():
     assert recommender == TwoStep((Popular(days=3),), BoostedRanker(categorical=("age",)))
     assert flat_params(recommender).items() >= {"type": "TwoStep", "models.0.days": 3, "ranker.trees": 20}.items()
     with pytest.raises(ValueError, match="type must be"):
-        from_spec({"type": "Oracle"})
+        from_spec({"type": "Psychic"})

@@ -20,10 +20,11 @@ def test_csv_keeps_every_value(spark, tmp_path, name):
 
 
 def test_csv_from_other_tools_is_read(spark, tmp_path):
-    (tmp_path / "interactions.csv").write_bytes(b"u,i,d,t,p\r\n1,2,2024-01-01,,72.0\r\n")
+    watches = b"u,i,d,t,p\r\n1,2,2024-01-01,,72.0\r\n1,3,2024-01-01,9223372036854775807.0,\r\n"
+    (tmp_path / "interactions.csv").write_bytes(watches)
     (tmp_path / "users.csv").write_bytes(b'user_id,age,income,sex,kids_flg\r\n1,"a ""b""",,"",1\r\n')
     data = Dataset.load(spark, str(tmp_path))
-    assert rows_of(data.interactions) == [(1, 2, day(0), None, 72)]
+    assert rows_of(data.interactions) == [(1, 2, day(0), None, 72), (1, 3, day(0), 2**63 - 1, None)]
     assert rows_of(data.users) == [(1, 'a "b"', None, "", 1)]
     assert data.items is None and data.unused is None
 
