@@ -29,19 +29,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(_shuffle_partitions(rows) - 1, 1), *keys)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salt_from: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` to a table with one row per key, spreading each hot key over all shuffle partitions.
 
     A probe finds the keys with about ``HOT_SHARE`` of the rows or more, at most ``1 / HOT_SHARE`` of them.
     It only steers the rows, so the result is that of the plain join (inner, left, semi or anti). It reads
-    ``rows`` once more, which should therefore be a scan rather than a long computation.
+    ``rows`` once more, which should therefore be a scan rather than a long computation. The salt is
+    a hash of the columns ``salt_from``, by default of all.
     """
     fingerprint = F.xxhash64(*keys)
     probe = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
     is_hot = fingerprint.isin(probe.freqItems(["key"], HOT_SHARE).first()[0])
     salts = _shuffle_partitions(rows)
     # Neither ingredient depends on row order, so a retried task sends each row where it went before.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_from or rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     aligned = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     return (

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_SIGNS = re.compile(r"[*?\[\]{}\\]")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,16 +21,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _resolve(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within ``folder`` that match a glob pattern, sorted. The folder's own name is taken literally."""
+    system, location = _resolve(spark, _GLOB_SIGNS.sub(r"\\\g<0>", folder) + "/" + pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder of a new, random name in ``parent``. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/reelrank-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder of a new, random name in ``parent``. It alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/reelrank-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

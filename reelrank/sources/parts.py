@@ -25,7 +25,7 @@ class PartFolder:
     path: str
 
     def _complete(self) -> dict[int, str]:
-        marks = matching(self.spark, f"{self.path}/part=*/_SUCCESS")
+        marks = matching(self.spark, self.path, "part=*/_SUCCESS")
         folders = (mark.removesuffix("/_SUCCESS") for mark in marks)
         return {int(folder.rpartition("part=")[2].partition("_")[0]): folder for folder in folders}
 

@@ -4,38 +4,61 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.sources.files import make_temporary_folder
+from reelrank.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach. Only a local session may fall back on the machine's temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark))
+    return TemporaryFolder(spark, shared_folder(spark)).path
+
+
+class Workspace:
+    """Room for the intermediate tables of one computation, freed when its ``with`` block ends.
+
+    Whatever is to outlive the block must be stored elsewhere first, such as by ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and continue from the stored copy."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the tables stored here."""
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the stored copy.
+    """Compute ``rows`` once and continue from a stored copy that lasts as long as the application.
 
     This cuts the lineage of a table that is read several times, and tells the planner its true size. That
     matters for an aggregate that is joined on a skewed key: stored, it is broadcast if it is small, and
     otherwise lets adaptive execution split the join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace(rows.sparkSession).store(rows)
