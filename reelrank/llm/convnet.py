@@ -1,7 +1,7 @@
 """A convolutional text classifier in numpy, after Kim, "Convolutional Neural Networks for Sentence Classification".
 
-There is no vocabulary: a word's vector is the sum of three rows of a hashed table. Two are for the word, so that one
-collision doesn't make two words alike, and one is for its first letters, which its inflections share.
+There is no vocabulary: a word's vector is the sum of several rows of a hashed table, so one collision doesn't make
+two words alike. One row is for the whole word, and the others are for stems of it, which its inflections share.
 """
 
 from __future__ import annotations
@@ -15,21 +15,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.buffers import byte_class, hash_spans, joined, offsets_of, ranges, scramble, slices, true_runs
+from reelrank.llm.buffers import (
+    byte_class,
+    eight_bytes,
+    hash_spans,
+    joined,
+    offsets_of,
+    ranges,
+    scramble,
+    slices,
+    true_runs,
+)
 from reelrank.llm.descent import Adam, Weights, sigmoid
 
 _WORD_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
-_STEM_BYTES = 4
-_ROWS_PER_WORD = 3
+_STEM_BYTES = (4, 5, 6, 7)
+_ROWS_PER_WORD = 1 + len(_STEM_BYTES)
 _WINDOWS_AT_ONCE = 8192
 _SMOOTHING = 8
 
 
 @dataclass(frozen=True)
 class ConvNet:
-    """The network's shape and how it is fitted. There are ``filters`` filters for each of the ``widths``."""
+    """The network's shape and how it is fitted: 2 ** ``bits`` table rows, and ``filters`` for each of the ``widths``."""
 
-    buckets: int = 2**19
+    bits: int = 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
@@ -38,20 +48,22 @@ class ConvNet:
     batch_size: int = 32
     rate: float = 0.02
     embedding_rate: float = 0.02
-    decay: float = 1e-4
+    decay: float = 1e-3
     seed: int = 0
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The table rows of all words, and the texts' offsets in them. Row 0, all zeros, pads both ends of a text."""
         data, offsets = joined(pc.utf8_lower(texts), b" ")
         starts, ends = true_runs(_WORD_BYTES.take(data))
-        word = hash_spans(data, starts, ends)
-        stem = scramble(hash_spans(data, starts, np.minimum(ends, starts + _STEM_BYTES)))
+        head, lengths = eight_bytes(data)[starts], ends - starts
         counts, margin = np.diff(starts.searchsorted(offsets)), max(self.widths)
         bounds = offsets_of(counts + 2 * margin)
         rows, places = np.zeros((_ROWS_PER_WORD, bounds[-1]), np.int32), ranges(bounds[:-1] + margin, counts)
-        for row, hashes in zip(rows, (word, word >> np.uint64(32), stem), strict=True):
-            row[places] = hashes.astype(np.uint32) % (self.buckets - 1) + 1
+        word = hash_spans(data, starts, ends)
+        # A word too short to have a stem of some length stands in for it.
+        stems = [np.where(lengths > size, head & np.uint64(256**size - 1), word) for size in _STEM_BYTES]
+        for number, name in enumerate([word, *stems]):
+            rows[number, places] = np.maximum(scramble(name + np.uint64(number << 56)) >> np.uint64(64 - self.bits), 1)
         return rows, bounds
 
     def _strongest(self, weights: Weights, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -96,7 +108,7 @@ class ConvNet:
 
         Pooling passes gradients to a few words of each text only, so from noise alone rare cues are found too late.
         """
-        seen = np.zeros((2, self.buckets), np.float32)
+        seen = np.zeros((2, 2**self.bits), np.float32)
         for rows, label in zip(examples, labels, strict=True):
             seen[label, rows.ravel()] += 1
         seen[:, 0] = 0
@@ -104,7 +116,7 @@ class ConvNet:
         # One text of each label is discounted, so that no text is explained by words that only it has.
         evidence = np.log1p(np.maximum(seen - 1, 0) / (_SMOOTHING * shares[:, None]))
         known = np.flatnonzero(seen.sum(axis=0) >= _SMOOTHING)
-        embeddings = np.zeros((self.buckets, self.dimensions), np.float32)
+        embeddings = np.zeros((2**self.bits, self.dimensions), np.float32)
         embeddings[known] = random.normal(0, 0.03, (len(known), self.dimensions))
         embeddings[:, 0] = (evidence[1] - evidence[0]) / _ROWS_PER_WORD
         reach = self._reach()
@@ -115,17 +127,17 @@ class ConvNet:
         return {"embeddings": embeddings, **{name: np.array(values, np.float32) for name, values in dense.items()}}
 
     def fit(self, sample: pa.Table) -> Weights:
-        """Minimize the cross-entropy of ``label`` given ``text`` by backpropagation through all layers."""
+        """Minimize the cross-entropy of ``label`` given ``text`` by backpropagation, drawing both labels alike."""
         examples = []
         for batch in slices(sample.to_batches()):
             rows, bounds = self._encode(batch["text"])
             examples += [rows[:, start:end] for start, end in pairwise(bounds)]
         labels, random = sample["label"].to_numpy(), np.random.default_rng(self.seed)
         weights, reach = self._initial(examples, labels, random), self._reach()
-        optimizer = Adam(weights, self.rate)
+        optimizer, chances = Adam(weights, self.rate), 1 / np.bincount(labels)[labels]
         n_steps = max(math.ceil(self.epochs * len(examples) / self.batch_size), self.min_steps) if examples else 0
         for step in range(n_steps):
-            chosen = random.integers(len(examples), size=self.batch_size)
+            chosen = random.choice(len(examples), self.batch_size, p=chances / chances.sum())
             texts = [examples[index] for index in chosen]
             bounds = offsets_of([rows.shape[1] for rows in texts])
             scores, features, windows, used = self._forward(weights, np.hstack(texts), bounds)
