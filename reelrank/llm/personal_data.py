@@ -36,6 +36,7 @@ _IDENTIFIER = re.compile(r"(?<![\w.@+/-])(?=[\w.+/-]*?[0-9@])[\w.@+/-]{5,}\w")
 _CONTEXT_WORD = re.compile(r"\w+|[^\w\s]")
 _DIGITS = re.compile(r"\d+")
 _CONTEXT_CHARS = 64
+_SETTLED = 0.01
 
 _MENTION = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string(), "patterns": pa.list_(pa.string())}
@@ -48,7 +49,7 @@ class Bootstrap:
     """A pattern is trusted once it has ``min_support`` known fillers of a kind and a confidence of ``min_confidence``.
 
     The confidence is those fillers' summed certainty over one more than the number of all its fillers. ``known``
-    (pattern, kind) pairs are trusted from the start. Scoring ends when nothing new is found, or after ``max_passes``.
+    (pattern, kind) pairs are trusted from the start. Scoring ends when no filler gets surer, or after ``max_passes``.
     """
 
     min_confidence: float = 0.6
@@ -107,12 +108,12 @@ def _trusted_patterns(uses: DataFrame, settings: Bootstrap, workspace: Workspace
         best = rows.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best"))
         return workspace.store(best.select(key, "best.kind", "best.confidence"))
 
-    n_instances = None
+    certainty = 0.0
     for _ in range(settings.max_passes):
         extracted = salted_join(edges, trusted, ["pattern"], "inner").drop("pattern")
         instances = surest(seeds.unionByName(extracted), "instance")
-        n_before, n_instances = n_instances, instances.count()
-        if n_instances == n_before:
+        before, certainty = certainty, instances.agg(F.sum("confidence")).first()[0] or 0.0
+        if certainty - before < _SETTLED:
             break
         support = salted_join(edges, instances, ["instance"], "inner").groupBy("pattern", "kind")
         scored = (
