@@ -32,7 +32,7 @@ _WORD_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *ran
 _STEM_BYTES = (4, 5, 6, 7)
 _ROWS_PER_WORD = 1 + len(_STEM_BYTES)
 _WINDOWS_AT_ONCE = 8192
-_SMOOTHING = 8
+_SMOOTHING = 24
 
 
 @dataclass(frozen=True)

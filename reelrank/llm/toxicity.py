@@ -19,7 +19,6 @@ from reelrank.sources.scratch import materialize
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 20
 MIN_CALIBRATION_ROWS = 20
-CALIBRATION_FOLDS = 5
 
 
 def score_texts(docs: DataFrame, network: ConvNet, weights: Weights) -> DataFrame:
@@ -59,17 +58,16 @@ def judge_toxicity(
 ) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 for toxic) and judge every row of ``docs``, which has a ``lang``.
 
-    The network is fitted on a ``sample`` of four fifths of the labels, and the last fifth calibrates the thresholds.
+    The network is fitted on a bounded ``sample`` of the labelled rows, and all of them calibrate the thresholds.
     Returns per row ``doc_id``, ``lang``, ``score``, ``threshold``, ``rejected`` (a score equal to the threshold is)
     and ``key``. A null language, or one with too few labels, has the default threshold. Null and empty texts get the
     score of a text without words; long ones are read whole, in bounded pieces. Repeated rows are each returned with
     the same result. Rows without an id are judged but never learned from. Without any label, nothing is rejected.
     Other columns are ignored, and an empty table gives no rows.
     """
-    calibrates = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(CALIBRATION_FOLDS)) == 0
-    weights = network.fit(sample.draw(docs, labels.where(~calibrates)))
+    weights = network.fit(sample.draw(docs, labels))
     scores = materialize(score_texts(docs, network, weights))
-    thresholds = materialize(language_thresholds(scores, labels.where(calibrates)))
+    thresholds = materialize(language_thresholds(scores, labels))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return salted_join(scores, thresholds, ["lang"]).select(
         "key.doc_id", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected"), "key"
