@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import canonical_list, transliterate
+from reelrank.functions.text import RUSSIAN_LETTERS, canonical_list, transliterate
 from reelrank.functions.watches import watched_pct
 
 # What stands for a missing value in each column of the cleaned tables.
@@ -33,8 +33,14 @@ ANALYST_SEXES = {"М": "M", "Ж": "F"}
 FIRST_DECADE, LAST_DECADE = 1920, 2020
 HIGHEST_CHILD_RATING = 12
 
-# The cleaned values of a user or item of which nothing is known.
-BLANKS = {**USER_FILLS, **ITEM_FILLS, "release_year_cat": f"{LAST_DECADE}_inf", "for_kids_rating": -1}
+# The values that rankers assume for a user or item of which nothing is known.
+BLANKS = {
+    **USER_FILLS,
+    **ITEM_FILLS,
+    "genres": "genres_unknown",
+    "release_year_cat": f"{LAST_DECADE}_inf",
+    "for_kids_rating": -1,
+}
 
 
 def release_decade(year: Column) -> Column:
@@ -47,7 +53,7 @@ def release_decade(year: Column) -> Column:
     )
 
 
-def clean_users(users: DataFrame, letters: Mapping[str, str] = SEX_LETTERS) -> DataFrame:
+def clean_users(users: DataFrame, letters: Mapping[str, str] = RUSSIAN_LETTERS) -> DataFrame:
     """Profiles with their gaps filled and ``sex`` in lower-case Latin letters. Cleaning twice is harmless."""
     return users.fillna(USER_FILLS).withColumn("sex", transliterate(F.col("sex"), letters))
 

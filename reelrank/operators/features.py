@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,6 @@ from reelrank.sources.scratch import materialize
 LIST_COLUMNS = ("genres", "countries", "studios", "directors", "actors", "keywords")
 
 UNKNOWN = "unknown"
-MAX_INDICATORS = 2_000
-MAX_TOKENS = 256
 
 
 def category(name: str) -> Column:
@@ -60,120 +59,104 @@ def factor_columns(factors: DataFrame, width: int, prefix: str) -> DataFrame:
     return factors.select("*", *(F.col("factors")[j].alias(f"{prefix}_{j}") for j in range(width))).drop("factors")
 
 
-@dataclass(frozen=True)
-class Indicator:
-    """The 0/1 column ``name`` for one value of a category column."""
-
-    column: str
-    value: str
-    name: str
-
-    def flag(self) -> Column:
-        """1 where the category has this value, else 0."""
-        return F.col(self.column).cast("string").eqNullSafe(self.value).cast("int")
-
-    def stored(self) -> Column:
-        """The column in an encoded table. Its name comes from the data, so it has to be quoted."""
-        return F.col("`" + self.name.replace("`", "``") + "`")
-
-
 @dataclass(frozen=True)
 class OneHot:
-    """A fitted one-hot encoding, which gives any table the same columns. Null and unseen values are all 0."""
+    """A fitted one-hot encoding: the sorted ``values`` of each category. Null and unseen values are all 0.
+
+    There are as many values as one encoded row has flags, so they need no more room than such a row.
+    """
 
-    indicators: tuple[Indicator, ...]
+    prefixes: Mapping[str, str]
+    values: Mapping[str, list[str]]
 
     @classmethod
     def fit(cls, table: DataFrame, prefixes: Mapping[str, str]) -> OneHot:
-        """An indicator for each value of the columns in ``prefixes``, sorted, and named prefix + value."""
-        values = value_counts(table, list(prefixes)).limit(MAX_INDICATORS + 1).collect()
-        if len(values) > MAX_INDICATORS:
-            raise ValueError(f"more than {MAX_INDICATORS} values are too many for a column each")
-        indicators, names = [], {name.lower() for name in table.columns}
-        for column, prefix in prefixes.items():
-            for value in sorted(row.value for row in values if row.column_name == column):
-                name = prefix + value
-                # Spark's column names ignore case, and two categories may share a value.
-                while name.lower() in names:
-                    name += "_"
-                names.add(name.lower())
-                indicators.append(Indicator(column, value, name))
-        return cls(tuple(indicators))
+        """An indicator for each value of the columns in ``prefixes``, named prefix + value."""
+        values = {column: [] for column in prefixes}
+        for column, value in sorted(value_counts(table, list(prefixes)).select("column_name", "value").collect()):
+            values[column].append(value)
+        return cls(prefixes, values)
+
+    def _column_names(self, taken: Sequence[str]) -> list[str]:
+        """The indicators' names made unique, since Spark ignores case and two categories may share a value."""
+        names, used = [], {"", *(name.lower() for name in taken)}
+        for name in (prefix + value for column, prefix in self.prefixes.items() for value in self.values[column]):
+            while name.lower() in used:
+                name += "_"
+            used.add(name.lower())
+            names.append(name)
+        return names
 
     def transform(self, table: DataFrame) -> DataFrame:
-        """``table`` with the indicator columns appended."""
-        return table.select("*", *(indicator.flag().alias(indicator.name) for indicator in self.indicators))
+        """``table`` with all indicators as ``flags``, the true names of the ``active`` ones, and a column for each."""
+        flags, active = [], []
+        for column, prefix in self.prefixes.items():
+            value, count = F.col(column).cast("string"), len(self.values[column])
+            vocabulary = F.from_json(F.lit(json.dumps(self.values[column])), "array<string>")
+            place = F.array_position(vocabulary, value).cast("int")
+            raised = F.concat(F.array_repeat(F.lit(0), place - 1), F.lit([1]), F.array_repeat(F.lit(0), count - place))
+            flags.append(F.when(place > 0, raised).otherwise(F.array_repeat(F.lit(0), count)))
+            active.append(F.when(place > 0, F.concat(F.lit(prefix), value)))
+        encoded = table.withColumns({"flags": F.concat(*flags), "active": F.array_compact(F.array(*active))})
+        names = enumerate(self._column_names(encoded.columns))
+        return encoded.selectExpr("*", *(f"flags[{index}] AS `{name.replace('`', '``')}`" for index, name in names))
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Turns columns of the profiles or the catalogue into one array of numbers for a learner.
+    """Columns of the profiles or the catalogue as a learner takes them: ``width`` numbers and a set of tokens.
 
-    Numbers and vectors (of the given ``widths``) come first. Then comes a flag for each token of each
-    column's ``vocabulary``, a token being a category's label or one of a text's words. A missing value is
-    taken as cleaning would fill it, so an id that the table lacks is encoded like a row of nulls.
+    A token is the 64-bit hash of a column's name with its label or one of its words, so every label and word counts
+    and no vocabulary is needed to encode a row. A missing value is taken as cleaning would fill it, and an id that
+    the table lacks is encoded like a row of nulls, as the ``blanks``.
     """
 
     table: DataFrame
     key: str
-    widths: Mapping[str, int]
-    text: Sequence[str]
-    vocabulary: Mapping[str, list[str]]
+    width: int
+    has_vectors: bool
+    blanks: Mapping[str, Column]
 
     @classmethod
     def fit(
-        cls,
-        table: DataFrame,
-        key: str,
-        numeric: Sequence[str],
-        categorical: Sequence[str],
-        text: Sequence[str],
-        max_tokens: int = MAX_TOKENS,
+        cls, table: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str], text: Sequence[str]
     ) -> FeatureEncoder:
-        """An encoder of those columns whose vocabulary is the ``max_tokens`` tokens that most rows have."""
+        """An encoder of those columns; ``numeric`` ones may be numbers or vectors."""
         vectors = [name for name in numeric if dict(table.dtypes)[name].startswith("array")]
-        numbers = [(F.col(n) if n in vectors else F.array(n)).cast("array<float>").alias(n) for n in numeric]
-        labels = [F.col(name).cast("string") for name in categorical]
-        prepared = table.select(key, *numbers, *labels, *(words(F.col(name)).alias(name) for name in text))
-        if text or vectors:
-            prepared = materialize(prepared)
-        widths = dict.fromkeys(numeric, 1) | {n: prepared.agg(F.max(F.array_size(n))).first()[0] or 0 for n in vectors}
-
-        tokens = {name: F.array(name) for name in categorical} | {name: F.col(name) for name in text}
-        vocabulary = {name: [] for name in tokens}
-        if tokens:
-            by_column = F.explode(F.map_from_arrays(F.lit(list(tokens)), F.array(*tokens.values())))
-            found = prepared.select(by_column.alias("name", "tokens")).withColumn("token", F.explode("tokens"))
-            counts = found.dropna(subset=["token"]).groupBy("name", "token").count()
-            for name, token, _ in sorted(counts.orderBy(F.desc("count"), "name", "token").take(max_tokens)):
-                vocabulary[name].append(token)
-        return cls(prepared, key, widths, text, vocabulary)
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that are encoded."""
-        return [*self.widths, *self.vocabulary]
+        widths = dict.fromkeys(numeric, 1) | {n: table.agg(F.max(F.array_size(n))).first()[0] or 0 for n in vectors}
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ``columns`` of their key, none of them null."""
+        def encode(column: Callable[[str], Column]) -> dict[str, Column]:
+            def numbers(name: str) -> Column:
+                values = (column(name) if name in vectors else F.array(column(name))).cast("array<float>")
+                blank = F.array_repeat(F.lit(BLANKS.get(name, 0)).cast("float"), widths[name])
+                return F.when(F.get(values, 0).isNull(), blank).otherwise(values)
 
-        def filled(name: str) -> Column:
-            if name in self.widths:
-                blank = F.array_repeat(F.lit(BLANKS.get(name, 0)).cast("float"), self.widths[name])
-                return F.when(F.get(name, 0).isNull(), blank).otherwise(F.col(name))
-            if name in self.text:
-                return F.coalesce(name, words(F.lit(BLANKS.get(name, ""))))
-            return F.coalesce(name, F.lit(str(BLANKS.get(name, UNKNOWN))))
+            def tokens(name: str) -> Column:
+                blank = BLANKS.get(name, "" if name in text else UNKNOWN)
+                filled = F.coalesce(column(name).cast("string"), F.lit(str(blank)))
+                found = words(filled) if name in text else F.array(filled)
+                return F.transform(found, lambda token: F.xxhash64(F.lit(name), token))
 
-        return rows.join(self.table, self.key, "left").withColumns({name: filled(name) for name in self.columns})
+            return {
+                f"{key}_numbers": F.concat(F.array().cast("array<float>"), *map(numbers, numeric)),
+                f"{key}_tokens": F.concat(F.array().cast("array<bigint>"), *map(tokens, [*categorical, *text])),
+            }
 
-    def features(self) -> Column:
-        """The array for a row that has been through ``attach``."""
+        encoded = table.select(key, *(value.alias(name) for name, value in encode(F.col).items()))
+        stored = materialize(encoded) if text or vectors else encoded
+        return cls(stored, key, sum(widths.values()), bool(vectors), encode(lambda _: F.lit(None)))
 
-        def flags(name: str) -> Column:
-            def has(token: Column) -> Column:
-                return F.array_contains(name, token) if name in self.text else F.col(name) == token
+    @property
+    def numbers(self) -> str:
+        """The name of the array of numbers."""
+        return f"{self.key}_numbers"
 
-            return F.transform(F.lit(self.vocabulary[name]).cast("array<string>"), has).cast("array<float>")
+    @property
+    def tokens(self) -> str:
+        """The name of the array of tokens."""
+        return f"{self.key}_tokens"
 
-        return F.concat(*self.widths, *map(flags, self.vocabulary))
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``numbers`` and ``tokens`` of their key, neither of them null."""
+        filled = {name: F.coalesce(name, blank) for name, blank in self.blanks.items()}
+        return rows.join(self.table, self.key, "left").withColumns(filled)

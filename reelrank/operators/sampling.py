@@ -17,11 +17,19 @@ def _ticket(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "user_id", "item_id")
 
 
-def sample_pairs(pairs: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+def sample_pairs(pairs: DataFrame, fraction: float | Column, seed: int = 0) -> DataFrame:
     """Keep each (``user_id``, ``item_id``) with probability ``fraction``: a filter, with no extra pass."""
     return pairs.where(_ticket(seed) / 2.0**64 + 0.5 <= fraction)
 
 
+def sample_by_label(examples: DataFrame, per_label: int, seed: int = 0) -> DataFrame:
+    """About ``per_label`` pairs of each label ``y``, 0 or 1, or all there are; ``weight`` makes up for the others."""
+    counts = examples.agg(*(F.count_if(F.col("y") == label) for label in (0, 1))).first()
+    fraction = F.lit([min(per_label / max(count, 1), 1.0) for count in counts])[F.col("y")]
+    # Other tickets than those of ``sample_pairs`` with this seed, which the examples may have been through.
+    return sample_pairs(examples, fraction, ~seed).withColumn("weight", F.col("weight") / fraction)
+
+
 def sample_pairs_exactly(pairs: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """Exactly ``floor(n * fraction)`` of ``n`` distinct pairs: those with the lowest hashed tickets.
 

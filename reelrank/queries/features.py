@@ -9,11 +9,11 @@ from reelrank.models import DocumentEmbedding, Factors
 from reelrank.models.documents import document_actions
 from reelrank.operators import features
 from reelrank.operators.blending import score_features, scores_by_model
-from reelrank.operators.cleaning import USER_FILLS, clean_items, clean_users
+from reelrank.operators.cleaning import BLANKS, SEX_LETTERS, USER_FILLS, clean_items, clean_users
 from reelrank.operators.indexing import sparse_matrix
-from reelrank.operators.joins import distinct_pairs, label_watched, pair_counts
-from reelrank.operators.ranking import best_first, labelled_union, rank_candidates, top_n
-from reelrank.operators.sampling import sample_pairs_exactly
+from reelrank.operators.joins import distinct_pairs, label_watched, pair_counts, salted_join
+from reelrank.operators.ranking import best_first, labelled_union, rank_candidates, top_n, union_all
+from reelrank.operators.sampling import sample_pairs_exactly, sample_unwatched
 from reelrank.operators.scoring import look_up_users, pair_scores
 from reelrank.operators.sequences import ordered_sequences
 from reelrank.plans.embeddings import store_embeddings
@@ -55,13 +55,9 @@ def interaction_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def onehot_users(spark: SparkSession, folder: str) -> DataFrame:
     """The indicator columns of each user's age, income and sex as ``flags``, and the ``active`` ones' names."""
-    users = clean_users(read_table(spark, folder, "users"))
+    users = clean_users(read_table(spark, folder, "users"), SEX_LETTERS)
     encoding = features.OneHot.fit(users, {"age": "", "income": "", "sex": "sex_"})
-    flags = F.array(*(indicator.stored() for indicator in encoding.indicators))
-    names = F.array(*(F.when(indicator.stored() == 1, indicator.name) for indicator in encoding.indicators))
-    return encoding.transform(users).select(
-        "user_id", flags.cast("array<int>").alias("flags"), F.array_compact(names.cast("array<string>")).alias("active")
-    )
+    return encoding.transform(users).select("user_id", "flags", "active")
 
 
 def _side_features(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -92,8 +88,22 @@ def feature_lists(spark: SparkSession, folder: str) -> DataFrame:
 def ranker_input_table(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered candidate pairs with the profile and catalogue features that the re-ranker reads."""
     candidates, users, items = read_tables(spark, folder, "candidates", "users", "items")
-    pairs = distinct_pairs(candidates)
-    return features.ranker_inputs(pairs, clean_users(users), clean_items(items), RANKER_CATEGORIES, ["genres"])
+    users, items = clean_users(users, SEX_LETTERS), clean_items(items)
+    return features.ranker_inputs(distinct_pairs(candidates), users, items, RANKER_CATEGORIES, ["genres"])
+
+
+def ranker_training_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Store what the side-feature rankers learn from: each watch and ten unwatched items per user, with features."""
+    log, users, items = read_tables(spark, folder, "interactions", "users", "items")
+    pairs = {1: log, 0: materialize(sample_unwatched(log, items))}
+    examples = union_all(rows.select("user_id", "item_id", F.lit(y).alias("y")) for y, rows in pairs.items())
+    profiles = clean_users(users).select("user_id", "age", "income", "sex")
+    genres = F.replace("genres", F.lit(", "), F.lit(" ")).alias("genres_text")
+    titles = clean_items(items).select("item_id", "content_type", "release_year_cat", genres)
+    described = salted_join(examples, profiles, ["user_id"]).join(materialize(titles), "item_id", "left")
+    fills = {name: USER_FILLS[name] for name in profiles.columns[1:]} | {"genres_text": BLANKS["genres"]}
+    table = described.select(*examples.columns, *profiles.columns[1:], *titles.columns[1:]).fillna(fills)
+    return store_table(table, scratch_folder(spark), "examples")
 
 
 def candidate_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,12 +42,15 @@ def submit_two_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def submit_three_tier(spark: SparkSession, folder: str) -> DataFrame:
-    """Factor candidates re-ranked with their vectors for warm users, else segment or overall popularity."""
+    """Factor candidates re-ranked with their vectors for warm users, else segment or overall popularity.
+
+    The ranker learns from a sample of 200,000 labelled pairs, and scores every candidate.
+    """
     ranker = BoostedRanker(
         numeric=("user_vector", "item_vector"),
         categorical=(*RANKER_CATEGORIES, "income"),
         text=("genres",),
-        feature_share=0.25,
+        max_examples=200_000,
     )
     model = TwoStep((Factors(factors=50, weighted=True, exclude="closed"),), ranker, depth=150)
     return _submit(spark, folder, Lineup(model, fallback=SUBSTANTIAL_POPULAR, profile_fallback=SUBSTANTIAL_BY_SEGMENT))

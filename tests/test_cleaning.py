@@ -35,11 +35,12 @@ def test_a_very_long_id_list_is_read_whole(spark):
 
 def test_users_are_filled_and_spelled_in_latin(spark):
     raw = [(1, "age_25_34", "income_60_90", "М", 1), (3, "age_45_54", "", "Ж", 0), (5, None, None, None, None)]
-    cleaned = cleaning.clean_users(table(spark, "users", raw))
+    cleaned = cleaning.clean_users(table(spark, "users", [*raw, (6, "a", "b", "Другой", 0)]))
     assert rows_of(cleaned) == [
         (1, "age_25_34", "income_60_90", "m", 1),
         (3, "age_45_54", "", "zh", 0),
         (5, "age_unknown", "income_unknown", "unknown", -1),
+        (6, "a", "b", "drugoj", 0),
     ]
     assert rows_of(cleaning.clean_users(cleaned)) == rows_of(cleaned)
 
@@ -85,29 +86,29 @@ def test_analysts_get_the_decade_and_a_boolean(spark):
 def test_one_hot_keeps_its_columns_on_other_tables(spark):
     users = literal_table(spark, [(1, "m"), (2, "zh"), (3, "m")], "user_id int, sex string")
     encoding = features.OneHot.fit(users, {"sex": "sex_"})
-    assert encoding.transform(users).columns == ["user_id", "sex", "sex_m", "sex_zh"]
-    assert rows_of(encoding.transform(users).drop("sex")) == [(1, 1, 0), (2, 0, 1), (3, 1, 0)]
+    assert encoding.transform(users).columns == ["user_id", "sex", "flags", "active", "sex_m", "sex_zh"]
+    assert rows_of(encoding.transform(users).drop("sex", "flags", "active")) == [(1, 1, 0), (2, 0, 1), (3, 1, 0)]
     others = literal_table(spark, [(4, None), (5, "x")], "user_id int, sex string")
-    assert rows_of(encoding.transform(others).drop("sex")) == [(4, 0, 0), (5, 0, 0)]
+    assert rows_of(encoding.transform(others).drop("sex")) == [(4, [0, 0], [], 0, 0), (5, [0, 0], [], 0, 0)]
 
 
-def test_one_hot_names_never_clash(spark):
-    rows = literal_table(spark, [("x", "x"), ("X", "a")], "a string, b string")
-    assert features.OneHot.fit(rows, {"a": "", "b": ""}).transform(rows).columns == ["a", "b", "X", "x_", "a_", "x__"]
+def test_one_hot_columns_never_clash_and_active_names_stay_true(spark):
+    rows = literal_table(spark, [("x", "x"), ("X", "a"), ("", "")], "a string, b string")
+    encoded = features.OneHot.fit(rows, {"a": "", "b": ""}).transform(rows)
+    assert encoded.columns[4:] == ["_", "X", "x_", "__", "a_", "x__"]
+    assert rows_of(encoded.select("active")) == [(["", ""],), (["X", "a"],), (["x", "x"],)]
 
 
-def test_one_hot_refuses_an_id_column(spark):
-    with pytest.raises(ValueError, match="too many"):
-        features.OneHot.fit(spark.range(features.MAX_INDICATORS + 1), {"id": ""})
+def test_one_hot_takes_thousands_of_values(spark):
+    ids = spark.range(1000, 3100)
+    for value, flags in features.OneHot.fit(ids, {"id": ""}).transform(ids).select("id", "flags").collect():
+        assert (len(flags), sum(flags), flags[value - 1000]) == (2100, 1, 1)
 
 
 def test_feature_encoder_treats_a_missing_id_like_a_row_of_nulls(spark):
-    rows = [title(0, release_year=1990, content_type="film", countries="A, b"), title(1)]
-    items = cleaning.clean_items(table(spark, "items", rows))
-    encoder = features.FeatureEncoder.fit(items, "item_id", ["release_year"], ["content_type"], ["countries"])
-    assert encoder.vocabulary == {"content_type": ["film"], "countries": ["a", "b", "россия"]}
-    assert rows_of(encoder.attach(spark.range(3).toDF("item_id")).select("item_id", encoder.features())) == [
-        (0, [1990, 1, 1, 1, 0]),
-        (1, [2020, 0, 0, 0, 1]),
-        (2, [2020, 0, 0, 0, 1]),
-    ]
+    rows = [title(0, release_year=1990, content_type="film", countries="A, b", genres="b"), title(1)]
+    items = cleaning.clean_items(table(spark, "items", [*rows, title(3, genres="genres_unknown")]))
+    encoder = features.FeatureEncoder.fit(items, "item_id", ["release_year"], ["content_type"], ["countries", "genres"])
+    filled, nulls, missing, named = (row[1:] for row in rows_of(encoder.attach(spark.range(4).toDF("item_id"))))
+    assert (filled[0], nulls[0]) == ([1990], [2020]) and nulls == missing == named
+    assert (len(filled[1]), len(nulls[1]), len({*filled[1], *nulls[1]})) == (4, 3, 7)
