@@ -1,23 +1,21 @@
-"""Vectors for users' action sequences: Word2Vec learns one per token, and a document gets their mean."""
+"""Vectors for users' action sequences: each token gets one from its contexts, and a document their mean.
+
+A token's contexts are the documents that it occurs in and the tokens that it follows. Factorizing those counts is
+what skip-gram training does implicitly (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization",
+2014), and it needs no machine to hold the vocabulary.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import dot
+from reelrank.operators.factorization import MAX_BROADCAST_NUMBERS, factorize
 from reelrank.operators.joins import salted_join
-from reelrank.operators.sequences import ordered_chunks
-from reelrank.session import task_count
-from reelrank.sources.scratch import materialize
-
-# Word2Vec broadcasts its vocabulary. Beyond this many tokens, they share that many vectors by hash.
-MAX_WORDS = 1_000_000
-SENTENCE_LENGTH = 1_000
-TOKENS_PER_TASK = 50_000_000
+from reelrank.sources.scratch import Workspace, materialize
 
 
 def document_actions(actions: DataFrame) -> DataFrame:
@@ -37,11 +35,11 @@ class DocumentModel:
 
         The mean is summed from token counts, so no document is gathered. It is zero without a known token.
         """
-        counts = document_actions(actions).groupBy("user_id", "action").count()
+        counts = materialize(document_actions(actions).groupBy("user_id", "action").count())
         known = F.sum(F.when(F.col("vector").isNotNull(), F.col("count")))
         means = (F.sum(F.col("count") * F.col("vector")[j]) / known for j in range(self.size))
         return (
-            counts.join(self.tokens, "action", "left")
+            salted_join(counts, self.tokens, ["action"])
             .groupBy("user_id")
             .agg(
                 F.sum("count").alias("doc_len"),
@@ -57,35 +55,26 @@ class DocumentEmbedding:
 
     size: int = 50
     min_count: int = 2
-    epochs: int = 3
     seed: int = 0
-    max_words: int = MAX_WORDS
+    max_broadcast: int = MAX_BROADCAST_NUMBERS
 
     def fit(self, actions: DataFrame) -> DocumentModel:
-        """Learn token vectors from which actions follow each other in time."""
+        """Learn a unit vector for every token. Its last number comes from the token's frequency and is never 0."""
         actions = document_actions(actions)
-        frequent = materialize(actions.groupBy("action").count().where(F.col("count") >= self.min_count))
-        n_words, n_tokens = frequent.agg(F.count("*"), F.sum("count")).first()
-        if n_words == 0:
-            no_vector = F.lit(None).cast("array<double>").alias("vector")
-            return DocumentModel(frequent.select("action", no_vector), self.size)
-
-        # A hash stands in for each token, which may be very long.
-        word = F.xxhash64("action")
-        if n_words > self.max_words:
-            word = F.pmod(word, F.lit(self.max_words))
-        words = frequent.select("action", word.cast("string").alias("word"))
-        events = materialize(salted_join(actions, words, ["action"], "inner").drop("action"))
-        sentences = ordered_chunks(events, "user_id", "event_timestamp", "word", "sentence", SENTENCE_LENGTH)
-        learner = Word2Vec(
-            inputCol="sentence",
-            vectorSize=self.size,
-            minCount=1,
-            maxIter=self.epochs,
-            maxSentenceLength=SENTENCE_LENGTH,
-            numPartitions=task_count(actions.sparkSession, n_tokens, TOKENS_PER_TASK),
-            seed=self.seed,
-        )
-        vectors = learner.fit(materialize(sentences)).getVectors()
-        tokens = words.join(vectors, "word").select("action", vector_to_array("vector").alias("vector"))
-        return DocumentModel(materialize(tokens), self.size)
+        # A sequence starts anew each day, which splits a long history at places that depend on the data alone.
+        same_day = Window.partitionBy("user_id", F.to_date("event_timestamp")).orderBy("event_timestamp", "action")
+        contexts = F.array(F.xxhash64(F.lit("in"), "user_id"), F.xxhash64(F.lit("after"), "previous"))
+        with Workspace(actions.sparkSession) as workspace:
+            frequent = workspace.store(actions.groupBy("action").count().where(F.col("count") >= self.min_count))
+            known = salted_join(actions, frequent, ["action"], "semi")
+            cells = (
+                known.withColumn("previous", F.lag("action").over(same_day))
+                .select(F.explode(contexts).alias("row"), F.col("action").alias("column"))
+                .groupBy("row", "column")
+                .agg(F.log1p(F.count("*")).alias("weight"))
+            )
+            found = factorize(workspace.store(cells), self.size - 1, seed=self.seed, max_broadcast=self.max_broadcast)
+        tokens = found.columns.select(F.col("column").alias("action"), F.array_append("factors", F.col("bias")).alias("raw"))
+        length = F.array_repeat(F.sqrt(dot(F.col("raw"), F.col("raw"))), self.size)
+        unit = F.zip_with("raw", length, lambda number, divisor: number / divisor).alias("vector")
+        return DocumentModel(tokens.select("action", unit), self.size)

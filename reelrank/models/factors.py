@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.watches import abandoned_or_finished, pct_at_least, pct_at_most, watched_pct
 from reelrank.models.base import Model, Recommender
-from reelrank.operators.factorization import factorize
+from reelrank.operators.factorization import MAX_PASSES, TOLERANCE, factorize
 from reelrank.operators.features import LIST_COLUMNS, feature_lists
 from reelrank.operators.ranking import to_ranked, union_all
 from reelrank.operators.scoring import top_items
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import Workspace
 from reelrank.sources.tables import Dataset
 
 _EXCLUSIONS = ("nothing", "learned", "closed")
@@ -44,8 +44,9 @@ class FactorModel(Model):
 class Factors(Recommender):
     """Learn ``factors`` numbers per user and item from the rows watched ``pct_low`` to ``pct_high`` percent.
 
-    Rows count alike, or by their watch share if ``weighted``; repeated watches count less and less. Users
-    and items that have only other rows are kept, with no taste learned.
+    If ``weighted``, each row counts in proportion to its watch share. Otherwise rows count alike, and repeated
+    watches less and less. Users and items that have only other rows are kept, with no taste learned. Fitting ends
+    when a pass changes the fit by less than the share ``tolerance``.
 
     Each value of ``user_features`` and ``item_features`` is factorized along with the ids, as one more item
     that its users watch or one more user who watches its items (Singh and Gordon, "Collective Matrix
@@ -67,7 +68,8 @@ class Factors(Recommender):
     exclude: str = "nothing"
     abandoned_pct: int = 5
     finished_pct: int = 95
-    passes: int = 3
+    tolerance: float = TOLERANCE
+    max_passes: int = MAX_PASSES
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -77,9 +79,11 @@ class Factors(Recommender):
     def fit(self, data: Dataset) -> FactorModel:
         log = data.interactions
         learned = pct_at_least(self.pct_low) & pct_at_most(self.pct_high)
-        weight = F.when(learned, watched_pct() / 100 if self.weighted else 1.0).otherwise(0.0)
-        watches = materialize(log.groupBy("user_id", "item_id").agg(F.log1p(F.sum(weight)).alias("weight")))
-        result = factorize(self._cells(watches, data), self.factors, self.passes, self.seed)
+        shares = F.sum(F.when(learned, watched_pct()).otherwise(0)) / 100
+        weight = shares if self.weighted else F.log1p(F.count(F.when(learned, 1)))
+        with Workspace(log.sparkSession) as workspace:
+            watches = workspace.store(log.groupBy("user_id", "item_id").agg(weight.alias("weight")))
+            result = factorize(self._cells(watches, data), self.factors, self.tolerance, self.max_passes, self.seed)
 
         rows, columns = result.rows.select("row.*", "factors"), result.columns.select("column.*", "bias", "factors")
         is_id = F.col("feature").isNull()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import fields, is_dataclass
+from dataclasses import fields, is_dataclass, replace
 
 from reelrank.models.base import Recommender
 from reelrank.models.factors import Factors
@@ -47,3 +47,15 @@ def flat_params(settings: object, prefix: str = "") -> dict[str, object]:
     else:
         return {prefix.removesuffix("."): settings}
     return {name: value for key, part in parts.items() for name, value in flat_params(part, f"{prefix}{key}.").items()}
+
+
+def with_param(settings: object, name: str, value: object):
+    """A copy of nested settings with another value for one of the dotted names of ``flat_params``."""
+    if not name:
+        return value
+    head, _, rest = name.partition(".")
+    if isinstance(settings, tuple) and head.isdigit() and int(head) < len(settings):
+        return tuple(with_param(part, rest, value) if place == int(head) else part for place, part in enumerate(settings))
+    if is_dataclass(settings) and head in {field.name for field in fields(settings)}:
+        return replace(settings, **{head: with_param(getattr(settings, head), rest, value)})
+    raise ValueError(f"{type(settings).__name__} has no setting {head!r}")

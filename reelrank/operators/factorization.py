@@ -12,7 +12,7 @@ lie, where alternating least squares would gather them in one task; and keys nee
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,14 +22,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import salted_join
 from reelrank.operators.matrices import PIECE_SCHEMA, pieces, sum_pieces, to_matrix, to_vectors
 from reelrank.session import task_count
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import Workspace, materialize
+
+logger = logging.getLogger(__name__)
 
 # Column vectors are broadcast while they have no more than this many numbers in all (128 MB).
 MAX_BROADCAST_NUMBERS = 16_000_000
 CELLS_PER_TASK = 5_000_000
 
+TOLERANCE = 0.003
+MAX_PASSES = 50
+# Directions that are followed besides the wanted ones, so that the weakest of those has a gap below it.
+SPARE_DIRECTIONS = 6
+
 # Smoothing, so that little evidence moves a vector little: a weight added to each row's total, and a
 # multiple of the mean column total added to each column's.
 ROW_PRIOR = 3.0
@@ -38,7 +46,7 @@ COLUMN_PRIOR = 5.0
 
 @dataclass(frozen=True)
 class Factorization:
-    """``rows`` (``row``, ``factors``) and ``columns`` (``column``, ``bias``, ``factors``).
+    """``rows`` (``row``, ``factors``) and ``columns`` (``column``, ``bias``, ``factors``), found in so many ``passes``.
 
     A column's bias is its share of all weight. Added to the dot product of two vectors, it scores how much
     of the row's weight would go to the column; a row without weight has a zero vector.
@@ -46,31 +54,56 @@ class Factorization:
 
     rows: DataFrame
     columns: DataFrame
+    passes: int
 
 
 def factorize(
-    cells: DataFrame, rank: int, passes: int, seed: int = 0, max_broadcast: int = MAX_BROADCAST_NUMBERS
+    cells: DataFrame,
+    rank: int,
+    tolerance: float = TOLERANCE,
+    max_passes: int = MAX_PASSES,
+    seed: int = 0,
+    max_broadcast: int = MAX_BROADCAST_NUMBERS,
 ) -> Factorization:
     """Factorize ``cells``: one ``weight`` for each distinct (``row``, ``column``), with keys of any type.
 
-    The cells are read more than once, so they should come from a stored table.
+    Passes end once what the factors explain of the matrix changes by no more than the share ``tolerance``. The start
+    is a hash of the keys, and the arithmetic is the same whether vectors are broadcast or joined, so ``max_broadcast``
+    has no effect on the result. The cells are read more than once, so they should come from a stored table.
     """
-    if rank < 1 or passes < 1:
-        raise ValueError("rank and passes must be at least 1")
-    totals = materialize(cells.groupBy("column").agg(F.sum("weight").alias("total"), F.count("*").alias("cells")))
-    n_columns, n_cells, weight = totals.agg(F.count("*"), F.sum("cells"), F.sum("total")).first()
-    weight = weight or 1.0
-    columns = totals.select(
-        "column",
-        (F.col("total") / weight).cast("float").alias("bias"),
-        F.pow(F.col("total") + COLUMN_PRIOR * weight / max(n_columns, 1), -0.5).alias("scale"),
-    )
-    if n_columns == 0:
-        no_factors = F.array().cast("array<float>").alias("factors")
-        return Factorization(cells.select("row", no_factors), columns.select("column", "bias", no_factors))
-    if n_columns * (rank + 2) <= max_broadcast:
-        return _by_broadcast(cells, columns, rank, passes, seed, n_cells)
-    return _by_joins(cells, columns, rank, passes, seed)
+    if rank < 1 or max_passes < 1:
+        raise ValueError("rank and max_passes must be at least 1")
+    with Workspace(cells.sparkSession) as workspace:
+        totals = workspace.store(cells.groupBy("column").agg(F.sum("weight").alias("total"), F.count("*").alias("n")))
+        n_columns, n_cells, weight = totals.agg(F.count("*"), F.sum("n"), F.sum("total")).first()
+        if n_columns == 0:
+            nothing = cells.limit(0).withColumns({"bias": F.expr("0F"), "factors": F.array().cast("array<float>")})
+            return Factorization(nothing.select("row", "factors"), nothing.select("column", "bias", "factors"), 0)
+        weight, width = weight or 1.0, rank + SPARE_DIRECTIONS
+        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda j: F.xxhash64("column", F.lit(seed), j) / 2.0**63)
+        columns = totals.select(
+            "column",
+            (F.col("total") / weight).cast("float").alias("bias"),
+            F.pow(F.col("total") + COLUMN_PRIOR * weight / n_columns, -0.5).alias("scale"),
+            noise.alias("basis"),
+        )
+        if n_columns * (width + 2) <= max_broadcast:
+            vectors = _BroadcastVectors(cells, columns, n_cells, workspace)
+        else:
+            vectors = _JoinedVectors(cells, columns, width, workspace)
+
+        explained = -1.0
+        for passes in range(1, max_passes + 1):
+            gram = vectors.multiply()
+            strengths, axes = _principal_axes(gram, width)
+            before, explained = explained, strengths[:rank].sum()
+            if abs(explained - before) <= tolerance * explained:
+                break
+            if passes < max_passes:
+                vectors.advance(_step(gram, width, strengths[-1]))
+        else:
+            logger.warning("the factors were still changing after %d passes", max_passes)
+        return Factorization(*vectors.finish(axes[:, :rank]), passes)
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
@@ -80,6 +113,27 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
     return (directions * np.divide(1, np.sqrt(np.abs(strengths)), out=np.zeros(len(gram)), where=real))[:, ::-1]
 
 
+def _principal_axes(gram: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best singular directions within the basis (Rayleigh-Ritz), strongest first, and what each explains.
+
+    ``gram`` is that of three blocks of ``width`` columns: the basis, its image after a pass, and the former basis.
+    """
+    whitening = _whitening(gram[:width, :width])
+    strengths, axes = np.linalg.eigh(whitening.T @ gram[:width, width : 2 * width] @ whitening)
+    real = strengths > strengths[-1] * 1e-10
+    return (strengths * real)[::-1], (whitening @ axes * real)[:, ::-1]
+
+
+def _step(gram: np.ndarray, width: int, weakest: float) -> np.ndarray:
+    """The map from those three blocks to the next, orthonormal basis and its predecessor.
+
+    Chebyshev's recurrence damps all that is weaker than the basis, which takes far fewer passes than plain powers.
+    """
+    mix = np.kron([[-weakest / 2], [1], [-((weakest / 4) ** 2)]], np.eye(width))
+    whitening = _whitening(mix.T @ gram @ mix)
+    return np.hstack([mix @ whitening, np.kron([[1], [0], [0]], whitening)])
+
+
 def _row_means(batch: pa.RecordBatch, keys: np.ndarray, factors: np.ndarray):
     """For packed rows, each factor's damped weighted means, with the cells' (row, column, weight)."""
     row = pc.list_parent_indices(batch["cells"]).to_numpy()
@@ -89,83 +143,117 @@ def _row_means(batch: pa.RecordBatch, keys: np.ndarray, factors: np.ndarray):
     return np.stack([np.bincount(row, weight * factor[column]) / totals for factor in factors]), (row, column, weight)
 
 
-def _by_broadcast(
-    cells: DataFrame, columns: DataFrame, rank: int, passes: int, seed: int, n_cells: int
-) -> Factorization:
+class _BroadcastVectors:
     """For few columns: rows are packed once, and a pass reads them without shuffling any cell.
 
     A packed row has at most one cell per column, so the size check on the columns bounds it too.
     """
-    spark = cells.sparkSession
-    key = F.xxhash64("column").alias("key")
-    by_row = cells.repartition(task_count(spark, n_cells, CELLS_PER_TASK), "row").groupBy("row")
-    packed = materialize(by_row.agg(F.collect_list(F.struct(key, "weight")).alias("cells")))
-    keys, scale = (values.to_numpy() for values in columns.select(key, "scale").toArrow().sort_by("key").columns)
-
-    def column_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shared.value[1].shape)
-        for batch in batches:
-            means, (row, column, weight) = _row_means(batch, *shared.value)
-            for total, mean in zip(sums, means, strict=True):
-                np.add.at(total, column, weight * mean[row])
-        return pieces(sums)
-
-    def row_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            means, _ = _row_means(batch, *shared.value)
-            yield pa.record_batch({"row": batch["row"], "factors": to_vectors(means.T.astype(np.float32))})
-
-    @F.arrow_udf("array<float>")
-    def column_factors(column_key: pa.Array, column_scale: pa.Array) -> pa.Array:
-        known_keys, scaled = shared.value
-        found = scaled[:, np.searchsorted(known_keys, column_key.to_numpy())]
-        return to_vectors((found / column_scale.to_numpy() ** 2).T.astype(np.float32))
-
-    basis = np.random.default_rng(seed).standard_normal((rank, len(keys)))
-    shared = spark.sparkContext.broadcast((keys, basis * scale))
-    for _ in range(passes):
-        basis = sum_pieces(packed.drop("row").mapInArrow(column_sums, PIECE_SCHEMA), basis.shape) * scale
+
+    def __init__(self, cells: DataFrame, columns: DataFrame, n_cells: int, workspace: Workspace):
+        self._context, key = cells.sparkSession.sparkContext, F.xxhash64("column").alias("key")
+        by_row = cells.repartition(task_count(cells.sparkSession, n_cells, CELLS_PER_TASK), "row").groupBy("row")
+        self._packed = workspace.store(by_row.agg(F.collect_list(F.struct(key, "weight")).alias("cells")))
+        self._columns = columns.withColumn("key", key)
+        table = self._columns.select("key", "scale", "basis").toArrow().sort_by("key")
+        self._keys, self._scale = table["key"].to_numpy(), table["scale"].to_numpy()[:, None]
+        self._basis = to_matrix(table["basis"])
+        self._former = self._blocks = np.zeros(self._basis.shape)
+
+    def _share(self, basis: np.ndarray):
+        return self._context.broadcast((self._keys, np.ascontiguousarray((basis * self._scale).T)))
+
+    def multiply(self) -> np.ndarray:
+        """Make a pass over the cells, and return the Gram matrix of the basis, its image and the former basis."""
+        shared = self._share(self._basis)
+
+        def column_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shared.value[1].shape)
+            for batch in batches:
+                means, (row, column, weight) = _row_means(batch, *shared.value)
+                for total, mean in zip(sums, means, strict=True):
+                    np.add.at(total, column, weight * mean[row])
+            return pieces(sums)
+
+        image = sum_pieces(self._packed.drop("row").mapInArrow(column_sums, PIECE_SCHEMA), self._basis.T.shape)
+        shared.destroy()
+        self._blocks = np.hstack([self._basis, image.T * self._scale, self._former])
+        return self._blocks.T @ self._blocks
+
+    def advance(self, step: np.ndarray) -> None:
+        """Move on to the basis that ``step`` makes of the last pass."""
+        self._basis, self._former = np.hsplit(self._blocks @ step, 2)
+
+    def finish(self, axes: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        """Store the rows' and columns' factors along these combinations of the basis."""
+        shared = self._share(self._basis @ axes)
+
+        def row_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                means, _ = _row_means(batch, *shared.value)
+                yield pa.record_batch({"row": batch["row"], "factors": to_vectors(means.T.astype(np.float32))})
+
+        @F.arrow_udf("array<float>")
+        def column_factors(key: pa.Array, scale: pa.Array) -> pa.Array:
+            keys, scaled = shared.value
+            found = scaled[:, np.searchsorted(keys, key.to_numpy())]
+            return to_vectors((found / scale.to_numpy() ** 2).T.astype(np.float32))
+
+        schema = f"row {dict(self._packed.dtypes)['row']}, factors array<float>"
+        rows = materialize(self._packed.mapInArrow(row_factors, schema))
+        columns = materialize(self._columns.select("column", "bias", column_factors("key", "scale").alias("factors")))
         shared.destroy()
-        shared = spark.sparkContext.broadcast((keys, _whitening(basis @ basis.T).T @ basis * scale))
+        return rows, columns
+
+
+def _times(vector: Column | str, factor: Column) -> Column:
+    return F.transform(vector, lambda number: number * factor)
+
+
+def _mapped(vector: Column | str, matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def product(vectors: pa.Array) -> pa.Array:
+        return to_vectors(to_matrix(vectors) @ matrix)
 
-    rows = materialize(packed.mapInArrow(row_factors, f"row {dict(cells.dtypes)['row']}, factors array<float>"))
-    columns = materialize(columns.select("column", "bias", column_factors(key, "scale").alias("factors")))
-    shared.destroy()
-    return Factorization(rows, columns)
+    return product(vector)
 
 
-def _by_joins(cells: DataFrame, columns: DataFrame, rank: int, passes: int, seed: int) -> Factorization:
-    """For any number of columns: each step joins vectors to the cells and sums them, map side first."""
+def _weighted_sum(width: int, divisor: Column) -> Column:
+    return F.array(*(F.sum(F.col("weight") * F.col("vector")[j]) / divisor for j in range(width))).alias("vector")
 
-    def weighted_sum(divisor: Column) -> Column:
-        return F.array(*(F.sum(F.col("weight") * F.col("vector")[j]) / divisor for j in range(rank))).alias("vector")
 
-    def times(factor: Column) -> Column:
-        return F.transform("vector", lambda number: number * factor)
+class _JoinedVectors:
+    """The same for any number of columns: each half of a pass joins vectors to the cells and sums them."""
 
-    def row_means(basis: DataFrame) -> DataFrame:
-        scaled = basis.select("column", times(F.col("scale")).alias("vector"))
-        return cells.join(scaled, "column").groupBy("row").agg(weighted_sum(F.sum("weight") + ROW_PRIOR))
+    def __init__(self, cells: DataFrame, columns: DataFrame, width: int, workspace: Workspace):
+        self._cells, self._width, self._workspace = cells, width, workspace
+        self._columns = columns.withColumn("former", F.array_repeat(F.lit(0.0), width))
 
-    def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (to_matrix(batch["vector"]) for batch in batches)
-        return pieces(sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank))))
+    def _row_means(self, columns: DataFrame, width: int) -> DataFrame:
+        scaled = columns.select("column", _times("basis", F.col("scale")).alias("vector"))
+        by_row = salted_join(self._cells, scaled, ["column"], "inner").groupBy("row")
+        return by_row.agg(_weighted_sum(width, F.sum("weight") + ROW_PRIOR))
 
-    def orthonormal(basis: DataFrame) -> DataFrame:
-        whitening = _whitening(sum_pieces(basis.select("vector").mapInArrow(gram, PIECE_SCHEMA), (rank, rank)))
+    def multiply(self) -> np.ndarray:
+        shape = (3 * self._width,) * 2
 
-        @F.arrow_udf("array<double>")
-        def whiten(vectors: pa.Array) -> pa.Array:
-            return to_vectors(to_matrix(vectors) @ whitening)
+        def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrices = (to_matrix(batch["blocks"]) for batch in batches)
+            return pieces(sum((matrix.T @ matrix for matrix in matrices), np.zeros(shape)))
 
-        return basis.withColumn("vector", whiten("vector"))
+        with Workspace(self._cells.sparkSession) as this_pass:
+            means = this_pass.store(self._row_means(self._columns, self._width))
+            by_column = salted_join(self._cells, means, ["row"], "inner").groupBy("column")
+            summed = self._columns.join(by_column.agg(_weighted_sum(self._width, F.lit(1))), "column")
+            blocks = F.concat("basis", _times("vector", F.col("scale")), "former").alias("blocks")
+            self._columns = self._workspace.store(summed.select("column", "bias", "scale", blocks))
+        return sum_pieces(self._columns.select("blocks").mapInArrow(gram, PIECE_SCHEMA), shape)
 
-    noise = F.array(*(F.xxhash64("column", F.lit(seed), F.lit(j)) / math.pow(2, 63) for j in range(rank)))
-    basis = columns.withColumn("vector", noise)
-    for _ in range(passes):
-        sums = cells.join(materialize(row_means(basis)), "row").groupBy("column").agg(weighted_sum(F.lit(1)))
-        basis = orthonormal(materialize(columns.join(sums, "column").withColumn("vector", times(F.col("scale")))))
+    def advance(self, step: np.ndarray) -> None:
+        basis, former = (_mapped("blocks", half) for half in np.hsplit(step, 2))
+        self._columns = self._columns.withColumns({"basis": basis, "former": former}).drop("blocks")
 
-    rows = row_means(basis).select("row", F.col("vector").cast("array<float>").alias("factors"))
-    factors = times(1 / F.col("scale")).cast("array<float>").alias("factors")
-    return Factorization(materialize(rows), materialize(basis.select("column", "bias", factors)))
+    def finish(self, axes: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        columns = self._columns.withColumn("basis", _mapped(F.slice("blocks", 1, self._width), axes))
+        rows = self._row_means(columns, axes.shape[1]).select("row", F.col("vector").cast("array<float>").alias("factors"))
+        factors = _times("basis", 1 / F.col("scale")).cast("array<float>").alias("factors")
+        return materialize(rows), materialize(columns.select("column", "bias", factors))

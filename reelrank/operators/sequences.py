@@ -10,23 +10,9 @@ def ordered_sequences(events: DataFrame, key: str, time: str, value: str, name:
     """One row per key with all its values in the array ``name``: by time, then by value, repeats kept.
 
     The result itself holds a key's whole history in one row. The sorting is still spread out: each of a
-    key's months is sorted on its own, and the last step only joins finished pieces end to end. Where a
-    history may outgrow a row, use ``ordered_chunks``.
+    key's months is sorted on its own, and the last step only joins finished pieces end to end.
     """
     in_order = F.sort_array(F.collect_list(F.struct(time, value)))[value]
     by_month = events.groupBy(key, F.trunc(time, "month").alias("month"))
     pieces = F.sort_array(F.collect_list(F.struct("month", "piece")))["piece"]
     return by_month.agg(in_order.alias("piece")).groupBy(key).agg(F.flatten(pieces).alias(name))
-
-
-def ordered_chunks(events: DataFrame, key: str, time: str, value: str, name: str, length: int) -> DataFrame:
-    """Each key's sequence cut into arrays of at most ``length`` values, in the order of their ``chunk``.
-
-    Range partitions cut through a long history, so no task or row holds all of it. Where the cuts fall
-    may differ from run to run.
-    """
-    spread = events.select(key, time, value, F.spark_partition_id().alias("origin"))
-    in_order = spread.repartitionByRange(key, time, value, "origin").sortWithinPartitions(key, time, value)
-    numbered = in_order.withColumn("chunk", F.call_function("div", F.monotonically_increasing_id(), F.lit(length)))
-    values = F.sort_array(F.collect_list(F.struct(time, value)))[value]
-    return numbered.groupBy(key, "chunk").agg(values.alias(name))

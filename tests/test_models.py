@@ -1,6 +1,10 @@
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reelrank.models import (
@@ -14,7 +18,8 @@ from reelrank.models import (
     TwoStage,
     TwoStep,
 )
-from reelrank.models.specs import flat_params, from_spec
+from reelrank.models.specs import flat_params, from_spec, with_param
+from reelrank.models.trees import fit_trees
 from reelrank.operators.blending import merge_lists, rank_product_blend
 from reelrank.sources.literal import literal_table
 from reelrank.sources.tables import Dataset
@@ -157,23 +162,90 @@ def test_a_ranker_names_the_features_it_lacks(two_tastes):
         TwoStep((Popular(),), BoostedRanker(categorical=("mood",))).fit(two_tastes)
 
 
-@pytest.mark.parametrize("max_words", [100, 2])
-def test_a_document_model_embeds_further_documents(spark, max_words):
-    def actions(documents):
-        start = dt.datetime(2024, 1, 1)
-        steps = [(user, step, token) for user, text in documents.items() for step, token in enumerate(text.split())]
-        return table(spark, "action_log", [(user, start + dt.timedelta(step), token) for user, step, token in steps])
+def test_a_rare_word_among_thousands_decides_the_ranking(spark):
+    rows = [title(n, keywords=f"common{n % 7}, word{n % 1200}, own{n}" + ", rare" * (n < 3)) for n in range(1500)]
+    examples = literal_table(spark, [(0, n, int(n < 3)) for n in range(1, 1500)], "user_id long, item_id long, y int")
+    ranker = BoostedRanker(text=("keywords",), trees=2, depth=1).fit(examples, None, table(spark, "items", rows))
+    scored = ranker.score(table(spark, "unused", [(0, n) for n in range(1500)]))
+    assert [item for _, item, probability in rows_of(scored) if probability > 0.5] == [0, 1, 2]
 
-    model = DocumentEmbedding(size=4, max_words=max_words).fit(actions({1: "a b c a b c", 2: "a once"}))
-    first, second, third = rows_of(model.transform(actions({7: "a b", 8: "b new a", 9: "once"})))
+
+def test_the_trees_as_an_expression_predict_what_mllib_does(spark):
+    chance = random.Random(0)
+    rows = [(chance.randrange(9) / 4, chance.random() < 0.5, chance.random()) for _ in range(300)]
+    cases = literal_table(spark, rows, "x double, flag boolean, noise double").selectExpr(
+        "*", "if(flag, array(-5L), array()) AS tokens", "int(noise * 3 < x + int(flag)) AS y", "1 + x AS weight"
+    )
+    classifier = GBTClassifier(maxIter=3, maxDepth=2)
+    probability = fit_trees(classifier, cases, ["x"])
+    vectors = cases.withColumn("features", array_to_vector(F.array("x", F.col("flag").cast("double"))))
+    for found, expected in classifier.fit(vectors).transform(vectors).select(probability, "probability").collect():
+        assert found == pytest.approx(expected[1])
+
+
+def test_a_bound_on_examples_limits_fitting_and_never_scoring(spark, monkeypatch):
+    learned_from = []
+
+    def fit_and_record(classifier, cases, numbers):
+        learned_from.extend(rows_of(cases.groupBy("y").agg(F.count("*"), F.sum("weight"))))
+        return fit_trees(classifier, cases, numbers)
+
+    monkeypatch.setattr("reelrank.models.ranker.fit_trees", fit_and_record)
+    examples = spark.range(5000).selectExpr("id AS user_id", "0L AS item_id", "int(id % 5 = 0) AS y")
+    profiles = examples.selectExpr("user_id", "array(float(y), float(user_id)) AS taste")
+    ranker = BoostedRanker(("taste",), trees=2, max_examples=400).fit(examples, profiles, None)
+    assert learned_from == [pytest.approx((0, 200, 4000), rel=0.2), pytest.approx((1, 200, 1000), rel=0.2)]
+    assert ranker.score(examples, "y").where("round(probability) = y").count() == 5000
+
+
+def test_watch_shares_weigh_in_proportion(spark):
+    log = [*(watch(user, 1, pct=10) for user in range(6)), *(watch(user, 2, pct=90) for user in range(2))]
+    data = Dataset(table(spark, "interactions", log))
+    plain, weighted = (Factors(factors=1, weighted=flag).fit(data) for flag in (False, True))
+    assert dict(weighted.item_factors.select("item_id", "bias").collect()) == pytest.approx({1: 0.25, 2: 0.75})
+    assert [lists_of(model.lists(users(spark, 0), 1))[0] for model in (plain, weighted)] == [[1], [2]]
+
+
+def actions(spark, documents):
+    start = dt.datetime(2024, 1, 1)
+    steps = [(user, step, token) for user, text in documents.items() for step, token in enumerate(text.split())]
+    return table(spark, "action_log", [(user, start + dt.timedelta(hours=step), token) for user, step, token in steps])
+
+
+def test_a_document_model_embeds_further_documents(spark):
+    model = DocumentEmbedding(size=4).fit(actions(spark, {1: "a b c a b c", 2: "a once"}))
+    first, second, third = rows_of(model.transform(actions(spark, {7: "a b", 8: "b new a", 9: "once"})))
     assert [row[:3] for row in (first, second, third)] == [(7, 2, 2), (8, 3, 2), (9, 1, 0)]
     assert any(first[3]) and first[3] == second[3] and third[3] == [0] * 4
 
 
+def test_each_token_has_its_own_vector_whatever_the_partitions_and_broadcast_limit(spark):
+    chance = random.Random(0)
+    log = actions(spark, {user: " ".join(f"t{chance.randrange(60)}" for _ in range(50)) for user in range(20)})
+
+    def cosines(partitions, limit):
+        model = DocumentEmbedding(size=6, max_broadcast=limit).fit(log.repartition(partitions))
+        vectors = np.array([vector for _, vector in rows_of(model.tokens)])
+        return vectors @ vectors.T
+
+    broadcast = cosines(2, 10**6)
+    assert np.array_equal(broadcast > 1 - 1e-6, np.eye(60)) and cosines(5, 0) == pytest.approx(broadcast, abs=1e-5)
+
+
+def test_a_fit_leaves_only_its_models_tables_behind(spark, two_tastes, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelrank.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    Factors(factors=2).fit(two_tastes)
+    BY_TYPE.fit(two_tastes.interactions.withColumn("y", F.lit(1)), two_tastes.users, two_tastes.items)
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_specs_describe_nested_models():
     spec = {"type": "TwoStep", "models": [{"type": "Popular", "days": 3}], "ranker": {"categorical": ["age"]}}
     recommender = from_spec(spec)
     assert recommender == TwoStep((Popular(days=3),), BoostedRanker(categorical=("age",)))
     assert flat_params(recommender).items() >= {"type": "TwoStep", "models.0.days": 3, "ranker.trees": 20}.items()
+    assert with_param(recommender, "models.0.days", 4) == TwoStep((Popular(days=4),), recommender.ranker)
+    with pytest.raises(ValueError, match="no setting 'leaves'"):
+        with_param(recommender, "ranker.leaves", 4)
     with pytest.raises(ValueError, match="type must be"):
         from_spec({"type": "Psychic"})
