@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import dot
 from reelrank.operators.matrices import ragged, to_matrix
 from reelrank.session import task_count
+from reelrank.sources.scratch import Workspace
 
 USERS_PER_SHARD = 50_000
 ITEMS_PER_BLOCK = 50_000
+PROBE_USERS = 512
 
-# Inside a task: the users multiplied at once, the items that are taken or skipped together, and the users
-# who are scored in full to calibrate an approximate search.
+# Inside a task: the users multiplied at once, and the items that are taken or skipped together.
 _USERS_PER_STEP = 64
 _ITEMS_PER_SLAB = 256
-_PROBE_USERS = 512
 
 
 class _Tile:
@@ -56,10 +56,9 @@ class _Tile:
         self.barred_user = pc.list_parent_indices(users["barred"]).to_numpy()
         self.barred_item = pc.index_in(pc.list_flatten(users["barred"]), self.item_ids).to_numpy()
 
-    def search(self, first: int, end: int, depth: int) -> list[tuple[np.ndarray, ...]]:
-        """For users ``first`` to before ``end``, the (user, item, score) of their best among ``depth`` items."""
-        steps = range(first, min(end, len(self.users)), _USERS_PER_STEP)
-        return [self._best(slice(start, min(start + _USERS_PER_STEP, end)), depth) for start in steps]
+    def search(self) -> list[tuple[np.ndarray, ...]]:
+        """For a few users at a time, the (user, item, score) of their best items."""
+        return [self._best(slice(start, start + _USERS_PER_STEP)) for start in range(0, len(self.users), _USERS_PER_STEP)]
 
     def _scores(self, users: slice, depth: int) -> np.ndarray:
         scores = self.users[users] @ self.items[:depth].T
@@ -68,7 +67,8 @@ class _Tile:
         scores[user[item < depth], item[item < depth]] = -np.inf
         return scores
 
-    def _best(self, users: slice, depth: int) -> tuple[np.ndarray, ...]:
+    def _best(self, users: slice) -> tuple[np.ndarray, ...]:
+        depth = len(self.items)
         scores = self._scores(users, min(depth, _ITEMS_PER_SLAB * (2 + 4 * self.n // _ITEMS_PER_SLAB)))
         nth = -min(self.n, scores.shape[1])
         slack = 0 if self.decimals is None else 10.0**-self.decimals
@@ -88,18 +88,11 @@ class _Tile:
         return user[best] + users.start, item[best], score[best]
 
 
-def _best_in_tile(users: pa.Table, items: pa.Table, n: int, decimals: int | None, recall: float | None) -> pa.Table:
-    users = users.sort_by("shuffled")
+def _best_in_tile(users: pa.Table, items: pa.Table, n: int, decimals: int | None) -> pa.Table:
     user, item_ids, scores = np.zeros(0, int), pa.array([], items["item_id"].type), np.zeros(0)
     if len(users) and len(items):
-        tile, depth = _Tile(users, items, n, decimals), len(items)
-        found = tile.search(0, _PROBE_USERS, depth)
-        winners = np.concatenate([item for _, item, _ in found])
-        if recall is not None and len(winners):
-            most_barred = np.bincount(tile.barred_user, minlength=1).max()
-            depth = max(int(np.quantile(winners, recall)) + 1, n + most_barred)
-        found += tile.search(_PROBE_USERS, len(users), depth)
-        user, item, scores = map(np.concatenate, zip(*found, strict=True))
+        tile = _Tile(users, items, n, decimals)
+        user, item, scores = map(np.concatenate, zip(*tile.search(), strict=True))
         item_ids = tile.item_ids.take(item)
     lengths = np.bincount(user, minlength=len(users))
     lists = {"item_ids": ragged(item_ids, lengths), "scores": ragged(pa.array(scores), lengths)}
@@ -113,17 +106,13 @@ def top_items(
     barred: DataFrame | None = None,
     *,
     decimals: int | None = None,
-    recall: float | None = None,
     most_users: int | None = None,
     items_per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
     """The list of each user's ``n`` best-scored items, leaving out the pairs of ``barred``.
 
-    Scores are compared as they are, or rounded to ``decimals``. With ``recall``, the search is approximate:
-    a random probe of users is scored against all items, and the others only against as many of the most
-    promising items as hold that share of the probe's results. Returned scores are always the true ones.
-
-    ``most_users`` is a bound on the number of users, which saves counting them.
+    Scores are compared as they are, or rounded to ``decimals``. ``most_users`` is a bound on the number of
+    users, which saves counting them.
     """
     kinds = dict(user_factors.dtypes + item_factors.dtypes)
     schema = f"user_id {kinds['user_id']}, item_ids array<{kinds['item_id']}>, scores array<double>"
@@ -141,10 +130,9 @@ def top_items(
         return placed.repartitionById(shards * blocks, "tile").groupBy("tile")
 
     def best(users: pa.Table, items: pa.Table) -> pa.Table:
-        return _best_in_tile(users, items, n, decimals, recall)
+        return _best_in_tile(users, items, n, decimals)
 
-    users = user_factors.select("user_id", "bias", "factors", F.xxhash64("user_id").alias("shuffled"))
-    users = users.withColumn("block", each_of(blocks))
+    users = user_factors.select("user_id", "bias", "factors").withColumn("block", each_of(blocks))
     if barred is None:
         users = users.withColumn("barred", F.array().cast(f"array<{kinds['item_id']}>"))
     else:
@@ -158,6 +146,28 @@ def top_items(
     return lists if blocks == 1 else _merge_blocks(lists, n, decimals)
 
 
+def promising_items(
+    user_factors: DataFrame, item_factors: DataFrame, n: int, recall: float, probe_users: int = PROBE_USERS
+) -> DataFrame:
+    """The part of ``item_factors`` that holds about the share ``recall`` of the users' ``n`` best items.
+
+    An item's promise is its bias plus a good match with its vector. The users whom a hash puts first are scored
+    against all items, and their winners set one bar of promise for everybody, whatever the cluster's size.
+    """
+    length = F.sqrt(dot(F.col("factors"), F.col("factors")))
+    with Workspace(user_factors.sparkSession) as workspace:
+        probe = workspace.store(user_factors.orderBy(F.xxhash64("user_id"), "user_id").limit(probe_users))
+        pull = probe.agg(F.median(F.try_divide(2 * length, F.sqrt(F.size("factors"))))).first()[0] or 0.0
+        promise = F.col("bias") + pull * length
+        lists = top_items(probe, item_factors, n, most_users=probe_users)
+        winners = lists.select(F.explode("item_ids").alias("item_id")).join(item_factors, "item_id")
+        won = winners.select(promise, "item_id").collect()
+    if not won:
+        return item_factors
+    fills_a_list = sorted(set(won))[-n:][0][0]
+    return item_factors.where(promise >= min(float(np.quantile([row[0] for row in won], 1 - recall)), fills_a_list))
+
+
 def _merge_blocks(lists: DataFrame, n: int, decimals: int | None) -> DataFrame:
     """One list per user out of their list from each block."""
 

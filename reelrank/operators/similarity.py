@@ -3,23 +3,27 @@
 Joining the log to itself would emit every pair of each user's items. Instead the sparse product is tiled:
 users are cut into shards of bounded size and items into blocks, and a task works out, one item at a time,
 its block's cosines within its shard (Gustavson's row-wise product). A popular item is thereby spread over
-all shards and a heavy user over all blocks, and only sums leave a task.
+all shards and a heavy user over all blocks. What leaves a task is one packed vector of partial sums per item.
+A second stage adds each item's vectors as they stream by, and only its best neighbours ever become rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelrank.operators.joins import pair_counts
-from reelrank.operators.ranking import STABLE_DECIMALS, best_first, top_n
+from reelrank.operators.matrices import ragged
+from reelrank.operators.ranking import STABLE_DECIMALS
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
@@ -32,10 +36,14 @@ HEAVY_USER_ITEMS = 100
 _BUNDLES_PER_SHARD = 64
 _ITEMS_PER_BATCH = 64
 
+# An item with its neighbours' ids and their sums of products.
+Vector = tuple[object, np.ndarray, np.ndarray]
+
 
 def watch_counts(log: DataFrame) -> DataFrame:
     """The distinct (user, item) with their ``n_rows``, and the user's number of items as ``user_items``."""
-    return pair_counts(log).withColumn("user_items", F.count("*").over(Window.partitionBy("user_id")))
+    counts = pair_counts(log)
+    return counts.join(materialize(counts.groupBy("user_id").agg(F.count("*").alias("user_items"))), "user_id")
 
 
 def _unit_vectors(counts: DataFrame, n_items: int, tolerance: float) -> DataFrame:
@@ -77,14 +85,34 @@ def _cosine_rows(shard: pa.Table, item: np.ndarray, wanted: np.ndarray) -> Itera
         yield owner, np.bincount(partner_item[partners], products)
 
 
-def _strongest(cosines: np.ndarray, k: int | None) -> np.ndarray:
-    """The positions of the ``k`` greatest positive values, ties to the lower position; of all without ``k``."""
-    found = np.flatnonzero(cosines > 0)
-    if k is None or len(found) <= k:
-        return found
-    values = cosines[found].round(STABLE_DECIMALS)
-    kth = np.partition(values, -k)[-k]
-    return np.concatenate([found[values > kth], found[values == kth]])[:k]
+def _packed(vectors: Iterable[Vector], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    for some in batched(vectors, _ITEMS_PER_BATCH):
+        items, neighbours, sums = zip(*some, strict=True)
+        lengths = np.array(list(map(len, sums)))
+        yield pa.record_batch(
+            {
+                "item_id": pa.array(items, id_type),
+                "neighbour_ids": ragged(pa.array(np.concatenate(neighbours), id_type), lengths),
+                "sums": ragged(pa.array(np.concatenate(sums, dtype=float)), lengths),
+            }
+        )
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Vector]:
+    for batch in batches:
+        for item, neighbours, sums in zip(*batch.columns, strict=True):
+            yield item.as_py(), neighbours.values.to_numpy(zero_copy_only=False), sums.values.to_numpy()
+
+
+def _strongest(partials: Iterator[Vector], k: int) -> Iterator[Vector]:
+    """Add up each item's consecutive vectors, and keep the ``k`` greatest sums in order, ties to the lower id."""
+    for item, vectors in groupby(partials, itemgetter(0)):
+        _, neighbours, sums = next(vectors)
+        for _, more_neighbours, more_sums in vectors:
+            neighbours, place = np.unique(np.concatenate([neighbours, more_neighbours]), return_inverse=True)
+            sums = np.bincount(place, np.concatenate([sums, more_sums]))
+        best = np.argsort(-sums.round(STABLE_DECIMALS), kind="stable")[:k]
+        yield item, neighbours[best], sums[best]
 
 
 def nearest_items(
@@ -100,35 +128,35 @@ def nearest_items(
     n_items, rows, products = by_item.agg(F.count("*"), F.sum("rows"), F.sum("products")).first()
     shards = math.ceil((rows or 1) / rows_per_shard)
     blocks = math.ceil(task_count(counts.sparkSession, products or 0, PRODUCTS_PER_TASK) / shards)
-    # With one shard a task's sums are final, and it can keep the best ones only.
-    keep = k if shards == 1 else None
+    id_type = counts.schema["item_id"].dataType
+    schema = f"item_id {id_type.simpleString()}, neighbour_ids array<{id_type.simpleString()}>, sums array<double>"
 
     def cosines(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.Table.from_struct_array(pc.list_flatten(pa.Table.from_batches(batches)["entries"]))
         ids, item = np.unique(shard["item_id"].to_numpy(), return_inverse=True)
         in_block = np.flatnonzero(item % blocks == key[0].as_py() % blocks)
-        for some in batched(_cosine_rows(shard, item, in_block), _ITEMS_PER_BATCH):
-            owners, sums = zip(*some, strict=True)
-            kept = [_strongest(values, keep) for values in sums]
-            columns = [np.repeat(owners, list(map(len, kept))), np.concatenate(kept)]
-            item_ids, neighbour_ids = (pa.array(ids[column], shard["item_id"].type) for column in columns)
-            similarity = np.concatenate(list(map(np.take, sums, kept)), dtype=float)
-            yield pa.record_batch({"item_id": item_ids, "neighbour_id": neighbour_ids, "similarity": similarity})
+        vectors = (
+            (ids[owner], ids[found := np.flatnonzero(sums > 0)], sums[found])
+            for owner, sums in _cosine_rows(shard, item, in_block)
+        )
+        return _packed(vectors, to_arrow_type(id_type))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed(_strongest(_unpacked(batches), k), to_arrow_type(id_type))
 
     # Entries are bundled first, so that copying a shard to its tiles moves few large rows, not many small ones.
     entries = _unit_vectors(counts, n_items, tolerance)
     bundle = F.pmod(F.xxhash64("user_id"), F.lit(shards * _BUNDLES_PER_SHARD)).cast("int").alias("bundle")
     first_tile = F.col("bundle") % shards * blocks
-    id_type = dict(counts.dtypes)["item_id"]
-    sums = (
+    partials = (
         entries.groupBy(bundle)
         .agg(F.collect_list(F.struct(*entries.columns)).alias("entries"))
         .select("entries", F.explode(F.sequence(first_tile, first_tile + blocks - 1)).alias("tile"))
         .repartitionById(shards * blocks, "tile")
         .groupBy("tile")
-        .applyInArrow(cosines, f"item_id {id_type}, neighbour_id {id_type}, similarity double")
+        .applyInArrow(cosines, schema)
     )
-    if shards > 1:
-        sums = sums.groupBy("item_id", "neighbour_id").agg(F.sum("similarity").alias("similarity"))
-    order = best_first(F.round("similarity", STABLE_DECIMALS), tie="neighbour_id")
-    return top_n(sums, ["item_id"], order, k).select("item_id", "rank", "neighbour_id", "similarity")
+    lists = partials.repartition("item_id").sortWithinPartitions("item_id").mapInArrow(best, schema)
+    listed = lists.select("item_id", "sums", F.posexplode("neighbour_ids").alias("index", "neighbour_id"))
+    rank, similarity = (F.col("index") + 1).alias("rank"), F.get("sums", "index").alias("similarity")
+    return listed.select("item_id", rank, "neighbour_id", similarity)

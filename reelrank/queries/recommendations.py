@@ -13,7 +13,7 @@ from reelrank.models.hybrid import ranker_tables
 from reelrank.operators.blending import rank_product_blend, scores_by_model
 from reelrank.operators.joins import label_watched
 from reelrank.operators.ranking import STABLE_DECIMALS, best_first, rank_candidates, to_ranked
-from reelrank.operators.scoring import top_items
+from reelrank.operators.scoring import promising_items, top_items
 from reelrank.queries import presets
 from reelrank.queries.presets import CANDIDATE_DEPTH, LIST_LENGTH
 from reelrank.sources.scratch import materialize
@@ -98,7 +98,7 @@ def stored_factor_recs(spark: SparkSession, folder: str) -> DataFrame:
 def approx_factor_recs(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly the ten best items for every user of the stored factor model, from part of the catalogue."""
     users, items = read_tables(spark, folder, "user_factors", "item_factors")
-    return to_ranked(top_items(users, items, LIST_LENGTH, recall=0.97))
+    return to_ranked(top_items(users, promising_items(users, items, LIST_LENGTH, recall=0.97), LIST_LENGTH))
 
 
 def factor_unseen_recs(spark: SparkSession, folder: str) -> DataFrame:

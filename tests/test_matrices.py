@@ -4,34 +4,52 @@ import numpy as np
 import pytest
 
 from reelrank.operators import factorization, similarity
-from reelrank.operators.scoring import look_up_users, top_items
+from reelrank.operators.scoring import look_up_users, promising_items, top_items
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import materialize
 from tests.tables import lists_of, rows_of, table, watch
 
 
-@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "joins"])
-def test_factorization_finds_the_leading_singular_vectors(spark, max_broadcast):
-    weights = np.kron(np.eye(2), np.ones((15, 6))) * np.random.default_rng(0).uniform(1, 1.2, (30, 12))
-    weights[0], weights[:, 0] = 0, 0
+@pytest.fixture(scope="module")
+def weights():
+    """Sparse noise, whose singular values fall slowly, with an empty row and column."""
+    random = np.random.default_rng(0)
+    matrix = random.uniform(1, 2, (90, 40)) * (random.random((90, 40)) < 0.2)
+    matrix[0], matrix[:, 0] = 0, 0
+    return matrix
+
+
+def fitted(spark, weights, **settings):
+    """The scores of all cells, the columns' biases and the number of passes."""
     cells = [(f"r{row:02}", 2**40 + column, weight) for (row, column), weight in np.ndenumerate(weights)]
-    table_of_cells = literal_table(spark, cells, "row string, column bigint, weight double")
-    result = factorization.factorize(table_of_cells, rank=2, passes=3, max_broadcast=max_broadcast)
+    result = factorization.factorize(literal_table(spark, cells, "row string, column bigint, weight double"), 3, **settings)
     rows = np.array([factors for _, factors in rows_of(result.rows)])
     _, bias, columns = map(np.array, zip(*rows_of(result.columns), strict=True))
+    return rows @ columns.T, bias, result.passes
 
+
+def test_factorization_runs_until_it_has_the_leading_singular_vectors(spark, weights):
+    scores, bias, passes = fitted(spark, weights, tolerance=1e-12)
     row_totals = weights.sum(axis=1, keepdims=True) + factorization.ROW_PRIOR
     scale = (weights.sum(axis=0) + factorization.COLUMN_PRIOR * weights.sum(axis=0).mean()) ** -0.5
-    leading = np.linalg.svd(weights * scale / np.sqrt(row_totals))[2][:2]
-    assert rows @ columns.T == pytest.approx(weights * scale / row_totals @ leading.T @ leading / scale, abs=1e-6)
+    _, spectrum, vectors = np.linalg.svd(weights * scale / np.sqrt(row_totals))
+    assert spectrum[3] > 0.9 * spectrum[2]
+    assert scores == pytest.approx(weights * scale / row_totals @ vectors[:3].T @ vectors[:3] / scale, abs=1e-6)
     assert bias == pytest.approx(weights.sum(axis=0) / weights.sum())
+    assert fitted(spark, weights, tolerance=0.01)[2] < passes < factorization.MAX_PASSES
+
+
+def test_broadcast_and_joined_vectors_give_one_model_long_before_it_converges(spark, weights):
+    broadcast, joined = (fitted(spark, weights, max_passes=3, max_broadcast=limit)[0] for limit in (10**6, 0))
+    assert joined == pytest.approx(broadcast, abs=1e-6)
+    assert fitted(spark, weights, max_passes=3, seed=1)[0] != pytest.approx(broadcast, abs=1e-3)
 
 
 @pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "joins"])
 @pytest.mark.parametrize("weight", [0.0, 1.0])
 def test_factors_beyond_the_matrix_are_zero(spark, max_broadcast, weight):
     cells = literal_table(spark, [(1, 1, weight)], "row int, column int, weight double")
-    (factors,) = factorization.factorize(cells, 4, 2, max_broadcast=max_broadcast).rows.select("factors").first()
+    (factors,) = factorization.factorize(cells, 4, max_broadcast=max_broadcast).rows.select("factors").first()
     assert factors[1:] == [0, 0, 0] and bool(factors[0]) == bool(weight)
 
 
@@ -64,12 +82,17 @@ def test_skipping_weak_items_changes_no_list(spark):
     assert lists_of(result) == dict(enumerate(best.tolist()))
 
 
-def test_approximate_top_items_reach_their_recall(spark):
+def test_promising_items_reach_their_recall_on_any_number_of_cores(spark, monkeypatch):
     random = np.random.default_rng(2)
-    users, items = random.normal(size=(12_000, 6)), random.normal(size=(2_000, 6))
-    tables = factor_table(spark, "user_factors", users), factor_table(spark, "item_factors", items)
-    exact, close = lists_of(top_items(*tables, 10)), lists_of(top_items(*tables, 10, recall=0.95))
-    assert np.mean([len(set(exact[user]) & set(close[user])) / 10 for user in exact]) > 0.93
+    users = factor_table(spark, "user_factors", random.normal(size=(12_000, 6)))
+    items = factor_table(spark, "item_factors", random.normal(size=(2_000, 6)))
+    exact, results = lists_of(top_items(users, items, 10)), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        shortlist = promising_items(users, items, 10, recall=0.95)
+        results.append(lists_of(top_items(users, shortlist, 10)))
+    assert shortlist.count() < 1000 and results[0] == results[1]
+    assert 0.93 < np.mean([len(set(exact[user]) & set(results[0][user])) / 10 for user in exact]) < 0.97
 
 
 def test_strict_lookup_fails_on_an_unknown_user(spark):
