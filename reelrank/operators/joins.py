@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import union_all
+from reelrank.session import task_count
+from reelrank.sources.files import largest_input_bytes
 
 HOT_SHARE = 0.01
+INPUT_BYTES_PER_TASK = 4 * 2**20
+
+_MOST_UNCONFIGURED_PARTITIONS = 20_000
 _PROBE_FRACTION = 0.02
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    """The number of shuffle partitions if someone has sized it to the data, else the number of cores."""
+    """The number of shuffle partitions if someone has sized it to the data.
+
+    Otherwise as many as keep the cores busy and suit the largest table that ``rows`` is computed from.
+    """
     spark = rows.sparkSession
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    return min(task_count(spark, largest_input_bytes(rows), INPUT_BYTES_PER_TASK), _MOST_UNCONFIGURED_PARTITIONS)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -25,8 +35,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Left to itself Spark sizes tasks by their input, and would give one task millions of narrow user rows
     that then grow a hundredfold.
     """
-    # One partition fewer, since Spark drops a repartition that changes nothing and then merges small tasks.
-    return rows.repartition(max(_shuffle_partitions(rows) - 1, 1), *keys)
+    count = _shuffle_partitions(rows)
+    # Not quite that number, since Spark drops a repartition that changes nothing and then merges small tasks.
+    return rows.repartition(count - 1 if count > 4 else 2 * count, *keys)
 
 
 def salted_join(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_SIGNS = re.compile(r"[*?\[\]{}\\]")
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -21,12 +22,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal_path(path: str) -> str:
+    """``path`` for readers that take patterns, so that signs such as brackets stand for themselves."""
+    return _GLOB_SIGNS.sub(r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths within ``folder`` that match a glob pattern, sorted. The folder's own name is taken literally."""
-    system, location = _resolve(spark, _GLOB_SIGNS.sub(r"\\\g<0>", folder) + "/" + pattern)
+    """The paths within ``folder`` that match a glob pattern, sorted."""
+    system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that ``rows`` reads. The planner knows it, so no job is run."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
+    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+
+
 class TemporaryFolder:
     """A folder of a new, random name in ``parent``. It alone is removed, at the latest when the application ends."""
 

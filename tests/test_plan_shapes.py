@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.watches import substantial
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.joins import spread
+from reelrank.operators.similarity import nearest_items, watch_counts
 from reelrank.queries import exploration, features, list_quality, recommendations
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import read_table
 
 
@@ -63,3 +65,18 @@ def test_lists_are_cut_before_they_are_shuffled(spark, sample_folder, plan_of):
 def test_spread_rows_are_not_merged_into_one_task_again(spark):
     users = spread(spark.range(1000).select((F.col("id") % 500).alias("user_id")).distinct(), "user_id")
     assert users.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_spread_follows_the_input_when_cores_are_few_and_nothing_is_configured(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr("reelrank.operators.joins.INPUT_BYTES_PER_TASK", 5000)
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    log = spread(read_table(session, sample_folder, "interactions"), "user_id")
+    assert log.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_item_pairs_are_never_shuffled_as_rows(spark, sample_folder, plan_of):
+    counts = materialize(watch_counts(read_table(spark, sample_folder, "interactions")))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(nearest_items(counts, 10, rows_per_shard=1000)))
+    assert shuffled and not any("neighbour_id#" in columns for columns in shuffled)
