@@ -4,23 +4,31 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.deliveries import accepted_rows, last_watches, parse_lines, rejected_lines
 from reelrank.sources.parts import PartFolder
 from reelrank.sources.schemas import SCHEMAS
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import store_table
+
+
+def _fingerprint(*columns: str) -> Column:
+    """An aggregate that names a delivery by the contents of its lines, in whatever order they come."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))
+    return F.md5(F.concat_ws(":", F.count("*"), total))
 
 
 def ingest_lines(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Store the good lines as ``interactions`` and the bad ones as ``quarantine``; return every line's outcome."""
-    outcome = parse_lines(lines)
+    """Add the good lines to ``interactions`` and the bad ones to ``quarantine``; return every line's outcome.
+
+    Deliveries add up. Ingesting the very same one again, as after a failure, adds nothing twice.
+    """
+    name = lines.agg(_fingerprint(*lines.columns)).first()[0]
     only_if_rejected = F.when(F.col("status") == "rejected", F.col("line"))
-    parsed = materialize(outcome.withColumn("line", only_if_rejected))
-    store_table(accepted_rows(parsed), output_folder, "interactions")
-    store_table(rejected_lines(parsed), output_folder, "quarantine")
+    parsed = materialize(parse_lines(lines).withColumn("line", only_if_rejected))
+    for table, rows in {"interactions": accepted_rows(parsed), "quarantine": rejected_lines(parsed)}.items():
+        PartFolder(lines.sparkSession, f"{output_folder}/{table}").append(rows, name)
     return parsed.drop("line")
 
 
@@ -56,10 +64,13 @@ class WatchHistory:
             self._bases.add(waiting[-1], self.read())
 
     def read(self) -> DataFrame:
-        """The current table: one row per (user, item)."""
+        """The current table: one row per (user, item). Only the pairs that waiting batches touch are ranked anew."""
         base = self._bases.read(self._bases.numbers()[-1:], SCHEMAS["interactions"])
-        waiting = self._waiting()
-        return last_watches(base.unionByName(self._batches.read(waiting, SCHEMAS["interactions"]))) if waiting else base
+        if not (waiting := self._waiting()):
+            return base
+        arrived, pair = self._batches.read(waiting, SCHEMAS["interactions"]), ["user_id", "item_id"]
+        contested = base.join(arrived, pair, "left_semi").unionByName(arrived)
+        return base.join(arrived, pair, "left_anti").unionByName(last_watches(contested))
 
     def _waiting(self) -> list[int]:
         folded = max(self._bases.numbers(), default=0)
@@ -69,10 +80,10 @@ class WatchHistory:
 def merge_deliveries(history: WatchHistory, lines: DataFrame) -> None:
     """Merge the valid lines into the history, one batch per day of ``received_at``.
 
-    A day that was merged before is skipped, unless more of its lines have come since.
+    A day that was merged before is skipped, unless its lines differ from those of that time.
     """
     received = F.col("received_at")
-    for day, count in sorted(lines.groupBy(F.to_date(received)).count().collect()):
+    for day, fingerprint in sorted(lines.groupBy(F.to_date(received)).agg(_fingerprint("line")).collect()):
         start, end = (F.lit(str(edge)).cast("timestamp_ntz") for edge in (day, day + dt.timedelta(1)))
         delivery = lines.where((received >= start) & (received < end))
-        history.merge(accepted_rows(parse_lines(delivery)), f"{day}.{count}-lines")
+        history.merge(accepted_rows(parse_lines(delivery)), f"{day}.{fingerprint}")

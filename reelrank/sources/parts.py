@@ -7,10 +7,21 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reelrank.sources.files import matching
+from reelrank.sources.files import literal_path, matching
 from reelrank.sources.literal import literal_table
 
+_APPENDED = "appended."
+
+
+def read_parts(spark: SparkSession, root: str, folders: Sequence[str], schema: str) -> DataFrame:
+    """The columns of ``schema`` from some of the Parquet writes below ``root``; none give an empty table."""
+    if not folders:
+        return literal_table(spark, [], schema)
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*map(literal_path, folders))
+    return rows.select(StructType.fromDDL(schema).names)
+
 
 @dataclass(frozen=True)
 class PartFolder:
@@ -24,46 +35,47 @@ class PartFolder:
     spark: SparkSession
     path: str
 
-    def _complete(self) -> dict[int, str]:
+    def folders(self) -> dict[int, str]:
+        """The complete parts' folders by number."""
         marks = matching(self.spark, self.path, "part=*/_SUCCESS")
         folders = (mark.removesuffix("/_SUCCESS") for mark in marks)
         return {int(folder.rpartition("part=")[2].partition("_")[0]): folder for folder in folders}
 
     def numbers(self) -> list[int]:
         """The numbers of the complete parts, rising."""
-        return sorted(self._complete())
+        return sorted(self.folders())
 
     def has_tag(self, tag: str) -> bool:
         """Whether a complete part was added with this tag."""
-        return any(folder.endswith(f"_{tag}") for folder in self._complete().values())
+        return any(folder.endswith(f"_{tag}") for folder in self.folders().values())
 
     def add(self, number: int, rows: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> None:
         """Store ``rows`` as the part of that number, unless it is there already."""
-        if number not in self._complete():
+        if number not in self.folders():
             name = "_".join(filter(None, [f"{number:08d}", uuid.uuid4().hex[:8], tag]))
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.path}/part={name}", partitionBy=list(partition_by))
 
     def read(self, numbers: Iterable[int], schema: str) -> DataFrame:
         """The rows of those parts together; no parts give an empty table."""
-        complete = self._complete()
-        folders = [complete[number] for number in numbers]
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("part")
-
-    def before(self, number: int) -> list[int]:
-        """The numbers of the complete parts below ``number``, rising."""
-        return [earlier for earlier in self.numbers() if earlier < number]
+        complete = self.folders()
+        return read_parts(self.spark, self.path, [complete[number] for number in numbers], schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the newest version and return what was stored."""
         self.add(max(self.numbers(), default=0) + 1, rows)
         return self.latest()
 
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add ``rows`` to the newest version, unless rows of that name have been added before."""
+        if not self.has_tag(_APPENDED + name):
+            self.add(max(self.numbers(), default=0) + 1, rows, tag=_APPENDED + name)
+
     def latest(self) -> DataFrame:
-        """The rows of the newest part."""
-        complete = self._complete()
-        if not complete:
+        """The rows of the newest version, with all that has been appended to it."""
+        current = []
+        for _, folder in sorted(self.folders().items()):
+            current = [*current, folder] if _APPENDED in folder.rpartition("/")[2] else [folder]
+        if not current:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return self.spark.read.parquet(complete[max(complete)])
+        return self.spark.read.parquet(*map(literal_path, current))

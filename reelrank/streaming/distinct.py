@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.sources.parts import PartFolder
+from reelrank.streaming.runner import StreamJob
 
 
-@dataclass(frozen=True)
 class DistinctLog:
     """Rows of ``schema``, stored by the month of their ``last_watch_dt``.
 
@@ -19,22 +15,19 @@ class DistinctLog:
     stored rows of its own dates, and the other months aren't read.
     """
 
-    parts: PartFolder
-    schema: str
+    def __init__(self, job: StreamJob, name: str, schema: str) -> None:
+        self._table = job.state(name, f"{schema}, month date", grows=True, partition_by=["month"])
 
     def add(self, number: int, rows: DataFrame) -> DataFrame:
         """Store as batch ``number`` the distinct rows that no earlier batch has, and return them."""
         days = [day for (day,) in rows.select("last_watch_dt").distinct().collect()]
         same_days = F.col("month").isin({day.replace(day=1) for day in days}) & F.col("last_watch_dt").isin(days)
-        stored = self._read(self.parts.before(number)).where(same_days)
+        stored = self._table.before(number).where(same_days)
         arrived = rows.distinct()
         fresh = arrived.join(stored, [arrived[name].eqNullSafe(stored[name]) for name in rows.columns], "left_anti")
-        self.parts.add(number, fresh.withColumn("month", F.trunc("last_watch_dt", "month")), ["month"])
-        return self._read([number]).drop("month")
+        self._table.add(number, fresh.withColumn("month", F.trunc("last_watch_dt", "month")))
+        return self._table.batch(number).drop("month")
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._read(self.parts.numbers()).drop("month")
-
-    def _read(self, numbers: Iterable[int]) -> DataFrame:
-        return self.parts.read(numbers, f"{self.schema}, month date")
+        return self._table.current().drop("month")

@@ -8,6 +8,7 @@ from reelrank.operators.deliveries import accepted_rows, parse_lines, rejected_l
 from reelrank.sources.schemas import SCHEMAS
 from reelrank.streaming.distinct import DistinctLog
 from reelrank.streaming.runner import StreamJob
+from reelrank.streaming.state import BatchTable
 
 
 class IngestStream(StreamJob):
@@ -19,7 +20,7 @@ class IngestStream(StreamJob):
         parsed = parse_lines(batch).persist()
         try:
             self._watches().add(number, accepted_rows(parsed))
-            self.parts("quarantine").add(number, rejected_lines(parsed))
+            self._rejected().add(number, rejected_lines(parsed))
         finally:
             parsed.unpersist()
 
@@ -28,8 +29,10 @@ class IngestStream(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The rejected lines so far, as they were delivered."""
-        parts = self.parts("quarantine")
-        return parts.read(parts.numbers(), SCHEMAS[self.table])
+        return self._rejected().current()
 
     def _watches(self) -> DistinctLog:
-        return DistinctLog(self.parts("interactions"), SCHEMAS["interactions"])
+        return DistinctLog(self, "interactions", SCHEMAS["interactions"])
+
+    def _rejected(self) -> BatchTable:
+        return self.state("quarantine", SCHEMAS[self.table], grows=True)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reelrank.streaming.distinct import DistinctLog
 from reelrank.streaming.runner import StreamJob
 
+USER_BUCKETS = 16
+
 _VISITS = "user_id bigint, last_watch_dt date"
-_FIRST_DAYS = "user_id bigint, first_day date, former_day date"
+_FIRST_DAYS = "user_id bigint, first_day date, former_day date, bucket int"
 _DAILY = "last_watch_dt date, n_users bigint, n_new_users bigint"
 
 
@@ -17,24 +19,28 @@ class NewcomerStream(StreamJob):
     """Updates the stored daily counts after each batch by what the batch changes.
 
     A (user, day) that is new adds an active user to the day. If it is the user's earliest so far, it also
-    adds a newcomer there, and takes one away from the day that had been their first.
+    adds a newcomer there, and takes one away from the day that had been their first. First days are stored
+    in buckets of users, of which a batch reads only those that its users fall in.
     """
 
     table = "interactions"
 
     def process(self, batch: DataFrame, number: int) -> None:
-        first_days, daily = self.parts("first_days"), self.parts("daily")
-        visits = DistinctLog(self.parts("visits"), _VISITS).add(number, batch.select("user_id", "last_watch_dt"))
-
-        arrived = visits.groupBy("user_id").agg(F.min("last_watch_dt").alias("first_day"))
-        stored = first_days.read(first_days.before(number), _FIRST_DAYS).join(visits, "user_id", "semi")
+        first_days = self.state("first_days", _FIRST_DAYS, grows=True, partition_by=["bucket"])
+        daily = self.state("daily", _DAILY)
+        visits = DistinctLog(self, "visits", _VISITS).add(number, batch.select("user_id", "last_watch_dt"))
+
+        bucket = F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)).alias("bucket")
+        buckets = [row.bucket for row in visits.select(bucket).distinct().collect()]
+        arrived = visits.groupBy("user_id").agg(F.min("last_watch_dt").alias("first_day"), bucket)
+        stored = first_days.before(number).where(F.col("bucket").isin(buckets)).join(visits, "user_id", "semi")
         former = stored.groupBy("user_id").agg(F.min("first_day").alias("former_day"))
         is_earlier = F.coalesce(F.col("first_day") < F.col("former_day"), F.lit(True))
         first_days.add(number, arrived.join(former, "user_id", "left").where(is_earlier))
 
-        moves = first_days.read([number], _FIRST_DAYS)
+        moves = first_days.batch(number)
         changes = (
-            daily.read(daily.before(number)[-1:], _DAILY)
+            daily.batch(number - 1)
             .union(visits.select("last_watch_dt", F.lit(1), F.lit(0)))
             .union(moves.select("first_day", F.lit(0), F.lit(1)))
             .union(moves.select("former_day", F.lit(0), F.lit(-1)).dropna())
@@ -43,5 +49,4 @@ class NewcomerStream(StreamJob):
         daily.add(number, changes.groupBy("last_watch_dt").agg(*totals))
 
     def result(self) -> DataFrame:
-        daily = self.parts("daily")
-        return daily.read(daily.numbers()[-1:], _DAILY)
+        return self.state("daily", _DAILY).current()

@@ -23,19 +23,20 @@ class PopularityStream(StreamJob):
     table = "interactions"
 
     def __init__(self, spark: SparkSession, folder: str, model: Popular = Popular(), n: int = 10) -> None:
+        if type(model) is not Popular or model.exclude_seen:
+            raise ValueError("the stream publishes one list for everybody, without segments or exclusions")
         super().__init__(spark, folder)
         self.model = model
         self.n = n
 
     def process(self, batch: DataFrame, number: int) -> None:
-        windows = self.parts("window")
+        windows = self.state("window", _COUNTS)
         arrived = batch.where(self.model.qualifies()).select("last_watch_dt", "item_id", F.lit(1).alias("score"))
-        rows = arrived.unionByName(windows.read(windows.before(number)[-1:], _COUNTS))
+        rows = arrived.unionByName(windows.batch(number - 1))
         recent = rows.where(within_days(self.model.days, latest_day(rows)))
         windows.add(number, recent.groupBy("last_watch_dt", "item_id").agg(F.sum("score").alias("score")))
-        scores = windows.read([number], _COUNTS).groupBy("item_id").agg(F.sum("score").alias("score"))
-        self.parts("list").add(number, PopularModel(scores).top(self.n))
+        scores = windows.batch(number).groupBy("item_id").agg(F.sum("score").alias("score"))
+        self.state("list", _LIST).add(number, PopularModel(scores).top(self.n))
 
     def result(self) -> DataFrame:
-        lists = self.parts("list")
-        return lists.read(lists.numbers()[-1:], _LIST)
+        return self.state("list", _LIST).current()

@@ -8,18 +8,20 @@ skips any part that it has already written, so replaying it after a crash neithe
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.sources.parts import PartFolder
 from reelrank.sources.schemas import SCHEMAS
+from reelrank.streaming.state import MERGE_EVERY, BatchTable
 
 
 class StreamJob(ABC):
     """A job that follows the Parquet files of the raw table ``table``, keeping all it writes in ``folder``."""
 
     table: str
+    merge_every = MERGE_EVERY
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -47,6 +49,6 @@ class StreamJob(ABC):
         self.start(source, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def parts(self, name: str) -> PartFolder:
+    def state(self, name: str, schema: str, grows: bool = False, partition_by: Sequence[str] = ()) -> BatchTable:
         """One of the job's stored tables."""
-        return PartFolder(self.spark, f"{self.folder}/{name}")
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, grows, partition_by, self.merge_every)

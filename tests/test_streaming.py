@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank.queries import loading_sql
-from reelrank.queries.presets import SUBSTANTIAL_POPULAR
+from reelrank.queries.presets import SUBSTANTIAL_BY_SEGMENT, SUBSTANTIAL_POPULAR, UNSEEN_POPULAR
 from reelrank.sources.parts import PartFolder
 from reelrank.streaming.ingest import IngestStream
 from reelrank.streaming.newcomers import NewcomerStream
 from reelrank.streaming.popularity import PopularityStream
+from reelrank.streaming.runner import StreamJob
+from reelrank.streaming.state import BatchTable
 from tests.compare import assert_matches_sql
 from tests.tables import awkward_tables, day, rows_of, watch, write_file
 
@@ -22,6 +24,7 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_crashes_and_restarts_change_nothing(spark, awkward_folder, tmp_path, monkeypatch, name):
     make_job, sql = JOBS[name]
+    monkeypatch.setattr(StreamJob, "merge_every", 2)
     arrivals, output = tmp_path / "arrivals", str(tmp_path / "output")
     table = make_job(spark, output).table
     rows = awkward_tables()[table]
@@ -67,3 +70,18 @@ def test_invalid_lines_are_set_aside_once(spark, tmp_path):
     for _ in range(2):
         assert job.catch_up(str(tmp_path / "arrivals")).count() == 0
     assert rows_of(job.quarantine()) == [*lines[:2], *lines[3:]]
+
+
+def test_the_parts_that_a_batch_reads_stay_few(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", grows=True, merge_every=3)
+    for number in range(20):
+        assert len(table.before(number).inputFiles()) <= 5
+        table.add(number, spark.range(number, number + 1))
+    assert len(table.before(18).inputFiles()) == 2
+    assert rows_of(table.current()) == [(number,) for number in range(20)]
+
+
+@pytest.mark.parametrize("model", [SUBSTANTIAL_BY_SEGMENT, UNSEEN_POPULAR])
+def test_the_popularity_stream_refuses_personal_lists(spark, tmp_path, model):
+    with pytest.raises(ValueError, match="one list for everybody"):
+        PopularityStream(spark, str(tmp_path), model)
