@@ -15,13 +15,15 @@ from reelrank.models.specs import from_spec
 from reelrank.operators.folds import RecentFolds
 from reelrank.operators.holdout import Holdout
 from reelrank.plans.embeddings import store_embeddings
+from reelrank.plans.grouping import search_groups
 from reelrank.plans.preprocess import JOBS, folder_summary, preprocess
 from reelrank.plans.serving import Lineup
 from reelrank.plans.submission import submit
 from reelrank.plans.training import Experiment, train
-from reelrank.plans.tuning import search
+from reelrank.plans.tuning import Interval, search
 from reelrank.plans.validation import validate
 from reelrank.session import build_session
+from reelrank.sources.schemas import Keys
 from reelrank.sources.tables import Dataset
 from reelrank.streaming.ingest import IngestStream
 from reelrank.streaming.newcomers import NewcomerStream
@@ -43,12 +45,26 @@ def model(text: str) -> Recommender:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _options(given: object) -> object:
+    if isinstance(given, list):
+        return [tuple(option) if isinstance(option, list) else option for option in given]
+    if not isinstance(given, dict):
+        return given
+    low, high, step = given["low"], given["high"], given.get("step", 1)
+    if all(isinstance(number, int) for number in (low, high, step)):
+        return range(low, high + 1, step)
+    if "step" in given:
+        return [round(low + count * step, 12) for count in range(int(round((high - low) / step, 9)) + 1)]
+    return Interval(low, high, given.get("log", False))
+
+
 def search_space(text: str) -> dict:
-    """Each parameter's options: a list, a range like ``{"low": 2, "high": 7, "step": 1}``, or a fixed value."""
-    return {
-        name: range(value["low"], value["high"] + 1, value.get("step", 1)) if isinstance(value, dict) else value
-        for name, value in json_object(text).items()
-    }
+    """Each setting's options: a list, a fixed value, or a range of whole or real numbers like {"low": 2, "high": 7}."""
+    return {name: _options(given) for name, given in json_object(text).items()}
+
+
+def _keys(args: argparse.Namespace) -> Keys:
+    return Keys(args.user_column, args.item_column, args.date_column, args.text_ids)
 
 
 def _lineup(args: argparse.Namespace) -> Lineup:
@@ -68,22 +84,30 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and score models on a holdout or weekly folds, and log the run."""
-    print(json.dumps(train(spark, args.data, _experiment(args), args.run_log).summary))
+    print(json.dumps(train(spark, args.data, _experiment(args), args.run_log, keys=_keys(args)).summary))
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try settings of the model and log the best."""
-    search(spark, args.data, _experiment(args), args.space, args.trials, args.run_log, args.seed).show(args.trials)
+    found = search(spark, args.data, _experiment(args), args.space, args.trials, args.run_log, args.seed, keys=_keys(args))
+    found.table().show(args.trials)
+
+
+def _search_groups(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Try profile attributes and windows for segment popularity, and log the best."""
+    scores = search_groups(spark, args.data, args.attributes, args.days, RecentFolds(args.folds), args.run_log)
+    scores.show(scores.count(), truncate=False)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report a model's MAP and novelty on weekly folds."""
-    validate(Dataset.load(spark, args.data), args.model, RecentFolds(args.folds), args.n).show(args.folds)
+    data = Dataset.load(spark, args.data, _keys(args))
+    validate(data, args.model, RecentFolds(args.folds), args.n, args.run_log).show(args.folds)
 
 
 def _submit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a list for each user of a template."""
-    submit(spark, args.data, args.template, _lineup(args), args.output)
+    submit(spark, args.data, args.template, _lineup(args), args.output, _keys(args))
 
 
 def _embeddings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +122,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs; the chosen one is left in ``run``."""
-    output, fitting, lineup, experiment = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    keys, output, fitting, lineup, experiment = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    for column in ("user", "item", "date"):
+        keys.add_argument(f"--{column}-column", default=getattr(Keys, column), help="its name in the raw files")
+    keys.add_argument("--text-ids", action="store_true", help="read user and item ids as text")
     output.add_argument("--output", required=True, help="the folder to write to")
     fitting.add_argument("--model", type=model, required=True, help='such as {"type": "Popular", "days": 7}')
     fitting.add_argument("-n", type=int, default=10, help="the length of a list")
@@ -122,13 +149,20 @@ def build_parser() -> argparse.ArgumentParser:
         return job
 
     add_job("preprocess", _preprocess, output).add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS)
-    add_job("train", _train, fitting, lineup, experiment)
-    searching = add_job("search", _search, fitting, lineup, experiment)
+    add_job("train", _train, keys, fitting, lineup, experiment)
+    searching = add_job("search", _search, keys, fitting, lineup, experiment)
     searching.add_argument("--space", type=search_space, required=True, help=search_space.__doc__)
     searching.add_argument("--trials", type=int, default=10)
     searching.add_argument("--seed", type=int, default=0)
-    add_job("validate", _validate, fitting).add_argument("--folds", type=int, default=3)
-    add_job("submit", _submit, fitting, lineup, output).add_argument("--template", required=True)
+    grouping = add_job("search-groups", _search_groups)
+    grouping.add_argument("--attributes", nargs="+", required=True, help="the profile columns to choose from")
+    grouping.add_argument("--days", nargs="+", type=int, required=True, help="the windows to choose from")
+    grouping.add_argument("--folds", type=int, default=3)
+    grouping.add_argument("--run-log", required=True)
+    validating = add_job("validate", _validate, keys, fitting)
+    validating.add_argument("--folds", type=int, default=3)
+    validating.add_argument("--run-log")
+    add_job("submit", _submit, keys, fitting, lineup, output).add_argument("--template", required=True)
     add_job("embeddings", _embeddings, fitting, output)
     streaming = add_job("stream", _stream, output)
     streaming.add_argument("job", choices=STREAMS)

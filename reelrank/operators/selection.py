@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -46,8 +47,8 @@ def locate(
 ) -> tuple[int, dict[int, Run]]:
     """The row count of ``keys`` and, for each wanted position, the run of equal rows that holds it.
 
-    Rows are ordered by all their columns, which are non-null numbers or dates. ``positions`` maps the row
-    count to the wanted positions, from 0. ``coarse`` gives the first histogram's buckets: it must rise with
+    Rows are ordered by all their columns, which are non-null numbers, dates or texts. ``positions`` maps the
+    row count to the wanted positions, from 0. ``coarse`` gives the first histogram's buckets: it must rise with
     the first column and take few values.
     """
     runs = _histogram(keys, [(0, F.lit(True), coarse)])
@@ -72,6 +73,8 @@ def _split(columns: Sequence[str], run: Run, fan_out: int) -> tuple[Column, Colu
             break
     if isinstance(low, dt.date):
         return inside, F.unix_date(name)
+    if isinstance(low, str):
+        return inside, F.left(name, F.lit(len(os.path.commonprefix([low, high])) + 2))
     if isinstance(low, float):
         return inside, F.width_bucket(name, F.lit(low), F.lit(high), F.lit(fan_out))
     return inside, F.call_function("div", F.col(name), F.lit((high - low) // fan_out + 1))

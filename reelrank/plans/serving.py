@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.watches import pct_at_least
-from reelrank.models import Recommender
+from reelrank.models.base import Model, Recommender
 from reelrank.operators.audience import COLD, COLD_PROFILE, WARM, user_tiers
 from reelrank.operators.ranking import union_all
 from reelrank.session import concurrently
@@ -48,17 +49,31 @@ class Lineup:
         """``data`` without the rows that were watched too little."""
         return data.with_interactions(data.interactions.where(pct_at_least(self.min_train_pct)))
 
-    def serve(self, users: DataFrame, data: Dataset) -> DataFrame:
-        """Fit the models and give each of ``users`` one row: ``user_id, tier, item_ids``.
-
-        ``min_train_pct`` applies to the main model here. Fallbacks and tiers go by all of ``data``.
-        """
-        tiers = self.tiers(users, data)
+    def fit(self, data: Dataset) -> FittedLineup:
+        """Fit the models. ``min_train_pct`` applies to the main one here; fallbacks and tiers go by all of ``data``."""
         recommenders = {WARM: self.recommender, COLD_PROFILE: self.profile_fallback, COLD: self.fallback}
 
+        def fit_tier(tier: str) -> tuple[str, Model]:
+            return tier, recommenders[tier].fit(self.train_rows(data) if tier == WARM else data)
+
+        models = concurrently(data.interactions.sparkSession, fit_tier, filter(recommenders.get, recommenders))
+        return FittedLineup(self, data, dict(models))
+
+
+@dataclass(frozen=True)
+class FittedLineup:
+    """A lineup's ``models`` by tier, with the data that they learned from."""
+
+    lineup: Lineup
+    data: Dataset
+    models: Mapping[str, Model]
+
+    def serve(self, users: DataFrame) -> DataFrame:
+        """One row for each distinct user: ``user_id, tier, item_ids``."""
+        tiers = self.lineup.tiers(users, self.data)
+
         def serve_tier(tier: str) -> DataFrame:
-            model = recommenders[tier].fit(self.train_rows(data) if tier == WARM else data)
-            lists = model.lists(tiers.where(F.col("tier") == tier), self.n)
+            lists = self.models[tier].lists(tiers.where(F.col("tier") == tier), self.lineup.n)
             return lists.select("user_id", F.lit(tier).alias("tier"), "item_ids")
 
-        return union_all(concurrently(users.sparkSession, serve_tier, filter(recommenders.get, recommenders)))
+        return union_all(concurrently(users.sparkSession, serve_tier, self.models))

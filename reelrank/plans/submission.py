@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.plans.serving import Lineup
+from reelrank.sources.schemas import Keys
 from reelrank.sources.scratch import materialize
 from reelrank.sources.submissions import write_submission
 from reelrank.sources.tables import Dataset, read_file
@@ -21,13 +22,15 @@ def check_submission(lists: DataFrame, template: DataFrame) -> None:
         raise ValueError(f"{rows - filled} lists are null")
 
 
-def submit(spark: SparkSession, data_folder: str, template_path: str, lineup: Lineup, output_path: str) -> DataFrame:
+def submit(
+    spark: SparkSession, data_folder: str, template_path: str, lineup: Lineup, output_path: str, keys: Keys = Keys()
+) -> DataFrame:
     """Fit the lineup on the whole folder, write the template's users' lists, and return them with their tier.
 
     Nothing is written unless the lists pass ``check_submission``.
     """
-    template = read_file(spark, template_path, "target_users")
-    lists = materialize(lineup.serve(template, Dataset.load(spark, data_folder)))
+    template = read_file(spark, template_path, "target_users", keys)
+    lists = materialize(lineup.fit(Dataset.load(spark, data_folder, keys)).serve(template))
     check_submission(lists, template)
-    write_submission(lists, output_path)
+    write_submission(lists, output_path, keys)
     return lists

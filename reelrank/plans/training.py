@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from statistics import fmean
@@ -16,10 +17,11 @@ from reelrank.operators.accuracy import with_average_precision
 from reelrank.operators.audience import WARM
 from reelrank.operators.folds import FoldPlan
 from reelrank.operators.holdout import Holdout
-from reelrank.operators.ranking import labelled_union
-from reelrank.plans.serving import Lineup
+from reelrank.operators.ranking import labelled_union, union_all
+from reelrank.plans.serving import FittedLineup, Lineup
 from reelrank.session import concurrently
 from reelrank.sources.run_log import log_run
+from reelrank.sources.schemas import Keys
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset
 
@@ -59,10 +61,11 @@ class Split:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """An experiment's outcome. ``users`` has each test user's ``split, tier, item_ids`` and ``ap``."""
+    """An experiment's outcome: each test user's ``split, tier, item_ids`` and ``ap``, and each split's models."""
 
     users: DataFrame
     metric: str
+    fitted: Mapping[str, FittedLineup]
 
     @property
     def metrics(self) -> DataFrame:
@@ -96,25 +99,32 @@ def evaluate(data: Dataset, experiment: Experiment, splits: list[Split] | None =
     lineup = experiment.lineup
     splits = splits or make_splits(data.interactions, experiment.split)
 
-    def serve(split: Split) -> tuple[str, DataFrame]:
-        return split.name, lineup.serve(split.test, lineup.train_rows(data.with_interactions(split.train)))
+    def serve(split: Split) -> tuple[FittedLineup, DataFrame]:
+        fitted = lineup.fit(lineup.train_rows(data.with_interactions(split.train)))
+        return fitted, fitted.serve(split.test).select(F.lit(split.name).alias("split"), "*")
 
-    lists = labelled_union("split", dict(concurrently(data.interactions.sparkSession, serve, splits)))
+    models, lists = zip(*concurrently(data.interactions.sparkSession, serve, splits), strict=True)
     tests = labelled_union("split", {split.name: split.test for split in splits})
     truth = data.interactions if experiment.truth == "all" else tests
-    scored = with_average_precision(lists, truth, ["split"])
-    return Evaluation(materialize(scored), experiment.metric)
+    scored = with_average_precision(union_all(lists), truth, ["split"])
+    fitted = {split.name: model for split, model in zip(splits, models, strict=True)}
+    return Evaluation(materialize(scored), experiment.metric, fitted)
 
 
 def train(
-    spark: SparkSession, data_folder: str, experiment: Experiment, run_log: str, allow_empty: bool = False
+    spark: SparkSession,
+    data_folder: str,
+    experiment: Experiment,
+    run_log: str,
+    allow_empty: bool = False,
+    keys: Keys = Keys(),
 ) -> Evaluation:
     """Evaluate an experiment on a data folder and append its metrics, parameters and time to the run log.
 
     It fails if no user can be evaluated, unless ``allow_empty``.
     """
     started = time.monotonic()
-    evaluation = evaluate(Dataset.load(spark, data_folder), experiment)
+    evaluation = evaluate(Dataset.load(spark, data_folder, keys), experiment)
     if not evaluation.summary and not allow_empty:
         raise ValueError("no user can be evaluated")
     params = {"data": data_folder, **flat_params(experiment)}

@@ -7,18 +7,35 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.models import BoostedRanker, Factors, ItemNeighbours, RankBlend, TwoStage, TwoStep
+from reelrank.models import BoostedRanker, Factors, ItemNeighbours, RankBlend, Recommender, TwoStage, TwoStep
 from reelrank.operators.audience import WARM
-from reelrank.operators.folds import LastDay, RecentFolds
+from reelrank.operators.folds import FoldPlan, LastDay, RecentFolds
+from reelrank.operators.ranking import union_all
 from reelrank.plans import validation
+from reelrank.plans.grouping import search_groups
 from reelrank.plans.serving import Lineup
 from reelrank.plans.training import Evaluation, Experiment, train
-from reelrank.plans.tuning import search
+from reelrank.plans.tuning import Interval, search
 from reelrank.queries import presets
 from reelrank.queries.presets import POPULAR, RANKER_CATEGORIES
 from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import Dataset
 
+TWO_STAGE = Lineup(
+    TwoStage(
+        models=(presets.SUBSTANTIAL_BY_SEGMENT, Factors(factors=20, pct_low=10, pct_high=90, weighted=True)),
+        ranker=BoostedRanker(("score_0", "score_1"), RANKER_CATEGORIES, ("countries", "genres")),
+        weights=(0.2, 0.8),
+        sample=0.5,
+    ),
+    fallback=presets.SUBSTANTIAL_POPULAR,
+    min_train_pct=10,
+)
+
+
+def _validate(spark: SparkSession, folder: str, recommender: Recommender, plan: FoldPlan) -> DataFrame:
+    return validation.validate(Dataset.load(spark, folder), recommender, plan, run_log=scratch_folder(spark))
+
 
 def _on_holdout(spark: SparkSession, folder: str, lineup: Lineup) -> Evaluation:
     return train(spark, folder, Experiment(lineup), run_log=scratch_folder(spark))
@@ -81,54 +98,70 @@ def train_two_step_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_two_stage_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The main training job: segment and factor candidates, a learned re-ranker and a cold-user fallback."""
-    model = TwoStage(
-        models=(presets.SUBSTANTIAL_BY_SEGMENT, Factors(factors=20, pct_low=10, pct_high=90, weighted=True)),
-        ranker=BoostedRanker(("score_0", "score_1"), RANKER_CATEGORIES, ("countries", "genres")),
-        weights=(0.2, 0.8),
-        sample=0.5,
-    )
-    lineup = Lineup(model, fallback=presets.SUBSTANTIAL_POPULAR, min_train_pct=10)
-    return _user_scores(_on_holdout(spark, folder, lineup))
+    return _user_scores(_on_holdout(spark, folder, TWO_STAGE))
 
 
 def tune_popular_days(spark: SparkSession, folder: str) -> DataFrame:
     """The MAP@10 of each popularity window from 2 to 7 days, with the best one marked."""
     trials = search(spark, folder, Experiment(Lineup(POPULAR)), {"days": range(2, 8)}, 6, scratch_folder(spark))
-    return trials.drop("trial")
+    return trials.table().drop("trial")
 
 
 def search_popular_params(spark: SparkSession, folder: str) -> DataFrame:
     """Ten random settings of the popularity window and both thresholds, with their MAP@10."""
     space = {"days": range(2, 15), "min_pct": range(21), "min_dur": range(7001)}
-    return search(spark, folder, Experiment(Lineup(POPULAR)), space, 10, scratch_folder(spark))
+    return search(spark, folder, Experiment(Lineup(POPULAR)), space, 10, scratch_folder(spark)).table()
 
 
 def tune_factor_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Four random settings of the factor count and watch range, with the warm users' MAP@10."""
+    """Four random settings of the factor count and watch range, with the warm users' MAP@10 on later watches."""
     space = {"factors": range(10, 51, 10), "pct_low": range(0, 31, 10), "pct_high": range(70, 101, 10)}
-    return search(spark, folder, Experiment(Lineup(Factors(), fallback=POPULAR)), space, 4, scratch_folder(spark))
+    experiment = Experiment(Lineup(Factors(), fallback=POPULAR), truth="test")
+    return search(spark, folder, experiment, space, 4, scratch_folder(spark)).table()
+
+
+def tune_two_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Five random settings of the two-stage model's parts and fallback, with each test user's list and score."""
+    space = {"days": range(2, 15), "n_factors": range(10, 51), "n_rounds": range(10, 31), "sample_share": Interval(0.3, 0.5)}
+    aliases = {
+        "days": ["models.0.days", "fallback.days"],
+        "n_factors": ["models.1.factors"],
+        "n_rounds": ["ranker.trees"],
+        "sample_share": ["sample"],
+    }
+    found = search(spark, folder, Experiment(TWO_STAGE), space, 5, scratch_folder(spark), aliases=aliases)
+    return union_all(
+        _user_scores(found.evaluation(index)).select(*found.labels(index), F.lit(index == found.best).alias("is_best"), "*")
+        for index in range(len(found.trials))
+    )
+
+
+def search_socdem_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly folds' mean MAP@10 of popularity by each set of profile attributes, over 7, 14 and 30 days."""
+    attributes = ("age", "income", "kids_flg", "sex")
+    return search_groups(spark, folder, attributes, (7, 14, 30), RecentFolds(folds=3), scratch_folder(spark))
 
 
 def baseline_last_day(spark: SparkSession, folder: str) -> DataFrame:
     """MAP@10 and novelty of the weekly popularity list on the last day of the log."""
-    fold = validation.validate(Dataset.load(spark, folder), presets.WEEKLY_POPULAR, LastDay()).drop("fold_start")
+    fold = _validate(spark, folder, presets.WEEKLY_POPULAR, LastDay()).drop("fold_start")
     # Aggregating gives the one row even for an empty log, which has no fold.
     return fold.agg(*(F.max(name).alias(name) for name in fold.columns)).fillna({"n_users": 0})
 
 
 def baseline_popular_folds(spark: SparkSession, folder: str) -> DataFrame:
     """MAP@10 and novelty of the weekly popularity list on three weekly folds."""
-    return validation.validate(Dataset.load(spark, folder), presets.WEEKLY_POPULAR, RecentFolds(folds=3))
+    return _validate(spark, folder, presets.WEEKLY_POPULAR, RecentFolds(folds=3))
 
 
 def baseline_socdem_folds(spark: SparkSession, folder: str) -> DataFrame:
     """MAP@10 and novelty of popularity per age, income and sex on three weekly folds."""
-    return validation.validate(Dataset.load(spark, folder), presets.WEEKLY_BY_GROUP, RecentFolds(folds=3))
+    return _validate(spark, folder, presets.WEEKLY_BY_GROUP, RecentFolds(folds=3))
 
 
 def baseline_neighbours_folds(spark: SparkSession, folder: str) -> DataFrame:
     """MAP@10 and novelty of item neighbours, fitted on each fold's last 60 days, on three weekly folds."""
-    return validation.validate(Dataset.load(spark, folder), ItemNeighbours(), RecentFolds(folds=3))
+    return _validate(spark, folder, ItemNeighbours(), RecentFolds(folds=3))
 
 
 def cold_start_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,4 +186,4 @@ def side_feature_rerank_holdout(spark: SparkSession, folder: str) -> DataFrame:
         models=(presets.WIDE_FACTORS,),
         ranker=BoostedRanker(categorical=RANKER_CATEGORIES, text=("genres",), trees=30),
     )
-    return validation.reranking_gain(Dataset.load(spark, folder), model)
+    return validation.reranking_gain(Dataset.load(spark, folder), model, run_log=scratch_folder(spark))

@@ -130,6 +130,45 @@ lists AS (
 {_BASELINE_METRICS}
 """
 
+_IN_GROUPS = """
+SELECT r.*, s.*, [
+    if(attributes LIKE '%age%', coalesce(age, 'unknown'), ''),
+    if(attributes LIKE '%income%', coalesce(income, 'unknown'), ''),
+    if(attributes LIKE '%kids_flg%', coalesce(kids_flg, 0)::VARCHAR, ''),
+    if(attributes LIKE '%sex%', coalesce(sex, 'unknown'), '')
+] AS peers
+FROM {} r LEFT JOIN viewers v ON r.user_id = v.user_id, settings s
+"""
+
+MAP_BY_PROFILE_ATTRIBUTES = f"""
+WITH {WEEKLY_FOLDS},
+settings AS (
+    SELECT concat_ws(',', a, b, c, d) AS attributes, days
+    FROM unnest(['age', NULL]) s(a), unnest(['income', NULL]) t(b), unnest(['kids_flg', NULL]) u(c),
+         unnest(['sex', NULL]) v(d), unnest([7, 14, 30]) w(days)
+),
+recent AS (
+    SELECT *, max(last_watch_dt) OVER (PARTITION BY fold_start) - last_watch_dt AS days_ago
+    FROM fold_train QUALIFY days_ago <= 30
+),
+counted AS ({_IN_GROUPS.format("recent")} WHERE days_ago <= days),
+tested AS (SELECT fold_start, user_id, count(DISTINCT item_id) AS n_relevant FROM fold_test GROUP BY ALL),
+members AS ({_IN_GROUPS.format("tested")}),
+lists AS (
+    FROM members JOIN {ranking("counted", "true", 31, ("fold_start", "attributes", "days", "peers"))}
+        USING (fold_start, attributes, days, peers)
+    WHERE rank <= 10
+),
+by_fold AS (
+    SELECT attributes, days, avg(coalesce(total, 0) / n_relevant) AS map10
+    FROM members LEFT JOIN
+        {hit_precisions("lists", "fold_test", "fold_start, attributes, days, user_id", "fold_start, user_id, item_id")}
+        USING (fold_start, attributes, days, user_id)
+    GROUP BY fold_start, attributes, days
+)
+SELECT attributes, days, avg(map10) AS map10 FROM settings LEFT JOIN by_fold USING (attributes, days) GROUP BY ALL
+"""
+
 BASELINE_NEIGHBOURS_FOLDS = f"""
 WITH {WEEKLY_FOLDS}, {_FOLD_USERS},
 lists AS ({" UNION ALL ".join(map(_neighbour_lists_of_fold, range(3)))}),

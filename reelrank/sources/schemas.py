@@ -1,5 +1,11 @@
 """The declared schema of every raw table, so that no read has to infer one."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql.types import StringType, StructField, StructType
+
 SCHEMAS = {
     "interactions": "user_id bigint, item_id bigint, last_watch_dt date, total_dur bigint, watched_pct int",
     "users": "user_id bigint, age string, income string, sex string, kids_flg int",
@@ -19,3 +25,20 @@ SCHEMAS = {
 
 # Other names under which a table may lie in a data folder.
 ALIASES = {"users": ("viewers",), "items": ("titles",)}
+
+
+@dataclass(frozen=True)
+class Keys:
+    """What a folder's raw files call their user, item and date columns, and whether their ids are text."""
+
+    user: str = "user_id"
+    item: str = "item_id"
+    date: str = "last_watch_dt"
+    text_ids: bool = False
+
+    def raw_schema(self, table: str) -> StructType:
+        """The columns of ``SCHEMAS[table]``, in that order, as the files have them."""
+        names = {"user_id": self.user, "item_id": self.item, "last_watch_dt": self.date}
+        types = dict.fromkeys(["user_id", "item_id"], StringType()) if self.text_ids else {}
+        fields = StructType.fromDDL(SCHEMAS[table])
+        return StructType([StructField(names.get(f.name, f.name), types.get(f.name, f.dataType)) for f in fields])

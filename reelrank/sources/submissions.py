@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.formats import format_id_list, parse_id_list
-from reelrank.sources.tables import write_csv
+from reelrank.sources.csv_files import write_csv
+from reelrank.sources.schemas import Keys
 
 
-def write_submission(lists: DataFrame, path: str) -> None:
+def write_submission(lists: DataFrame, path: str, keys: Keys = Keys()) -> None:
     """Write lists (``user_id``, ``item_ids``) to a new folder; an earlier submission is never replaced."""
-    write_csv(lists.select("user_id", format_id_list(F.col("item_ids")).alias("item_id")), path)
+    write_csv(lists.select("user_id", format_id_list(F.col("item_ids"))).toDF(keys.user, keys.item), path)
 
 
 def submission_rows(submission: DataFrame) -> DataFrame:

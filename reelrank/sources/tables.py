@@ -8,56 +8,24 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from reelrank.sources.files import exists
+from reelrank.sources.csv_files import read_csv
+from reelrank.sources.files import exists, literal_path
 from reelrank.sources.parts import PartFolder
-from reelrank.sources.schemas import ALIASES, SCHEMAS
+from reelrank.sources.schemas import ALIASES, SCHEMAS, Keys
 
 logger = logging.getLogger(__name__)
 
 
-def _as_written(field: StructField) -> StructField:
-    """The field with a type that holds each of its values exactly and also takes a decimal point."""
-    wider = {IntegerType(): DoubleType(), LongType(): DecimalType(20, 1)}.get(field.dataType)
-    return field if wider is None or field.name.endswith("_id") else StructField(field.name, wider)
+def read_file(spark: SparkSession, path: str, name: str, keys: Keys = Keys()) -> DataFrame:
+    """Read the raw table ``name`` under our column names: as CSV if ``path`` ends in ``.csv``, else as Parquet."""
+    schema = keys.raw_schema(name)
+    rows = read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
+    return rows.toDF(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read RFC 4180 CSV with a header. Columns are taken by position, and a value that doesn't fit fails.
-
-    An empty field is null and a quoted empty one is empty text. Whole numbers other than ids may be
-    written like ``72.0``, as exporters do for columns with gaps.
-    """
-    fields = StructType.fromDDL(schema).fields
-    rows = spark.read.csv(
-        path,
-        schema=StructType([_as_written(field) for field in fields]),
-        header=True,
-        escape='"',
-        nullValue="\0",
-        mode="FAILFAST",
-        # Only text can hold line breaks; without any, one large file is still read by many tasks.
-        multiLine=any(field.dataType == StringType() for field in fields),
-    )
-    return rows.select([F.col(field.name).cast(field.dataType) for field in fields])
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that ``read_csv`` reads back unchanged."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-
-
-def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the raw table ``name`` from ``path``: as CSV if that ends in ``.csv``, else as Parquet."""
-    if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+def find_table(spark: SparkSession, folder: str, name: str, keys: Keys = Keys()) -> DataFrame | None:
     """The table ``name`` of a folder, if any: ``name.parquet``, ``name.csv`` or a stored ``name/``."""
     stored = PartFolder(spark, f"{folder}/{name}")
     if stored.numbers():
@@ -65,13 +33,13 @@ def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     for stem in (name, *ALIASES.get(name, ())):
         for path in (f"{folder}/{stem}.parquet", f"{folder}/{stem}.csv"):
             if exists(spark, path):
-                return read_file(spark, path, name)
+                return read_file(spark, literal_path(path), name, keys)
     return None
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, keys: Keys = Keys()) -> DataFrame:
     """Like ``find_table``, for a table that must be there."""
-    table = find_table(spark, folder, name)
+    table = find_table(spark, folder, name, keys)
     if table is None:
         raise FileNotFoundError(f"no table {name!r} in {folder}")
     return table
@@ -108,10 +76,10 @@ class Dataset:
     unused: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Dataset:
+    def load(cls, spark: SparkSession, folder: str, keys: Keys = Keys()) -> Dataset:
         """The tables of a raw or preprocessed folder. Only the watch log has to be there."""
-        optional = {name: find_table(spark, folder, name) for name in ("users", "items", "unused")}
-        return cls(read_table(spark, folder, "interactions"), **optional)
+        optional = {name: find_table(spark, folder, name, keys) for name in ("users", "items", "unused")}
+        return cls(read_table(spark, folder, "interactions", keys), **optional)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables that are present, by name."""

@@ -96,8 +96,9 @@ class Checker:
         ranked, users = (f"(FROM {table} WHERE {which})" for table in ("listed", "result"))
         self.assert_as_long_as_possible(ranked, users, 10, pool, barred)
 
-    def assert_popular_lists(self, which, rows, where):
-        expected = f"SELECT user_id, rank, item_id FROM result, {ranking(rows, where)} WHERE {which} AND rank <= 10"
+    def assert_popular_lists(self, which, rows, where, days=10):
+        popular = ranking(rows, where, days)
+        expected = f"SELECT user_id, rank, item_id FROM result, {popular} WHERE {which} AND rank <= 10"
         self.assert_same(f"SELECT user_id, rank, item_id FROM listed WHERE {which}", expected)
 
     def segment_candidates(self, which, rows, n):

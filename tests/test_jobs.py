@@ -6,19 +6,20 @@ from pathlib import Path
 import pytest
 
 from reelrank import cli
-from reelrank.models import Popular, SegmentPopular, TwoStage
+from reelrank.models import Popular, RankBlend, SegmentPopular, TwoStage
 from reelrank.operators.folds import RecentFolds
-from reelrank.plans.ingest import WatchHistory, ingest_lines
+from reelrank.plans.ingest import WatchHistory, ingest_lines, merge_deliveries
 from reelrank.plans.preprocess import folder_summary, preprocess
 from reelrank.plans.serving import Lineup
 from reelrank.plans.submission import check_submission, submit
 from reelrank.plans.training import Experiment, evaluate, train
-from reelrank.plans.tuning import choose_settings, score_trials
+from reelrank.plans.tuning import Interval, Search, choose_settings, search
 from reelrank.plans.validation import validate
+from reelrank.sources.csv_files import write_csv
 from reelrank.sources.literal import literal_table
 from reelrank.sources.run_log import read_runs
 from reelrank.sources.submissions import submission_rows
-from reelrank.sources.tables import Dataset, read_file, read_table, write_csv
+from reelrank.sources.tables import Dataset, read_file, read_table
 from tests.tables import rows_of, table, title, watch
 
 # User, item, day of the month, seconds and percent: a log on which popularity has a MAP@10 of 0.85.
@@ -58,11 +59,12 @@ def test_training_scores_the_holdout_and_logs_the_run(spark, raw, tmp_path):
     assert runs["test"].elapsed_seconds > 0
 
 
-def test_validation_logs_its_means(spark, raw, caplog):
+def test_validation_logs_its_means(spark, raw, caplog, tmp_path):
     with caplog.at_level(logging.INFO, "reelrank"):
-        (fold,) = validate(Dataset.load(spark, raw), Popular(), RecentFolds(1)).collect()
+        (fold,) = validate(Dataset.load(spark, raw), Popular(), RecentFolds(1), run_log=str(tmp_path)).collect()
     assert (fold.fold_start, fold.n_users, fold.map10) == (dt.date(2021, 12, 12), 1, pytest.approx(1 / 3))
     assert f"'map10': {fold.map10}" in caplog.text
+    assert read_runs(spark, str(tmp_path)).first().metrics == {"map10": fold.map10, "novelty10": fold.novelty10}
 
 
 @pytest.mark.parametrize("settings", [{}, {"split": RecentFolds(2), "truth": "test"}], ids=["holdout", "folds"])
@@ -70,7 +72,8 @@ def test_popularity_trials_score_together_as_they_do_alone(spark, awkward_folder
     data = Dataset.load(spark, awkward_folder)
     models = [Popular(days=3, min_pct=50), Popular(min_dur=10**9)]
     trials = [Experiment(Lineup(model, n=5, min_train_pct=5), **settings) for model in models]
-    assert score_trials(data, trials) == pytest.approx([evaluate(data, trial).summary["map5"] for trial in trials])
+    alone = [evaluate(data, trial).summary["map5"] for trial in trials]
+    assert Search(data, trials, [{}, {}]).scores == pytest.approx(alone)
 
 
 def test_settings_are_a_grid_or_a_distinct_choice():
@@ -83,6 +86,25 @@ def test_settings_are_a_grid_or_a_distinct_choice():
     assert len({tuple(setting.values()) for setting in chosen}) == 5 and chosen == choose_settings(space, 5)
 
 
+def test_real_ranges_use_the_whole_budget():
+    chosen = choose_settings({"days": range(2), "sample": Interval(0.1, 0.9), "rate": Interval(1e-4, 1, log=True)}, 200)
+    samples, rates = (sorted({setting[name] for setting in chosen}) for name in ("sample", "rate"))
+    assert len(samples) == 200 and 0.1 <= samples[0] < 0.15 and 0.85 < samples[-1] <= 0.9
+    assert 1e-4 <= rates[0] and 0.003 < rates[100] < 0.03 and rates[-1] <= 1
+
+
+def test_a_search_reaches_parts_and_fallbacks_and_delivers_the_winner(spark, raw, tmp_path):
+    lineup = Lineup(RankBlend((Popular(),)), fallback=Popular(), n=2, min_train_pct=80)
+    aliases = {"days": ["models.0.days", "fallback.days"]}
+    found = search(spark, raw, Experiment(lineup), {"days": [1, 9]}, 2, str(tmp_path), aliases=aliases)
+    assert found.trials[1].lineup == Lineup(RankBlend((Popular(9),)), fallback=Popular(9), n=2, min_train_pct=80)
+    assert rows_of(found.table()) == [(1, 1, 1.0, True), (2, 9, 1.0, False)]
+    (run,) = read_runs(spark, str(tmp_path)).collect()
+    assert run.metrics == {"map2": 1.0, "fallback_map2": 0.0}
+    winner = found.evaluation(found.best).fitted["holdout"]
+    assert rows_of(winner.serve(spark.range(1, 3).toDF("user_id"))) == [(1, "warm", [2]), (2, "cold", [2])]
+
+
 def test_preprocessing_jobs_run_apart_and_again(spark, raw, tmp_path):
     output = str(tmp_path)
     preprocess(spark, ["items", "interactions"], raw, output)
@@ -122,6 +144,26 @@ def test_ingestion_stores_good_lines_and_sets_bad_ones_aside(spark, tmp_path):
     assert rows_of(quarantine.select("line_id", "file_name", "line")) == [(2, "a.csv", "1,2"), (3, "a.csv", None)]
 
 
+def delivery(spark, *texts):
+    """Made-up lines, all received on one day."""
+    return table(spark, "watch_lines", [(n, "a.csv", dt.datetime(2024, 1, 2), text) for n, text in enumerate(texts)])
+
+
+def test_deliveries_add_up_and_a_repeated_one_counts_once(spark, tmp_path):
+    for user in (1, 2, 1):
+        ingest_lines(delivery(spark, f"{user},2,2024-01-01,3000,50", f"junk {user}"), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path), "interactions")) == [watch(1, 2), watch(2, 2)]
+    assert rows_of(read_table(spark, str(tmp_path), "quarantine").select("line")) == [("junk 1",), ("junk 2",)]
+
+
+def test_two_deliveries_of_one_day_and_size_are_both_merged(spark, tmp_path):
+    history = WatchHistory(spark, str(tmp_path))
+    for user in (1, 2, 1):
+        merge_deliveries(history, delivery(spark, f"{user},2,2024-01-01,3000,50"))
+    assert rows_of(history.read()) == [watch(1, 2), watch(2, 2)]
+    assert len(list((tmp_path / "batches").iterdir())) == 2
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 9])
 def test_history_ignores_late_and_repeated_batches_across_restarts(spark, tmp_path, compact_every):
     newer, older = [watch(1, 1, 9), watch(3, 3, 9)], [watch(1, 1, 7), watch(2, 2, 1), watch(3, 3, 9, None)]
@@ -144,5 +186,23 @@ def test_the_command_line_prepares_trains_and_searches(spark, raw, tmp_path, cap
     assert (best.params["lineup.recommender.days"], best.params["trials"]) == ("10", "2")
 
 
+def test_the_command_line_takes_other_key_names_and_text_ids(spark, tmp_path, capsys):
+    lines = [f"{pct},{seconds},2021-12-{date:02},i{item},u{user}\n" for user, item, date, seconds, pct in DECEMBER_WATCHES]
+    (tmp_path / "interactions.csv").write_text("watched_pct,total_dur,dd,iid,uid\n" + "".join(lines))
+    (tmp_path / "asked.csv").write_text("iid,uid\n,u9\n")
+    keys = ["--user-column", "uid", "--item-column", "iid", "--date-column", "dd", "--text-ids"]
+    shared = ["--data", str(tmp_path), "--model", '{"type": "Popular"}', *keys]
+    cli.main(["train", *shared, "--test-size", "0.3", "--run-log", f"{tmp_path}/runs"])
+    assert json.loads(capsys.readouterr().out) == {"map10": pytest.approx(0.85)}
+    cli.main(["submit", *shared, "--template", f"{tmp_path}/asked.csv", "--output", f"{tmp_path}/out"])
+    written = {line for part in (tmp_path / "out").glob("part-*") for line in part.read_text().splitlines()}
+    assert written == {"uid,iid", 'u9,"[i3, i4, i5]"'}
+
+
+def test_a_search_space_may_have_whole_real_and_stepped_ranges():
+    ranges = {"a": {"low": 1, "high": 3}, "b": {"low": 0.1, "high": 0.9}, "c": {"low": 0.1, "high": 0.3, "step": 0.1}}
+    assert cli.search_space(json.dumps(ranges)) == {"a": range(1, 4), "b": Interval(0.1, 0.9), "c": [0.1, 0.2, 0.3]}
+
+
 def test_the_example_model_is_valid():
     assert isinstance(cli.model(str(Path(__file__).parent.parent / "examples" / "two_stage.json")), TwoStage)

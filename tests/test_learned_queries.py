@@ -7,11 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelrank.models import Factors
 from reelrank.queries import experiments, exploration, features, loading, recommendations, submissions
 from reelrank.queries.experiments_sql import popular_holdout_map
 from reelrank.queries.exploration_sql import TARGET_USER_TIERS
 from reelrank.queries.features_sql import ACTION_DOCUMENTS
 from reelrank.queries.shared_sql import ANY_DURATION, SUBSTANTIAL, neighbours, ranking
+from reelrank.sources.tables import Dataset
 from tests.checker import Checker
 from tests.compare import connect
 
@@ -127,6 +129,8 @@ def test_approximate_factor_lists_are_mostly_the_best(check):
         assert np.abs(true[np.searchsorted(item_ids, listed)] - scores).max() < 1e-9
         good.append(np.mean(scores >= np.partition(true, -10)[-10] - 1e-6))
     assert np.mean(good) >= 0.9
+    if check.has_signal:
+        assert np.mean(good) < 1
 
 
 @checks(features.action_doc_vectors)
@@ -232,10 +236,54 @@ def test_searched_popularity_settings_are_scored_exactly(check):
 
 
 @checks(experiments.tune_factor_model)
-def test_factor_search_marks_its_best_trial(check):
+def test_factor_search_marks_its_best_trial(spark, folder, check):
     assert check.count("SELECT DISTINCT factors, pct_low, pct_high FROM result") == check.count("FROM result") > 1
     check.assert_same("SELECT map10 FROM result WHERE is_best", "SELECT max(map10) FROM result")
-    check.assert_none("FROM result WHERE map10 NOT BETWEEN 0.1 AND 1")
+
+    ((*settings, score),) = check.rows("SELECT factors, pct_low, pct_high, map10 FROM result WHERE is_best")
+    train = spark.createDataFrame(check.db.execute("FROM train").to_arrow_table())
+    warm = "SELECT user_id FROM train INTERSECT SELECT user_id FROM test"
+    users = spark.createDataFrame(check.db.execute(warm).to_arrow_table())
+    check.db.register("refitted", Factors(*settings).fit(Dataset(train)).recommend(users, 10).toArrow())
+    if check.has_signal:
+        assert score == pytest.approx(check.mean_precision("FROM refitted", warm, "test"), abs=1e-6)
+
+
+@pytest.mark.parametrize(("query", "tables"), [(experiments.tune_two_stage, "sample")])
+def test_two_stage_search(check):
+    trials = check.rows("SELECT DISTINCT trial, days, n_factors, n_rounds, sample_share, is_best FROM result ORDER BY 1")
+    assert [trial[0] for trial in trials] == [1, 2, 3, 4, 5] and len({trial[1:5] for trial in trials}) == 5
+    best = check.value("SELECT trial FROM result WHERE warm GROUP BY trial ORDER BY avg(ap) DESC, trial")
+    check.define(train="FROM train WHERE watched_pct >= 10", all_results="FROM result", all_listed="FROM listed")
+    for trial, days, n_factors, n_rounds, sample_share, is_best in trials:
+        assert 2 <= days <= 14 and 10 <= n_factors <= 50 and 10 <= n_rounds <= 30 and 0.3 <= sample_share <= 0.5
+        check.define(result=f"FROM all_results WHERE trial = {trial}", listed=f"FROM all_listed WHERE trial = {trial}")
+        check.assert_holdout_users()
+        check.assert_popular_lists("NOT warm", "train", SUBSTANTIAL, days)
+        check.assert_precisions("interactions")
+        assert is_best == (trial == best)
+        if is_best:
+            check.assert_near_popularity(SUBSTANTIAL)
+
+
+@checks(features.ranker_training_examples)
+def test_ranker_examples_are_all_watches_and_unwatched_pairs_with_features(check):
+    check.assert_same("SELECT user_id, item_id FROM result WHERE y = 1", "SELECT user_id, item_id FROM interactions")
+    check.define(
+        pool="FROM interactions SEMI JOIN titles USING (item_id)",
+        drawn="SELECT *, row_number() OVER (PARTITION BY user_id) AS rank FROM result WHERE y = 0",
+    )
+    check.assert_as_long_as_possible("drawn", "(SELECT DISTINCT user_id FROM watched)", 10, "pool", "true")
+    check.assert_same(
+        "FROM result",
+        """SELECT user_id, item_id, y, coalesce(age, 'age_unknown'), coalesce(income, 'income_unknown'),
+               translate(lower(coalesce(sex, 'unknown')), 'мдругой', 'mdrugoj').replace('ж', 'zh'), content_type,
+               CASE WHEN year < 1920 THEN 'inf_1920' WHEN year >= 2020 THEN '2020_inf'
+                    ELSE (year // 10 * 10) || '-' || (year // 10 * 10 + 10) END,
+               coalesce(replace(genres, ', ', ' '), 'genres_unknown')
+           FROM (SELECT user_id, item_id, y FROM result) LEFT JOIN viewers USING (user_id)
+           LEFT JOIN (SELECT *, coalesce(release_year, 2020) AS year FROM titles) USING (item_id)""",
+    )
 
 
 @checks(experiments.train_factor_holdout)
@@ -296,7 +344,8 @@ def test_factor_candidates_cover_far_more_than_chance(check):
     ((n_users, mean, quartile),) = check.rows("FROM result")
     assert n_users == check.count("SELECT user_id FROM train INTERSECT SELECT user_id FROM test")
     if check.has_signal:
-        assert mean > 4 * 100 / check.count("SELECT DISTINCT item_id FROM train") and 0 <= quartile <= 1
+        assert mean > 4 * 100 / check.count("SELECT DISTINCT item_id FROM train")
+        assert 100 / check.count("SELECT DISTINCT item_id FROM train") < quartile < mean
 
 
 @checks(experiments.side_feature_rerank_holdout)

@@ -83,6 +83,7 @@ STATEMENTS = {
     experiments.train_blend_holdout: experiments_sql.BLEND_HOLDOUT_MAP,
     experiments.train_popular_folds: experiments_sql.POPULAR_FOLDS_MAP,
     experiments.tune_popular_days: experiments_sql.POPULAR_MAP_BY_DAYS,
+    experiments.search_socdem_groups: experiments_sql.MAP_BY_PROFILE_ATTRIBUTES,
     experiments.baseline_last_day: experiments_sql.BASELINE_LAST_DAY,
     experiments.baseline_popular_folds: experiments_sql.BASELINE_POPULAR_FOLDS,
     experiments.baseline_socdem_folds: experiments_sql.BASELINE_SOCDEM_FOLDS,

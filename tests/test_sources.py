@@ -6,9 +6,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelrank.functions.formats import WATCH_HEADER
+from reelrank.sources.csv_files import write_csv
 from reelrank.sources.parts import PartFolder
+from reelrank.sources.schemas import Keys
 from reelrank.sources.scratch import materialize, shared_folder
-from reelrank.sources.tables import Dataset, read_table, store_table, write_csv
+from reelrank.sources.tables import Dataset, read_table, store_table
 from tests.tables import awkward_tables, day, rows_of, table, watch
 
 
@@ -19,23 +22,51 @@ def test_csv_keeps_every_value(spark, tmp_path, name):
     assert rows_of(read_table(spark, str(tmp_path), name)) == rows_of(original)
 
 
-def test_csv_from_other_tools_is_read(spark, tmp_path):
-    watches = b"u,i,d,t,p\r\n1,2,2024-01-01,,72.0\r\n1,3,2024-01-01,9223372036854775807.0,\r\n"
-    (tmp_path / "interactions.csv").write_bytes(watches)
-    (tmp_path / "users.csv").write_bytes(b'user_id,age,income,sex,kids_flg\r\n1,"a ""b""",,"",1\r\n')
+def test_csv_from_other_tools_is_read_by_its_header(spark, tmp_path):
+    header = b"item_id,user_id,device,last_watch_dt,total_dur,watched_pct\r\n"
+    watches = b"2,1,tv,2024-01-01,,72.0\r\n3,1,tv,2024-01-01,9223372036854775807.0,\r\n"
+    (tmp_path / "interactions.csv").write_bytes(header + watches)
+    (tmp_path / "users.csv").write_bytes(b'user_id,age,income,sex,kids_flg\r\n1,"a ""b""",,"",1\r\n2,\0,b,c,\r\n')
     data = Dataset.load(spark, str(tmp_path))
     assert rows_of(data.interactions) == [(1, 2, day(0), None, 72), (1, 3, day(0), 2**63 - 1, None)]
-    assert rows_of(data.users) == [(1, 'a "b"', None, "", 1)]
+    assert rows_of(data.users) == [(1, 'a "b"', None, "", 1), (2, "\0", "b", "c", None)]
     assert data.items is None and data.unused is None
 
 
-def test_a_broken_csv_value_fails_the_read(spark, tmp_path):
-    # The broken date is made up for the test.
-    (tmp_path / "interactions.csv").write_text("u,i,d,t,p\n1,2,soon,3,4\n")
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_breaks_inside_csv_values_are_kept(spark, tmp_path, ending):
+    lines = ["user_id,item_id", '1,"a\r\nb\nc"', "2,plain", "3,", '4,""', ""]
+    (tmp_path / "target_users.csv").write_bytes(ending.join(lines).encode())
+    assert rows_of(read_table(spark, str(tmp_path), "target_users")) == [(1, "a\r\nb\nc"), (2, "plain"), (3, None), (4, "")]
+
+
+def test_one_large_users_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f'{user},age_25_34,"income, {user}",М,0\n' for user in range(300_000))
+    (tmp_path / "users.csv").write_text("user_id,age,income,sex,kids_flg\n" + "".join(lines), encoding="utf-8")
+    by_task = read_table(spark, str(tmp_path), "users").groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) > 1 and sum(count for _, count in by_task) == 300_000
+
+
+# The broken values are made up for the test.
+@pytest.mark.parametrize("line", ["1,2,soon,3,4", "1,2,2024-01-01,3,72.9", "1,2,2024-01-01,10.96,4", "1,2,2024-01-01"])
+def test_a_broken_csv_value_fails_the_read(spark, tmp_path, line):
+    (tmp_path / "interactions.csv").write_text(f"{WATCH_HEADER}\n{line}\n")
     with pytest.raises((Py4JJavaError, PySparkException)):
         read_table(spark, str(tmp_path), "interactions").collect()
 
 
+def test_a_missing_csv_column_is_named(spark, tmp_path):
+    (tmp_path / "interactions.csv").write_text(f"{WATCH_HEADER}\n")
+    with pytest.raises(ValueError, match="uid"):
+        read_table(spark, str(tmp_path), "interactions", Keys(user="uid"))
+
+
+def test_a_folder_may_have_pattern_signs_in_its_name(spark, tmp_path):
+    folder = f"{tmp_path}/out[1]"
+    assert rows_of(store_table(spark.range(1), folder, "ids")) == [(0,)]
+    assert rows_of(PartFolder(spark, f"{folder}/ids").read([1], "id bigint")) == [(0,)]
+
+
 def test_the_watch_log_must_be_there(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="interactions"):
         Dataset.load(spark, str(tmp_path))
