@@ -79,4 +79,4 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, network: ConvNet = ConvNet(),
     verdicts = judge_toxicity(docs, labels, network, sample)
     rejected = materialize(verdicts.where("rejected").select(F.struct("key", "lang").alias("case")).distinct())
     rows = docs.select(F.struct(document_key().alias("key"), "lang").alias("case"), F.struct("*").alias("row"))
-    return rows.join(rejected, "case", "left_anti").select("row.*")
+    return rows.join(rejected.hint("shuffle_hash"), "case", "left_anti").select("row.*")
