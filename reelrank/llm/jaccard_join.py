@@ -3,8 +3,10 @@
 1. Shingles are counted over the corpus and each set is ordered rarest first (``shingles``). Equal sets are folded.
 2. Similar sets share a token of their prefixes, so only prefixes are indexed. Each inverted list is handed to its
    leader, and a set travels once per leader instead of once per token or candidate.
-3. A leader's group is joined in tiles of bounded size, by block skipping and derived answers (``set_index``).
-4. Tiles return link counts and spanning forests, never pairs, and the forests are merged (``components``).
+3. In a large group, the sets within half the allowed distance of the leader all link with each other. Their answers
+   follow from that one comparison, so a huge family of close copies costs no more than its size.
+4. The rest is joined in tiles of bounded size, by block skipping and derived answers (``set_index``).
+5. Tiles return link counts and spanning forests, never pairs, and the forests are merged (``components``).
 """
 
 from __future__ import annotations
@@ -61,34 +63,69 @@ def _memberships(postings: DataFrame) -> DataFrame:
     return led.select("node", "size", "leader").distinct()
 
 
+def _weight(part_tokens: int) -> Column:
+    """How many parts the sets of a group fill."""
+    return (F.sum(F.least(F.col("size") + _SET_WEIGHT, F.lit(part_tokens))) / part_tokens).alias("weight")
+
+
+def _cliques(sets: DataFrame, members: DataFrame, large: DataFrame, threshold: Fraction) -> DataFrame:
+    """``node``, ``copies`` and ``clique``: the leader of a set's largest group, if it is that close to it."""
+    largest = F.max(F.struct("weight", "leader"))["leader"].alias("clique")
+    homes = salted_join(members, large, ["leader"], "inner").groupBy("node").agg(largest)
+    leaders = sets.join(large.select(F.col("leader").alias("node")), "node")
+    centres = leaders.select(F.col("node").alias("clique"), F.struct("size", "shared").alias("centre"))
+    compared = salted_join(sets.join(homes, "node"), centres, ["clique"], "inner", ["node"])
+    shared = F.size(F.array_intersect("shared", "centre.shared")).cast("bigint")
+    halfway, both = (1 + threshold) / 2, F.col("size") + F.col("centre.size")
+    is_close = shared * (halfway.numerator + halfway.denominator) >= both * halfway.numerator
+    return compared.where((F.col("node") == F.col("clique")) | is_close).select("node", "copies", "clique")
+
+
 def _tiles(sets: DataFrame, members: DataFrame, part_tokens: int) -> DataFrame:
-    """The sets by tile (``leader``, ``low``, ``high``): a group is dealt into parts, and any two parts meet once."""
-    parts = F.ceil(F.sum(F.least(F.col("size") + _SET_WEIGHT, F.lit(part_tokens))) / part_tokens)
-    sized = salted_join(members, members.groupBy("leader").agg(parts.alias("parts")), ["leader"], "inner")
-    groups = sized.groupBy("node").agg(F.collect_list(F.struct("leader", "parts")).alias("groups"))
-    placed = sets.join(groups, "node").select(*sets.columns, F.col("groups.leader").alias("leaders"), F.inline("groups"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return paired.select(
-        *sets.columns,
-        "leaders",
+    """The sets by tile (``leader``, ``low``, ``high``): a group is dealt into parts, and any two parts meet once.
+
+    The group's largest clique, its ``core``, gets parts of its own, which have no need to meet each other.
+    """
+    by_clique = members.groupBy("leader", "clique").agg(_weight(part_tokens))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    plans = by_clique.groupBy("leader").agg(
+        core["clique"].alias("core"),
+        F.ceil(core["weight"]).alias("core_parts"),
+        F.ceil(F.sum("weight") - F.coalesce(core["weight"], F.lit(0))).alias("parts"),
+    )
+    in_core, lot, parts = F.col("clique") == F.col("core"), F.xxhash64("node"), F.col("parts")
+    seat = F.struct(
         "leader",
-        F.least(part, "other").alias("low"),
-        F.greatest(part, "other").alias("high"),
-        (part <= F.col("other")).alias("asks"),
+        F.when(in_core, parts + F.pmod(lot, "core_parts")).otherwise(F.pmod(lot, parts)).alias("part"),
+        F.when(in_core, parts).otherwise(parts + F.coalesce("core_parts", F.lit(0))).alias("meets"),
+    )
+    seats = salted_join(members, plans, ["leader"], "inner").groupBy("node")
+    seated = sets.join(seats.agg(F.max("clique").alias("clique"), F.collect_list(seat).alias("seats")), "node")
+    return (
+        seated.select(*sets.columns, "clique", F.col("seats.leader").alias("leaders"), F.inline("seats"))
+        .where(F.col("meets") > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .withColumn("asks", F.col("part") == F.col("low"))
+        .drop("part", "meets", "other")
     )
 
 
 def _join_tile(leader: int, diagonal: bool, tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Per linked set of a tile, the smallest ``node`` that it reaches there and the rows that it links with."""
+    """Per linked set of a tile, the smallest ``node`` that it reaches there and the rows that it links with.
+
+    Links within a clique are known already, and left out.
+    """
     tile = tile.sort_by("node")
     nodes, sizes, copies, asks = (tile[name].to_numpy() for name in ("node", "size", "copies", "asks"))
+    cliques = tile["clique"].fill_null(-1).to_numpy()
     leaders, n_leaders = flat(tile["leaders"])
     holders, bounds = np.repeat(np.arange(len(tile)), n_leaders), offsets_of(n_leaders)
     names, groups = np.unique(leaders, return_inverse=True)
     labels, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for member, partners in SetIndex(*flat(tile["shared"]), sizes).partners(asks, threshold):
         partners = partners[partners > member] if diagonal else partners[~asks[partners]]
+        partners = partners[(cliques[partners] != cliques[member]) | (cliques[member] < 0)]
         if not len(partners):
             continue
         # Two sets meet under each leader that they share; the smallest one alone counts their link.
@@ -106,6 +143,7 @@ def _join_tile(leader: int, diagonal: bool, tile: pa.Table, threshold: Fraction)
 
 
 def _links(sets: DataFrame, threshold: float, part_tokens: int, workspace: Workspace) -> DataFrame:
+    """Rows of ``node``, a node that it has ``reached``, and a part of its ``n_links``."""
     exact = Fraction(threshold).limit_denominator(10**6)
 
     def join_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
@@ -113,8 +151,13 @@ def _links(sets: DataFrame, threshold: float, part_tokens: int, workspace: Works
         return _join_tile(leader, low == high, tile, exact)
 
     members = workspace.store(_memberships(workspace.store(_postings(sets, threshold))))
+    large = workspace.store(members.groupBy("leader").agg(_weight(part_tokens)).where(F.col("weight") > 1))
+    cliques = workspace.store(_cliques(sets, members, large, exact))
+    members = workspace.store(members.join(cliques.drop("copies"), "node", "left"))
     tiles = _tiles(sets, members, part_tokens).groupBy("leader", "low", "high")
-    return workspace.store(tiles.applyInArrow(join_tile, "node bigint, reached bigint, n_links bigint"))
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("reached"), F.sum("copies").alias("total"))
+    within = salted_join(cliques, totals, ["clique"]).select("node", "reached", F.col("total") - F.col("copies"))
+    return workspace.store(tiles.applyInArrow(join_tile, "node bigint, reached bigint, n_links bigint").union(within))
 
 
 def link_documents(

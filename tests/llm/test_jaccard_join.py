@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from reelrank.llm import jaccard_join
 from reelrank.llm.components import component_roots
 from reelrank.llm.jaccard_join import link_documents
 from reelrank.llm.set_index import SetIndex
@@ -54,6 +55,21 @@ def test_links_and_components_match_all_pairs(spark, width, threshold, part_toke
     assert in_order(found) == in_order(brute_force(rows, width, Fraction(threshold)))
 
 
+def test_a_huge_family_of_close_copies_is_answered_without_comparing_its_members(spark, monkeypatch):
+    template, tiled, deal = prose(1, 100), [], jaccard_join._tiles
+    rows = [*((n, f"{template} page{n}") for n in range(3000)), (3000, f"{template} {prose(2, 8)}")]
+    rows += [(n, prose(n, 10)) for n in range(4000, 10_000)]
+
+    def deal_and_count(*arguments):
+        tiled.append(deal(*arguments).count())
+        return deal(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", deal_and_count)
+    linked = link_documents(documents(spark, rows), 3, 0.9, part_tokens=20_000).where("doc_id <= 3000")
+    assert linked.groupBy("component_id", "n_links").count().collect() == [(0, 3000, 3001)]
+    assert tiled[0] < 3 * 3001
+
+
 def random_sets(seed):
     chance = random.Random(seed)
     sets = [set(chance.sample(range(90), chance.choice([1, 9, 10, 40]))) for _ in range(5)]
