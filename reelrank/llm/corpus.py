@@ -43,6 +43,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def sliding(values: Column, width: int, combine: Callable[[list[Column]], Column]) -> Column:
+    """``combine`` of every ``width`` consecutive elements of an array that is a column or bound by ``let``."""
+    # Spark's slice copies the whole array each time, so only the windows' last elements are sliced, once.
+    last = F.slice(values, width, F.size(values))
+    return F.transform(last, lambda _, start: combine([values[start + step] for step in range(width)]))
+
+
 def document_key() -> Column:
     """A row's identity as a struct that is never null and sorts by ``doc_id``, null last, then by a hash of the text.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import let, text_or_empty
+from reelrank.llm.corpus import let, sliding, text_or_empty
 from reelrank.llm.license_templates import TEMPLATES
 
 MIN_DICE = 0.8
@@ -28,12 +28,9 @@ _MATCHES = "array<struct<dice double, license string, passage string>>"
 
 def _bigrams(text: Column) -> Column:
     """The pairs of neighbouring words, in lower case and without punctuation. Pairs may repeat."""
-
-    def pairs(tokens: Column) -> Column:
-        return F.transform(F.slice(tokens, 2, F.size(tokens)), lambda word, at: F.concat(tokens[at], F.lit(" "), word))
-
     spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return let(F.array_remove(F.split(spelled, r"[^\p{L}\p{N}]+"), ""), pairs)
+    tokens = F.array_remove(F.split(spelled, r"[^\p{L}\p{N}]+"), "")
+    return let(tokens, lambda bound: sliding(bound, 2, lambda pair: F.concat_ws(" ", *pair)))
 
 
 def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:

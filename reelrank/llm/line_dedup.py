@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import document_key, let, text_or_empty
+from reelrank.llm.corpus import document_key, let, sliding, text_or_empty
 from reelrank.operators.joins import salted_join
 from reelrank.sources.scratch import Workspace, materialize
 
@@ -18,16 +18,12 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     def numbered(line: Column, number: Column) -> Column:
         return F.struct(F.btrim(line, F.lit(" \t\v\f\r")).alias("content"), number.alias("number"))
 
-    def window(run: Column) -> Column:
-        digest = F.unhex(F.md5(F.array_join(run["content"], "\n")))
-        return F.struct(run[0]["number"].alias("first"), run[width - 1]["number"].alias("last"), digest.alias("digest"))
-
-    def overlapping(lines: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(lines) - width + 1)
-        return F.when(F.size(lines) >= width, F.transform(starts, lambda at: let(F.slice(lines, at, width), window)))
+    def window(run: list[Column]) -> Column:
+        digest = F.unhex(F.md5(F.concat_ws("\n", *(line["content"] for line in run))))
+        return F.struct(run[0]["number"].alias("first"), run[-1]["number"].alias("last"), digest.alias("digest"))
 
     filled = F.filter(F.transform(F.split(text_or_empty(), "\n"), numbered), lambda line: line["content"] != "")
-    found = docs.select(document_key().alias("key"), let(filled, overlapping).alias("windows"))
+    found = docs.select(document_key(), let(filled, lambda lines: sliding(lines, width, window))).toDF("key", "windows")
     # For a plain inline, Spark would compute the windows a second time to filter out documents without any.
     return found.select("key", F.inline_outer("windows")).where(F.col("digest").isNotNull())
 
@@ -49,8 +45,12 @@ def _merged(windows: Column) -> Column:
 
 def _outside(lines: Column, spans: Column) -> Column:
     """The lines before, between and after the spans."""
+
+    def numbers(start: Column, end: Column) -> Column:
+        return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines))
-    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
+    return F.transform(F.flatten(F.zip_with(starts, ends, numbers)), lambda number: lines[number])
 
 
 def repeated_spans(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import has_word, let, text_or_empty, words
+from reelrank.llm.corpus import has_word, let, sliding, text_or_empty, words
 
 REPEAT_WINDOW = 5
 
@@ -98,9 +98,7 @@ def _repeat_words(tokens: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, let(_repeated_starts(windows), _covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(tokens, start, REPEAT_WINDOW), " "))
-    return F.when(F.size(tokens) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(sliding(tokens, REPEAT_WINDOW, lambda window: F.concat_ws(" ", *window)), count)
 
 
 def _counts(text: Column, tokens: Column, lines: Column, stop_words: Sequence[str]) -> Column:
@@ -142,4 +140,5 @@ def apply_rules(
         F.when(rule.fails(ratios.get(rule.measure, F.col(rule.measure)), F.col("n_words")), rule.name) for rule in rules
     ]
     failed = F.array_compact(F.array(*broken).cast("array<string>"))
-    return docs.select("doc_id", F.inline(counts)).withColumns({**ratios, "failed": failed, "kept": F.size(failed) == 0})
+    verdict = {"failed": failed, "kept": F.size(failed) == 0}
+    return docs.select("doc_id", F.inline(counts)).withColumns(ratios | verdict)

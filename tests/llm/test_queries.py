@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -14,6 +15,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from reelrank.llm import queries, queries_sql
 from reelrank.llm.corpus import DOCUMENT_COLUMNS
+from reelrank.llm.licenses import scan_licenses
+from reelrank.llm.line_dedup import remove_repeated_lines
+from reelrank.llm.quality_rules import apply_rules
 from reelrank.llm.tokenizing import read_tokenizer
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
@@ -124,3 +128,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert Counter(row.doc_id for row in pieces.where("start = 0").select("doc_id").collect()) == mixed
+
+
+@pytest.mark.parametrize("operator", [apply_rules, remove_repeated_lines, scan_licenses])
+def test_built_in_functions_get_through_a_text_of_very_many_words_and_lines(spark, operator):
+    text = "".join(f"a\nb\nc\nd\ne\n{number}\n" for number in range(50_000)) + "All rights reserved."
+    started = time.monotonic()
+    assert len(operator(documents(spark, [(1, text)])).collect()) == 1
+    assert time.monotonic() - started < 60
