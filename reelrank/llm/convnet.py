@@ -37,14 +37,17 @@ _SMOOTHING = 24
 
 @dataclass(frozen=True)
 class ConvNet:
-    """The network's shape and how it is fitted: 2 ** ``bits`` table rows, and ``filters`` for each of the ``widths``."""
+    """A network of 2 ** ``bits`` table rows and ``filters`` for each of the ``widths``.
+
+    Fitting takes ``max_steps`` batches of whole texts, or fewer if those would have more than ``max_words`` words.
+    """
 
     bits: int = 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    epochs: int = 3
-    min_steps: int = 400
+    max_steps: int = 600
+    max_words: int = 12_000_000
     batch_size: int = 32
     rate: float = 0.02
     embedding_rate: float = 0.02
@@ -134,14 +137,18 @@ class ConvNet:
             examples += [rows[:, start:end] for start, end in pairwise(bounds)]
         labels, random = sample["label"].to_numpy(), np.random.default_rng(self.seed)
         weights, reach = self._initial(examples, labels, random), self._reach()
+        if not examples:
+            return weights
         optimizer, chances = Adam(weights, self.rate), 1 / np.bincount(labels)[labels]
-        n_steps = max(math.ceil(self.epochs * len(examples) / self.batch_size), self.min_steps) if examples else 0
+        batch_words = self.batch_size * np.average([rows.shape[1] for rows in examples], weights=chances)
+        n_steps = min(self.max_steps, math.ceil(self.max_words / batch_words))
         for step in range(n_steps):
-            chosen = random.choice(len(examples), self.batch_size, p=chances / chances.sum())
+            drawn = random.choice(len(examples), self.batch_size, p=chances / chances.sum())
+            chosen, times = np.unique(drawn, return_counts=True)
             texts = [examples[index] for index in chosen]
             bounds = offsets_of([rows.shape[1] for rows in texts])
             scores, features, windows, used = self._forward(weights, np.hstack(texts), bounds)
-            errors = ((scores - labels[chosen]) / self.batch_size).astype(np.float32)
+            errors = ((scores - labels[chosen]) * times / self.batch_size).astype(np.float32)
             pulls = errors[:, None] * weights["output"] * (features > 0)
             cooling = 1 - step / n_steps
             changes = -self.embedding_rate * cooling * pulls[:, :, None, None] * weights["kernel"]

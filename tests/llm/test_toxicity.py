@@ -48,13 +48,13 @@ def test_without_a_toxic_example_nothing_is_rejected(spark, labels):
 
 def test_wider_filters_learn_a_phrase_of_harmless_words():
     texts = [with_words(n, *(["flib dorn"] if n % 2 else ["dorn", "flib"])) for n in range(1200)]
-    network, labels = ConvNet(min_steps=1000), np.arange(1200) % 2
+    network, labels = ConvNet(max_steps=1000), np.arange(1200) % 2
     weights = network.fit(pa.table({"text": texts[:1000], "label": labels[:1000]}))
     assert np.mean((network.score(weights, pa.array(texts[1000:])) >= 0.5) == labels[1000:]) > 0.95
 
 
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch():
-    network = ConvNet(bits=12, min_steps=20)
+    network = ConvNet(bits=12, max_steps=20)
     weights = network.fit(pa.table({"text": [row[1] for row in ROWS], "label": [int(row[0] % 4 == 0) for row in ROWS]}))
     texts = [text for _, text in odd_rows()]
     alone = [network.score(weights, pa.array([text], pa.string()))[0] for text in texts]
@@ -64,7 +64,8 @@ def test_a_score_does_not_depend_on_the_other_texts_of_its_batch():
 def test_each_language_gets_the_nearest_threshold_that_separates_it(spark):
     cases = {"en": (0.1, 0.9), "de": (0.05, 0.32), "fr": (0.71, 0.95)}
     rows = [(lang, scores[n % 2], n % 2) for lang, scores in cases.items() for n in range(40)] + [("es", 0.2, 1)]
-    table = literal_table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, label int")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table = literal_table(spark, numbered, "doc_id long, lang string, score double, label int")
     thresholds = language_thresholds(table.withColumn("key", F.struct("doc_id")), table)
     assert dict(thresholds.collect()) == {"en": 0.5, "de": 0.3, "fr": 0.75}
 
