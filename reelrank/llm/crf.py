@@ -46,7 +46,9 @@ def marginals(weights: Weights, features: np.ndarray, opens: np.ndarray) -> np.n
     return forward_backward(features @ weights["features"] + weights["intercept"], weights["transitions"], opens)[0]
 
 
-def fit_crf(features: np.ndarray, labels: np.ndarray, opens: np.ndarray, steps: int = 200, decay: float = 1e-4) -> Weights:
+def fit_crf(
+    features: np.ndarray, labels: np.ndarray, opens: np.ndarray, steps: int = 200, decay: float = 1e-4
+) -> Weights:
     """Maximize the chains' conditional likelihood with an L2 penalty; the gradient is expected less observed counts."""
     weights = {"features": np.zeros(features.shape[1]), "intercept": np.zeros(1), "transitions": np.zeros((2, 2))}
     if not len(labels):

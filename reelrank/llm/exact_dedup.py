@@ -77,7 +77,7 @@ class Chunking:
                 yield pa.record_batch(columns)
 
         text = text_or_empty()
-        rows = docs.select(document_key().alias("key"), F.length(text).cast("bigint").alias("n_chars"), text.alias("text"))
+        rows = docs.select(document_key(), F.length(text).cast("bigint"), text).toDF("key", "n_chars", "text")
         return rows.mapInArrow(cut, _CHUNKED + ", chunks array<binary>" * with_chunks)
 
 

@@ -71,7 +71,8 @@ def _read_lines(texts: pa.Array) -> _Lines:
 
     n_kinds = len(_BYTE_KINDS) + 1
     cells = np.repeat(np.arange(len(edges) - 1) * n_kinds, np.diff(edges)) + _KIND_OF.take(data)
-    shares = np.bincount(cells, minlength=(len(edges) - 1) * n_kinds).reshape(-1, n_kinds)[filled] / (length[:, None] + 1)
+    kinds = np.bincount(cells, minlength=(len(edges) - 1) * n_kinds).reshape(-1, n_kinds)
+    shares = kinds[filled] / (length[:, None] + 1)
     line, hashes = np.repeat(np.arange(n_lines), n_words), hash_spans(data, starts, ends)
     previous = np.roll(hashes, 1)
     previous[first_words[filled]] = 0

@@ -65,7 +65,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and digest of well-formed contact and card data, and all spans, discovered ones too."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
 
     def by_format(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["pattern"].isNull() & span["kind"].isin(*kinds))
@@ -113,7 +114,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a loader can verify what it reads."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "occurrence", "ids")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
 def packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,9 @@ WITH lines AS (
     SELECT doc_id, unnest(string_split(text, chr(10))) AS line, generate_subscripts(string_split(text, chr(10)), 1) AS n
     FROM documents
 ),
-filled AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines WHERE content <> ''),
+filled AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines WHERE content <> ''
+),
 runs AS (
     SELECT doc_id, n AS opens, lead(n, 2) OVER onward AS closes,
            [content, lead(content, 1) OVER onward, lead(content, 2) OVER onward] AS contents
@@ -55,7 +57,8 @@ later AS (
 ),
 covered AS (SELECT DISTINCT doc_id, unnest(range(opens, closes + 1)) AS n, true AS removed FROM later)
 SELECT doc_id,
-       CASE WHEN count(n) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (removed IS NULL), '') END AS text,
+       CASE WHEN count(n) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (removed IS NULL), '')
+       END AS text,
        count(n) AS n_lines, count(removed) AS n_removed
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, n) GROUP BY doc_id
 """

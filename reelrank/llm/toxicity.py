@@ -28,7 +28,8 @@ def score_texts(docs: DataFrame, network: ConvNet, weights: Weights) -> DataFram
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.drop_columns("text").append_column("score", pa.array(network.score(shared.value, batch["text"])))
+            scores = network.score(shared.value, batch["text"])
+            yield batch.drop_columns("text").append_column("score", pa.array(scores))
 
     rows = docs.select(document_key().alias("key"), "lang", "text")
     return rows.mapInArrow(score, rows.drop("text").withColumn("score", F.lit(None).cast("double")).schema)
@@ -68,13 +69,14 @@ def judge_toxicity(
     weights = network.fit(sample.draw(docs, labels))
     scores = materialize(score_texts(docs, network, weights))
     thresholds = materialize(language_thresholds(scores, labels))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return salted_join(scores, thresholds, ["lang"]).select(
-        "key.doc_id", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected"), "key"
-    )
+    judged = salted_join(scores, thresholds, ["lang"]).fillna({"threshold": DEFAULT_THRESHOLD})
+    rejected = (F.col("score") >= F.col("threshold")).alias("rejected")
+    return judged.select("key.doc_id", "lang", "score", "threshold", rejected, "key")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, network: ConvNet = ConvNet(), sample: Sample = Sample()) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, network: ConvNet = ConvNet(), sample: Sample = Sample()
+) -> DataFrame:
     """``docs``, with all their columns and repeated rows, without those that ``judge_toxicity`` rejects."""
     verdicts = judge_toxicity(docs, labels, network, sample)
     rejected = materialize(verdicts.where("rejected").select(F.struct("key", "lang").alias("case")).distinct())

@@ -9,7 +9,7 @@ import pytest
 from reelrank.llm.buffers import ROW_BYTES, hash_spans, joined, slices
 
 
-@pytest.mark.parametrize("prepare", [lambda texts: texts, pc.ascii_lower, pc.utf8_lower], ids=["plain", "ascii", "utf8"])
+@pytest.mark.parametrize("prepare", [lambda texts: texts, pc.ascii_lower, pc.utf8_lower])
 @pytest.mark.parametrize("ending", [b"", b"\n"])
 def test_slices_are_bounded_and_give_back_every_text(prepare, ending):
     chance = random.Random(0)

@@ -88,7 +88,8 @@ def test_the_index_finds_every_partner_and_those_exactly_at_the_threshold(seed,
     found = {member: sorted(partners) for member, partners in index.partners(asked, Fraction(threshold))}
 
     def similar(one, other):
-        return len(sets[one] & sets[other]) >= Fraction(threshold) * (len(sets[one] | sets[other]) + own[one] + own[other])
+        union = len(sets[one] | sets[other]) + own[one] + own[other]
+        return len(sets[one] & sets[other]) >= Fraction(threshold) * union
 
     others = range(len(sets))
     assert found == {one: [n for n in others if n != one and similar(one, n)] for one in np.flatnonzero(asked)}
