@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm.corpus import DOCUMENT_COLUMNS, read_documents
@@ -12,6 +14,7 @@ from reelrank.llm.packing import Packer
 from reelrank.llm.queries import SOURCE_WEIGHTS, training_labels, with_checksums
 from reelrank.llm.tokenizing import read_tokenizer
 from reelrank.llm.toxicity import drop_toxic
+from reelrank.session import build_session
 from reelrank.sources.scratch import Workspace, materialize
 
 
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = workspace.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
