@@ -89,7 +89,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try settings of the model and log the best."""
-    found = search(spark, args.data, _experiment(args), args.space, args.trials, args.run_log, args.seed, keys=_keys(args))
+    experiment, keys = _experiment(args), _keys(args)
+    found = search(spark, args.data, experiment, args.space, args.trials, args.run_log, args.seed, keys=keys)
     found.table().show(args.trials)
 
 

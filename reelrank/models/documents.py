@@ -74,7 +74,7 @@ class DocumentEmbedding:
                 .agg(F.log1p(F.count("*")).alias("weight"))
             )
             found = factorize(workspace.store(cells), self.size - 1, seed=self.seed, max_broadcast=self.max_broadcast)
-        tokens = found.columns.select(F.col("column").alias("action"), F.array_append("factors", F.col("bias")).alias("raw"))
+        tokens = found.columns.select("column", F.array_append("factors", F.col("bias"))).toDF("action", "raw")
         length = F.array_repeat(F.sqrt(dot(F.col("raw"), F.col("raw"))), self.size)
         unit = F.zip_with("raw", length, lambda number, divisor: number / divisor).alias("vector")
         return DocumentModel(tokens.select("action", unit), self.size)

@@ -55,7 +55,8 @@ def with_param(settings: object, name: str, value: object):
         return value
     head, _, rest = name.partition(".")
     if isinstance(settings, tuple) and head.isdigit() and int(head) < len(settings):
-        return tuple(with_param(part, rest, value) if place == int(head) else part for place, part in enumerate(settings))
+        place = int(head)
+        return (*settings[:place], with_param(settings[place], rest, value), *settings[place + 1 :])
     if is_dataclass(settings) and head in {field.name for field in fields(settings)}:
         return replace(settings, **{head: with_param(getattr(settings, head), rest, value)})
     raise ValueError(f"{type(settings).__name__} has no setting {head!r}")

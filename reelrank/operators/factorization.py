@@ -80,7 +80,8 @@ def factorize(
             nothing = cells.limit(0).withColumns({"bias": F.expr("0F"), "factors": F.array().cast("array<float>")})
             return Factorization(nothing.select("row", "factors"), nothing.select("column", "bias", "factors"), 0)
         weight, width = weight or 1.0, rank + SPARE_DIRECTIONS
-        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda j: F.xxhash64("column", F.lit(seed), j) / 2.0**63)
+        directions = F.sequence(F.lit(1), F.lit(width))
+        noise = F.transform(directions, lambda direction: F.xxhash64("column", F.lit(seed), direction) / 2.0**63)
         columns = totals.select(
             "column",
             (F.col("total") / weight).cast("float").alias("bias"),
@@ -254,6 +255,7 @@ class _JoinedVectors:
 
     def finish(self, axes: np.ndarray) -> tuple[DataFrame, DataFrame]:
         columns = self._columns.withColumn("basis", _mapped(F.slice("blocks", 1, self._width), axes))
-        rows = self._row_means(columns, axes.shape[1]).select("row", F.col("vector").cast("array<float>").alias("factors"))
+        means = self._row_means(columns, axes.shape[1])
+        rows = means.select("row", F.col("vector").cast("array<float>").alias("factors"))
         factors = _times("basis", 1 / F.col("scale")).cast("array<float>").alias("factors")
         return materialize(rows), materialize(columns.select("column", "bias", factors))

@@ -58,7 +58,8 @@ class _Tile:
 
     def search(self) -> list[tuple[np.ndarray, ...]]:
         """For a few users at a time, the (user, item, score) of their best items."""
-        return [self._best(slice(start, start + _USERS_PER_STEP)) for start in range(0, len(self.users), _USERS_PER_STEP)]
+        starts = range(0, len(self.users), _USERS_PER_STEP)
+        return [self._best(slice(start, start + _USERS_PER_STEP)) for start in starts]
 
     def _scores(self, users: slice, depth: int) -> np.ndarray:
         scores = self.users[users] @ self.items[:depth].T

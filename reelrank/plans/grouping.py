@@ -29,7 +29,7 @@ _SETTING = ("attributes", "days")
 
 
 def _with_profile(rows: DataFrame, users: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    labels = (F.coalesce(F.col(name).cast("string"), F.lit(_FILLS.get(name, UNKNOWN))).alias(name) for name in attributes)
+    labels = (F.coalesce(F.col(n).cast("string"), F.lit(_FILLS.get(n, UNKNOWN))).alias(n) for n in attributes)
     described = salted_join(rows, users.select("user_id", *attributes), ["user_id"])
     return described.select(*rows.columns, F.struct(*labels).alias("profile"))
 
@@ -50,9 +50,13 @@ def _window_counts(folds: Folds, users: DataFrame, attributes: Sequence[str], wi
     last_days = folds.log.agg(*(F.max(F.when(day < start, day)) for start in folds.starts)).first()
     earliest = min(filter(None, last_days), default=None)
     recent = folds.train(folds.starts[-1]).where(within_days(max(windows) + 1, earliest))
-    daily = _with_profile(recent.select("user_id", "item_id", day), users, attributes).groupBy("profile", "item_id", day)
+    described = _with_profile(recent.select("user_id", "item_id", day), users, attributes)
+    daily = described.groupBy("profile", "item_id", day)
     uses = [
-        F.when(within_days(days + 1, last) & (day < start), F.struct(F.lit(start).alias("fold_start"), F.lit(days).alias("days")))
+        F.when(
+            within_days(days + 1, last) & (day < start),
+            F.struct(F.lit(start).alias("fold_start"), F.lit(days).alias("days")),
+        )
         for start, last in zip(folds.starts, last_days, strict=True)
         for days in windows
     ]
@@ -60,7 +64,9 @@ def _window_counts(folds: Folds, users: DataFrame, attributes: Sequence[str], wi
     return used.groupBy("fold_start", "days", "profile", "item_id").agg(F.sum("count").alias("score"))
 
 
-def _scores(folds: Folds, users: DataFrame, subsets: Sequence[Sequence[str]], windows: Sequence[int], n: int) -> DataFrame:
+def _scores(
+    folds: Folds, users: DataFrame, subsets: Sequence[Sequence[str]], windows: Sequence[int], n: int
+) -> DataFrame:
     """The mean over the folds of the MAP of each setting that has any hit, as ``score``."""
     with Workspace(users.sparkSession) as workspace:
         keys = ["fold_start", *_SETTING, "group"]
@@ -75,9 +81,10 @@ def _scores(folds: Folds, users: DataFrame, subsets: Sequence[Sequence[str]], wi
 
         watched = workspace.store(folds.test_pairs().join(tested, ["fold_start", "user_id"]))
         hits = salted_join(watched, listed, ["fold_start", "profile", "item_id"], "inner")
-        by_user = hits.groupBy(*_SETTING, "fold_start", "user_id", "n_relevant").agg(F.collect_list("rank").alias("hits"))
-        share = F.coalesce(*(F.when(F.col("fold_start") == start, 1 / count / len(n_users)) for start, count in n_users.items()))
-        score = F.sum(share * precision_sum(F.col("hits")) / F.col("n_relevant"))
+        ranks = F.collect_list("rank").alias("hits")
+        by_user = hits.groupBy(*_SETTING, "fold_start", "user_id", "n_relevant").agg(ranks)
+        share = F.coalesce(*(F.when(F.col("fold_start") == start, 1 / count) for start, count in n_users.items()))
+        score = F.sum(share * precision_sum(F.col("hits")) / F.col("n_relevant")) / len(n_users)
         return materialize(by_user.groupBy(*_SETTING).agg(score.alias("score")))
 
 
@@ -90,7 +97,7 @@ def search_groups(
     run_log: str,
     n: int = 10,
 ) -> DataFrame:
-    """Judge popularity within the groups of each subset of ``attributes``, reaching back each number of ``windows`` days.
+    """Judge popularity within the groups of each subset of ``attributes``, over each of the ``windows`` in days.
 
     Returns ``attributes`` (joined by commas), ``days`` and ``map<n>``, which is measured as by ``validate`` and is null
     if no fold has a test user. The best setting is appended to the run log.

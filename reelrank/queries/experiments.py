@@ -122,7 +122,12 @@ def tune_factor_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_two_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Five random settings of the two-stage model's parts and fallback, with each test user's list and score."""
-    space = {"days": range(2, 15), "n_factors": range(10, 51), "n_rounds": range(10, 31), "sample_share": Interval(0.3, 0.5)}
+    space = {
+        "days": range(2, 15),
+        "n_factors": range(10, 51),
+        "n_rounds": range(10, 31),
+        "sample_share": Interval(0.3, 0.5),
+    }
     aliases = {
         "days": ["models.0.days", "fallback.days"],
         "n_factors": ["models.1.factors"],
@@ -130,10 +135,12 @@ def tune_two_stage(spark: SparkSession, folder: str) -> DataFrame:
         "sample_share": ["sample"],
     }
     found = search(spark, folder, Experiment(TWO_STAGE), space, 5, scratch_folder(spark), aliases=aliases)
-    return union_all(
-        _user_scores(found.evaluation(index)).select(*found.labels(index), F.lit(index == found.best).alias("is_best"), "*")
-        for index in range(len(found.trials))
-    )
+
+    def users_of(index: int) -> DataFrame:
+        is_best = F.lit(index == found.best).alias("is_best")
+        return _user_scores(found.evaluation(index)).select(*found.labels(index), is_best, "*")
+
+    return union_all(map(users_of, range(len(found.trials))))
 
 
 def search_socdem_groups(spark: SparkSession, folder: str) -> DataFrame:

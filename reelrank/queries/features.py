@@ -19,7 +19,7 @@ from reelrank.operators.sequences import ordered_sequences
 from reelrank.plans.embeddings import store_embeddings
 from reelrank.queries.presets import CANDIDATE_DEPTH, DELIVERING_MODELS, RANKER_CATEGORIES
 from reelrank.sources.scratch import materialize, scratch_folder
-from reelrank.sources.tables import read_table, read_tables
+from reelrank.sources.tables import read_table, read_tables, store_table
 
 
 def user_histories(spark: SparkSession, folder: str) -> DataFrame:

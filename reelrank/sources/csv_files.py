@@ -20,7 +20,8 @@ def _typed(text: Column, field: StructField) -> Column:
         return text
     exact = F.regexp_replace(text, r"\.0+\z", "") if isinstance(field.dataType, IntegralType) else text
     complaint = F.concat(F.lit(f"{field.name} must be of type {field.dataType.simpleString()}, not "), text)
-    return F.coalesce(text.try_cast(field.dataType), exact.try_cast(field.dataType), F.when(text != "", F.raise_error(complaint)))
+    refusal = F.when(text != "", F.raise_error(complaint))
+    return F.coalesce(text.try_cast(field.dataType), exact.try_cast(field.dataType), refusal)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -50,21 +50,24 @@ def factors(ids):
     return ids.selectExpr(ids.columns[0], "0F AS bias", "array(1F) AS factors")
 
 
-CASES = {
-    "content types": ("item_id", lambda data, folder: exploration.approx_duration_quantiles(data.users.sparkSession, folder)),
-    "negatives": ("item_id", lambda data, _: sample_unwatched(data.interactions, data.items, 1)),
-    "barred items": ("item_id", lambda data, _: top_items(factors(data.users), factors(data.items), 1, data.interactions)),
-    "hits": ("item_id", lambda data, _: with_average_precision(Popular().fit(data).lists(data.users, 3), data.interactions)),
-    "audiences": ("item_id", lambda data, _: LastDay().cut(data.interactions).train_audience(data.items)[0]),
-    "unseen": ("item_id", lambda data, _: Popular(exclude_seen=True).fit(data).recommend(data.users, 1)),
-    "segments": ("segment", lambda data, _: SegmentPopular().fit(data).lists(data.users, 1)),
-    "unseen segments": ("segment", lambda data, _: SegmentPopular(exclude_seen=True).fit(data).recommend(data.users, 1)),
+BY_ITEM = {
+    "content types": lambda data, folder: exploration.approx_duration_quantiles(data.users.sparkSession, folder),
+    "negatives": lambda data, _: sample_unwatched(data.interactions, data.items, 1),
+    "barred items": lambda data, _: top_items(factors(data.users), factors(data.items), 1, data.interactions),
+    "hits": lambda data, _: with_average_precision(Popular().fit(data).lists(data.users, 3), data.interactions),
+    "audiences": lambda data, _: LastDay().cut(data.interactions).train_audience(data.items)[0],
+    "unseen": lambda data, _: Popular(exclude_seen=True).fit(data).recommend(data.users, 1),
+}
+BY_SEGMENT = {
+    "segments": lambda data, _: SegmentPopular().fit(data).lists(data.users, 1),
+    "unseen segments": lambda data, _: SegmentPopular(exclude_seen=True).fit(data).recommend(data.users, 1),
 }
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", BY_ITEM | BY_SEGMENT)
 def test_the_join_on_the_hot_key_is_split(skewed, monkeypatch, capsys, name):
-    (session, folder), (key, build), store = skewed, CASES[name], Workspace.store
+    (session, folder), build, store = skewed, (BY_ITEM | BY_SEGMENT)[name], Workspace.store
+    key = "item_id" if name in BY_ITEM else "segment"
 
     def explain_as_run(rows):
         rows.collect()

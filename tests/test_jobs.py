@@ -187,7 +187,7 @@ def test_the_command_line_prepares_trains_and_searches(spark, raw, tmp_path, cap
 
 
 def test_the_command_line_takes_other_key_names_and_text_ids(spark, tmp_path, capsys):
-    lines = [f"{pct},{seconds},2021-12-{date:02},i{item},u{user}\n" for user, item, date, seconds, pct in DECEMBER_WATCHES]
+    lines = ["{4},{3},2021-12-{2:02},i{1},u{0}\n".format(*row) for row in DECEMBER_WATCHES]
     (tmp_path / "interactions.csv").write_text("watched_pct,total_dur,dd,iid,uid\n" + "".join(lines))
     (tmp_path / "asked.csv").write_text("iid,uid\n,u9\n")
     keys = ["--user-column", "uid", "--item-column", "iid", "--date-column", "dd", "--text-ids"]

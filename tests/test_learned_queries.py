@@ -12,6 +12,7 @@ from reelrank.queries import experiments, exploration, features, loading, recomm
 from reelrank.queries.experiments_sql import popular_holdout_map
 from reelrank.queries.exploration_sql import TARGET_USER_TIERS
 from reelrank.queries.features_sql import ACTION_DOCUMENTS
+from reelrank.queries.presets import WIDE_FACTORS
 from reelrank.queries.shared_sql import ANY_DURATION, SUBSTANTIAL, neighbours, ranking
 from reelrank.sources.tables import Dataset
 from tests.checker import Checker
@@ -19,6 +20,7 @@ from tests.compare import connect
 
 CLOSED = "coalesce(watched_pct, 0) <= 5 OR watched_pct >= 95"
 PARTLY = "watched_pct BETWEEN 10 AND 90"
+WARM_USERS = "SELECT user_id FROM train INTERSECT SELECT user_id FROM test"
 
 
 def checks(query):
@@ -32,6 +34,12 @@ def check(outcome, folder, tables):
         yield Checker(connection, outcome.result(), has_signal=tables == "sample")
 
 
+def refit(spark, check, recommender, n):
+    """Fit on the train rows as DuckDB cuts them, and give it the warm users' suggestions as ``refitted``."""
+    train, users = (spark.createDataFrame(check.db.execute(sql).to_arrow_table()) for sql in ("FROM train", WARM_USERS))
+    check.db.register("refitted", recommender.fit(Dataset(train)).recommend(users, n).toArrow())
+
+
 @checks(loading.preprocess_unused_items)
 def test_unused_items_are_unwatched_and_evenly_drawn(check):
     check.define(
@@ -236,22 +244,19 @@ def test_searched_popularity_settings_are_scored_exactly(check):
 
 
 @checks(experiments.tune_factor_model)
-def test_factor_search_marks_its_best_trial(spark, folder, check):
+def test_factor_search_marks_its_best_trial(spark, check):
     assert check.count("SELECT DISTINCT factors, pct_low, pct_high FROM result") == check.count("FROM result") > 1
     check.assert_same("SELECT map10 FROM result WHERE is_best", "SELECT max(map10) FROM result")
 
     ((*settings, score),) = check.rows("SELECT factors, pct_low, pct_high, map10 FROM result WHERE is_best")
-    train = spark.createDataFrame(check.db.execute("FROM train").to_arrow_table())
-    warm = "SELECT user_id FROM train INTERSECT SELECT user_id FROM test"
-    users = spark.createDataFrame(check.db.execute(warm).to_arrow_table())
-    check.db.register("refitted", Factors(*settings).fit(Dataset(train)).recommend(users, 10).toArrow())
     if check.has_signal:
-        assert score == pytest.approx(check.mean_precision("FROM refitted", warm, "test"), abs=1e-6)
+        refit(spark, check, Factors(*settings), 10)
+        assert score == pytest.approx(check.mean_precision("FROM refitted", WARM_USERS, "test"), abs=1e-6)
 
 
 @pytest.mark.parametrize(("query", "tables"), [(experiments.tune_two_stage, "sample")])
 def test_two_stage_search(check):
-    trials = check.rows("SELECT DISTINCT trial, days, n_factors, n_rounds, sample_share, is_best FROM result ORDER BY 1")
+    trials = sorted(check.rows("SELECT DISTINCT trial, days, n_factors, n_rounds, sample_share, is_best FROM result"))
     assert [trial[0] for trial in trials] == [1, 2, 3, 4, 5] and len({trial[1:5] for trial in trials}) == 5
     best = check.value("SELECT trial FROM result WHERE warm GROUP BY trial ORDER BY avg(ap) DESC, trial")
     check.define(train="FROM train WHERE watched_pct >= 10", all_results="FROM result", all_listed="FROM listed")
@@ -340,12 +345,17 @@ def test_two_stage_holdout(check):
 
 
 @checks(experiments.factor_candidate_coverage)
-def test_factor_candidates_cover_far_more_than_chance(check):
+def test_factor_candidates_cover_far_more_than_chance(spark, check):
     ((n_users, mean, quartile),) = check.rows("FROM result")
-    assert n_users == check.count("SELECT user_id FROM train INTERSECT SELECT user_id FROM test")
+    assert n_users == check.count(WARM_USERS)
     if check.has_signal:
         assert mean > 4 * 100 / check.count("SELECT DISTINCT item_id FROM train")
-        assert 100 / check.count("SELECT DISTINCT item_id FROM train") < quartile < mean
+        refit(spark, check, WIDE_FACTORS, 100)
+        shares = """SELECT count(rank) / count(*) AS share
+                    FROM (SELECT DISTINCT user_id, item_id FROM test SEMI JOIN train USING (user_id))
+                    LEFT JOIN refitted USING (user_id, item_id) GROUP BY user_id"""
+        (expected,) = check.rows(f"SELECT avg(share), quantile_cont(share, 0.25) FROM ({shares})")
+        assert (mean, quartile) == pytest.approx(expected, abs=1e-3)
 
 
 @checks(experiments.side_feature_rerank_holdout)

@@ -22,7 +22,8 @@ def weights():
 def fitted(spark, weights, **settings):
     """The scores of all cells, the columns' biases and the number of passes."""
     cells = [(f"r{row:02}", 2**40 + column, weight) for (row, column), weight in np.ndenumerate(weights)]
-    result = factorization.factorize(literal_table(spark, cells, "row string, column bigint, weight double"), 3, **settings)
+    table_of_cells = literal_table(spark, cells, "row string, column bigint, weight double")
+    result = factorization.factorize(table_of_cells, 3, **settings)
     rows = np.array([factors for _, factors in rows_of(result.rows)])
     _, bias, columns = map(np.array, zip(*rows_of(result.columns), strict=True))
     return rows @ columns.T, bias, result.passes

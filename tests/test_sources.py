@@ -37,7 +37,8 @@ def test_csv_from_other_tools_is_read_by_its_header(spark, tmp_path):
 def test_line_breaks_inside_csv_values_are_kept(spark, tmp_path, ending):
     lines = ["user_id,item_id", '1,"a\r\nb\nc"', "2,plain", "3,", '4,""', ""]
     (tmp_path / "target_users.csv").write_bytes(ending.join(lines).encode())
-    assert rows_of(read_table(spark, str(tmp_path), "target_users")) == [(1, "a\r\nb\nc"), (2, "plain"), (3, None), (4, "")]
+    found = rows_of(read_table(spark, str(tmp_path), "target_users"))
+    assert found == [(1, "a\r\nb\nc"), (2, "plain"), (3, None), (4, "")]
 
 
 def test_one_large_users_file_is_read_by_several_tasks(spark, tmp_path):
