@@ -39,7 +39,13 @@ _CONTEXT_CHARS = 64
 _SETTLED = 0.01
 
 _MENTION = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string(), "patterns": pa.list_(pa.string())}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "value": pa.string(),
+        "patterns": pa.list_(pa.string()),
+    }
 )
 _MENTIONS = "array<struct<kind string, start bigint, end bigint, value string, patterns array<string>>>"
 
@@ -79,8 +85,8 @@ def _mentions(text: str) -> list[tuple]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts = pc.if_else(pc.match_substring_regex(batch["text"], _WORTH_READING), batch["text"], None)
-        found = [_mentions(text) if text else [] for text in texts.to_pylist()]
+        wanted = pc.match_substring_regex(batch["text"], _WORTH_READING).to_pylist()
+        found = [_mentions(text.as_py()) if read else [] for text, read in zip(batch["text"], wanted, strict=True)]
         yield pa.record_batch({"doc_id": batch["doc_id"], "mentions": pa.array(found, pa.list_(_MENTION))})
 
 

@@ -89,3 +89,11 @@ def test_spans_count_code_points_and_come_by_kind(spark):
         ("secret", "hunter2222", False),
         ("secret", "abc123def", False),
     ]
+
+
+def test_texts_late_in_a_large_batch_keep_their_own_spans(spark):
+    rows = [(n, f"{'é ' * (20_000 + n)}user{n}@example.com") for n in range(60)]
+    found = find_personal_data(documents(spark, rows, partitions=1)).collect()
+    assert {row.doc_id: [span[1:3] for span in row.spans] for row in found} == {
+        doc_id: plain_spans("email", text) for doc_id, text in rows
+    }
