@@ -3,7 +3,7 @@
 1. Shingles are counted over the corpus and each set is ordered rarest first (``shingles``). Equal sets are folded.
 2. Similar sets share a token of their prefixes, so only prefixes are indexed. Each inverted list is handed to its
    leader, and a set travels once per leader instead of once per token or candidate.
-3. In a large group, the sets within half the allowed distance of the leader all link with each other. Their answers
+3. In a large group, the sets within half the allowed distance of its centre all link with each other. Their answers
    follow from that one comparison, so a huge family of close copies costs no more than its size.
 4. The rest is joined in tiles of bounded size, by block skipping and derived answers (``set_index``).
 5. Tiles return link counts and spanning forests, never pairs, and the forests are merged (``components``).
@@ -68,17 +68,36 @@ def _weight(part_tokens: int) -> Column:
     return (F.sum(F.least(F.col("size") + _SET_WEIGHT, F.lit(part_tokens))) / part_tokens).alias("weight")
 
 
-def _cliques(sets: DataFrame, members: DataFrame, large: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node``, ``copies`` and ``clique``: the leader of a set's largest group, if it is that close to it."""
-    largest = F.max(F.struct("weight", "leader"))["leader"].alias("clique")
+def _cliques(
+    sets: DataFrame, members: DataFrame, threshold: Fraction, part_tokens: int, workspace: Workspace
+) -> DataFrame:
+    """The sets close to the centre of a large group: ``node``, ``clique``, and within that ``reached`` and ``n_links``.
+
+    A set belongs to its largest group here. The leader and two members picked by hash are tried as the centre, and
+    the one that has most sets within half the allowed distance is taken.
+    """
+    tried = F.array_distinct(F.array("leader", *(F.min_by("node", F.xxhash64("node", F.lit(n))) for n in (1, 2))))
+    groups = members.groupBy("leader").agg(_weight(part_tokens), tried.alias("tried"))
+    large = workspace.store(groups.where(F.col("weight") > 1))
+    largest = F.max(F.struct("weight", "leader"))["leader"].alias("leader")
     homes = salted_join(members, large, ["leader"], "inner").groupBy("node").agg(largest)
-    leaders = sets.join(large.select(F.col("leader").alias("node")), "node")
-    centres = leaders.select(F.col("node").alias("clique"), F.struct("size", "shared").alias("centre"))
-    compared = salted_join(sets.join(homes, "node"), centres, ["clique"], "inner", ["node"])
-    shared = F.size(F.array_intersect("shared", "centre.shared")).cast("bigint")
-    halfway, both = (1 + threshold) / 2, F.col("size") + F.col("centre.size")
+    centres = large.select("leader", F.explode("tried").alias("node")).join(sets, "node")
+    centres = centres.select("leader", F.col("node").alias("centre"), F.struct("size", "shared").alias("its"))
+
+    shared = F.size(F.array_intersect("shared", "its.shared")).cast("bigint")
+    halfway, both = (1 + threshold) / 2, F.col("size") + F.col("its.size")
     is_close = shared * (halfway.numerator + halfway.denominator) >= both * halfway.numerator
-    return compared.where((F.col("node") == F.col("clique")) | is_close).select("node", "copies", "clique")
+    compared = salted_join(sets.join(homes, "node"), centres, ["leader"], "inner", ["node"])
+    close = compared.where(is_close | (F.col("node") == F.col("centre"))).select("node", "copies", "leader", "centre")
+    close = workspace.store(close)
+
+    tally = F.struct(F.count("*"), "centre", F.min("node").alias("reached"), F.sum("copies").alias("total"))
+    tallies = close.groupBy("leader", "centre").agg(tally.alias("tally"))
+    best = tallies.groupBy("leader").agg(F.max("tally").alias("best"))
+    chosen = best.select("leader", "best.centre", "best.reached", "best.total")
+    return salted_join(close, chosen, ["leader", "centre"], "inner").select(
+        "node", F.col("leader").alias("clique"), "reached", (F.col("total") - F.col("copies")).alias("n_links")
+    )
 
 
 def _tiles(sets: DataFrame, members: DataFrame, part_tokens: int) -> DataFrame:
@@ -151,13 +170,11 @@ def _links(sets: DataFrame, threshold: float, part_tokens: int, workspace: Works
         return _join_tile(leader, low == high, tile, exact)
 
     members = workspace.store(_memberships(workspace.store(_postings(sets, threshold))))
-    large = workspace.store(members.groupBy("leader").agg(_weight(part_tokens)).where(F.col("weight") > 1))
-    cliques = workspace.store(_cliques(sets, members, large, exact))
-    members = workspace.store(members.join(cliques.drop("copies"), "node", "left"))
+    cliques = workspace.store(_cliques(sets, members, exact, part_tokens, workspace))
+    members = workspace.store(members.join(cliques.select("node", "clique"), "node", "left"))
     tiles = _tiles(sets, members, part_tokens).groupBy("leader", "low", "high")
-    totals = cliques.groupBy("clique").agg(F.min("node").alias("reached"), F.sum("copies").alias("total"))
-    within = salted_join(cliques, totals, ["clique"]).select("node", "reached", F.col("total") - F.col("copies"))
-    return workspace.store(tiles.applyInArrow(join_tile, "node bigint, reached bigint, n_links bigint").union(within))
+    found = tiles.applyInArrow(join_tile, "node bigint, reached bigint, n_links bigint")
+    return workspace.store(found.unionByName(cliques.drop("clique")))
 
 
 def link_documents(
@@ -167,7 +184,7 @@ def link_documents(
 
     Words lie between ASCII blanks, A-Z count as a-z, and shingles are compared by 56 bits of hash. A text with fewer
     words is one shingle. A null or blank text has none and links with nothing. No link is lost to skew: a large group
-    only makes more tiles, each of about twice ``part_tokens`` tokens, or of a few sets if they are longer than that.
+    only makes more tiles, each of up to twice ``part_tokens`` tokens, or of a few sets if they are longer than that.
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by links,
     null only if all are null), ``n_links`` (the other rows that it links with), ``kept`` (whether it is its

@@ -57,7 +57,7 @@ def test_links_and_components_match_all_pairs(spark, width, threshold, part_toke
 
 def test_a_huge_family_of_close_copies_is_answered_without_comparing_its_members(spark, monkeypatch):
     template, tiled, deal = prose(1, 100), [], jaccard_join._tiles
-    rows = [*((n, f"{template} page{n}") for n in range(3000)), (3000, f"{template} {prose(2, 8)}")]
+    rows = [*((n, f"{template} page{n}") for n in range(3000)), (3000, " ".join(words_of(template)[:-7]))]
     rows += [(n, prose(n, 10)) for n in range(4000, 10_000)]
 
     def deal_and_count(*arguments):
