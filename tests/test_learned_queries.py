@@ -36,7 +36,7 @@ def check(outcome, folder, tables):
 
 def refit(spark, check, recommender, n):
     """Fit on the train rows as DuckDB cuts them, and give it the warm users' suggestions as ``refitted``."""
-    train, users = (spark.createDataFrame(check.db.execute(sql).to_arrow_table()) for sql in ("FROM train", WARM_USERS))
+    train, users = (spark.createDataFrame(check.db.sql(sql).to_arrow_table()) for sql in ("FROM train", WARM_USERS))
     check.db.register("refitted", recommender.fit(Dataset(train)).recommend(users, n).toArrow())
 
 
