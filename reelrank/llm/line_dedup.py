@@ -79,7 +79,9 @@ def remove_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFra
     """
     if width < 1:
         raise ValueError("a window needs at least one line")
-    rows = docs.select(document_key().alias("key"), "text").join(repeated_spans(docs, width), "key", "left")
+    # The spans grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    spans = repeated_spans(docs, width).hint("shuffle_hash")
+    rows = docs.select(document_key().alias("key"), "text").join(spans, "key", "left")
     removed = F.coalesce("removed", F.array())
     remaining = F.array_join(let(F.split("text", "\n"), lambda lines: _outside(lines, F.col("removed"))), "\n")
     return rows.select(
