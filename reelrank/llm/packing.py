@@ -65,14 +65,15 @@ class Packer:
     def _cuts(self, tokens: Tokens, bounds: np.ndarray) -> np.ndarray:
         """Where sequences start and end among ids that have their separators, and so documents at ``bounds``."""
         sentences = tokens.sentence_ends + tokens.offsets.searchsorted(tokens.sentence_ends, "right") - 1
-        natural = np.union1d(bounds, sentences)
+        penalties = np.full(bounds[-1] + 1, -1, np.int32)
+        penalties[sentences] = self.sentence_penalty
+        penalties[bounds] = 0
+        natural = np.flatnonzero(penalties >= 0)
         gaps, stride = np.diff(natural), max(self.length // 128, 1)
         counts = np.where(gaps > self.length // 8, (gaps - 1) // stride, 0)
-        places = np.sort(np.concatenate([natural, np.repeat(natural[:-1], counts) + stride * ranges(1, counts)]))
-        penalties = np.full(len(places), self.inside_penalty)
-        penalties[places.searchsorted(sentences)] = self.sentence_penalty
-        penalties[places.searchsorted(bounds)] = 0
-        return np.array(cheapest_cuts(places.tolist(), penalties.tolist(), self.length))
+        penalties[np.repeat(natural[:-1], counts) + stride * ranges(1, counts)] = self.inside_penalty
+        places = np.flatnonzero(penalties >= 0)
+        return np.array(cheapest_cuts(places.tolist(), penalties[places].tolist(), self.length))
 
     def _pack_run(self, run: pa.Table, encoder: Encoder) -> pa.Table:
         run = run.flatten().sort_by("place")

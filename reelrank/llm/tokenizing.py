@@ -1,13 +1,16 @@
 """Byte-level BPE for batches of text, asking the tokenizer only once for each distinct word.
 
-Such a tokenizer never merges across a blank that follows a visible character, nor across a lone line feed. Texts are
-cut at those places, and the ids of the pieces, put end to end, are exactly those of the whole text.
+Such a tokenizer never merges across a blank that follows a visible character, across a lone line feed, or from a
+letter to a comma or full stop. Texts are cut there, and the pieces' ids, end to end, are those of the whole text.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import string
+from array import array
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -17,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelrank.llm.buffers import byte_class, cut_bytes, joined, offsets_of
+from reelrank.llm.buffers import byte_class, cut_bytes, joined
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_PIECES = 400_000
@@ -26,7 +29,14 @@ _LONGEST_REMEMBERED = 24
 _VISIBLE = byte_class(range(0x21, 0x7F))
 # Two-byte characters from U+00C0 on, none of which is white space.
 _LETTER_LEADS = byte_class(range(0xC3, 0xE0))
+_LETTERS = byte_class(string.ascii_letters.encode())
 _SENTENCE_ENDS = byte_class(b".!?\n")
+# Latin and Cyrillic words, which the tokenizer wouldn't split any further before it merges their bytes.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
+# The character by which the vocabulary spells each byte: printable ones as in Latin-1, the others from U+0100 on.
+_PRINTABLE = byte_class([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+_SPELLING = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 
 def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -35,7 +45,11 @@ def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    if not plain or any(parts[step] for step in ("normalizer", "truncation", "padding")):
+    bracketed = all(
+        re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
+        for token in parts["added_tokens"]
+    )
+    if not (plain and bracketed) or any(parts[step] for step in ("normalizer", "truncation", "padding")):
         raise ValueError(f"{name} is not a plain byte-level BPE tokenizer")
     return definition
 
@@ -55,8 +69,9 @@ def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     blanks = blanks[_VISIBLE[padded[blanks - 1]] | _LETTER_LEADS[padded[blanks - 2]]]
     line_starts = blanks[data[blanks] == ord("\n")] + 1
     line_starts = line_starts[(_VISIBLE | _LETTER_LEADS)[padded[line_starts]]]
+    signs = np.flatnonzero((data == ord(",")) | (data == ord(".")))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[blanks] = is_bound[line_starts] = is_bound[offsets] = True
+    is_bound[np.concatenate([offsets, blanks, line_starts, signs[_LETTERS[padded[signs - 1]]]])] = True
     return np.flatnonzero(is_bound)
 
 
@@ -66,26 +81,29 @@ class Encoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
-        # The vocabulary spells each byte as one character; added tokens are plain text.
-        sizes = {index: len(token) for token, index in self._tokenizer.get_vocab(with_added_tokens=False).items()}
-        sizes |= {index: len(token.content.encode()) for index, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self._token_bytes[list(sizes)] = list(sizes.values())
-
-    def _tokenize(self, pieces: list[str]) -> list[bytes]:
-        (encoding,) = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        _, offsets = joined(pa.array(pieces, pa.string()))
-        bounds, packed = offsets_of(self._token_bytes[ids]).searchsorted(offsets) * ID_TYPE.itemsize, ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
-
-    def _look_up(self, pieces: list[str]) -> pa.Array:
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._tokenize([pieces[index] for index in missing]), strict=True):
-            found[index] = ids
-            if len(self._known) < REMEMBERED_PIECES and len(pieces[index]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[index]] = ids
+
+    def _encode_words(self, words: pa.Array) -> list[bytes]:
+        """Plain words go straight to the tokenizer's model, which takes half the time."""
+        data, offsets = joined(words)
+        spelled, merge = _SPELLING.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        found = (merge(spelled[start:end]) for start, end in pairwise(offsets.tolist()))
+        return [array(ID_TYPE.char, [token.id for token in tokens]).tobytes() for tokens in found]
+
+    def _encode_others(self, pieces: pa.Array) -> list[bytes]:
+        found = (self._tokenizer.encode(piece, add_special_tokens=False) for piece in pieces.to_pylist())
+        return [array(ID_TYPE.char, encoding.ids).tobytes() for encoding in found]
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces."""
+        texts = pieces.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, texts), object, len(texts))
+        missing = np.flatnonzero(~found.astype(bool))
+        plain = pc.match_substring_regex(pieces.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for places, encode in ((missing[plain], self._encode_words), (missing[~plain], self._encode_others)):
+            found[places] = np.array(encode(pieces.take(places)), object)
+        short = missing[pc.binary_length(pieces).to_numpy()[missing] <= _LONGEST_REMEMBERED]
+        remembered = short[: REMEMBERED_PIECES - len(self._known)]
+        self._known.update(zip(texts[remembered], found[remembered], strict=True))
         return pa.array(found, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Tokens:
@@ -93,8 +111,7 @@ class Encoder:
         data, offsets = joined(texts)
         bounds = _piece_bounds(data, offsets)
         pieces = pc.dictionary_encode(cut_bytes(data, bounds))
-        distinct = pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        packed, places = joined(self._look_up(distinct).take(pieces.indices))
+        packed, places = joined(self._look_up(pieces.dictionary.cast(pa.string())).take(pieces.indices))
         places //= ID_TYPE.itemsize
         ends_sentence = _SENTENCE_ENDS[data[bounds[1:] - 1]]
         return Tokens(packed.view(ID_TYPE), places[bounds.searchsorted(offsets)], places[1:][ends_sentence])
