@@ -47,7 +47,7 @@ def marginals(weights: Weights, features: np.ndarray, opens: np.ndarray) -> np.n
 
 
 def fit_crf(
-    features: np.ndarray, labels: np.ndarray, opens: np.ndarray, steps: int = 200, decay: float = 1e-4
+    features: np.ndarray, labels: np.ndarray, opens: np.ndarray, steps: int = 400, decay: float = 1e-4
 ) -> Weights:
     """Maximize the chains' conditional likelihood with an L2 penalty; the gradient is expected less observed counts."""
     weights = {"features": np.zeros(features.shape[1]), "intercept": np.zeros(1), "transitions": np.zeros((2, 2))}
@@ -56,7 +56,7 @@ def fit_crf(
     centre, scale = features.mean(axis=0), features.std(axis=0) + 0.01
     scaled = (features - centre) / scale
     observed = np.bincount((2 * labels[:-1] + labels[1:])[~opens[1:]], minlength=4).reshape(2, 2)
-    optimizer = Adam(weights, 0.05)
+    optimizer = Adam(weights, 0.1)
     for _ in range(steps):
         logits = scaled @ weights["features"] + weights["intercept"]
         probabilities, expected = forward_backward(logits, weights["transitions"], opens)
