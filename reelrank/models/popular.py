@@ -83,7 +83,7 @@ class SegmentModel(Model):
         """As for ``PopularModel``. A segment that can't fill a list of ``n`` gives way to the overall ranking."""
         if self.overall is None:
             return self._segments(users), self.scores
-        sized = self._segments(users).join(self.scores.groupBy("segment").count(), "segment", "left")
+        sized = self._segments(users).join(materialize(self.scores.groupBy("segment").count()), "segment", "left")
         taken = F.when(F.col("count") >= n, F.col("segment")).otherwise(_everyone())
         overall = self.overall.scores.withColumn("segment", _everyone())
         return sized.select("user_id", taken.alias("segment")), self.scores.unionByName(overall)

@@ -14,6 +14,7 @@ from reelrank.sources.csv_files import read_csv
 from reelrank.sources.files import exists, literal_path
 from reelrank.sources.parts import PartFolder
 from reelrank.sources.schemas import ALIASES, SCHEMAS, Keys
+from reelrank.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,21 +26,27 @@ def read_file(spark: SparkSession, path: str, name: str, keys: Keys = Keys()) ->
     return rows.toDF(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def find_table(spark: SparkSession, folder: str, name: str, keys: Keys = Keys()) -> DataFrame | None:
-    """The table ``name`` of a folder, if any: ``name.parquet``, ``name.csv`` or a stored ``name/``."""
+def find_table(
+    spark: SparkSession, folder: str, name: str, keys: Keys = Keys(), parse_once: bool = False
+) -> DataFrame | None:
+    """The table ``name`` of a folder, if any: ``name.parquet``, ``name.csv`` or a stored ``name/``.
+
+    With ``parse_once``, CSV is turned into Parquet first, for callers that will scan the table many times.
+    """
     stored = PartFolder(spark, f"{folder}/{name}")
     if stored.numbers():
         return stored.latest()
     for stem in (name, *ALIASES.get(name, ())):
         for path in (f"{folder}/{stem}.parquet", f"{folder}/{stem}.csv"):
             if exists(spark, path):
-                return read_file(spark, literal_path(path), name, keys)
+                rows = read_file(spark, literal_path(path), name, keys)
+                return materialize(rows) if parse_once and path.endswith(".csv") else rows
     return None
 
 
-def read_table(spark: SparkSession, folder: str, name: str, keys: Keys = Keys()) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, keys: Keys = Keys(), parse_once: bool = False) -> DataFrame:
     """Like ``find_table``, for a table that must be there."""
-    table = find_table(spark, folder, name, keys)
+    table = find_table(spark, folder, name, keys, parse_once)
     if table is None:
         raise FileNotFoundError(f"no table {name!r} in {folder}")
     return table
@@ -78,8 +85,9 @@ class Dataset:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, keys: Keys = Keys()) -> Dataset:
         """The tables of a raw or preprocessed folder. Only the watch log has to be there."""
-        optional = {name: find_table(spark, folder, name, keys) for name in ("users", "items", "unused")}
-        return cls(read_table(spark, folder, "interactions", keys), **optional)
+        log = read_table(spark, folder, "interactions", keys, parse_once=True)
+        optional = ("users", "items", "unused")
+        return cls(log, **{name: find_table(spark, folder, name, keys, parse_once=True) for name in optional})
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables that are present, by name."""

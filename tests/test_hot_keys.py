@@ -76,4 +76,6 @@ def test_the_join_on_the_hot_key_is_split(skewed, monkeypatch, capsys, name):
 
     monkeypatch.setattr(Workspace, "store", lambda workspace, rows: store(workspace, explain_as_run(rows)))
     explain_as_run(build(Dataset.load(session, folder), folder))
-    assert re.search(rf"Join\(skew=true\) \[[^\]]*{key}#", capsys.readouterr().out)
+    plans = "".join(re.findall(r"== Final Plan ==(.*?)== Initial Plan ==", capsys.readouterr().out, re.DOTALL))
+    assert re.search(rf"Join\(skew=true\) \[[^\]]*{key}#", plans)
+    assert not re.search(r"Join \[segment#\d+\]", plans)
