@@ -33,6 +33,8 @@ PART_TOKENS = 400_000
 
 # What a set weighs in a tile besides its tokens, which bounds the number of small sets in one.
 _SET_WEIGHT = 400
+# Parts shrink to this share of their bound at most, since each set is copied once for every part of its group.
+_SMALLEST_PART = 1 / 8
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -68,6 +70,13 @@ def _weight(part_tokens: int) -> Column:
     return (F.sum(F.least(F.col("size") + _SET_WEIGHT, F.lit(part_tokens))) / part_tokens).alias("weight")
 
 
+def _fair_part(members: DataFrame, part_tokens: int) -> int:
+    """A part size that is no more than a task's share of all groups, so that more tasks shorten a large group."""
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (members.agg(_weight(part_tokens)).first()[0] or 0) / n_tasks
+    return math.ceil(part_tokens * min(max(share, _SMALLEST_PART), 1))
+
+
 def _cliques(
     sets: DataFrame, members: DataFrame, threshold: Fraction, part_tokens: int, workspace: Workspace
 ) -> DataFrame:
@@ -170,6 +179,7 @@ def _links(sets: DataFrame, threshold: float, part_tokens: int, workspace: Works
         return _join_tile(leader, low == high, tile, exact)
 
     members = workspace.store(_memberships(workspace.store(_postings(sets, threshold))))
+    part_tokens = _fair_part(members, part_tokens)
     cliques = workspace.store(_cliques(sets, members, exact, part_tokens, workspace))
     members = workspace.store(members.join(cliques.select("node", "clique"), "node", "left"))
     tiles = _tiles(sets, members, part_tokens).groupBy("leader", "low", "high")
