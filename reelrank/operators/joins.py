@@ -18,7 +18,7 @@ _MOST_UNCONFIGURED_PARTITIONS = 20_000
 _PROBE_FRACTION = 0.02
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions if someone has sized it to the data.
 
     Otherwise as many as keep the cores busy and suit the largest table that ``rows`` is computed from.
@@ -35,7 +35,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Left to itself Spark sizes tasks by their input, and would give one task millions of narrow user rows
     that then grow a hundredfold.
     """
-    count = _shuffle_partitions(rows)
+    count = shuffle_partitions(rows)
     # Not quite that number, since Spark drops a repartition that changes nothing and then merges small tasks.
     return rows.repartition(count - 1 if count > 4 else 2 * count, *keys)
 
@@ -53,7 +53,7 @@ def salted_join(
     fingerprint = F.xxhash64(*keys)
     probe = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
     is_hot = fingerprint.isin(probe.freqItems(["key"], HOT_SHARE).first()[0])
-    salts = _shuffle_partitions(rows)
+    salts = shuffle_partitions(rows)
     # Neither ingredient depends on row order, so a retried task sends each row where it went before.
     salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_from or rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
