@@ -65,6 +65,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Of rows equal in id and text one stays, the first by their other columns.
     """
     others = F.to_json(F.struct("*").dropFields("text"))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), others.alias("others"))
+    # With the very type of a stored key, the join below needs no cast and reuses the aggregate's partitions.
+    rows = docs.select(document_key().cast(KEY_TYPE), F.struct("*"), others).toDF("key", "row", "others")
     distinct = rows.groupBy("key").agg(F.min_by("row", "others").alias("row"))
     return distinct.join(verdicts.where("kept").select("key").distinct(), "key", "left_semi").select("row.*")
