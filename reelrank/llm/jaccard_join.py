@@ -24,7 +24,7 @@ from reelrank.llm.components import component_roots
 from reelrank.llm.corpus import keep_documents
 from reelrank.llm.set_index import SLACK, SetIndex
 from reelrank.llm.shingles import ranked_sets
-from reelrank.operators.joins import salted_join
+from reelrank.operators.joins import salted_join, shuffle_partitions
 from reelrank.sources.scratch import Workspace, materialize
 
 SHINGLE_WORDS = 5
@@ -70,9 +70,8 @@ def _weight(part_tokens: int) -> Column:
     return (F.sum(F.least(F.col("size") + _SET_WEIGHT, F.lit(part_tokens))) / part_tokens).alias("weight")
 
 
-def _fair_part(members: DataFrame, part_tokens: int) -> int:
+def _fair_part(members: DataFrame, part_tokens: int, n_tasks: int) -> int:
     """A part size that is no more than a task's share of all groups, so that more tasks shorten a large group."""
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = (members.agg(_weight(part_tokens)).first()[0] or 0) / n_tasks
     return math.ceil(part_tokens * min(max(share, _SMALLEST_PART), 1))
 
@@ -175,14 +174,18 @@ def _links(sets: DataFrame, threshold: float, part_tokens: int, workspace: Works
     exact = Fraction(threshold).limit_denominator(10**6)
 
     def join_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        leader, low, high = (part.as_py() for part in key)
+        _, leader, low, high = (part.as_py() for part in key)
         return _join_tile(leader, low == high, tile, exact)
 
     members = workspace.store(_memberships(workspace.store(_postings(sets, threshold))))
-    part_tokens = _fair_part(members, part_tokens)
+    n_tasks = shuffle_partitions(sets)
+    part_tokens = _fair_part(members, part_tokens, n_tasks)
     cliques = workspace.store(_cliques(sets, members, exact, part_tokens, workspace))
     members = workspace.store(members.join(cliques.select("node", "clique"), "node", "left"))
-    tiles = _tiles(sets, members, part_tokens).groupBy("leader", "low", "high")
+    # A group's tiles go to consecutive tasks; by hash, several of them would pile up in one.
+    number = F.hash("leader") + F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
+    dealt = _tiles(sets, members, part_tokens).withColumn("task", F.pmod(number, F.lit(n_tasks)).cast("int"))
+    tiles = dealt.repartitionById(n_tasks, "task").groupBy("task", "leader", "low", "high")
     found = tiles.applyInArrow(join_tile, "node bigint, reached bigint, n_links bigint")
     return workspace.store(found.unionByName(cliques.drop("clique")))
 
