@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    # Recording each column's Python call site takes several more calls to the JVM than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Folds and trials repeat more generated classes than the default cache of 100 holds.
