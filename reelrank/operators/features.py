@@ -103,25 +103,52 @@ class OneHot:
 
 
 @dataclass(frozen=True)
-class FeatureEncoder:
+class Lookup:
+    """A table with one row per ``key``, and for each of its other columns the value of the keys that it lacks."""
+
+    table: DataFrame
+    key: str
+    blanks: Mapping[str, Column]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the values of their key, none of them null."""
+        filled = {name: F.coalesce(name, blank) for name, blank in self.blanks.items()}
+        return rows.join(self.table, self.key, "left").withColumns(filled)
+
+    def derive(self, columns: Mapping[str, Column]) -> Lookup:
+        """A stored lookup of nothing but ``columns``, which are computed from this one's."""
+        named = [column.alias(name) for name, column in columns.items()]
+        blank = self.table.sparkSession.range(0, 1, 1, 1).withColumns(dict(self.blanks)).select(*named).first()
+        blanks = {name: F.lit(blank[name]) for name in columns}
+        return Lookup(materialize(self.table.select(self.key, *named)), self.key, blanks)
+
+
+@dataclass(frozen=True)
+class FeatureEncoder(Lookup):
     """Columns of the profiles or the catalogue as a learner takes them: ``width`` numbers and a set of tokens.
 
-    A token is the 64-bit hash of a column's name with its label or one of its words, so every label and word counts
-    and no vocabulary is needed to encode a row. A missing value is taken as cleaning would fill it, and an id that
-    the table lacks is encoded like a row of nulls, as the ``blanks``.
+    A token is a hash of a column's name with its label or one of its words, so every label and word counts and no
+    vocabulary is needed to encode a row. Its last bit is the encoder's ``side``, which keeps a user's tokens apart
+    from an item's. A missing value is taken as cleaning would fill it, and an id that the table lacks is encoded like
+    a row of nulls.
     """
 
-    table: DataFrame
-    key: str
     width: int
     has_vectors: bool
-    blanks: Mapping[str, Column]
+    side: int
 
     @classmethod
     def fit(
-        cls, table: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str], text: Sequence[str]
+        cls,
+        table: DataFrame,
+        key: str,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        text: Sequence[str],
+        side: int = 0,
+        store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> FeatureEncoder:
-        """An encoder of those columns; ``numeric`` ones may be numbers or vectors."""
+        """An encoder of those columns; ``numeric`` ones may be numbers or vectors. Costly codes go to ``store``."""
         vectors = [name for name in numeric if dict(table.dtypes)[name].startswith("array")]
         widths = dict.fromkeys(numeric, 1) | {n: table.agg(F.max(F.array_size(n))).first()[0] or 0 for n in vectors}
 
@@ -135,7 +162,7 @@ class FeatureEncoder:
                 blank = BLANKS.get(name, "" if name in text else UNKNOWN)
                 filled = F.coalesce(column(name).cast("string"), F.lit(str(blank)))
                 found = words(filled) if name in text else F.array(filled)
-                return F.transform(found, lambda token: F.xxhash64(F.lit(name), token))
+                return F.transform(found, lambda token: F.shiftleft(F.xxhash64(F.lit(name), token), 1) + side)
 
             return {
                 f"{key}_numbers": F.concat(F.array().cast("array<float>"), *map(numbers, numeric)),
@@ -143,8 +170,8 @@ class FeatureEncoder:
             }
 
         encoded = table.select(key, *(value.alias(name) for name, value in encode(F.col).items()))
-        stored = materialize(encoded) if text or vectors else encoded
-        return cls(stored, key, sum(widths.values()), bool(vectors), encode(lambda _: F.lit(None)))
+        stored = store(encoded) if text or vectors else encoded
+        return cls(stored, key, encode(lambda _: F.lit(None)), sum(widths.values()), bool(vectors), side)
 
     @property
     def numbers(self) -> str:
@@ -156,7 +183,7 @@ class FeatureEncoder:
         """The name of the array of tokens."""
         return f"{self.key}_tokens"
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ``numbers`` and ``tokens`` of their key, neither of them null."""
-        filled = {name: F.coalesce(name, blank) for name, blank in self.blanks.items()}
-        return rows.join(self.table, self.key, "left").withColumns(filled)
+    @property
+    def each_number(self) -> list[str]:
+        """An SQL expression for each of the numbers."""
+        return [f"{self.numbers}[{index}]" for index in range(self.width)]

@@ -170,19 +170,45 @@ def test_a_rare_word_among_thousands_decides_the_ranking(spark):
     assert [item for _, item, probability in rows_of(scored) if probability > 0.5] == [0, 1, 2]
 
 
-def test_the_trees_as_an_expression_predict_what_mllib_does(spark):
+@pytest.mark.parametrize("depth", [2, 8], ids=["one mask", "trees wider than a mask"])
+def test_the_trees_as_masks_predict_what_mllib_does(spark, depth):
     chance = random.Random(0)
-    rows = [(chance.randrange(9) / 4, chance.random() < 0.5, chance.random()) for _ in range(300)]
-    cases = literal_table(spark, rows, "x double, flag boolean, noise double").selectExpr(
+    rows = [(chance.randrange(9) / 4, chance.random(), chance.random() < 0.5, chance.random()) for _ in range(900)]
+    cases = literal_table(spark, rows, "x double, z double, flag boolean, noise double").selectExpr(
         "*", "if(flag, array(-5L), array()) AS tokens", "int(noise * 3 < x + int(flag)) AS y", "1 + x AS weight"
     )
-    classifier = GBTClassifier(maxIter=3, maxDepth=2)
-    probability = fit_trees(classifier, cases, ["x"])
-    vectors = cases.withColumn("features", array_to_vector(F.array("x", F.col("flag").cast("double"))))
-    for found, expected in classifier.fit(vectors).transform(vectors).select(probability, "probability").collect():
+    models = []
+
+    class Recording(GBTClassifier):
+        def fit(self, vectors):
+            models.append(super().fit(vectors))
+            return models[0]
+
+    def answer(split):
+        return f"NOT array_contains(tokens, {split.token}L)" if split.token else f"{split.number} <= {split.threshold}D"
+
+    forest = fit_trees(Recording(maxIter=3, maxDepth=depth), cases, ["x", "z"])
+    assert (len(forest.leaves) > 3 * 64) == (depth == 8)
+    masks = {f"mask_{n}": mask for n, mask in enumerate(forest.open_leaves(answer))}
+    vectors = cases.withColumn("features", array_to_vector(F.array("x", "z", F.col("flag").cast("double"))))
+    both = models[0].transform(vectors).withColumns(masks).select(forest.probability(list(masks)), "probability")
+    for found, expected in both.collect():
         assert found == pytest.approx(expected[1])
 
 
+def test_a_user_an_item_and_a_score_decide_together_even_under_one_column_name(spark):
+    examples = spark.range(600).selectExpr("id % 5 AS user_id", "id div 5 % 6 AS item_id", "id div 30 % 4 / 3 AS fit")
+    examples = examples.selectExpr("*", "int(user_id < 2 AND item_id >= 2 AND fit > 0.5) AS y")
+    profiles, items = (
+        spark.range(6).selectExpr(f"id AS {key}", "if(id < 2, 'north', 'south') AS region")
+        for key in ("user_id", "item_id")
+    )
+    ranker = BoostedRanker(("fit",), ("region",), trees=2).fit(examples, profiles, items)
+    scored = ranker.score(examples, "y")
+    assert scored.where("round(probability) = y").count() == 600
+    assert "_tokens" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_bound_on_examples_limits_fitting_and_never_scoring(spark, monkeypatch):
     learned_from = []
 
