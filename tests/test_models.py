@@ -209,6 +209,13 @@ def test_a_user_an_item_and_a_score_decide_together_even_under_one_column_name(s
     assert "_tokens" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_ranker_without_examples_finds_all_pairs_equally_likely(spark):
+    pairs = spark.range(3).selectExpr("id AS user_id", "id AS item_id", "id / 2 AS fit", "1 AS y")
+    profiles = pairs.selectExpr("user_id", "'north' AS region")
+    ranker = BoostedRanker(("fit",), ("region",)).fit(pairs.limit(0), profiles, None)
+    assert rows_of(ranker.score(pairs)) == [(n, n, 0.5) for n in range(3)]
+
+
 def test_a_bound_on_examples_limits_fitting_and_never_scoring(spark, monkeypatch):
     learned_from = []
 
