@@ -11,6 +11,12 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def vector_sum(vectors: Column, width: int) -> Column:
+    """The sum of an array of vectors with ``width`` numbers each, in double precision; zeros if it is empty."""
+    zero = F.array_repeat(F.lit(0.0), width)
+    return F.aggregate(vectors, zero, lambda total, vector: F.zip_with(total, vector, lambda a, b: a + b))
+
+
 def dot(left: Column, right: Column) -> Column:
     """The dot product of two vectors, in double precision."""
     return array_sum(F.zip_with(left, right, lambda a, b: a.cast("double") * b))

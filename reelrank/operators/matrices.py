@@ -28,6 +28,55 @@ def ragged(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 
 
+def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a column of arrays end to end, and the arrays' lengths."""
+    return pc.list_flatten(column).to_numpy(), pc.list_value_length(column).to_numpy().astype(np.int64)
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes, which Spark moves far faster than arrays of numbers."""
+    buffers = [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), buffers).cast(pa.binary())
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float32) -> np.ndarray:
+    """The matrix whose rows ``pack_rows`` packed."""
+    rows = pa.chunked_array(column if isinstance(column, pa.ChunkedArray) else [column]).combine_chunks()
+    if not len(rows):
+        return np.zeros((0, width), dtype)
+    _, bounds, data = rows.buffers()
+    return np.frombuffer(data, dtype, len(rows) * width, np.frombuffer(bounds, np.int32)[rows.offset]).reshape(-1, width)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where runs of these lengths start when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours starts."""
+    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``lengths[i]`` consecutive numbers from ``starts[i]``, for all i, end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finalizer: a bijection under which every input bit affects every output bit."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
+
+
+def hashed_fractions(keys: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """For each 64-bit key, ``width`` numbers from 0 to below 1 that every task draws alike."""
+    lanes = np.random.default_rng(seed).integers(2**63, size=width, dtype=np.uint64)
+    return (scramble(scramble(keys.astype(np.uint64))[:, None] + lanes) >> np.uint64(11)) / 2.0**53
+
+
 def pieces(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's matrix as rows of ``PIECE_SCHEMA``, to be added up by ``sum_pieces``."""
     numbers = matrix.astype(np.float64).ravel()

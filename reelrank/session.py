@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -43,3 +44,13 @@ def concurrently(spark: SparkSession, work: Callable, inputs: Iterable) -> list:
         # Each call is wrapped anew, which gives it its own copy of the caller's job group and properties.
         running = [pool.submit(inheritable_thread_target(spark)(work), value) for value in inputs]
         return [job.result() for job in running]
+
+
+def settle_worker() -> None:
+    """Call this in the tasks of an algorithm that has very many short ones.
+
+    A Python worker collects garbage after every task, which takes 50 ms with its libraries loaded. Once set aside,
+    their objects aren't visited again.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,14 @@ from reelrank.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default Parquet takes in a hundred rows before it first looks at their size.
+_PACKED_ROWS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on the machine's temporary one."""
@@ -45,8 +54,15 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and continue from the stored copy."""
+        return self._write(rows, {})
+
+    def store_packed(self, rows: DataFrame) -> DataFrame:
+        """Like ``store``, for rows of megabytes each, of which a writer or reader should hold only a few."""
+        return self._write(rows, _PACKED_ROWS)
+
+    def _write(self, rows: DataFrame, options: Mapping[str, object]) -> DataFrame:
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
