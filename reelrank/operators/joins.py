@@ -16,6 +16,8 @@ INPUT_BYTES_PER_TASK = 4 * 2**20
 
 _MOST_UNCONFIGURED_PARTITIONS = 20_000
 _PROBE_FRACTION = 0.02
+# In a probe of a few rows, every key has a large share.
+_LEAST_PROBED = 5
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -52,7 +54,8 @@ def salted_join(
     """
     fingerprint = F.xxhash64(*keys)
     probe = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
-    is_hot = fingerprint.isin(probe.freqItems(["key"], HOT_SHARE).first()[0])
+    total, commonest = probe.agg(F.count("*"), F.expr(f"approx_top_k(key, {round(1 / HOT_SHARE)})")).first()
+    is_hot = fingerprint.isin([key for key, count in commonest if count >= max(HOT_SHARE * total, _LEAST_PROBED)])
     salts = shuffle_partitions(rows)
     # Neither ingredient depends on row order, so a retried task sends each row where it went before.
     salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_from or rows.columns)), F.lit(salts))
