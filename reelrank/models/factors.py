@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ _EXCLUSIONS = ("nothing", "learned", "closed")
 
 @dataclass(frozen=True)
 class FactorModel(Model):
-    """Factor tables of users, items and side-feature values, and the pairs that may not be suggested."""
+    """Factor tables of users, items and any side-feature values, and the pairs that may not be suggested."""
 
     user_factors: DataFrame
     item_factors: DataFrame
-    feature_factors: DataFrame
+    feature_factors: DataFrame | None
     width: int
     barred: DataFrame | None = None
 
@@ -41,17 +41,10 @@ class FactorModel(Model):
 
 
 @dataclass(frozen=True)
-class Factors(Recommender):
-    """Learn ``factors`` numbers per user and item from the rows watched ``pct_low`` to ``pct_high`` percent.
+class FactorRecommender(Recommender):
+    """Learns ``factors`` numbers per user and item from the rows watched ``pct_low`` to ``pct_high`` percent.
 
-    If ``weighted``, each row counts in proportion to its watch share. Otherwise rows count alike, and repeated
-    watches less and less. Users and items that have only other rows are kept, with no taste learned. Fitting ends
-    when a pass changes the fit by less than the share ``tolerance``.
-
-    Each value of ``user_features`` and ``item_features`` is factorized along with the ids, as one more item
-    that its users watch or one more user who watches its items (Singh and Gordon, "Collective Matrix
-    Factorization", 2008). So it gets a vector, and pulls theirs towards it, with ``feature_share`` of the
-    weight of their own watches.
+    Users and items that have only other rows are kept, with no taste learned.
 
     ``exclude`` keeps ``"nothing"`` out of the lists, the pairs that were ``"learned"`` from, or those that
     the user has ``"closed"``: watched at most ``abandoned_pct`` or at least ``finished_pct`` percent.
@@ -60,29 +53,54 @@ class Factors(Recommender):
     factors: int = 10
     pct_low: int = 0
     pct_high: int = 100
-    weighted: bool = False
-    user_features: tuple[str, ...] = ()
-    item_features: tuple[str, ...] = ()
-    list_columns: tuple[str, ...] = LIST_COLUMNS
-    feature_share: float = 0.2
+    _: KW_ONLY
     exclude: str = "nothing"
     abandoned_pct: int = 5
     finished_pct: int = 95
-    tolerance: float = TOLERANCE
-    max_passes: int = MAX_PASSES
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.exclude not in _EXCLUSIONS:
             raise ValueError(f"exclude must be one of {_EXCLUSIONS}")
 
+    def _learned(self) -> Column:
+        return pct_at_least(self.pct_low) & pct_at_most(self.pct_high)
+
+    def _watches(self, log: DataFrame, per_row: Column) -> DataFrame:
+        """Every (``user_id``, ``item_id``) with the summed ``weight`` of its rows that are learned from, else 0."""
+        weight = F.sum(F.when(self._learned(), per_row).otherwise(0)).cast("double")
+        return log.groupBy("user_id", "item_id").agg(weight.alias("weight"))
+
+    def _barred(self, log: DataFrame) -> DataFrame | None:
+        barred = {"learned": self._learned(), "closed": abandoned_or_finished(self.abandoned_pct, self.finished_pct)}
+        return log.where(barred[self.exclude]) if self.exclude in barred else None
+
+
+@dataclass(frozen=True)
+class Factors(FactorRecommender):
+    """A regularized truncated singular value decomposition of the watches, the quickest factor model to fit.
+
+    If ``weighted``, each row counts in proportion to its watch share, and otherwise all rows alike. Fitting ends
+    when a pass changes the fit by less than the share ``tolerance``.
+
+    Each value of ``user_features`` and ``item_features`` is factorized along with the ids, as one more item
+    that its users watch or one more user who watches its items (Singh and Gordon, "Collective Matrix
+    Factorization", 2008). So it gets a vector, and pulls theirs towards it, with ``feature_share`` of the
+    weight of their own watches. For features that count when lists are made, see ``RankingFactors``.
+    """
+
+    weighted: bool = False
+    user_features: tuple[str, ...] = ()
+    item_features: tuple[str, ...] = ()
+    list_columns: tuple[str, ...] = LIST_COLUMNS
+    feature_share: float = 0.2
+    tolerance: float = TOLERANCE
+    max_passes: int = MAX_PASSES
+
     def fit(self, data: Dataset) -> FactorModel:
         log = data.interactions
-        learned = pct_at_least(self.pct_low) & pct_at_most(self.pct_high)
-        shares = F.sum(F.when(learned, watched_pct()).otherwise(0)) / 100
-        weight = shares if self.weighted else F.log1p(F.count(F.when(learned, 1)))
         with Workspace(log.sparkSession) as workspace:
-            watches = workspace.store(log.groupBy("user_id", "item_id").agg(weight.alias("weight")))
+            watches = workspace.store(self._watches(log, watched_pct() / 100 if self.weighted else F.lit(1)))
             result = factorize(self._cells(watches, data), self.factors, self.tolerance, self.max_passes, self.seed)
 
         rows, columns = result.rows.select("row.*", "factors"), result.columns.select("column.*", "bias", "factors")
@@ -91,13 +109,12 @@ class Factors(Recommender):
             side.where(~is_id).select(F.lit(entity).alias("entity"), "feature", "factors")
             for entity, side in (("user", columns), ("item", rows))
         )
-        barred = {"learned": learned, "closed": abandoned_or_finished(self.abandoned_pct, self.finished_pct)}
         return FactorModel(
             user_factors=rows.where(is_id).select("user_id", F.lit(0).cast("float").alias("bias"), "factors"),
             item_factors=columns.where(is_id).select("item_id", "bias", "factors"),
             feature_factors=features,
             width=self.factors,
-            barred=log.where(barred[self.exclude]) if self.exclude in barred else None,
+            barred=self._barred(log),
         )
 
     def _cells(self, watches: DataFrame, data: Dataset) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.models import Factors
+from reelrank.models.factors import FactorRecommender
 from reelrank.operators.features import factor_columns
 from reelrank.sources.tables import Dataset, store_table
 
 
 def store_embeddings(
-    spark: SparkSession, data_folder: str, recommender: Factors, output_folder: str
+    spark: SparkSession, data_folder: str, recommender: FactorRecommender, output_folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """Fit the model, and store and return ``user_embeddings`` (``ue_0``...) and ``item_embeddings`` (``ie_0``...)."""
     model = recommender.fit(Dataset.load(spark, data_folder))
