@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import list_entries, spaced_text, words
+from reelrank.operators.boosting import token
 from reelrank.operators.cleaning import BLANKS
 from reelrank.operators.profiling import value_counts
 from reelrank.sources.scratch import materialize
@@ -123,17 +124,52 @@ class Lookup:
         return Lookup(materialize(self.table.select(self.key, *named)), self.key, blanks)
 
 
+@dataclass(frozen=True)
+class FeatureColumns:
+    """Columns as a learner takes them: ``numeric`` ones as numbers or vectors, and the others as tokens.
+
+    A ``categorical`` column is one label, a ``text`` a set of lower-case words, and one of ``lists`` the set of its
+    ``', '``-separated entries as stored. With ``fill_gaps`` a missing value is taken as cleaning would fill it.
+    Otherwise a number stays missing, and the other columns give no token.
+    """
+
+    numeric: Sequence[str] = ()
+    categorical: Sequence[str] = ()
+    text: Sequence[str] = ()
+    lists: Sequence[str] = ()
+    fill_gaps: bool = True
+
+    @property
+    def labelled(self) -> list[str]:
+        """The columns that give tokens."""
+        return [*self.categorical, *self.text, *self.lists]
+
+    def within(self, table: DataFrame) -> FeatureColumns:
+        """Those of the columns that ``table`` has."""
+        groups = self.numeric, self.categorical, self.text, self.lists
+        return FeatureColumns(*([name for name in names if name in table.columns] for names in groups), self.fill_gaps)
+
+    def labels(self, name: str, value: Column) -> Column:
+        """The array of labels, words or entries that ``value`` gives in the column ``name``."""
+        text = value.cast("string")
+        if self.fill_gaps:
+            text = F.coalesce(text, F.lit(str(BLANKS.get(name, "" if name in self.text else UNKNOWN))))
+        found = words(text) if name in self.text else F.split(text, ", ") if name in self.lists else F.array(text)
+        return F.when(text.isNotNull(), found).otherwise(F.array().cast("array<string>"))
+
+
 @dataclass(frozen=True)
 class FeatureEncoder(Lookup):
-    """Columns of the profiles or the catalogue as a learner takes them: ``width`` numbers and a set of tokens.
+    """The profiles or the catalogue as an array of numbers, one for each of ``number_names``, and one of tokens.
 
-    A token is a hash of a column's name with its label or one of its words, so every label and word counts and no
-    vocabulary is needed to encode a row. Its last bit is the encoder's ``side``, which keeps a user's tokens apart
-    from an item's. A missing value is taken as cleaning would fill it, and an id that the table lacks is encoded like
-    a row of nulls.
+    A token is a hash of a column's name with one of its labels, so every label counts, and fitting and scoring agree
+    on it without looking it up. Its last bit is the encoder's ``side``, which keeps a user's tokens apart from an
+    item's. ``vocabulary`` names each ``token`` as a ``feature`` like ``sex=m``. An id that the table lacks is encoded
+    like a row of nulls.
     """
 
-    width: int
+    number_names: Sequence[str]
+    vocabulary: DataFrame
     has_vectors: bool
     side: int
 
@@ -142,36 +178,51 @@ class FeatureEncoder(Lookup):
         cls,
         table: DataFrame,
         key: str,
-        numeric: Sequence[str],
-        categorical: Sequence[str],
-        text: Sequence[str],
+        columns: FeatureColumns,
         side: int = 0,
         store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> FeatureEncoder:
-        """An encoder of those columns; ``numeric`` ones may be numbers or vectors. Costly codes go to ``store``."""
-        vectors = [name for name in numeric if dict(table.dtypes)[name].startswith("array")]
-        widths = dict.fromkeys(numeric, 1) | {n: table.agg(F.max(F.array_size(n))).first()[0] or 0 for n in vectors}
+        """An encoder of those columns. Costly codes go to ``store``."""
+        vectors = [name for name in columns.numeric if dict(table.dtypes)[name].startswith("array")]
+        names = {name: [name] for name in columns.numeric}
+        for name in vectors:
+            names[name] = [f"{name}[{index}]" for index in range(table.agg(F.max(F.array_size(name))).first()[0] or 0)]
+
+        def token_of(name: str, label: Column) -> Column:
+            return token(F.lit(name), label).bitwiseAND(-2) + side
 
         def encode(column: Callable[[str], Column]) -> dict[str, Column]:
             def numbers(name: str) -> Column:
                 values = (column(name) if name in vectors else F.array(column(name))).cast("array<float>")
-                blank = F.array_repeat(F.lit(BLANKS.get(name, 0)).cast("float"), widths[name])
-                return F.when(F.get(values, 0).isNull(), blank).otherwise(values)
+                blank = F.lit(BLANKS.get(name, 0) if columns.fill_gaps else None).cast("float")
+                return F.when(F.get(values, 0).isNull(), F.array_repeat(blank, len(names[name]))).otherwise(values)
 
             def tokens(name: str) -> Column:
-                blank = BLANKS.get(name, "" if name in text else UNKNOWN)
-                filled = F.coalesce(column(name).cast("string"), F.lit(str(blank)))
-                found = words(filled) if name in text else F.array(filled)
-                return F.transform(found, lambda token: F.shiftleft(F.xxhash64(F.lit(name), token), 1) + side)
+                return F.transform(columns.labels(name, column(name)), lambda label: token_of(name, label))
 
             return {
-                f"{key}_numbers": F.concat(F.array().cast("array<float>"), *map(numbers, numeric)),
-                f"{key}_tokens": F.concat(F.array().cast("array<bigint>"), *map(tokens, [*categorical, *text])),
+                f"{key}_numbers": F.concat(F.array().cast("array<float>"), *map(numbers, columns.numeric)),
+                f"{key}_tokens": F.concat(F.array().cast("array<bigint>"), *map(tokens, columns.labelled)),
             }
 
+        def named(name: str) -> Column:
+            def entry(label: Column) -> Column:
+                feature = F.concat(F.lit(f"{name}="), label)
+                return F.struct(token_of(name, label).alias("token"), feature.alias("feature"))
+
+            return F.transform(columns.labels(name, F.col(name)), entry)
+
+        entries = F.concat(F.array().cast("array<struct<token bigint, feature string>>"), *map(named, columns.labelled))
         encoded = table.select(key, *(value.alias(name) for name, value in encode(F.col).items()))
-        stored = store(encoded) if text or vectors else encoded
-        return cls(stored, key, encode(lambda _: F.lit(None)), sum(widths.values()), bool(vectors), side)
+        return cls(
+            table=store(encoded) if columns.text or columns.lists or vectors else encoded,
+            key=key,
+            blanks=encode(lambda _: F.lit(None)),
+            number_names=sum(names.values(), []),
+            vocabulary=table.select(F.inline(entries)).distinct(),
+            has_vectors=bool(vectors),
+            side=side,
+        )
 
     @property
     def numbers(self) -> str:
@@ -182,8 +233,3 @@ class FeatureEncoder(Lookup):
     def tokens(self) -> str:
         """The name of the array of tokens."""
         return f"{self.key}_tokens"
-
-    @property
-    def each_number(self) -> list[str]:
-        """An SQL expression for each of the numbers."""
-        return [f"{self.numbers}[{index}]" for index in range(self.width)]

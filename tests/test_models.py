@@ -1,10 +1,9 @@
 import datetime as dt
 import random
+from pathlib import PurePath
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reelrank.models import (
@@ -19,8 +18,8 @@ from reelrank.models import (
     TwoStep,
 )
 from reelrank.models.specs import flat_params, from_spec, with_param
-from reelrank.models.trees import fit_trees
 from reelrank.operators.blending import merge_lists, rank_product_blend
+from reelrank.operators.boosting import Booster
 from reelrank.sources.literal import literal_table
 from reelrank.sources.tables import Dataset
 from tests.tables import lists_of, rows_of, table, title, watch
@@ -170,32 +169,6 @@ def test_a_rare_word_among_thousands_decides_the_ranking(spark):
     assert [item for _, item, probability in rows_of(scored) if probability > 0.5] == [0, 1, 2]
 
 
-@pytest.mark.parametrize("depth", [2, 8], ids=["one mask", "trees wider than a mask"])
-def test_the_trees_as_masks_predict_what_mllib_does(spark, depth):
-    chance = random.Random(0)
-    rows = [(chance.randrange(9) / 4, chance.random(), chance.random() < 0.5, chance.random()) for _ in range(900)]
-    cases = literal_table(spark, rows, "x double, z double, flag boolean, noise double").selectExpr(
-        "*", "if(flag, array(-5L), array()) AS tokens", "int(noise * 3 < x + int(flag)) AS y", "1 + x AS weight"
-    )
-    models = []
-
-    class Recording(GBTClassifier):
-        def fit(self, vectors):
-            models.append(super().fit(vectors))
-            return models[0]
-
-    def answer(split):
-        return f"NOT array_contains(tokens, {split.token}L)" if split.token else f"{split.number} <= {split.threshold}D"
-
-    forest = fit_trees(Recording(maxIter=3, maxDepth=depth), cases, ["x", "z"])
-    assert (len(forest.leaves) > 3 * 64) == (depth == 8)
-    masks = {f"mask_{n}": mask for n, mask in enumerate(forest.open_leaves(answer))}
-    vectors = cases.withColumn("features", array_to_vector(F.array("x", "z", F.col("flag").cast("double"))))
-    both = models[0].transform(vectors).withColumns(masks).select(forest.probability(list(masks)), "probability")
-    for found, expected in both.collect():
-        assert found == pytest.approx(expected[1])
-
-
 def test_a_user_an_item_and_a_score_decide_together_even_under_one_column_name(spark):
     examples = spark.range(600).selectExpr("id % 5 AS user_id", "id div 5 % 6 AS item_id", "id div 30 % 4 / 3 AS fit")
     examples = examples.selectExpr("*", "int(user_id < 2 AND item_id >= 2 AND fit > 0.5) AS y")
@@ -217,13 +190,13 @@ def test_a_ranker_without_examples_finds_all_pairs_equally_likely(spark):
 
 
 def test_a_bound_on_examples_limits_fitting_and_never_scoring(spark, monkeypatch):
-    learned_from = []
+    learned_from, fit = [], Booster.fit
 
-    def fit_and_record(classifier, cases, numbers):
+    def fit_and_record(booster, cases):
         learned_from.extend(rows_of(cases.groupBy("y").agg(F.count("*"), F.sum("weight"))))
-        return fit_trees(classifier, cases, numbers)
+        return fit(booster, cases)
 
-    monkeypatch.setattr("reelrank.models.ranker.fit_trees", fit_and_record)
+    monkeypatch.setattr(Booster, "fit", fit_and_record)
     examples = spark.range(5000).selectExpr("id AS user_id", "0L AS item_id", "int(id % 5 = 0) AS y")
     profiles = examples.selectExpr("user_id", "array(float(y), float(user_id)) AS taste")
     ranker = BoostedRanker(("taste",), trees=2, max_examples=400).fit(examples, profiles, None)
@@ -267,9 +240,11 @@ def test_each_token_has_its_own_vector_whatever_the_partitions_and_broadcast_lim
 
 def test_a_fit_leaves_only_its_models_tables_behind(spark, two_tastes, tmp_path, monkeypatch):
     monkeypatch.setattr("reelrank.sources.scratch.shared_folder", lambda _: str(tmp_path))
-    Factors(factors=2).fit(two_tastes)
-    BY_TYPE.fit(two_tastes.interactions.withColumn("y", F.lit(1)), two_tastes.users, two_tastes.items)
-    assert len(list(tmp_path.iterdir())) == 2
+    factors = Factors(factors=2).fit(two_tastes)
+    ranker = BY_TYPE.fit(two_tastes.interactions.withColumn("y", F.lit(1)), two_tastes.users, two_tastes.items)
+    tables = factors.user_factors, factors.item_factors, ranker.users.table, ranker.items.table
+    read = {PurePath(file).parents[1].name for rows in tables for file in rows.inputFiles()}
+    assert {folder.name for folder in tmp_path.iterdir()} == read
 
 
 def test_specs_describe_nested_models():
