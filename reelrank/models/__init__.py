@@ -1,23 +1,33 @@
 """Recommenders: ``Popular(days=7).fit(data).recommend(users, 10)``."""
 
 from reelrank.models.base import Model, Recommender
+from reelrank.models.confidence import ConfidenceFactors
 from reelrank.models.documents import DocumentEmbedding
 from reelrank.models.factors import Factors
 from reelrank.models.hybrid import RankBlend, TwoStage, TwoStep
 from reelrank.models.neighbours import ItemNeighbours
+from reelrank.models.paragraphs import ParagraphVectors
 from reelrank.models.popular import Popular, SegmentPopular
 from reelrank.models.ranker import BoostedRanker
+from reelrank.models.summed import RankingFactors
+from reelrank.operators.ranking_loss import RankingLoss
+from reelrank.operators.target_statistics import TargetEncoding
 
 __all__ = [
     "BoostedRanker",
+    "ConfidenceFactors",
     "DocumentEmbedding",
     "Factors",
     "ItemNeighbours",
     "Model",
+    "ParagraphVectors",
     "Popular",
     "RankBlend",
+    "RankingFactors",
+    "RankingLoss",
     "Recommender",
     "SegmentPopular",
+    "TargetEncoding",
     "TwoStage",
     "TwoStep",
 ]

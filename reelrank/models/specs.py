@@ -6,36 +6,51 @@ from collections.abc import Mapping
 from dataclasses import fields, is_dataclass, replace
 
 from reelrank.models.base import Recommender
+from reelrank.models.confidence import ConfidenceFactors
 from reelrank.models.factors import Factors
 from reelrank.models.hybrid import RankBlend, TwoStage, TwoStep
 from reelrank.models.neighbours import ItemNeighbours
 from reelrank.models.popular import Popular, SegmentPopular
 from reelrank.models.ranker import BoostedRanker
+from reelrank.models.summed import RankingFactors
+from reelrank.operators.ranking_loss import RankingLoss
+from reelrank.operators.target_statistics import TargetEncoding
 
 RECOMMENDERS = {
     kind.__name__: kind
-    for kind in (Popular, SegmentPopular, ItemNeighbours, Factors, RankBlend, TwoStep, TwoStage)
+    for kind in (
+        *(Popular, SegmentPopular, ItemNeighbours),
+        *(Factors, RankingFactors, ConfidenceFactors),
+        *(RankBlend, TwoStep, TwoStage),
+    )
 }
 
+# The settings that are groups of settings themselves.
+_NESTED = {"ranker": BoostedRanker, "targets": TargetEncoding, "loss": RankingLoss}
+
 
 def from_spec(spec: Mapping) -> Recommender:
     """The recommender that a mapping like ``{"type": "Popular", "days": 7}`` describes.
 
-    The entries of ``models`` are such mappings too, and ``ranker`` holds the settings of a ``BoostedRanker``.
+    The entries of ``models`` are such mappings too. ``ranker``, its ``targets`` and ``loss`` hold the settings of a
+    ``BoostedRanker``, a ``TargetEncoding`` and a ``RankingLoss``.
     """
-    settings = _with_tuples(spec)
+    settings = _settings(spec)
     kind = settings.pop("type", None)
     if kind not in RECOMMENDERS:
         raise ValueError(f"type must be one of {sorted(RECOMMENDERS)}, not {kind!r}")
-    if "models" in settings:
-        settings["models"] = tuple(map(from_spec, settings["models"]))
-    if "ranker" in settings:
-        settings["ranker"] = BoostedRanker(**_with_tuples(settings["ranker"]))
     return RECOMMENDERS[kind](**settings)
 
 
-def _with_tuples(settings: Mapping) -> dict:
-    return {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+def _settings(spec: Mapping) -> dict:
+    def setting(name: str, value: object) -> object:
+        if name in _NESTED and value is not None:
+            return _NESTED[name](**_settings(dict(value)))
+        if isinstance(value, list):
+            return tuple(map(from_spec, value) if name == "models" else value)
+        return value
+
+    return {name: setting(name, value) for name, value in spec.items()}
 
 
 def flat_params(settings: object, prefix: str = "") -> dict[str, object]:

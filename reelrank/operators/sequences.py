@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.running import earlier_totals
+
 
 def ordered_sequences(events: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
     """One row per key with all its values in the array ``name``: by time, then by value, repeats kept.
@@ -16,3 +18,18 @@ def ordered_sequences(events: DataFrame, key: str, time: str, value: str, name:
     by_month = events.groupBy(key, F.trunc(time, "month").alias("month"))
     pieces = F.sort_array(F.collect_list(F.struct("month", "piece")))["piece"]
     return by_month.agg(in_order.alias("piece")).groupBy(key).agg(F.flatten(pieces).alias(name))
+
+
+def sequence_pieces(runs: DataFrame, key: str, time: str, tie: str, token: str, length: int) -> DataFrame:
+    """Each key's sequence, by ``time`` and then by ``tie``, as a numbered ``piece`` for every ``length`` ``tokens``.
+
+    ``runs`` is a stored table of distinct events, each with the ``count`` of its repeats. Places are running totals
+    taken by the hour, so no sequence is gathered, and the cuts depend on the sequence alone.
+    """
+    hourly = runs.withColumn("hour", F.struct(F.to_date(time).alias("day"), F.hour(time).alias("hour")))
+    placed = earlier_totals(hourly, [key], "hour", [time, tie], {"start": F.col("count")})
+    start, end, first = F.col("start"), F.col("start") + F.col("count"), F.col("piece") * length
+    pieces = placed.withColumn("piece", F.explode(F.sequence(F.floor(start / length), F.floor((end - 1) / length))))
+    repeats = (F.least(end, first + length) - F.greatest(start, first)).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("start", F.array_repeat(token, repeats).alias("run"))))
+    return pieces.groupBy(key, "piece").agg(F.flatten(in_order["run"]).alias("tokens"))
