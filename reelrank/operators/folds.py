@@ -8,8 +8,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import count, islice, pairwise, takewhile
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import salted_join
@@ -21,6 +23,12 @@ _EDGE_DAYS = {
     "week": lambda day: day.weekday() == calendar.SUNDAY,
     "month": lambda day: day.day == 1,
 }
+# Whole seconds since 1970 for each type of time, whatever the session's time zone.
+_SECONDS = {
+    "date": lambda time: F.unix_date(time).cast("bigint") * 86_400,
+    "timestamp": F.unix_seconds,
+    "timestamp_ntz": lambda time: (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint"),
+}
 _COUNTS = (
     "n_train",
     "n_new_users",
@@ -40,6 +48,11 @@ def date_span(log: DataFrame) -> DateSpan | None:
     return (first, last) if first else None
 
 
+def _as_text(edge: dt.date) -> str:
+    """A day, or a moment in UTC, as text that casts to any type of time."""
+    return (edge.astimezone(dt.UTC) if isinstance(edge, dt.datetime) else edge).isoformat()
+
+
 @dataclass(frozen=True)
 class FoldFilters:
     """Which test rows a fold drops, in this order, because train couldn't teach a model to suggest them."""
@@ -51,27 +64,36 @@ class FoldFilters:
 
 @dataclass(frozen=True)
 class Folds:
-    """A log with its test periods, each from a start to before an end.
+    """A log with consecutive test periods of its column ``time``, each from a start to before an end.
 
-    All folds are worked out in one plan: a user, item or pair is known to a fold exactly if its first
-    date lies before the fold's start, so one table of first dates serves any number of folds.
+    Edges are days, or moments that know their offset from UTC. All folds are worked out in one plan: a user, item or
+    pair is known to a fold exactly if its first time lies before the fold's start, so one table of first times serves
+    any number of folds. Rows find their fold by a range join with the table of periods.
     """
 
     log: DataFrame
     periods: tuple[DateSpan, ...]
     train_from: dt.date | None = None
     filters: FoldFilters = FoldFilters()
+    time: str = "last_watch_dt"
 
     @property
     def starts(self) -> list[dt.date]:
-        """The first test day of each fold, which also names it."""
+        """Where each fold's test period starts, which also names it."""
         return [start for start, _ in self.periods]
 
+    def moment(self, edge: dt.date) -> Column:
+        """An edge in the type of the log's times, as the column ``fold_start`` has it."""
+        return F.lit(_as_text(edge)).cast(self._time_type)
+
     def train(self, start: dt.date) -> DataFrame:
-        """The train rows of the fold that begins on ``start``."""
-        day = F.col("last_watch_dt")
-        rows = self.log.where(day < start)
-        return rows if self.train_from is None else rows.where(day >= self.train_from)
+        """The train rows of the fold that begins at ``start``."""
+        rows = self.log.where(F.col(self.time) < self.moment(start))
+        return rows if self.train_from is None else rows.where(F.col(self.time) >= self.moment(self.train_from))
+
+    def test(self, start: dt.date) -> DataFrame:
+        """That fold's ``test_pairs``."""
+        return self.test_pairs().where(F.col("fold_start") == self.moment(start))
 
     def test_pairs(self) -> DataFrame:
         """The distinct (``fold_start``, ``user_id``, ``item_id``) that pass the filters."""
@@ -82,8 +104,11 @@ class Folds:
         rows = salted_join(self._period_rows(), self.test_pairs(), ["user_id", "item_id", "fold_start"], "semi")
         return rows.select("fold_start", *self.log.columns)
 
-    def stats(self) -> DataFrame:
-        """One row per fold: its train and test sizes, and what each filter removed."""
+    def stats(self, as_text: bool = False) -> DataFrame:
+        """One row per fold: its train and test sizes, and what each filter removed.
+
+        ``as_text`` gives its edges in local time with their offset, such as ``2024-03-31T03:00+02:00``.
+        """
 
         def having(fate: str, column: str) -> Column:
             return F.when(F.col("fate") == fate, F.col(column))
@@ -96,10 +121,12 @@ class Folds:
             F.count(having("seen", "n_rows")).alias("n_known_pairs"),
             F.sum(having("kept", "n_rows")).alias("n_test"),
         )
-        train = self._count_per_fold(self._any_train(), "last_watch_dt", [], "n_train")
-        folds = literal_table(self.log.sparkSession, self.periods, "fold_start date, fold_end date")
-        counted = folds.join(train, "fold_start", "left").join(test, "fold_start", "left")
-        return counted.select("fold_start", "fold_end", *_COUNTS).fillna(0)
+        added = self._by_first_fold(self._any_train(), self.time, [])
+        # This window has one row per fold.
+        n_train = F.sum("count").over(Window.orderBy("number"))
+        counted = self._table.join(added, "number", "left").withColumn("n_train", n_train)
+        edges = (F.col(f"{name}_text" if as_text else name).alias(name) for name in ("fold_start", "fold_end"))
+        return counted.join(test, "fold_start", "left").select(*edges, *_COUNTS).fillna(0)
 
     def train_audience(self, items: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Per fold, the distinct train users of each of ``items`` (``item_users``) and in all (``all_users``)."""
@@ -112,20 +139,61 @@ class Folds:
     def _any_train(self) -> DataFrame:
         return self.train(self.starts[-1]) if self.periods else self.log.limit(0)
 
-    def _period_rows(self) -> DataFrame:
-        day = F.col("last_watch_dt")
-        tested = (day >= self.starts[0]) & (day < self.periods[-1][1]) if self.periods else F.lit(False)
-        latest_start = F.coalesce(*(F.when(day >= start, start) for start in reversed(self.starts)), day)
-        return self.log.where(tested).withColumn("fold_start", latest_start)
+    @property
+    def _time_type(self) -> str:
+        return dict(self.log.dtypes)[self.time]
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        """Each fold's ``number`` from 0, ``fold_start`` and ``fold_end``, and those two as local text."""
 
-    def _count_per_fold(self, rows: DataFrame, day: str, keys: list[str], name: str) -> DataFrame:
-        """The number of rows dated before each fold's start. Only daily totals are handed to the folds."""
-        later_starts = F.filter(F.lit(self.starts).cast("array<date>"), lambda start: start > F.col(day))
-        daily = rows.groupBy(day, *keys).count().withColumn("fold_start", F.explode(later_starts))
-        return daily.groupBy("fold_start", *keys).agg(F.sum("count").alias(name))
+        def local(edge: dt.date) -> str:
+            in_minutes = isinstance(edge, dt.datetime) and not (edge.second or edge.microsecond)
+            return edge.isoformat(timespec="minutes") if in_minutes else edge.isoformat()
+
+        rows = ((number, *map(_as_text, period), *map(local, period)) for number, period in enumerate(self.periods))
+        schema = "number int, fold_start string, fold_end string, fold_start_text string, fold_end_text string"
+        typed = {name: F.col(name).cast(self._time_type) for name in ("fold_start", "fold_end")}
+        return literal_table(self.log.sparkSession, rows, schema).withColumns(typed)
+
+    def _with_fold(self, rows: DataFrame, time: str) -> DataFrame:
+        """``rows`` with the ``number`` and ``start`` of the ``fold`` in whose period they lie, or null.
+
+        Time is cut into buckets as long as the shortest fold, so a row is compared with two or three folds at most.
+        """
+        shortest = min(((end - start).total_seconds() for start, end in self.periods), default=1)
+
+        def bucket(name: str) -> Column:
+            return F.floor(_SECONDS[self._time_type](F.col(name)) / max(shortest, 1))
+
+        spans = self._table.withColumn("bucket", F.explode(F.sequence(bucket("fold_start"), bucket("fold_end"))))
+        fold = F.struct("number", "bucket", F.col("fold_start").alias("start"), F.col("fold_end").alias("end"))
+        inside = (F.col("fold.start") <= F.col(time)) & (F.col(time) < F.col("fold.end"))
+        # The settings bound the number of folds, which the driver already holds.
+        folds = F.broadcast(spans.select(fold.alias("fold")))
+        return rows.join(folds, (bucket(time) == F.col("fold.bucket")) & inside, "left")
+
+    def _period_rows(self) -> DataFrame:
+        time, tested = F.col(self.time), F.lit(False)
+        if self.periods:
+            tested = (time >= self.moment(self.periods[0][0])) & (time < self.moment(self.periods[-1][1]))
+        rows = self._with_fold(self.log.where(tested), self.time)
+        return rows.select(*self.log.columns, F.col("fold.start").alias("fold_start"))
+
+    def _by_first_fold(self, rows: DataFrame, time: str, keys: list[str]) -> DataFrame:
+        """The ``count`` of rows, all before the last start, by ``keys`` and the ``number`` of the first fold after them."""
+        following = F.coalesce(F.col("fold.number") + 1, F.lit(0)).alias("number")
+        return self._with_fold(rows.select(time, *keys), time).groupBy(following, *keys).count()
+
+    def _count_per_fold(self, rows: DataFrame, time: str, keys: list[str], name: str) -> DataFrame:
+        """The number of rows before each fold's start. Only totals are handed on to the later folds."""
+        onward = F.explode(F.sequence("number", F.lit(len(self.periods) - 1)))
+        handed = self._by_first_fold(rows, time, keys).withColumn("number", onward)
+        totals = handed.groupBy("number", *keys).agg(F.sum("count").alias(name))
+        return totals.join(F.broadcast(self._table), "number").select("fold_start", *keys, name)
 
     def _first_days(self, *keys: str) -> DataFrame:
-        return self._any_train().groupBy(*keys).agg(F.min("last_watch_dt").alias("first_day"))
+        return self._any_train().groupBy(*keys).agg(F.min(self.time).alias("first_day"))
 
     @cached_property
     def _judged_pairs(self) -> DataFrame:
@@ -148,6 +216,26 @@ class Folds:
         return materialize(judged)
 
 
+def _edge_days(first: dt.date, step: int | str) -> Iterator[dt.date]:
+    if step not in _EDGE_DAYS and not (isinstance(step, int) and step > 0):
+        raise ValueError(f"step must be a positive number of days or one of {sorted(_EDGE_DAYS)}")
+    days = (first + dt.timedelta(offset) for offset in count())
+    return filter(_EDGE_DAYS[step], days) if step in _EDGE_DAYS else islice(days, 0, None, step)
+
+
+def _bounded(
+    edges: Iterator[dt.date], start: dt.date, end: dt.date | None, periods: int | None, inclusive: str
+) -> list[dt.date]:
+    """Endless rising ``edges`` up to ``end``, or ``periods`` of them, without the ends that aren't ``inclusive``."""
+    left_out = {"both": (), "left": (end,), "right": (start,), "neither": (start, end)}
+    if (end is None) == (periods is None):
+        raise ValueError("give either end or periods")
+    if inclusive not in left_out:
+        raise ValueError("inclusive must be both, left, right or neither")
+    taken = islice(edges, periods) if end is None else takewhile(lambda edge: edge <= end, edges)
+    return [edge for edge in taken if edge not in left_out[inclusive]]
+
+
 @dataclass(frozen=True)
 class CalendarFolds:
     """Folds between edges that run from ``start`` to ``end``, or for ``periods`` edges.
@@ -166,22 +254,12 @@ class CalendarFolds:
     filters: FoldFilters = FoldFilters()
 
     def __post_init__(self) -> None:
-        if (self.end is None) == (self.periods is None):
-            raise ValueError("give either end or periods")
-        if self.step not in _EDGE_DAYS and not (isinstance(self.step, int) and self.step > 0):
-            raise ValueError(f"step must be a positive number of days or one of {sorted(_EDGE_DAYS)}")
-        if self.inclusive not in ("both", "left", "right", "neither"):
-            raise ValueError("inclusive must be both, left, right or neither")
         if len(self.edges()) < 2:
             raise ValueError("these settings give no fold")
 
     def edges(self) -> list[dt.date]:
         """The planned edges, whatever the data's dates."""
-        days: Iterator[dt.date] = (self.start + dt.timedelta(offset) for offset in count())
-        days = filter(_EDGE_DAYS[self.step], days) if self.step in _EDGE_DAYS else islice(days, 0, None, self.step)
-        days = islice(days, self.periods) if self.end is None else takewhile(lambda day: day <= self.end, days)
-        left_out = {"both": (), "left": (self.end,), "right": (self.start,), "neither": (self.start, self.end)}
-        return [day for day in days if day not in left_out[self.inclusive]]
+        return _bounded(_edge_days(self.start, self.step), self.start, self.end, self.periods, self.inclusive)
 
     def cut(self, log: DataFrame, span: DateSpan | None = None) -> Folds:
         """The folds whose edges lie within the log's dates; pass these as ``span`` if they are known."""
@@ -190,6 +268,62 @@ class CalendarFolds:
         return Folds(log, tuple(pairwise(edges)), self.train_from, self.filters)
 
 
+@dataclass(frozen=True)
+class ZonedFolds:
+    """Like ``CalendarFolds``, for a column ``time`` of timestamps and with edges on the clocks of a time ``zone``.
+
+    ``start``, ``end`` and ``train_from`` are local times there, and ``normalize`` moves the first two to midnight.
+    A ``timedelta`` as ``step`` is elapsed time, so hourly folds all last an hour. The calendar's steps keep the time
+    of day, so a fold may last 23 or 25 hours. A local time that a clock change repeats is taken the first time, and
+    one that it skips by the offset from before. Timestamps of the log that have no zone are taken as UTC.
+    """
+
+    start: dt.datetime
+    end: dt.datetime | None = None
+    periods: int | None = None
+    step: dt.timedelta | int | str = 1
+    zone: str = "UTC"
+    normalize: bool = False
+    inclusive: str = "both"
+    train_from: dt.datetime | None = None
+    filters: FoldFilters = FoldFilters()
+    time: str = "event_timestamp"
+
+    def __post_init__(self) -> None:
+        if isinstance(self.step, dt.timedelta) and self.step <= dt.timedelta(0):
+            raise ValueError("step must be positive")
+        if len(self.edges()) < 2:
+            raise ValueError("these settings give no fold")
+
+    def _moment(self, time: dt.datetime) -> dt.datetime:
+        """A time with the zone's offset then as a fixed one, by which it compares and adds up as elapsed time."""
+        zone = ZoneInfo(self.zone)
+        local = time.replace(tzinfo=time.tzinfo or zone).astimezone(dt.UTC).astimezone(zone)
+        return local.replace(tzinfo=dt.timezone(local.utcoffset()), fold=0)
+
+    def _on_the_clock(self, time: dt.datetime) -> dt.datetime:
+        local = time.astimezone(ZoneInfo(self.zone)).replace(tzinfo=None) if time.tzinfo else time
+        return dt.datetime.combine(local.date(), dt.time()) if self.normalize else local
+
+    def edges(self) -> list[dt.datetime]:
+        """The planned edges, whatever the data's times."""
+        first = self._on_the_clock(self.start)
+        start, end = self._moment(first), self.end and self._moment(self._on_the_clock(self.end))
+        if isinstance(self.step, dt.timedelta):
+            times = (start + number * self.step for number in count())
+        else:
+            times = (dt.datetime.combine(day, first.time()) for day in _edge_days(first.date(), self.step))
+        return _bounded(map(self._moment, times), start, end, self.periods, self.inclusive)
+
+    def cut(self, log: DataFrame) -> Folds:
+        """The folds whose edges lie within the log's times."""
+        ends = log.agg(F.min(self.time), F.max(self.time)).toArrow()
+        first, last = (column.cast(pa.timestamp("us", "UTC"))[0].as_py() for column in ends)
+        edges = [edge for edge in self.edges() if first and first <= edge <= last]
+        train_from = self.train_from and self._moment(self.train_from)
+        return Folds(log, tuple(pairwise(edges)), train_from, self.filters, self.time)
+
+
 @dataclass(frozen=True)
 class RecentFolds:
     """Up to ``folds`` folds at the end of the log: weeks from Sunday, or steps of a number of days.
@@ -237,4 +371,4 @@ class LastDay:
         return Folds(log, periods, filters=self.filters)
 
 
-FoldPlan = CalendarFolds | RecentFolds | LastDay
+FoldPlan = CalendarFolds | ZonedFolds | RecentFolds | LastDay

@@ -52,7 +52,7 @@ class Experiment:
 
 @dataclass(frozen=True)
 class Split:
-    """Train rows and test pairs. The ``name`` is ``holdout`` or a fold's first day."""
+    """Train rows and test pairs. The ``name`` is ``holdout`` or a fold's start."""
 
     train: DataFrame
     test: DataFrame
@@ -89,9 +89,8 @@ def make_splits(log: DataFrame, plan: Holdout | FoldPlan) -> list[Split]:
     folds = plan.cut(log)
     for fold in folds.stats().collect():
         logger.info("fold %s", fold.asDict())
-    pairs, fold_start = folds.test_pairs(), F.col("fold_start")
-    splits = [Split(folds.train(start), pairs.where(fold_start == start), str(start)) for start in folds.starts]
-    return splits or [Split(log.limit(0), pairs)]
+    splits = [Split(folds.train(start), folds.test(start), str(start)) for start in folds.starts]
+    return splits or [Split(log.limit(0), folds.test_pairs())]
 
 
 def evaluate(data: Dataset, experiment: Experiment, splits: list[Split] | None = None) -> Evaluation:
@@ -130,3 +129,21 @@ def train(
     params = {"data": data_folder, **flat_params(experiment)}
     log_run(spark, run_log, "train", evaluation.summary, params, time.monotonic() - started)
     return evaluation
+
+
+def compare(
+    spark: SparkSession, data_folder: str, experiments: Mapping[str, Experiment], run_log: str, keys: Keys = Keys()
+) -> dict[str, Evaluation]:
+    """``train`` for several named experiments side by side, on splits that are cut once. Each logs its own run."""
+    data = Dataset.load(spark, data_folder, keys)
+    plans = {experiment.split for experiment in experiments.values()}
+    splits = {plan: make_splits(data.interactions, plan) for plan in plans}
+
+    def run(name: str) -> tuple[str, Evaluation]:
+        started, experiment = time.monotonic(), experiments[name]
+        evaluation = evaluate(data, experiment, splits[experiment.split])
+        params = {"data": data_folder, "name": name, **flat_params(experiment)}
+        log_run(spark, run_log, "compare", evaluation.summary, params, time.monotonic() - started)
+        return name, evaluation
+
+    return dict(concurrently(spark, run, experiments))

@@ -1,6 +1,11 @@
+import datetime as dt
+from itertools import pairwise
+
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from reelrank.operators.folds import CalendarFolds, FoldFilters, RecentFolds
+from reelrank.operators.folds import CalendarFolds, FoldFilters, RecentFolds, ZonedFolds
 from reelrank.operators.holdout import Holdout
 from tests.tables import day, rows_of, table, watch
 
@@ -61,3 +66,44 @@ def test_each_filter_can_be_switched_off(spark, filters, counts):
     folds = CalendarFolds(day(2), periods=2, train_from=day(1), filters=filters).cut(log)
     assert rows_of(folds.stats()) == [(day(2), day(3), 2, *counts)]
     assert folds.test_rows().count() == counts[-1]
+
+
+HOUR = dt.timedelta(hours=1)
+
+
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "Australia/Lord_Howe", "Asia/Kathmandu"])
+@pytest.mark.parametrize(("step", "frequency"), [(HOUR, "h"), (HOUR * 1.5, "90min"), (1, "D"), ("week", "W")])
+@pytest.mark.parametrize(("normalize", "inclusive"), [(False, "both"), (True, "left"), (True, "neither")])
+def test_zoned_edges_equal_those_of_pandas_across_clock_changes(zone, step, frequency, normalize, inclusive):
+    start, end = dt.datetime(2024, 3, 3, 10, 30), dt.datetime(2024, 11, 3, 12)
+    edges = ZonedFolds(start, end, step=step, zone=zone, normalize=normalize, inclusive=inclusive).edges()
+    expected = pd.date_range(start, end, freq=frequency, tz=zone, normalize=normalize, inclusive=inclusive)
+    assert [edge.isoformat() for edge in edges] == [edge.isoformat() for edge in expected]
+
+
+@pytest.mark.parametrize(
+    "settings", [{}, {"periods": 1}, {"periods": 2, "inclusive": "right"}, {"periods": 3, "step": -HOUR}]
+)
+def test_zoned_settings_without_a_fold_are_refused(settings):
+    with pytest.raises(ValueError):
+        ZonedFolds(dt.datetime(2024, 1, 1), **settings)
+
+
+@pytest.mark.parametrize(("kind", "step", "frequency"), [("timestamp_ntz", HOUR, "h"), ("timestamp", 1, "D")])
+def test_zoned_folds_count_the_rows_between_their_edges_in_any_session_zone(spark, kind, step, frequency):
+    session, start = spark.newSession(), dt.datetime(2024, 10, 25)
+    session.conf.set("spark.sql.session.timeZone", "Europe/London")
+    times = pd.date_range("2024-10-25 20:00", periods=300, freq="20min", tz="UTC")
+    moment = F.explode(F.lit([time.isoformat() for time in times]).cast(f"array<{kind}>"))
+    log = session.range(1).select(F.lit(1).alias("user_id"), F.lit("play").alias("item_id"), moment.alias("at"))
+    folds = ZonedFolds(start, periods=200, step=step, zone="Europe/Berlin", time="at").cut(log)
+
+    edges = pd.date_range(start, periods=200, freq=frequency, tz="Europe/Berlin")
+    periods = list(pairwise(edges[(edges >= times[0]) & (edges <= times[-1])]))
+    assert rows_of(folds.stats(as_text=True)) == sorted(
+        (*(edge.isoformat(timespec="minutes") for edge in period), (times < period[0]).sum(), 0, 0, 0, 0, 1, 0)
+        if period[0] > times[0]
+        else (*(edge.isoformat(timespec="minutes") for edge in period), 0, 1, 3, 0, 0, 0, 0)
+        for period in periods
+    )
+    assert folds.train(folds.starts[-1]).count() == (times < periods[-1][0]).sum()
