@@ -17,10 +17,11 @@ from reelrank.operators.holdout import Holdout
 from reelrank.plans.embeddings import store_embeddings
 from reelrank.plans.grouping import search_groups
 from reelrank.plans.preprocess import JOBS, folder_summary, preprocess
+from reelrank.plans.samplers import Interval, ParzenSampler
 from reelrank.plans.serving import Lineup
 from reelrank.plans.submission import submit
 from reelrank.plans.training import Experiment, train
-from reelrank.plans.tuning import Interval, search
+from reelrank.plans.tuning import search
 from reelrank.plans.validation import validate
 from reelrank.session import build_session
 from reelrank.sources.schemas import Keys
@@ -51,7 +52,7 @@ def _options(given: object) -> object:
     if not isinstance(given, dict):
         return given
     low, high, step = given["low"], given["high"], given.get("step", 1)
-    if all(isinstance(number, int) for number in (low, high, step)):
+    if all(isinstance(number, int) for number in (low, high, step)) and not given.get("log"):
         return range(low, high + 1, step)
     if "step" in given:
         return [round(low + count * step, 12) for count in range(int(round((high - low) / step, 9)) + 1)]
@@ -89,8 +90,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try settings of the model and log the best."""
-    experiment, keys = _experiment(args), _keys(args)
-    found = search(spark, args.data, experiment, args.space, args.trials, args.run_log, args.seed, keys=keys)
+    how = {"seed": args.seed, "keys": _keys(args), "sampler": ParzenSampler() if args.adaptive else None}
+    found = search(spark, args.data, _experiment(args), args.space, args.trials, args.run_log, **how)
     found.table().show(args.trials)
 
 
@@ -155,6 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     searching.add_argument("--space", type=search_space, required=True, help=search_space.__doc__)
     searching.add_argument("--trials", type=int, default=10)
     searching.add_argument("--seed", type=int, default=0)
+    searching.add_argument("--adaptive", action="store_true", help="propose later trials from earlier scores")
     grouping = add_job("search-groups", _search_groups)
     grouping.add_argument("--attributes", nargs="+", required=True, help="the profile columns to choose from")
     grouping.add_argument("--days", nargs="+", type=int, required=True, help="the windows to choose from")

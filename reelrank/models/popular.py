@@ -25,7 +25,7 @@ from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset
 
 
-def _everyone() -> Column:
+def everyone() -> Column:
     """The segment key of the overall ranking; that of a real segment has one value per profile column."""
     return F.array().cast("array<string>")
 
@@ -52,7 +52,7 @@ class PopularModel(Model):
 
     def rankings(self, users: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
         """The ``segment`` whose ranking each user takes, and the scores of each such ranking."""
-        return users.select("user_id", _everyone().alias("segment")), self.scores.withColumn("segment", _everyone())
+        return users.select("user_id", everyone().alias("segment")), self.scores.withColumn("segment", everyone())
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ class SegmentModel(Model):
         if self.overall is None:
             return self._segments(users), self.scores
         sized = self._segments(users).join(materialize(self.scores.groupBy("segment").count()), "segment", "left")
-        taken = F.when(F.col("count") >= n, F.col("segment")).otherwise(_everyone())
-        overall = self.overall.scores.withColumn("segment", _everyone())
+        taken = F.when(F.col("count") >= n, F.col("segment")).otherwise(everyone())
+        overall = self.overall.scores.withColumn("segment", everyone())
         return sized.select("user_id", taken.alias("segment")), self.scores.unionByName(overall)
 
     def _segments(self, users: DataFrame) -> DataFrame:
@@ -125,8 +125,8 @@ class Popular(Recommender):
     """
 
     days: int = 10
-    min_pct: int = 0
-    min_dur: int | None = 0
+    min_pct: float = 0
+    min_dur: float | None = 0
     exclude_seen: bool = False
 
     def qualifies(self) -> Column:
@@ -156,11 +156,18 @@ class SegmentPopular(Popular):
     fall_back: bool = True
     missing: str | None = None
 
-    def _popularity(self, rows: DataFrame, data: Dataset) -> SegmentModel:
+    def profiles(self, data: Dataset) -> DataFrame:
+        """The users with the columns that decide their segments."""
         if data.users is None or not self.segment:
             raise ValueError("segment popularity needs a users table and at least one of its columns")
-        profiles = data.users.select("user_id", *self.segment)
-        segment = F.array(*map(self._label, self.segment))
+        return data.users.select("user_id", *self.segment)
+
+    def segment_key(self) -> Column:
+        """The segment of a row that has the columns of ``profiles``."""
+        return F.array(*map(self._label, self.segment))
+
+    def _popularity(self, rows: DataFrame, data: Dataset) -> SegmentModel:
+        profiles, segment = self.profiles(data), self.segment_key()
 
         if self.shared_window:
             last_days = None

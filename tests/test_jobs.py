@@ -10,10 +10,11 @@ from reelrank.models import Popular, RankBlend, SegmentPopular, TwoStage
 from reelrank.operators.folds import RecentFolds
 from reelrank.plans.ingest import WatchHistory, ingest_lines, merge_deliveries
 from reelrank.plans.preprocess import folder_summary, preprocess
+from reelrank.plans.samplers import Interval, choose_settings
 from reelrank.plans.serving import Lineup
 from reelrank.plans.submission import check_submission, submit
 from reelrank.plans.training import Experiment, evaluate, train
-from reelrank.plans.tuning import Interval, Search, choose_settings, search
+from reelrank.plans.tuning import Search, search
 from reelrank.plans.validation import validate
 from reelrank.sources.csv_files import write_csv
 from reelrank.sources.literal import literal_table
