@@ -25,7 +25,7 @@ class NeighbourModel(Model):
     def recommend(self, users: DataFrame, n: int) -> DataFrame:
         """Each watch adds its item's similarity to every neighbour; what the user watched is left out."""
         own = self.watched.join(users, "user_id", "semi")
-        votes = own.join(materialize(self.neighbours), "item_id")
+        votes = own.join(self.neighbours, "item_id")
         scores = votes.groupBy("user_id", F.col("neighbour_id").alias("item_id")).agg(
             F.sum(F.col("n_rows") * F.col("similarity")).alias("score")
         )

@@ -3,16 +3,25 @@
 Joining the log to itself would emit every pair of each user's items. Instead the sparse product is tiled:
 users are cut into shards of bounded size and items into blocks, and a task works out, one item at a time,
 its block's cosines within its shard (Gustavson's row-wise product). A popular item is thereby spread over
-all shards and a heavy user over all blocks. What leaves a task is one packed vector of partial sums per item.
-A second stage adds each item's vectors as they stream by, and only its best neighbours ever become rows.
+all shards and a heavy user over all blocks.
+
+The shards' partial sums aren't shuffled either, but for those that can matter (Cao and Wang, "Efficient Top-K Query
+Calculation in Distributed Networks", 2004). That takes three passes, or one if there is a single shard:
+
+1. Each shard sends an item's best neighbours there. Their sums are lower bounds, and the k-th of them is a bar.
+2. A sum reaches the bar only if some shard holds its share of it, so shards send what does, and complete the leaders.
+   That raises the bar, and bounds every other sum from above.
+3. The few neighbours that can still reach the bar are completed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +33,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reelrank.operators.joins import pair_counts
 from reelrank.operators.matrices import ragged
 from reelrank.operators.ranking import STABLE_DECIMALS
+from reelrank.operators.sharding import deal
 from reelrank.session import task_count
-from reelrank.sources.scratch import materialize
+from reelrank.sources.literal import literal_table
+from reelrank.sources.scratch import Workspace, materialize
 
 ROWS_PER_SHARD = 5_000_000
 PRODUCTS_PER_TASK = 500_000_000
@@ -35,9 +46,22 @@ HEAVY_USER_ITEMS = 100
 
 _BUNDLES_PER_SHARD = 64
 _ITEMS_PER_BATCH = 64
+# The first pass sends this many times the neighbours that are wanted.
+_FIRST_DEPTH = 3
+# Bars are lowered by this much, which lets through whatever ties with them once rounded.
+_SLACK = 2 * 10.0**-STABLE_DECIMALS
 
-# An item with its neighbours' ids and their sums of products.
-Vector = tuple[object, np.ndarray, np.ndarray]
+
+class Vector(NamedTuple):
+    """An item with some neighbours and their sums of products.
+
+    From a shard, ``bound`` is the greatest sum that it has held back. In a request to the shards, it is the bar.
+    """
+
+    item_id: object
+    neighbour_ids: np.ndarray
+    sums: np.ndarray
+    bound: float
 
 
 def watch_counts(log: DataFrame) -> DataFrame:
@@ -87,32 +111,122 @@ def _cosine_rows(shard: pa.Table, item: np.ndarray, wanted: np.ndarray) -> Itera
 
 def _packed(vectors: Iterable[Vector], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     for some in batched(vectors, _ITEMS_PER_BATCH):
-        items, neighbours, sums = zip(*some, strict=True)
+        items, neighbours, sums, bounds = zip(*some, strict=True)
         lengths = np.array(list(map(len, sums)))
         yield pa.record_batch(
             {
                 "item_id": pa.array(items, id_type),
                 "neighbour_ids": ragged(pa.array(np.concatenate(neighbours), id_type), lengths),
                 "sums": ragged(pa.array(np.concatenate(sums, dtype=float)), lengths),
+                "bound": pa.array(bounds, pa.float64()),
             }
         )
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Vector]:
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Vector]:
     for batch in batches:
-        for item, neighbours, sums in zip(*batch.columns, strict=True):
-            yield item.as_py(), neighbours.values.to_numpy(zero_copy_only=False), sums.values.to_numpy()
+        for item, neighbours, sums, bound in zip(*batch.select(Vector._fields).columns, strict=True):
+            ids = neighbours.values.to_numpy(zero_copy_only=False)
+            yield Vector(item.as_py(), ids, sums.values.to_numpy(), bound.as_py())
+
+
+def _answers(tile: pa.Table, block: int, depth: int | None) -> Iterator[Vector]:
+    """A tile's partial sums: for each item the ``depth`` greatest, or without a depth those that its request asks for."""
+    shard = pa.Table.from_struct_array(pc.list_flatten(tile["entries"]))
+    ids, item = np.unique(shard["item_id"].to_numpy(), return_inverse=True)
+    requests = {asked.item_id: asked for asked in _unpacked(tile.filter(tile["item_id"].is_valid()).to_batches())}
+    # Item vectors have length 1, so over all shards these shares add up to 1.
+    shares = np.bincount(item, shard["weight"].to_numpy() ** 2)
+    for owner, row in _cosine_rows(shard, item, np.flatnonzero(shard["block"].to_numpy() == block)):
+        found = np.flatnonzero(row > 0)
+        neighbours, sums = ids[found], row[found]
+        if depth:
+            sent = np.zeros(len(found), bool)
+            sent[_greatest(sums, depth)] = True
+        else:
+            asked = requests[ids[owner]]
+            sent = sums >= asked.bound * shares[owner]
+            places = neighbours.searchsorted(asked.neighbour_ids)
+            sent[places[neighbours.searchsorted(asked.neighbour_ids, "right") > places]] = True
+        yield Vector(ids[owner], neighbours[sent], sums[sent], sums.max(where=~sent, initial=0))
+
+
+def _greatest(sums: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` greatest sums in order, ties to the earlier place."""
+    near = np.flatnonzero(sums >= _bar(sums, k))
+    return near[np.argsort(-sums[near].round(STABLE_DECIMALS), kind="stable")[:k]]
+
+
+def _bar(sums: np.ndarray, k: int) -> float:
+    """What it takes to be among the ``k`` greatest, with these sums or any above them."""
+    return np.partition(sums, -k)[-k] - _SLACK if len(sums) >= k else 0.0
+
+
+def _added(partials: Iterator[Vector]) -> Iterator[tuple[object, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each item's consecutive vectors as one: its neighbours by rising id, and the least and most that each sums to."""
+    for item, vectors in groupby(partials, attrgetter("item_id")):
+        _, neighbours, least, held_back = next(vectors)
+        excess = least - held_back
+        for some in batched(vectors, _ITEMS_PER_BATCH):
+            listed = np.concatenate([neighbours, *(vector.neighbour_ids for vector in some)])
+            neighbours, place = np.unique(listed, return_inverse=True)
+            least = np.bincount(place, np.concatenate([least, *(vector.sums for vector in some)]))
+            excess = np.bincount(place, np.concatenate([excess, *(vector.sums - vector.bound for vector in some)]))
+            held_back += sum(vector.bound for vector in some)
+        yield item, neighbours, least, excess + held_back
 
 
-def _strongest(partials: Iterator[Vector], k: int) -> Iterator[Vector]:
-    """Add up each item's consecutive vectors, and keep the ``k`` greatest sums in order, ties to the lower id."""
-    for item, vectors in groupby(partials, itemgetter(0)):
-        _, neighbours, sums = next(vectors)
-        for _, more_neighbours, more_sums in vectors:
-            neighbours, place = np.unique(np.concatenate([neighbours, more_neighbours]), return_inverse=True)
-            sums = np.bincount(place, np.concatenate([sums, more_sums]))
-        best = np.argsort(-sums.round(STABLE_DECIMALS), kind="stable")[:k]
-        yield item, neighbours[best], sums[best]
+def _leaders(k: int, depth: int, item: object, neighbours: np.ndarray, least: np.ndarray, _: np.ndarray) -> Vector:
+    best = _greatest(least, depth)
+    return Vector(item, neighbours[best], least[best], _bar(least, k))
+
+
+def _survivors(k: int, item: object, neighbours: np.ndarray, least: np.ndarray, most: np.ndarray) -> Vector:
+    hopeful = most >= _bar(least, k)
+    return Vector(item, neighbours[hopeful], least[hopeful], math.inf)
+
+
+class _Tiles:
+    """The unit vectors in ``shards`` of users, each of which is worked on in ``blocks`` of items."""
+
+    def __init__(self, entries: DataFrame, shards: int, blocks: int, workspace: Workspace):
+        self._shards, self._blocks, self._id_type = shards, blocks, entries.schema["item_id"].dataType
+        name = self._id_type.simpleString()
+        self._schema = f"item_id {name}, neighbour_ids array<{name}>, sums array<double>, bound double"
+        # Entries are bundled first, so that copying a shard to its tiles moves few large rows, not many small ones.
+        entries = entries.withColumn("block", deal("item_id", blocks))
+        bundle = F.pmod(F.xxhash64("user_id"), F.lit(shards * _BUNDLES_PER_SHARD)).cast("int").alias("bundle")
+        bundles = entries.groupBy(bundle).agg(F.collect_list(F.struct(*entries.columns)).alias("entries"))
+        bundles = bundles.select((F.col("bundle") % shards * blocks).alias("first_tile"), "entries")
+        self._bundles, self._routes = bundles, None
+        if shards > 1:
+            self._bundles = workspace.store(bundles)
+            listed = self._bundles.select("first_tile", F.explode(F.array_distinct("entries.item_id")).alias("item_id"))
+            tile = (F.col("first_tile") + deal("item_id", blocks)).alias("tile")
+            self._routes = workspace.store(listed.select("item_id", tile).distinct())
+
+    def ask(self, depth: int | None = None, requests: DataFrame | None = None) -> DataFrame:
+        """One pass of all tiles; see ``_answers``."""
+        blocks, id_type = self._blocks, to_arrow_type(self._id_type)
+
+        def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _packed(_answers(pa.Table.from_batches(batches), key[0].as_py() % blocks, depth), id_type)
+
+        tile = F.explode(F.sequence("first_tile", F.col("first_tile") + blocks - 1)).alias("tile")
+        asked = literal_table(self._bundles.sparkSession, [], self._schema)
+        if requests is not None:
+            asked = requests.withColumn("sums", F.slice("sums", 1, 0)).hint("merge").join(self._routes, "item_id")
+        rows = self._bundles.select(tile, "entries").unionByName(asked, allowMissingColumns=True)
+        return rows.repartitionById(self._shards * blocks, "tile").groupBy("tile").applyInArrow(answer, self._schema)
+
+    def add(self, partials: DataFrame, choose: Callable[..., Vector]) -> DataFrame:
+        """For each item, ``choose`` of what its ``partials`` add up to as they stream by."""
+        id_type = to_arrow_type(self._id_type)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _packed((choose(*sums) for sums in _added(_unpacked(batches))), id_type)
+
+        return partials.repartition("item_id").sortWithinPartitions("item_id").mapInArrow(add_up, self._schema)
 
 
 def nearest_items(
@@ -128,35 +242,15 @@ def nearest_items(
     n_items, rows, products = by_item.agg(F.count("*"), F.sum("rows"), F.sum("products")).first()
     shards = math.ceil((rows or 1) / rows_per_shard)
     blocks = math.ceil(task_count(counts.sparkSession, products or 0, PRODUCTS_PER_TASK) / shards)
-    id_type = counts.schema["item_id"].dataType
-    schema = f"item_id {id_type.simpleString()}, neighbour_ids array<{id_type.simpleString()}>, sums array<double>"
-
-    def cosines(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_struct_array(pc.list_flatten(pa.Table.from_batches(batches)["entries"]))
-        ids, item = np.unique(shard["item_id"].to_numpy(), return_inverse=True)
-        in_block = np.flatnonzero(item % blocks == key[0].as_py() % blocks)
-        vectors = (
-            (ids[owner], ids[found := np.flatnonzero(sums > 0)], sums[found])
-            for owner, sums in _cosine_rows(shard, item, in_block)
-        )
-        return _packed(vectors, to_arrow_type(id_type))
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(_strongest(_unpacked(batches), k), to_arrow_type(id_type))
-
-    # Entries are bundled first, so that copying a shard to its tiles moves few large rows, not many small ones.
-    entries = _unit_vectors(counts, n_items, tolerance)
-    bundle = F.pmod(F.xxhash64("user_id"), F.lit(shards * _BUNDLES_PER_SHARD)).cast("int").alias("bundle")
-    first_tile = F.col("bundle") % shards * blocks
-    partials = (
-        entries.groupBy(bundle)
-        .agg(F.collect_list(F.struct(*entries.columns)).alias("entries"))
-        .select("entries", F.explode(F.sequence(first_tile, first_tile + blocks - 1)).alias("tile"))
-        .repartitionById(shards * blocks, "tile")
-        .groupBy("tile")
-        .applyInArrow(cosines, schema)
-    )
-    lists = partials.repartition("item_id").sortWithinPartitions("item_id").mapInArrow(best, schema)
-    listed = lists.select("item_id", "sums", F.posexplode("neighbour_ids").alias("index", "neighbour_id"))
-    rank, similarity = (F.col("index") + 1).alias("rank"), F.get("sums", "index").alias("similarity")
-    return listed.select("item_id", rank, "neighbour_id", similarity)
+    with Workspace(counts.sparkSession) as workspace:
+        tiles = _Tiles(_unit_vectors(counts, n_items, tolerance), shards, blocks, workspace)
+        if shards == 1:
+            complete = tiles.ask(k)
+        else:
+            leaders = tiles.add(tiles.ask(_FIRST_DEPTH * k), partial(_leaders, k, _FIRST_DEPTH * k))
+            survivors = tiles.add(tiles.ask(requests=leaders), partial(_survivors, k))
+            complete = tiles.ask(requests=survivors)
+        lists = tiles.add(complete, partial(_leaders, k, k))
+        listed = lists.select("item_id", "sums", F.posexplode("neighbour_ids").alias("index", "neighbour_id"))
+        rank, similarity = (F.col("index") + 1).alias("rank"), F.get("sums", "index").alias("similarity")
+        return materialize(listed.select("item_id", rank, "neighbour_id", similarity))

@@ -136,3 +136,24 @@ def test_a_tolerance_skips_work_and_bounds_the_error(spark, watch_matrix):
     found, cosines = neighbours_and_cosines(spark, watch_matrix, tolerance=0.04)
     shortfalls = [cosines[item, other] - estimate for item, _, other, estimate in found]
     assert min(shortfalls) > -1e-12 and 1e-6 < max(shortfalls) < 0.04
+
+
+def test_eight_shards_exchange_a_small_part_of_their_item_pairs(spark, monkeypatch):
+    random, circle = np.random.default_rng(5), np.arange(300) // 5
+    chances = np.where(random.integers(60, size=(2400, 1)) == circle, 0.9, 0.04)
+    counts, exchanged, add = (random.random(chances.shape) < chances).astype(int), [], similarity._Tiles.add
+
+    def count_and_add(tiles, partials, choose):
+        partials = materialize(partials)
+        chosen = materialize(add(tiles, partials, choose))
+        sent, asked = (rows.selectExpr("sum(size(neighbour_ids))").first()[0] for rows in (partials, chosen))
+        exchanged.append(sent + 8 * asked)
+        return chosen
+
+    monkeypatch.setattr(similarity._Tiles, "add", count_and_add)
+    found, cosines = neighbours_and_cosines(spark, counts, rows_per_shard=counts.sum() // 8 + 1)
+    best = np.argsort(-cosines.round(9), kind="stable")[:, :5]
+    assert [row[2] for row in found] == best.ravel().tolist()
+    assert [row[3] for row in found] == pytest.approx(np.take_along_axis(cosines, best, 1).ravel(), abs=1e-12)
+    all_pairs = sum(np.count_nonzero(shard.T @ shard) for shard in np.split(counts, 8))
+    assert len(exchanged) == 3 and sum(exchanged) < all_pairs / 2

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.watches import substantial
+from reelrank.operators import similarity
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.joins import spread
 from reelrank.operators.similarity import nearest_items, watch_counts
@@ -76,7 +77,11 @@ def test_spread_follows_the_input_when_cores_are_few_and_nothing_is_configured(s
     assert log.select(F.spark_partition_id()).distinct().count() > 8
 
 
-def test_item_pairs_are_never_shuffled_as_rows(spark, sample_folder, plan_of):
+def test_item_pairs_are_never_shuffled_as_rows(spark, sample_folder, plan_of, monkeypatch):
     counts = materialize(watch_counts(read_table(spark, sample_folder, "interactions")))
-    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(nearest_items(counts, 10, rows_per_shard=1000)))
+    plans = []
+    monkeypatch.setattr(similarity, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    nearest_items(counts, 10, rows_per_shard=1000)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plans[-1])
     assert shuffled and not any("neighbour_id#" in columns for columns in shuffled)
+    assert not re.search("Cartesian|Broadcast|BatchEvalPython", plans[-1])
