@@ -7,15 +7,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.models import BoostedRanker, Factors, ItemNeighbours, RankBlend, Recommender, TwoStage, TwoStep
+from reelrank.models import (
+    BoostedRanker,
+    ConfidenceFactors,
+    Factors,
+    ItemNeighbours,
+    RankBlend,
+    RankingFactors,
+    RankingLoss,
+    Recommender,
+    SegmentPopular,
+    TwoStage,
+    TwoStep,
+)
 from reelrank.operators.audience import WARM
+from reelrank.operators.features import UNKNOWN
 from reelrank.operators.folds import FoldPlan, LastDay, RecentFolds
-from reelrank.operators.ranking import union_all
+from reelrank.operators.ranking import labelled_union, union_all
 from reelrank.plans import validation
 from reelrank.plans.grouping import search_groups
+from reelrank.plans.samplers import Interval, ParzenSampler
 from reelrank.plans.serving import Lineup
-from reelrank.plans.training import Evaluation, Experiment, train
-from reelrank.plans.tuning import Interval, search
+from reelrank.plans.training import Evaluation, Experiment, compare, train
+from reelrank.plans.tuning import search
 from reelrank.queries import presets
 from reelrank.queries.presets import POPULAR, RANKER_CATEGORIES
 from reelrank.sources.scratch import scratch_folder
@@ -101,6 +115,38 @@ def train_two_stage_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return _user_scores(_on_holdout(spark, folder, TWO_STAGE))
 
 
+def compare_ranking_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The biases and 10 factors learned from the partly watched rows under WARP and BPR, with each one's MAP@10."""
+
+    def experiment(loss: str) -> Experiment:
+        model = RankingFactors(factors=10, pct_low=10, pct_high=90, loss=RankingLoss(loss, max_sampled=10))
+        return Experiment(Lineup(model, fallback=POPULAR), truth="test")
+
+    def vectors(evaluation: Evaluation) -> DataFrame:
+        model, score = evaluation.fitted["holdout"].models[WARM], evaluation.summary.get("map10")
+        tables = {"user": model.user_factors, "item": model.item_factors}
+        both = labelled_union("entity", {name: rows.toDF("id", "bias", "factors") for name, rows in tables.items()})
+        typed = both.withColumns({"bias": F.col("bias").cast("float"), "factors": F.col("factors").cast("array<float>")})
+        return typed.withColumn("map10", F.lit(score).cast("double"))
+
+    evaluations = compare(spark, folder, {loss: experiment(loss) for loss in ("warp", "bpr")}, scratch_folder(spark))
+    return labelled_union("loss", {loss: vectors(evaluation) for loss, evaluation in evaluations.items()})
+
+
+def compare_factor_models(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each way of fitting 10 factors predicts warm users' later watches of new items, as MAP@10."""
+    models = {
+        "svd": Factors(exclude="learned"),
+        "warp": RankingFactors(exclude="learned", loss=RankingLoss("warp")),
+        "bpr": RankingFactors(exclude="learned", loss=RankingLoss("bpr")),
+        "least_squares": ConfidenceFactors(exclude="learned", confidence=0.1, penalty=10),
+    }
+    experiments = {name: Experiment(Lineup(model, fallback=POPULAR), truth="test") for name, model in models.items()}
+    evaluations = compare(spark, folder, experiments, scratch_folder(spark))
+    metrics = labelled_union("model", {name: evaluation.metrics for name, evaluation in evaluations.items()})
+    return metrics.where(F.col("metric") == "map10").select("model", F.col("value").alias("map10"), "n_users")
+
+
 def tune_popular_days(spark: SparkSession, folder: str) -> DataFrame:
     """The MAP@10 of each popularity window from 2 to 7 days, with the best one marked."""
     trials = search(spark, folder, Experiment(Lineup(POPULAR)), {"days": range(2, 8)}, 6, scratch_folder(spark))
@@ -113,6 +159,13 @@ def search_popular_params(spark: SparkSession, folder: str) -> DataFrame:
     return search(spark, folder, Experiment(Lineup(POPULAR)), space, 10, scratch_folder(spark)).table()
 
 
+def adaptive_segment_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty settings of the segment model with the warm users' MAP@10; all but the first ten learn from earlier ones."""
+    space = {"days": range(2, 15), "min_pct": Interval(0, 100), "min_dur": Interval(100, 200_000, log=True)}
+    experiment = Experiment(Lineup(SegmentPopular(missing=UNKNOWN), fallback=POPULAR))
+    return search(spark, folder, experiment, space, 40, scratch_folder(spark), sampler=ParzenSampler(startup=10)).table()
+
+
 def tune_factor_model(spark: SparkSession, folder: str) -> DataFrame:
     """Four random settings of the factor count and watch range, with the warm users' MAP@10 on later watches."""
     space = {"factors": range(10, 51, 10), "pct_low": range(0, 31, 10), "pct_high": range(70, 101, 10)}

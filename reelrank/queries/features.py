@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.models import DocumentEmbedding, Factors
+from reelrank.models import ConfidenceFactors, DocumentEmbedding, Factors, ParagraphVectors, TargetEncoding
 from reelrank.models.documents import document_actions
 from reelrank.operators import features
 from reelrank.operators.blending import score_features, scores_by_model
@@ -19,7 +19,7 @@ from reelrank.operators.sequences import ordered_sequences
 from reelrank.plans.embeddings import store_embeddings
 from reelrank.queries.presets import CANDIDATE_DEPTH, DELIVERING_MODELS, RANKER_CATEGORIES
 from reelrank.sources.scratch import materialize, scratch_folder
-from reelrank.sources.tables import read_table, read_tables, store_table
+from reelrank.sources.tables import Dataset, read_table, read_tables, store_table
 
 
 def user_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +48,25 @@ def action_doc_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.withColumns({name: F.col(name).cast("int") for name in ("doc_len", "n_known")})
 
 
+def infer_action_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraph vectors of each user's actions in the last 28 days (``new``) and before, learned from the ``old`` ones.
+
+    ``sorted_vector`` is that of the same actions in alphabetical order, which shows how much their order matters.
+    """
+    actions, day = document_actions(read_table(spark, folder, "action_log")), F.col("event_timestamp").cast("date")
+    is_new = day > F.date_sub(F.lit(actions.agg(F.max(day)).first()[0]), 28)
+    dated = actions.withColumn("period", F.when(is_new, "new").otherwise("old"))
+    model = ParagraphVectors(size=50, min_count=2, passes=50).fit(dated.where(~is_new))
+
+    # Actions at one moment come in alphabetical order.
+    at_once = dated.withColumn("event_timestamp", F.lit("1970-01-01").cast("timestamp_ntz"))
+    orders = labelled_union("order", {"vector": dated, "sorted_vector": at_once})
+    inferred = model.infer(orders, ["user_id", "period", "order"])
+    sizes = (F.col(name).cast("int").alias(name) for name in ("doc_len", "n_known"))
+    documents = inferred.groupBy("user_id", "period", *sizes)
+    return documents.pivot("order", ["vector", "sorted_vector"]).agg(F.first("vector"))
+
+
 def interaction_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The watch log as a sparse matrix over densely numbered users and items."""
     return sparse_matrix(read_table(spark, folder, "interactions"))
@@ -124,6 +143,15 @@ def sample_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return label_watched(sample_pairs_exactly(materialize(distinct_pairs(candidates)), 0.5), log)
 
 
+def ordered_target_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled candidate pairs with their categories and genres as one number each, from earlier pairs' labels."""
+    candidates, log, users, items = read_tables(spark, folder, "candidates", "interactions", "users", "items")
+    examples = materialize(label_watched(distinct_pairs(candidates), log))
+    encoding = TargetEncoding(categorical=("age", "sex", "content_type", "directors"), text=("genres",))
+    _, statistics = encoding.fit_transform(examples, users, items)
+    return examples.join(statistics, ["user_id", "item_id"])
+
+
 def pair_factor_features(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered candidate pairs with the stored vectors of their user and item, and their score."""
     candidates, users, items = read_tables(spark, folder, "candidates", "user_factors", "item_factors")
@@ -145,3 +173,11 @@ def export_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         return table.select(F.col(key).alias("id"), bias, F.array(*factors).alias("factors"))
 
     return labelled_union("entity", {"user": as_vectors(users), "item": as_vectors(items)})
+
+
+def confidence_weighted_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's and item's 20 factors when the share of partly watched rows is confidence, with their loss."""
+    model = ConfidenceFactors(factors=20, pct_low=10, pct_high=90, penalty=0.1).fit(Dataset.load(spark, folder))
+    tables = {"user": model.user_factors, "item": model.item_factors}
+    vectors = labelled_union("entity", {name: rows.drop("bias").toDF("id", "factors") for name, rows in tables.items()})
+    return vectors.withColumn("loss", F.lit(model.losses[-1]))

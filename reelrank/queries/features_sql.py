@@ -89,3 +89,32 @@ FROM {_PAIRS} LEFT JOIN user_factors u USING (user_id) LEFT JOIN item_factors i
 USER_FACTOR_LOOKUP = """
 SELECT user_id, bias IS NOT NULL AS known, bias, factors FROM target_users LEFT JOIN user_factors USING (user_id)
 """
+
+ORDERED_TARGET_STATISTICS = """
+WITH pairs AS (
+    SELECT user_id, item_id, (watched IS NOT NULL)::INT AS y, md5(user_id || ':' || item_id) AS ticket,
+           age, sex, content_type, directors, genres
+    FROM (SELECT DISTINCT user_id, item_id FROM candidates)
+    LEFT JOIN (SELECT DISTINCT user_id, item_id, true AS watched FROM interactions) USING (user_id, item_id)
+    LEFT JOIN viewers USING (user_id) LEFT JOIN titles USING (item_id)
+),
+uses AS (
+    SELECT *, unnest(['age', 'sex', 'content_type', 'directors']) AS feature,
+           unnest([coalesce(v, 'unknown') FOR v IN [age, sex, content_type, directors]]) AS value FROM pairs
+    UNION ALL
+    SELECT *, 'genres', unnest(list_distinct(regexp_extract_all(genres, '[^, ]+'))) FROM pairs
+),
+encoded AS (
+    SELECT *, (coalesce(sum(y) OVER earlier, 0)::DOUBLE + 0.5) / (count(*) OVER earlier + 1) AS statistic FROM uses
+    WINDOW earlier AS (
+        PARTITION BY feature, value ORDER BY ticket, user_id, item_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT user_id, item_id, y,
+       avg(statistic) FILTER (feature = 'age') AS age_stat,
+       avg(statistic) FILTER (feature = 'sex') AS sex_stat,
+       avg(statistic) FILTER (feature = 'content_type') AS content_type_stat,
+       avg(statistic) FILTER (feature = 'directors') AS directors_stat,
+       avg(statistic) FILTER (feature = 'genres') AS genres_stat
+FROM encoded GROUP BY user_id, item_id, y
+"""

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from reelrank.models import Factors, Popular, SegmentPopular
+from reelrank.models import BoostedRanker, Factors, Popular, SegmentPopular
 from reelrank.operators.features import UNKNOWN
 
 LIST_LENGTH = 10
@@ -34,3 +34,18 @@ WEEKLY_BY_GROUP = SegmentPopular(
 
 # Weighted by watch share; titles that were neither abandoned nor finished may be suggested again.
 WIDE_FACTORS = Factors(factors=150, weighted=True, exclude="closed")
+
+# Deep trees on raw indicators, with every release year as a threshold and unknown years left missing.
+ONE_HOT_RANKER = BoostedRanker(
+    numeric=("release_year",),
+    categorical=("age", "sex", "content_type"),
+    lists=("actors",),
+    fill_gaps=False,
+    trees=20,
+    depth=6,
+    learning_rate=0.3,
+    penalty=1.0,
+    min_hessian=1.0,
+    min_gain=1e-6,
+    max_bins=None,
+)

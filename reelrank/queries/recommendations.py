@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.watches import abandoned_or_finished
-from reelrank.models import BoostedRanker, Factors, ItemNeighbours, Popular, Recommender
+from reelrank.models import BoostedRanker, Factors, ItemNeighbours, Popular, RankingFactors, Recommender, TargetEncoding
 from reelrank.models.hybrid import ranker_tables
 from reelrank.operators.blending import rank_product_blend, scores_by_model
-from reelrank.operators.joins import label_watched
+from reelrank.operators.joins import distinct_pairs, label_watched
 from reelrank.operators.ranking import STABLE_DECIMALS, best_first, rank_candidates, to_ranked
 from reelrank.operators.scoring import promising_items, top_items
 from reelrank.queries import presets
@@ -119,6 +119,12 @@ def featured_factor_recs(spark: SparkSession, folder: str) -> DataFrame:
     return _for_warm_targets(spark, folder, recommender, LIST_LENGTH)
 
 
+def serve_from_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For every target user, cold ones too, ten items by summed vectors of ids, age, sex and genres, with those parts."""
+    recommender = RankingFactors(weighted=True, user_features=("age", "sex"), item_features=("genres",), exclude="closed")
+    return recommender.fit(Dataset.load(spark, folder)).explain(read_table(spark, folder, "target_users"), LIST_LENGTH)
+
+
 def rank_blend(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lists blended into one per user by the product of ranks."""
     ranked = rank_candidates(read_table(spark, folder, "candidates"), CANDIDATE_DEPTH)
@@ -131,12 +137,32 @@ def rank_blend_unseen(spark: SparkSession, folder: str) -> DataFrame:
     return rank_product_blend(rank_candidates(candidates, CANDIDATE_DEPTH), CANDIDATE_DEPTH, LIST_LENGTH, log)
 
 
-def boosted_rerank(spark: SparkSession, folder: str) -> DataFrame:
-    """All delivered candidates, ranked per user by boosted trees over scores, categories and words."""
+def _rerank_delivered(spark: SparkSession, folder: str, ranker: BoostedRanker, learns: Column) -> DataFrame:
+    """All delivered candidates with their label and rank, by a ranker fitted on those for which ``learns`` holds."""
     data = Dataset.load(spark, folder)
     scores = scores_by_model(read_table(spark, folder, "candidates"), presets.DELIVERING_MODELS).fillna(0.0)
     examples = materialize(label_watched(scores, data.interactions))
-    ranker = BoostedRanker(("score_0", "score_1"), presets.RANKER_CATEGORIES, ("countries", "genres"), trees=20)
-    scored = ranker.fit(examples, *ranker_tables(data)).score(examples, "y")
+    scored = ranker.fit(examples.where(learns), *ranker_tables(data)).score(examples, "y")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first("probability")))
     return scored.select("user_id", "item_id", "y", "probability", rank.alias("rank"))
+
+
+def boosted_rerank(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered candidates, ranked per user by boosted trees over scores, categories and words."""
+    ranker = BoostedRanker(("score_0", "score_1"), presets.RANKER_CATEGORIES, ("countries", "genres"), trees=20)
+    return _rerank_delivered(spark, folder, ranker, F.lit(True))
+
+
+def target_encoded_rerank(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with categories, directors and words as target statistics; a fifth of the users is ``held_out``."""
+    targets = TargetEncoding((*presets.RANKER_CATEGORIES, "directors"), ("countries", "genres"), prior=0.05)
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+    ranked = _rerank_delivered(spark, folder, BoostedRanker(("score_0", "score_1"), targets=targets), ~held_out)
+    return ranked.withColumn("held_out", held_out)
+
+
+def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of 20 trees that tell watched candidates by release year, age, sex, content type and every actor."""
+    candidates, log, users, items = read_tables(spark, folder, "candidates", "interactions", "users", "items")
+    nodes = presets.ONE_HOT_RANKER.fit(label_watched(distinct_pairs(candidates), log), users, items).nodes()
+    return nodes.withColumn("weight", F.round("weight").cast("bigint")).withColumnRenamed("weight", "n_cases")

@@ -71,12 +71,12 @@ def profiled(rows: str, unknown_age: str = "unknown") -> str:
 )"""
 
 
-def segment_lists(rows: str, where: str, users: str, at_least: int = 1) -> str:
+def segment_lists(rows: str, where: str, users: str, at_least: int = 1, days: int = 10) -> str:
     """``overall`` and ``segment_lists``: each user's segment ranking, or the overall one if that is too short."""
     return f"""
-overall AS {ranking(rows, where)},
+overall AS {ranking(rows, where, days)},
 by_segment AS (
-    FROM {ranking(profiled(rows), where, by=("age", "sex"))}
+    FROM {ranking(profiled(rows), where, days, by=("age", "sex"))}
     QUALIFY count(*) OVER (PARTITION BY age, sex) >= {at_least}
 ),
 members AS {profiled(f"(SELECT DISTINCT user_id FROM {users})")},

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.watches import pct_at_least
+from reelrank.models.documents import document_actions
 from reelrank.operators.cleaning import clean_interactions
-from reelrank.operators.folds import RecentFolds
+from reelrank.operators.folds import RecentFolds, ZonedFolds
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.ranking import labelled_union
+from reelrank.session import concurrently
 from reelrank.sources.tables import read_table
 
 
@@ -31,3 +35,15 @@ def weekly_fold_test_rows(spark: SparkSession, folder: str) -> DataFrame:
 def daily_fold_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes of the last seven daily folds, whose training starts 60 days before the latest date."""
     return RecentFolds(folds=7, step=1, train_days=60).cut(read_table(spark, folder, "interactions")).stats()
+
+
+def zoned_fold_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The sizes of the action log's folds for every hour and every local day of 2024 in Berlin; actions are the items."""
+    log = document_actions(read_table(spark, folder, "action_log")).withColumnRenamed("action", "item_id")
+    steps = {"hour": dt.timedelta(hours=1), "day": 1}
+
+    def stats(name: str) -> tuple[str, DataFrame]:
+        plan = ZonedFolds(dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1), step=steps[name], zone="Europe/Berlin")
+        return name, plan.cut(log).stats(as_text=True)
+
+    return labelled_union("step", dict(concurrently(spark, stats, steps)))

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.models import Factors
+from reelrank.operators.boosting import Booster
+from reelrank.operators.histograms import Node, Split
 from reelrank.queries import experiments, exploration, features, loading, recommendations, submissions
 from reelrank.queries.experiments_sql import popular_holdout_map
 from reelrank.queries.exploration_sql import TARGET_USER_TIERS
 from reelrank.queries.features_sql import ACTION_DOCUMENTS
 from reelrank.queries.presets import WIDE_FACTORS
-from reelrank.queries.shared_sql import ANY_DURATION, SUBSTANTIAL, neighbours, ranking
+from reelrank.queries.shared_sql import ANY_DURATION, SUBSTANTIAL, neighbours, ranking, segment_lists
 from reelrank.sources.tables import Dataset
 from tests.checker import Checker
 from tests.compare import connect
+from tests.test_boosting import assert_exhaustive
 
 CLOSED = "coalesce(watched_pct, 0) <= 5 OR watched_pct >= 95"
 PARTLY = "watched_pct BETWEEN 10 AND 90"
@@ -398,3 +402,167 @@ def test_three_tier_submission(check):
         assert check.count("SELECT DISTINCT item_ids FROM result WHERE tier = 'warm'") > 20
         listed = check.value("SELECT avg(n) FROM listed JOIN audience USING (item_id) WHERE tier = 'warm'")
         assert listed > check.value("SELECT avg(n) FROM audience")
+
+
+def factor_arrays(check, entity, which="true"):
+    """The rising ids of the result's users or items, and their vectors."""
+    rows = check.rows(f"SELECT id, factors FROM result WHERE entity = '{entity}' AND {which} ORDER BY id")
+    return tuple(map(np.array, zip(*rows, strict=True)))
+
+
+@checks(experiments.compare_ranking_losses)
+def test_both_ranking_losses_put_watched_items_first(check):
+    entities = "SELECT 'user', user_id FROM train UNION SELECT 'item', item_id FROM train"
+    check.assert_same("SELECT entity, id, loss FROM result", f"FROM ({entities}), unnest(['warp', 'bpr'])")
+    check.assert_none("FROM result WHERE len(factors) <> 10 OR NOT isfinite(list_sum(factors) + bias)")
+    for loss in ("loss = 'warp'", "loss = 'bpr'"):
+        (user_ids, users), (item_ids, items) = (factor_arrays(check, entity, loss) for entity in ("user", "item"))
+        biases = np.ravel(check.rows(f"SELECT bias FROM result WHERE entity = 'item' AND {loss} ORDER BY id"))
+        lists = [
+            (user, item_ids[np.argsort(-(items @ users[user_ids.searchsorted(user)] + biases), kind="stable")[:10]])
+            for (user,) in check.rows(WARM_USERS)
+        ]
+        check.db.register("lists", pa.table(dict(zip(["user_id", "items"], zip(*lists, strict=True), strict=True))))
+        ranked = "SELECT user_id, unnest(items) AS item_id, generate_subscripts(items, 1) AS rank FROM lists"
+        expected = check.mean_precision(ranked, WARM_USERS, "test")
+        assert check.rows(f"SELECT DISTINCT map10 FROM result WHERE {loss}") == [(pytest.approx(expected),)]
+        if not check.has_signal:
+            continue
+
+        check.define(
+            items=f"SELECT *, row_number() OVER (ORDER BY id) - 1 AS place FROM result WHERE entity = 'item' AND {loss}"
+        )
+        duels = f"""
+            SELECT avg((list_dot_product(u.factors, a.factors) + a.bias
+                      > list_dot_product(u.factors, b.factors) + b.bias)::INT), avg((a.bias > b.bias)::INT)
+            FROM (SELECT *, (hash(user_id, item_id) % {len(items)})::BIGINT AS place FROM ({{}})) d
+            JOIN result u ON u.entity = 'user' AND u.id = d.user_id AND u.{loss}
+            JOIN items a ON a.id = d.item_id JOIN items b ON b.place = d.place
+            ANTI JOIN watched w ON w.user_id = d.user_id AND w.item_id = b.id"""
+        ((won, by_bias),) = check.rows(duels.format(f"SELECT DISTINCT user_id, item_id FROM train WHERE {PARTLY}"))
+        assert won >= 0.75 and won > by_bias
+        later = "SELECT user_id, item_id FROM test EXCEPT SELECT user_id, item_id FROM train"
+        assert check.value(duels.format(later)) >= 0.65
+        counts = f"SELECT item_id AS id, count(*) FILTER ({PARTLY}) AS n FROM train GROUP BY ALL"
+        assert check.value(f"SELECT corr(bias, n) FROM items JOIN ({counts}) USING (id)") > 0
+
+
+@pytest.mark.parametrize(("query", "tables"), [(experiments.compare_factor_models, "sample")])
+def test_every_factor_model_beats_chance_on_later_watches(check):
+    assert check.rows("SELECT count(DISTINCT model), max(n_users) FROM result") == [(4, check.count(WARM_USERS))]
+    by_chance = check.mean_precision(check.random_lists(WARM_USERS), WARM_USERS, "test")
+    assert check.value("SELECT min(map10) FROM result") > 2 * by_chance
+
+
+@checks(recommendations.serve_from_features)
+def test_lists_from_features_are_the_best_by_their_summed_parts(check):
+    check.define(pool="FROM interactions UNION ALL BY NAME SELECT item_id, 50 AS watched_pct FROM titles")
+    check.assert_as_long_as_possible("result", "target_users", 10, "pool", CLOSED)
+    check.assert_none("FROM result QUALIFY score > lag(score) OVER (PARTITION BY user_id ORDER BY rank) + 1e-9")
+    score, *parts = map(np.array, zip(*check.rows("SELECT score, COLUMNS('_part') FROM result"), strict=True))
+    users, items = sum(parts[:3]), sum(parts[3:])
+    assert score == pytest.approx(users[:, 0] + items[:, 0] + (users * items)[:, 1:].sum(axis=1), abs=1e-9)
+    assert users.shape[1] == 11 and all(part.any() for part in parts)
+    check.define(described="FROM result LEFT JOIN viewers USING (user_id)")
+    for name in ("age", "sex"):
+        check.assert_none(
+            f"SELECT 1 FROM described GROUP BY coalesce({name}, 'unknown') HAVING count(DISTINCT {name}_part) > 1"
+        )
+    check.define(cold="FROM result ANTI JOIN interactions USING (user_id)")
+    check.assert_none("FROM cold WHERE list_dot_product(user_part, user_part) > 0")
+    if check.has_signal:
+        assert check.count("SELECT DISTINCT list(item_id ORDER BY rank) FROM cold GROUP BY user_id") > 3
+        check.assert_personal_and_well_known()
+
+
+@checks(features.confidence_weighted_factors)
+def test_confidence_weighted_factors_are_settled_and_state_their_loss(check):
+    check.assert_same(
+        "SELECT entity, id FROM result", "SELECT 'user', user_id FROM watched UNION SELECT 'item', item_id FROM watched"
+    )
+    (user_ids, users), (item_ids, items) = (factor_arrays(check, entity) for entity in ("user", "item"))
+    pairs = check.rows(f"SELECT user_id, item_id, sum(watched_pct) FROM interactions WHERE {PARTLY} GROUP BY ALL")
+    user, item, weight = map(np.array, zip(*pairs, strict=True))
+    user, item = user_ids.searchsorted(user), item_ids.searchsorted(item)
+
+    def loss(left, right):
+        dots = (left[user] * right[item]).sum(axis=1)
+        everything = np.vdot(left.T @ left, right.T @ right) + 0.1 * ((left**2).sum() + (right**2).sum())
+        return everything + ((1 + weight) * (1 - dots) ** 2 - dots**2).sum()
+
+    def best(count, owner, others, partner):
+        matrices, sides = np.tile(others.T @ others + 0.1 * np.eye(20), (count, 1, 1)), np.zeros((count, 20, 1))
+        np.add.at(matrices, owner, np.einsum("p,pi,pj->pij", weight, others[partner], others[partner]))
+        np.add.at(sides, owner, ((1 + weight[:, None]) * others[partner])[:, :, None])
+        return np.linalg.solve(matrices, sides)[:, :, 0]
+
+    ((stated,),) = check.rows("SELECT DISTINCT loss FROM result")
+    assert stated == pytest.approx(loss(users, items)) and stated <= 0.6 * (1 + weight).sum()
+    assert loss(best(len(users), user, items, item), items) > 0.99 * stated
+    assert loss(users, best(len(items), item, users, user)) > 0.99 * stated
+    assert not np.delete(users, user, axis=0).any() and not np.delete(items, item, axis=0).any()
+
+
+@checks(recommendations.fit_boosted_trees)
+def test_delivered_trees_equal_an_exhaustive_search(check):
+    cases = check.rows(
+        """SELECT (w.user_id IS NOT NULL)::INT, count(*), coalesce(release_year, 'nan'::DOUBLE),
+                  list_distinct(list_concat(['age=' || age, 'sex=' || sex, 'content_type=' || content_type],
+                                            ['actors=' || name FOR name IN string_split(actors, ', ')]))
+           FROM (SELECT DISTINCT user_id, item_id FROM candidates) c
+           LEFT JOIN viewers USING (user_id) LEFT JOIN titles USING (item_id)
+           LEFT JOIN watched w ON w.user_id = c.user_id AND w.item_id = c.item_id GROUP BY ALL"""
+    )
+    labels, weights, years = (np.array([case[place] for case in cases]) for place in range(3))
+    holders = defaultdict(list)
+    for row, case in enumerate(cases):
+        for name in case[3]:
+            holders[name].append(row)
+    # Fewer than four cases can't have an H of 1.
+    flags = {name: np.bincount(rows, minlength=len(cases)) for name, rows in holders.items() if weights[rows].sum() > 3}
+    trees = [{} for _ in range(20)]
+    for tree, number, n_cases, value, *split, gain in check.rows("FROM result"):
+        trees[tree - 1][number] = Node(n_cases, value, None if gain is None else Split(*split), gain)
+    assert_exhaustive(trees, {"release_year": years, **flags}, labels, weights, Booster())
+
+
+@checks(features.infer_action_vectors)
+def test_inferred_vectors_mind_the_order_and_recognize_their_user(check):
+    check.define(
+        dated="""SELECT *, if(event_timestamp::DATE > max(event_timestamp::DATE) OVER () - 28, 'new', 'old') AS period
+                 FROM action_log WHERE user_id IS NOT NULL AND action IS NOT NULL""",
+        known="SELECT action, true AS known FROM dated WHERE period = 'old' GROUP BY action HAVING count(*) > 1",
+        documents="""SELECT user_id, period, count(*) AS doc_len, count(known) AS n_known,
+                            list(action ORDER BY event_timestamp, action) FILTER (known) AS tokens
+                     FROM dated LEFT JOIN known USING (action) GROUP BY ALL""",
+        both_orders="""SELECT unnest([tokens, list_sort(tokens)]) AS tokens, unnest([vector, sorted_vector]) AS vector
+                       FROM result JOIN documents USING (user_id, period)""",
+        long="FROM result WHERE n_known >= 10",
+    )
+    check.assert_same(*(f"SELECT user_id, period, doc_len, n_known FROM {name}" for name in ("result", "documents")))
+    check.assert_none("SELECT tokens FROM both_orders GROUP BY tokens HAVING count(DISTINCT vector) > 1")
+    check.assert_none("FROM both_orders WHERE (list_dot_product(vector, vector) = 0) <> (tokens IS NULL)")
+    check.assert_none("FROM both_orders WHERE len(vector) <> 50 OR NOT isfinite(list_sum(vector))")
+    apart = "list_distance(vector, sorted_vector) > 0.001 * sqrt(list_dot_product(vector, vector))"
+    recognized = """
+        SELECT avg((list_cosine_similarity(n.vector, own.vector) > list_cosine_similarity(n.vector, o.vector))::INT)
+        FROM long n JOIN long own USING (user_id) JOIN long o ON o.user_id <> n.user_id
+        WHERE n.period = 'new' AND own.period = 'old' AND o.period = 'old'"""
+    if check.has_signal:
+        assert check.value(f"SELECT avg(({apart})::INT) FROM long") >= 0.9 and check.value(recognized) >= 0.7
+
+
+@checks(experiments.adaptive_segment_search)
+def test_adaptive_trials_are_scored_exactly_and_get_better(check):
+    check.assert_same("SELECT trial FROM result", "FROM range(1, 41)")
+    assert check.count("SELECT DISTINCT days, min_pct, min_dur FROM result") == 40
+    check.assert_same("SELECT round(map10, 9) FROM result WHERE is_best", "SELECT round(max(map10), 9) FROM result")
+    scores = []
+    for _, days, min_pct, min_dur, score, _ in check.rows("FROM result ORDER BY trial"):
+        assert 2 <= days <= 14 and 0 <= min_pct <= 100 and 100 <= min_dur <= 200_000
+        where = f"coalesce(watched_pct, 0) >= {min_pct}::DOUBLE AND total_dur >= {min_dur}::DOUBLE"
+        rankings = segment_lists("train", where, f"({WARM_USERS})", days=days)
+        lists = f"WITH {rankings} FROM segment_lists WHERE rank <= 10"
+        assert score == pytest.approx(check.mean_precision(lists, WARM_USERS, "interactions"), abs=1e-12)
+        scores.append(score)
+    assert np.median(scores[20:]) >= np.median(scores[:10])

@@ -46,6 +46,7 @@ STATEMENTS = {
     splits.weekly_fold_stats: splits_sql.WEEKLY_FOLD_STATS,
     splits.weekly_fold_test_rows: splits_sql.WEEKLY_FOLD_TEST_ROWS,
     splits.daily_fold_stats: splits_sql.DAILY_FOLD_STATS,
+    splits.zoned_fold_stats: splits_sql.ZONED_FOLD_STATS,
     features.user_histories: features_sql.USER_HISTORIES,
     features.user_top_items: features_sql.USER_TOP_ITEMS,
     features.action_documents: features_sql.ACTION_DOCUMENTS,
@@ -55,6 +56,7 @@ STATEMENTS = {
     features.ranker_input_table: features_sql.RANKER_INPUT_TABLE,
     features.candidate_union: features_sql.CANDIDATE_UNION,
     features.two_stage_features: features_sql.TWO_STAGE_FEATURES,
+    features.ordered_target_statistics: features_sql.ORDERED_TARGET_STATISTICS,
     features.pair_factor_features: features_sql.PAIR_FACTOR_FEATURES,
     features.user_factor_lookup: features_sql.USER_FACTOR_LOOKUP,
     recommendations.popular_titles: recommendations_sql.POPULAR_TITLES,
