@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelrank.operators.matrices import offsets_of, ranges, run_starts, scramble
+
 SLICE_BYTES = 2**20
 ROW_BYTES = 128
 BLANK_BYTES = b" \t\n\v\f\r"
@@ -28,22 +30,6 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal neighbours starts."""
-    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """``lengths[i]`` consecutive numbers from ``starts[i]``, for all i, end to end."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sums of whole numbers or booleans between consecutive offsets."""
     return np.diff(offsets_of(values)[offsets])
@@ -75,24 +61,12 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The elements of a column of arrays end to end, and the arrays' lengths."""
-    return pc.list_flatten(column).to_numpy(), pc.list_value_length(column).to_numpy().astype(np.int64)
-
-
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
     return edges[::2].copy(), edges[1::2].copy()
 
 
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: a bijection under which every input bit affects every output bit."""
-    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ (numbers >> np.uint64(31))
-
-
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

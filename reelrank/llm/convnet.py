@@ -15,18 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.llm.buffers import (
-    byte_class,
-    eight_bytes,
-    hash_spans,
-    joined,
-    offsets_of,
-    ranges,
-    scramble,
-    slices,
-    true_runs,
-)
+from reelrank.llm.buffers import byte_class, eight_bytes, hash_spans, joined, slices, true_runs
 from reelrank.llm.descent import Adam, Weights, sigmoid
+from reelrank.operators.matrices import offsets_of, ranges, scramble
 
 _WORD_BYTES = byte_class([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
 _STEM_BYTES = (4, 5, 6, 7)

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.buffers import flat, offsets_of
 from reelrank.llm.components import component_roots
 from reelrank.llm.corpus import keep_documents
 from reelrank.llm.set_index import SLACK, SetIndex
 from reelrank.llm.shingles import ranked_sets
 from reelrank.operators.joins import salted_join, shuffle_partitions
+from reelrank.operators.matrices import flat, offsets_of
 from reelrank.sources.scratch import Workspace, materialize
 
 SHINGLE_WORDS = 5

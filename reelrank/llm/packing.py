@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.buffers import cut_bytes, ranges, run_starts
+from reelrank.llm.buffers import cut_bytes
 from reelrank.llm.shards import ordered_runs
 from reelrank.llm.tokenizing import ID_TYPE, Encoder, Tokens
+from reelrank.operators.matrices import ranges, run_starts
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, "

@@ -13,7 +13,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from reelrank.llm.buffers import offsets_of, ranges, run_starts, segment_sums
+from reelrank.llm.buffers import segment_sums
+from reelrank.operators.matrices import offsets_of, ranges, run_starts
 
 # Filters err by this much on the side of keeping a candidate; the final comparison is in whole numbers.
 SLACK = 1e-6

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.buffers import ROW_BYTES, offsets_of
+from reelrank.llm.buffers import ROW_BYTES
 from reelrank.llm.corpus import document_key, text_or_empty
+from reelrank.operators.matrices import offsets_of
 from reelrank.sources.scratch import Workspace
 
 MAX_SHARDS = 2**16

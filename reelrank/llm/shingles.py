@@ -17,22 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.buffers import (
-    ODD_MULTIPLIER,
-    flat,
-    hash_spans,
-    is_blank,
-    joined,
-    offsets_of,
-    ranges,
-    scramble,
-    segment_sums,
-    slices,
-    true_runs,
-)
+from reelrank.llm.buffers import ODD_MULTIPLIER, hash_spans, is_blank, joined, segment_sums, slices, true_runs
 from reelrank.llm.corpus import KEY_TYPE, document_key
 from reelrank.llm.set_index import prefix_length
-from reelrank.operators.matrices import ragged
+from reelrank.operators.matrices import flat, offsets_of, ragged, ranges, scramble
 from reelrank.session import task_count
 from reelrank.sources.scratch import Workspace
 
