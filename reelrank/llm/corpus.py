@@ -22,6 +22,17 @@ def read_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(name).alias("label"))
 
 
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``benchmark`` table of evaluation items."""
+    return spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+
+
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``conversations`` table, one row per turn."""
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return spark.read.schema(schema).parquet(f"{folder}/conversations.parquet")
+
+
 def text_or_empty() -> Column:
     """The ``text`` column without nulls."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import read_documents, read_labels
+from reelrank.llm.corpus import read_benchmark, read_documents, read_labels
 from reelrank.llm.exact_dedup import find_copies
 from reelrank.llm.jaccard_join import link_documents
 from reelrank.llm.labelled import is_held_out
+from reelrank.llm.lexical_search import LexicalIndex
 from reelrank.llm.licenses import scan_licenses
 from reelrank.llm.line_dedup import remove_repeated_lines
 from reelrank.llm.line_quality import fit_line_model, score_quality
@@ -16,8 +17,10 @@ from reelrank.llm.mixing import Mixer, cyclic_weights
 from reelrank.llm.packing import Packer
 from reelrank.llm.personal_data import find_personal_data
 from reelrank.llm.quality_rules import BASE_RULES, apply_rules
+from reelrank.llm.secret_scan import FORMATS, SecretScanner, read_vocabulary
 from reelrank.llm.tokenizing import read_tokenizer
 from reelrank.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from reelrank.sources.scratch import Workspace
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.3
@@ -34,6 +37,11 @@ def _predictions(scored: DataFrame, threshold: float, *more: Column | str) -> Da
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *more)
 
 
+def _listed(spans: Column) -> Column:
+    places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(places, ",")
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group and number of links, where a link is a 90% overlap of three-word shingles."""
     linked = link_documents(read_documents(spark, folder), width=3, threshold=0.9)
@@ -64,18 +72,14 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and digest of well-formed contact and card data, and all spans, discovered ones too."""
 
-    def listed(spans: Column) -> Column:
-        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(places, ",")
-
     def by_format(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["pattern"].isNull() & span["kind"].isin(*kinds))
 
     return find_personal_data(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(by_format(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
-        F.sha2(listed(by_format(*COUNTED_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(by_format(*COUNTED_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -120,3 +124,24 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1,024 tokens."""
     return with_checksums(Packer().pack(read_documents(spark, folder), read_tokenizer())).drop("ids")
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25: the likeliest to have leaked it."""
+    with Workspace(spark) as workspace:
+        return LexicalIndex.build(read_documents(spark, folder), workspace).search(read_benchmark(spark, folder), k=10)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and digest of secrets in known formats, and all spans, random strings too."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    scanned = SecretScanner(read_vocabulary()).scan(read_documents(spark, folder))
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMATS),
+        F.sha2(_listed(of_kinds(*FORMATS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )

@@ -62,3 +62,26 @@ SELECT doc_id,
        count(n) AS n_lines, count(removed) AS n_removed
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, n) GROUP BY doc_id
 """
+
+BEST_DOCUMENTS_BY_BM25 = r"""
+WITH terms AS (
+    SELECT is_query, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (SELECT false AS is_query, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_query GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS length FROM postings),
+gains AS (
+    SELECT doc_id, term, 10 + 90 * sum(tf) OVER (PARTITION BY doc_id) * documents // length AS m,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight, tf
+    FROM postings, corpus
+),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_query) JOIN gains USING (term) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

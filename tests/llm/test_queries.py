@@ -24,6 +24,7 @@ from reelrank.sources.scratch import materialize
 from tests.compare import assert_matches_sql
 from tests.llm.documents import documents, labels_table, odd_rows, prose
 from tests.llm.test_personal_data import PLAIN_RULES, plain_spans
+from tests.llm.test_secret_scan import PLAIN_FORMATS, plain_secrets
 from tests.llm.test_toxicity import LABELS, ROWS
 
 
@@ -37,8 +38,9 @@ def by_id(folder, table):
         (queries.jaccard_join, queries_sql.JACCARD_COMPONENTS),
         (queries.exact_dedup, queries_sql.EXACT_COPIES),
         (queries.line_dedup, queries_sql.TEXTS_WITHOUT_REPEATED_LINES),
+        (queries.lexical_search, queries_sql.BEST_DOCUMENTS_BY_BM25),
     ],
-    ids=["jaccard_join", "exact_dedup", "line_dedup"],
+    ids=["jaccard_join", "exact_dedup", "line_dedup", "lexical_search"],
 )
 def test_query_matches_sql(spark, sample_folder, query, sql):
     assert_matches_sql(query(spark, sample_folder).toArrow(), sql, sample_folder)
@@ -54,6 +56,17 @@ def test_personal_data_digests_list_the_well_formed_spans(spark, sample_folder):
         assert [span for span in row.spans.split(",") if span in listed] == listed
 
 
+def test_secret_digests_list_the_spans_of_known_formats(spark, sample_folder):
+    docs, rows = by_id(sample_folder, "documents"), queries.secret_scan(spark, sample_folder).collect()
+    for row in rows:
+        spans = plain_secrets(docs[row.doc_id]["text"])
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        assert Counter({kind: row[f"n_{kind}"] for kind in PLAIN_FORMATS}) == Counter(span[0] for span in spans)
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in listed] == listed
+    assert len(rows) == len(docs) and any(row.spans for row in rows)
+
+
 def test_rules_keep_good_documents_and_few_bad_ones(spark, sample_folder):
     labels, rows = by_id(sample_folder, "labels"), queries.quality_rules(spark, sample_folder).collect()
     assert all(row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words) for row in rows)
