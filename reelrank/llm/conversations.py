@@ -54,14 +54,10 @@ _ROWS_PER_FRAME = 1000
 # The ``last_state`` of a section that ends its conversation.
 _OPEN = -1
 
-_POINTED = (
-    "conv string, section bigint, first_state int, last_state int, turn string, role string, text string, "
-    "initial string, fault string, pointer smallint, countdown bigint"
-)
-_EDITED = (
-    "conv string, section bigint, step bigint, position bigint, turn string, role string, text string, "
-    "initial string, fault string, edit string, cost bigint"
-)
+_TURN = "turn string, role string, text string, initial string, fault string"
+_SETTLED = "conv string, section bigint, first_state int, last_state int"
+_POINTED = f"{_SETTLED}, {_TURN}, pointer smallint, countdown bigint"
+_EDITED = f"conv string, section bigint, step bigint, position bigint, {_TURN}, edit string, cost bigint"
 _REPORT = (
     "conv string, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint, "
     "audit string, repaired_sha256 string"
@@ -77,7 +73,7 @@ def _restored(text: str, turns: DataFrame, name: str) -> Column:
     return F.when(F.col(text) != "", F.substr(F.col(text), F.lit(2))).cast(turns.schema[name].dataType).alias(name)
 
 
-def _streamed(rows: DataFrame, keys: Iterable[str], work: Callable[[Iterator], Iterable[tuple]], schema: str) -> DataFrame:
+def _streamed(rows: DataFrame, keys: Iterable[str], work: Callable[[Iterator], Iterable], schema: str) -> DataFrame:
     """``work`` on each partition, given as one lazy run of rows after another, whatever batches a run comes in."""
     names = StructType.fromDDL(schema).names
 
@@ -89,7 +85,7 @@ def _streamed(rows: DataFrame, keys: Iterable[str], work: Callable[[Iterator], I
 
 
 def _with_faults(rows: DataFrame, seen_before: Column) -> DataFrame:
-    """The rows, partitioned by section, with their ``fault``, their role's ``initial`` and their number as a ``copy``."""
+    """The rows, partitioned by section, with their ``fault``, role's ``initial`` and number as a ``copy``."""
     text, initial = F.coalesce("text", F.lit("")), F.substring("role", 1, 1)
     fault = (
         F.when(~has_word(text), BLANK)
@@ -172,14 +168,16 @@ class ConversationRepair:
         """The edits of the whole conversations and, if there are any, of the cut ones; each section's are in order."""
         rows = turns.select(_as_text("conv_id").alias("conv"), F.col("turn").cast("bigint"), "role", "text")
         turn, one_section = F.col("turn").cast("double"), {"section": 0, "first_state": START, "last_state": _OPEN}
-        sizes = rows.groupBy("conv").agg(F.count("*").alias("size"), F.min(turn).alias("low"), F.max(turn).alias("high"))
+        bounds = F.min(turn).alias("low"), F.max(turn).alias("high")
+        sizes = rows.groupBy("conv").agg(F.count("*").alias("size"), *bounds)
         giants, cut = materialize(sizes.where(F.col("size") > self.section_turns)), []
         if not giants.isEmpty():
             along = (turn - F.col("low")) / (F.col("high") - F.col("low") + 1)
             section = F.coalesce(F.floor(along * F.ceil(F.col("size") / self.section_turns)), F.lit(-1))
             sections = salted_join(rows, giants, ["conv"], "inner").select(*rows.columns, section.alias("section"))
             rows, cut = salted_join(rows, giants, ["conv"], "anti"), [self._with_states(sections)]
-        whole = _with_faults(rows.withColumns({name: F.lit(value) for name, value in one_section.items()}), F.lit(False))
+        uncut = rows.withColumns({name: F.lit(value) for name, value in one_section.items()})
+        whole = _with_faults(uncut, F.lit(False))
         return [self._edit(part) for part in (whole, *cut)]
 
     def _with_states(self, sections: DataFrame) -> DataFrame:
@@ -192,7 +190,7 @@ class ConversationRepair:
         codes = _backwards(marked.repartition(*_SECTION)).select(*_SECTION, "initial", "fault")
         reduced = _streamed(codes, _SECTION, self._reduce, "conv string, section bigint, moves string")
         in_order = reduced.repartition("conv").sortWithinPartitions("conv", F.desc("section"))
-        states = _streamed(in_order, ["conv"], self._settle, "conv string, section long, first_state int, last_state int")
+        states = _streamed(in_order, ["conv"], self._settle, _SETTLED)
         return marked.join(materialize(states), list(_SECTION)).repartition(*_SECTION)
 
     def _reduce(self, sections: Iterator) -> Iterator[tuple]:

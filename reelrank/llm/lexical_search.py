@@ -102,7 +102,7 @@ class LexicalIndex:
         return cls(workspace.store_packed(segments), n_documents, ranking)
 
     def search(self, queries: DataFrame, k: int = 10, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
-        """For each ``item_id`` of ``queries``, its ``k`` best documents by its ``text``: ``rank``, ``doc_id``, ``score``.
+        """Each ``item_id`` with the ``rank``, ``doc_id`` and ``score`` of the ``k`` best documents for its ``text``.
 
         Each distinct term counts once, and only scores above 0 are listed. Ties go to the smaller ``doc_id``, null
         last. Rows under one ``item_id``, null too, are one query with all their terms. A query without a term has no

@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.buffers import BLANK_BYTES, ODD_MULTIPLIER, byte_class, hash_spans, is_blank, joined, slices, true_runs
+from reelrank.llm.buffers import (
+    BLANK_BYTES,
+    ODD_MULTIPLIER,
+    byte_class,
+    hash_spans,
+    is_blank,
+    joined,
+    slices,
+    true_runs,
+)
 from reelrank.llm.crf import fit_crf, marginals
 from reelrank.llm.descent import Weights
 from reelrank.llm.labelled import Sample

@@ -105,7 +105,8 @@ class SecretScanner:
             taken[start:end] = b"\1" * (end - start)
         for match in re.finditer(self._candidate, text):
             start, end = match.span()
-            if harmless.fullmatch(match[0]) or text.endswith(_EMBEDDED_FILE, 0, start) or taken.find(1, start, end) >= 0:
+            is_known = harmless.fullmatch(match[0]) or text.endswith(_EMBEDDED_FILE, 0, start)
+            if is_known or taken.find(1, start, end) >= 0:
                 continue
             if (ratio := self.chars_per_token(match[0])) < self.max_chars_per_token:
                 yield RANDOM, start, end, start, ratio
@@ -143,7 +144,8 @@ class SecretScanner:
                 spans = shared.value.spans(batch["text"])
                 columns = {"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))}
                 if mask is not None:
-                    columns["text"] = [_masked(*row, mask) for row in zip(batch["text"].to_pylist(), spans, strict=True)]
+                    rows = zip(batch["text"].to_pylist(), spans, strict=True)
+                    columns["text"] = [_masked(text, own, mask) for text, own in rows]
                 yield pa.record_batch(columns)
 
         schema = f"doc_id bigint, spans array<{from_arrow_type(_SPAN).simpleString()}>"

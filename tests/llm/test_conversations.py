@@ -137,4 +137,5 @@ def test_turns_are_shuffled_once_and_an_empty_table_gives_no_rows(spark, capsys)
     turns = turns_table(spark, ODD_TURNS)
     ConversationRepair().report(turns).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
-    assert ConversationRepair().report(turns.limit(0)).isEmpty() and ConversationRepair().repair(turns.limit(0)).isEmpty()
+    empty = turns.limit(0)
+    assert ConversationRepair().report(empty).isEmpty() and ConversationRepair().repair(empty).isEmpty()

@@ -31,7 +31,7 @@ def brute_force(rows, queries, k, k1=8, b=90):
     def score(terms, query):
         m = 100 - b + b * terms.total() * len(docs) // total
         weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[term] + 1))) for term in query}
-        return sum(weights[term] * (10**9 * terms[term] // (1000 * terms[term] + k1 * m)) for term in query & set(terms))
+        return sum(weights[term] * (10**9 * tf // (1000 * tf + k1 * m)) for term in query if (tf := terms[term]))
 
     for item_id, query in asked.items():
         ranked = sorted((-score(terms, query), null_last(doc_id), doc_id) for doc_id, terms in docs)[:k]
@@ -49,10 +49,10 @@ def search(spark, rows, queries, k=10, ranking=Bm25(), **settings):
 def test_rankings_equal_scoring_every_document(spark, monkeypatch, k, k1, b, block):
     monkeypatch.setattr(lexical_search, "SEGMENT_BYTES", 30_000)
     chance = random.Random(0)
-    copies = [(doc_id, "A tie, a TIE and nothing but a tie") for doc_id in [None, *chance.sample(range(2000, 3000), 200)]]
+    copies = [(n, "A tie, a TIE and nothing but a tie") for n in [None, *chance.sample(range(2000, 3000), 200)]]
     rows = [*((n, prose(n, chance.randrange(1, 150))) for n in range(400)), *copies, *odd_rows()]
     queries = [(f"q{n}", prose(n * 9, 3 * n)) for n in range(12)]
-    queries += [("tie", "tie"), ("tie", "tie"), ("odd", "ÜNÏ Ünï 😀_x"), ("odd", "One"), (None, prose(909)), ("void", None)]
+    queries += [("tie", "tie"), ("tie", "tie"), ("odd", "ÜNÏ Ünï 😀_x"), ("odd", "One"), (None, prose(909)), ("", None)]
     queries += [("signs", "?! \x00"), ("absent", "zzz"), ("long", prose(906, 3000) + " " + "x" * 40_000)]
     found = search(spark, rows, queries, k, Bm25(k1, b), terms_per_block=block)
     assert found.dtypes == [("item_id", "string"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
