@@ -181,7 +181,7 @@ class Folds:
         return rows.select(*self.log.columns, F.col("fold.start").alias("fold_start"))
 
     def _by_first_fold(self, rows: DataFrame, time: str, keys: list[str]) -> DataFrame:
-        """The ``count`` of rows, all before the last start, by ``keys`` and the ``number`` of the first fold after them."""
+        """The ``count`` of train rows by ``keys`` and by the ``number`` of the first fold that starts after them."""
         following = F.coalesce(F.col("fold.number") + 1, F.lit(0)).alias("number")
         return self._with_fold(rows.select(time, *keys), time).groupBy(following, *keys).count()
 

@@ -45,7 +45,8 @@ def unpack_rows(column: pa.Array | pa.ChunkedArray, width: int, dtype: type = np
     if not len(rows):
         return np.zeros((0, width), dtype)
     _, bounds, data = rows.buffers()
-    return np.frombuffer(data, dtype, len(rows) * width, np.frombuffer(bounds, np.int32)[rows.offset]).reshape(-1, width)
+    start = np.frombuffer(bounds, np.int32)[rows.offset]
+    return np.frombuffer(data, dtype, len(rows) * width, start).reshape(-1, width)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -85,7 +85,8 @@ class NegativeSampling:
         random = np.random.default_rng([seed, *stream])
         for _ in range(passes):
             drawn = _draw(counts**NOISE_POWER, random.random((len(tokens), self.negatives)))
-            for places in np.split(random.permutation(len(tokens)), range(self.batch_size, len(tokens), self.batch_size)):
+            order = random.permutation(len(tokens))
+            for places in np.split(order, range(self.batch_size, len(order), self.batch_size)):
                 around, shares = contexts(places, offsets, self.window)
                 inputs = np.column_stack([document_rows[places], context_rows[around]])
                 shares = np.column_stack([np.ones(len(places), np.float32), shares])

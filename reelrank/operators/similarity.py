@@ -131,7 +131,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Vector]:
 
 
 def _answers(tile: pa.Table, block: int, depth: int | None) -> Iterator[Vector]:
-    """A tile's partial sums: for each item the ``depth`` greatest, or without a depth those that its request asks for."""
+    """A tile's partial sums: for each item the ``depth`` greatest, or else those that its request asks for."""
     shard = pa.Table.from_struct_array(pc.list_flatten(tile["entries"]))
     ids, item = np.unique(shard["item_id"].to_numpy(), return_inverse=True)
     requests = {asked.item_id: asked for asked in _unpacked(tile.filter(tile["item_id"].is_valid()).to_batches())}

@@ -105,7 +105,7 @@ class TargetEncoding:
 
 @dataclass(frozen=True)
 class TargetModel:
-    """The ``totals`` (``feature``, ``value``, ``positives``, ``total``) of all labelled pairs, and the tables by key."""
+    """The ``totals`` of all labelled pairs per ``feature`` and ``value``, and the profiles and catalogue by key."""
 
     encoding: TargetEncoding
     totals: DataFrame

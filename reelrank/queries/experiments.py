@@ -126,7 +126,7 @@ def compare_ranking_losses(spark: SparkSession, folder: str) -> DataFrame:
         model, score = evaluation.fitted["holdout"].models[WARM], evaluation.summary.get("map10")
         tables = {"user": model.user_factors, "item": model.item_factors}
         both = labelled_union("entity", {name: rows.toDF("id", "bias", "factors") for name, rows in tables.items()})
-        typed = both.withColumns({"bias": F.col("bias").cast("float"), "factors": F.col("factors").cast("array<float>")})
+        typed = both.select("entity", "id", F.col("bias").cast("float"), F.col("factors").cast("array<float>"))
         return typed.withColumn("map10", F.lit(score).cast("double"))
 
     evaluations = compare(spark, folder, {loss: experiment(loss) for loss in ("warp", "bpr")}, scratch_folder(spark))
@@ -160,10 +160,11 @@ def search_popular_params(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adaptive_segment_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Forty settings of the segment model with the warm users' MAP@10; all but the first ten learn from earlier ones."""
+    """Forty settings of the segment model with the warm users' MAP@10; after ten, each learns from earlier ones."""
     space = {"days": range(2, 15), "min_pct": Interval(0, 100), "min_dur": Interval(100, 200_000, log=True)}
     experiment = Experiment(Lineup(SegmentPopular(missing=UNKNOWN), fallback=POPULAR))
-    return search(spark, folder, experiment, space, 40, scratch_folder(spark), sampler=ParzenSampler(startup=10)).table()
+    found = search(spark, folder, experiment, space, 40, scratch_folder(spark), sampler=ParzenSampler(startup=10))
+    return found.table()
 
 
 def tune_factor_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,8 +120,9 @@ def featured_factor_recs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_from_features(spark: SparkSession, folder: str) -> DataFrame:
-    """For every target user, cold ones too, ten items by summed vectors of ids, age, sex and genres, with those parts."""
-    recommender = RankingFactors(weighted=True, user_features=("age", "sex"), item_features=("genres",), exclude="closed")
+    """For every target user, cold ones too, ten items by summed vectors of ids, age, sex and genres, part by part."""
+    features = {"user_features": ("age", "sex"), "item_features": ("genres",)}
+    recommender = RankingFactors(factors=10, weighted=True, exclude="closed", **features)
     return recommender.fit(Dataset.load(spark, folder)).explain(read_table(spark, folder, "target_users"), LIST_LENGTH)
 
 

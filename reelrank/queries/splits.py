@@ -38,7 +38,7 @@ def daily_fold_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zoned_fold_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The sizes of the action log's folds for every hour and every local day of 2024 in Berlin; actions are the items."""
+    """The sizes of the action log's folds for each hour and local day of 2024 in Berlin; actions are the items."""
     log = document_actions(read_table(spark, folder, "action_log")).withColumnRenamed("action", "item_id")
     steps = {"hour": dt.timedelta(hours=1), "day": 1}
 
