@@ -16,11 +16,11 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import batched, chain, count, groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,7 +56,7 @@ _OPEN = -1
 
 _TURN = "turn string, role string, text string, initial string, fault string"
 _SETTLED = "conv string, section bigint, first_state int, last_state int"
-_POINTED = f"{_SETTLED}, {_TURN}, pointer smallint, countdown bigint"
+_POINTED = f"{_SETTLED}, {_TURN}, from_end bigint, pointer smallint"
 _EDITED = f"conv string, section bigint, step bigint, position bigint, {_TURN}, edit string, cost bigint"
 _REPORT = (
     "conv string, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint, "
@@ -85,22 +85,28 @@ def _streamed(rows: DataFrame, keys: Iterable[str], work: Callable[[Iterator], I
 
 
 def _with_faults(rows: DataFrame, seen_before: Column) -> DataFrame:
-    """The rows, partitioned by section, with their ``fault``, role's ``initial`` and number as a ``copy``."""
+    """The rows with their ``fault``, their role's ``initial`` and their number as a ``copy`` within the section."""
     text, initial = F.coalesce("text", F.lit("")), F.substring("role", 1, 1)
     fault = (
         F.when(~has_word(text), BLANK)
         .when(seen_before | (F.col("copy") > 1), DUPLICATE)
         .when(~text.rlike(_ENDS_A_SENTENCE), TRUNCATED)
+        .otherwise("")
     )
-    return (
-        rows.repartition(*_SECTION)
-        .withColumn("copy", F.row_number().over(Window.partitionBy(*_SECTION, "role", "text").orderBy("turn")))
-        .withColumns({"fault": fault.otherwise(""), "initial": F.when(initial.isin(*"sua"), initial).otherwise("?")})
-    )
+    numbered = rows.withColumn("copy", _number(Window.partitionBy(*_SECTION, "role", "text").orderBy("turn")))
+    return numbered.withColumns({"fault": fault, "initial": F.when(initial.isin(*"sua"), initial).otherwise("?")})
+
+
+def _number(window: WindowSpec) -> Column:
+    """A row number of 64 bits."""
+    return F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def _backwards(rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions(*_SECTION, *map(F.desc, ("turn", "role", "text", "copy")))
+    """Each section's rows together, last first, and numbered ``from_end``. They are shuffled only if need be."""
+    order = [F.desc(name) for name in ("turn", "role", "text", "copy")]
+    numbered = rows.withColumn("from_end", _number(Window.partitionBy(*_SECTION).orderBy(*order)))
+    return numbered.sortWithinPartitions(*_SECTION, *order)
 
 
 def _summaries(conversations: Iterator) -> Iterator[tuple]:
@@ -177,7 +183,7 @@ class ConversationRepair:
             sections = salted_join(rows, giants, ["conv"], "inner").select(*rows.columns, section.alias("section"))
             rows, cut = salted_join(rows, giants, ["conv"], "anti"), [self._with_states(sections)]
         uncut = rows.withColumns({name: F.lit(value) for name, value in one_section.items()})
-        whole = _with_faults(uncut, F.lit(False))
+        whole = _with_faults(uncut.repartition("conv"), F.lit(False))
         return [self._edit(part) for part in (whole, *cut)]
 
     def _with_states(self, sections: DataFrame) -> DataFrame:
@@ -187,11 +193,11 @@ class ConversationRepair:
             rows = workspace.store(sections.withColumn("digest", F.sha2(F.to_json(F.struct("role", "text")), 256)))
             firsts = rows.groupBy("conv", "digest").agg(F.min("section").alias("section"), F.lit(True).alias("is_new"))
             marked = materialize(_with_faults(rows.join(firsts, keys, "left"), F.col("is_new").isNull()))
-        codes = _backwards(marked.repartition(*_SECTION)).select(*_SECTION, "initial", "fault")
+        codes = _backwards(marked).select(*_SECTION, "initial", "fault", "from_end")
         reduced = _streamed(codes, _SECTION, self._reduce, "conv string, section bigint, moves string")
         in_order = reduced.repartition("conv").sortWithinPartitions("conv", F.desc("section"))
         states = _streamed(in_order, ["conv"], self._settle, _SETTLED)
-        return marked.join(materialize(states), list(_SECTION)).repartition(*_SECTION)
+        return marked.join(materialize(states), list(_SECTION))
 
     def _reduce(self, sections: Iterator) -> Iterator[tuple]:
         """Each section, read backwards, as the moves of a single row."""
@@ -218,19 +224,18 @@ class ConversationRepair:
     def _edit(self, rows: DataFrame) -> DataFrame:
         keys = [*_SECTION, "first_state", "last_state"]
         turn = F.coalesce(F.col("turn").cast("string"), F.lit("")).alias("turn")
-        turns = _backwards(rows).select(*keys, turn, "role", "text", "initial", "fault")
+        turns = _backwards(rows).select(*keys, turn, "role", "text", "initial", "fault", "from_end")
         pointed = _streamed(turns, keys, self._point, _POINTED)
-        return _streamed(pointed.sortWithinPartitions("countdown"), keys, self._follow, _EDITED)
+        return _streamed(pointed.sortWithinPartitions(*_SECTION, F.desc("from_end")), keys, self._follow, _EDITED)
 
     def _point(self, sections: Iterator) -> Iterator[tuple]:
         """The backward pass. Costs are counted from the least, so few states occur and their steps are remembered."""
         step = cache(lambda initial, fault, to_end: step_back(self.costs.moves(initial, fault), to_end))
-        countdown = count(0, -1)
         for (*_, last_state), rows in sections:
             to_end = self.costs.to_end(None if last_state == _OPEN else last_state)
             for row in rows:
                 to_end, pointer = step(row.initial, row.fault, to_end)
-                yield *row, pointer, next(countdown)
+                yield *row, pointer
 
     def _follow(self, sections: Iterator) -> Iterator[tuple]:
         """The forward pass: a row for each edit, with its ``position`` among the section's turns that stay."""

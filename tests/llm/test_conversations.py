@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.conversations import ConversationRepair
 from reelrank.llm.turn_grammar import CLOSING, START, EditCosts, follow, step_back
 from reelrank.sources.literal import literal_table
+from reelrank.sources.scratch import materialize
 from tests.llm.documents import in_order, prose
 
 BLANKS = " \t\n\v\f\r"
@@ -31,7 +32,8 @@ ODD_TURNS = [
 
 
 def turns_table(spark, rows):
-    table = literal_table(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    """Stored, because the planner works out a literal table's expressions at once and then plans otherwise."""
+    table = materialize(literal_table(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
     return table.withColumns({name: F.lit("other") for name in ("conv", "section", "fault", "copy", "cost")})
 
 
@@ -118,6 +120,8 @@ def random_turns():
 def test_repairs_equal_the_brute_force_across_batches(spark, random_turns, section_turns):
     session, (rows, expected) = spark.newSession(), random_turns
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     turns, repair = turns_table(session, rows), ConversationRepair(section_turns=section_turns)
     assert in_order(repair.report(turns)) == in_order(report for report, _ in expected)
     assert in_order(repair.repair(turns)) == in_order(row for _, repaired in expected for row in repaired)
