@@ -6,7 +6,6 @@ two words alike. One row is for the whole word, and the others are for stems of
 
 from __future__ import annotations
 
-import math
 import string
 from dataclasses import dataclass
 from itertools import pairwise
@@ -30,16 +29,15 @@ _SMOOTHING = 24
 class ConvNet:
     """A network of 2 ** ``bits`` table rows and ``filters`` for each of the ``widths``.
 
-    Fitting takes ``max_steps`` batches of whole texts, or fewer if those would have more than ``max_words`` words.
+    Fitting reads each whole text of the sample ``epochs`` times, spread over so many ``steps``, whatever their lengths.
     """
 
     bits: int = 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    max_steps: int = 600
-    max_words: int = 12_000_000
-    batch_size: int = 32
+    epochs: int = 5
+    steps: int = 600
     rate: float = 0.02
     embedding_rate: float = 0.02
     decay: float = 1e-3
@@ -120,38 +118,43 @@ class ConvNet:
         dense = {"kernel": kernel, "bias": np.zeros(len(kernel)), "output": output, "intercept": [-len(self.widths)]}
         return {"embeddings": embeddings, **{name: np.array(values, np.float32) for name, values in dense.items()}}
 
+    def gradients(
+        self, weights: Weights, texts: list[np.ndarray], labels: np.ndarray, shares: np.ndarray
+    ) -> tuple[Weights, np.ndarray, np.ndarray]:
+        """Of the encoded texts' cross-entropies times ``shares``: the dense gradients, and table rows with theirs."""
+        bounds = offsets_of([rows.shape[1] for rows in texts])
+        scores, features, windows, used = self._forward(weights, np.hstack(texts), bounds)
+        errors = ((scores - labels) * shares).astype(np.float32)
+        pulls = errors[:, None] * weights["output"] * (features > 0)
+        dense = {
+            "kernel": np.einsum("tf,tfwd->fwd", pulls, windows) * self._reach(),
+            "bias": pulls.sum(axis=0),
+            "output": errors @ features,
+            "intercept": errors.sum(keepdims=True),
+        }
+        return dense, used, pulls[:, :, None, None] * weights["kernel"]
+
     def fit(self, sample: pa.Table) -> Weights:
-        """Minimize the cross-entropy of ``label`` given ``text`` by backpropagation, drawing both labels alike."""
+        """Minimize the cross-entropy of ``label`` given ``text`` by backpropagation; both labels weigh alike."""
         examples = []
         for batch in slices(sample.to_batches()):
             rows, bounds = self._encode(batch["text"])
             examples += [rows[:, start:end] for start, end in pairwise(bounds)]
         labels, random = sample["label"].to_numpy(), np.random.default_rng(self.seed)
-        weights, reach = self._initial(examples, labels, random), self._reach()
-        if not examples:
-            return weights
-        optimizer, chances = Adam(weights, self.rate), 1 / np.bincount(labels)[labels]
-        batch_words = self.batch_size * np.average([rows.shape[1] for rows in examples], weights=chances)
-        n_steps = min(self.max_steps, math.ceil(self.max_words / batch_words))
-        for step in range(n_steps):
-            drawn = random.choice(len(examples), self.batch_size, p=chances / chances.sum())
-            chosen, times = np.unique(drawn, return_counts=True)
+        weights = self._initial(examples, labels, random)
+        optimizer = Adam(weights, self.rate)
+        groups = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+        # Every batch has its share of each label, so a tiny sample makes fewer of them.
+        n_steps = min([self.steps, *(self.epochs * len(group) for group in groups)])
+        orders = (np.concatenate([random.permutation(group) for _ in range(self.epochs)]) for group in groups)
+        for step, parts in enumerate(zip(*(np.array_split(order, n_steps) for order in orders), strict=True)):
+            chosen, sizes = np.concatenate(parts), np.array(list(map(len, parts)))
+            shares = np.repeat(1 / len(parts) / sizes, sizes)
             texts = [examples[index] for index in chosen]
-            bounds = offsets_of([rows.shape[1] for rows in texts])
-            scores, features, windows, used = self._forward(weights, np.hstack(texts), bounds)
-            errors = ((scores - labels[chosen]) * times / self.batch_size).astype(np.float32)
-            pulls = errors[:, None] * weights["output"] * (features > 0)
+            dense, used, of_rows = self.gradients(weights, texts, labels[chosen], shares)
             cooling = 1 - step / n_steps
-            changes = -self.embedding_rate * cooling * pulls[:, :, None, None] * weights["kernel"]
-            np.add.at(weights["embeddings"], used, changes)
+            np.add.at(weights["embeddings"], used, -self.embedding_rate * cooling * of_rows)
             weights["embeddings"][0] = 0
             optimizer.rate = self.rate * cooling
-            optimizer.step(
-                {
-                    "kernel": np.einsum("tf,tfwd->fwd", pulls, windows) * reach + self.decay * weights["kernel"],
-                    "bias": pulls.sum(axis=0),
-                    "output": errors @ features + self.decay * weights["output"],
-                    "intercept": errors.sum(keepdims=True),
-                }
-            )
+            optimizer.step(dense | {name: dense[name] + self.decay * weights[name] for name in ("kernel", "output")})
         return weights

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.sources.scratch import materialize
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 KEY_TYPE = "struct<unnamed boolean, doc_id bigint, text_hash bigint>"
+FILTER_WORDS = 2**20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +74,35 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def with_suspicion(rows: DataFrame, value: Column, values: DataFrame) -> DataFrame:
+    """``rows`` with ``suspect``, which is true wherever ``value`` is in the one column of ``values``, and seldom else.
+
+    It comes from a Bloom filter of at most ``FILTER_WORDS`` rows, so the rows don't move. The more values there are
+    beyond some millions, the more rows are suspected for nothing.
+    """
+
+    def slot(column: Column) -> tuple[Column, Column]:
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(n), column)) for n in range(3))
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    (word, bits), (own_word, own_bits) = slot(values[0]), slot(value)
+    masks = materialize(values.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask")))
+    suspect = F.col("mask").bitwiseAND(own_bits).eqNullSafe(own_bits).alias("suspect")
+    return rows.join(F.broadcast(masks), F.col("word") == own_word, "left").select(*rows.columns, suspect)
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``key`` is ``kept`` in ``verdicts``.
+    """The rows of ``docs``, with all their columns, whose ``key`` is ``kept``; ``verdicts`` has a row for each of them.
 
-    Of rows equal in id and text one stays, the first by their other columns.
+    Of rows equal in id and text one stays, the first by their other columns. Only the rows that are suspected of being
+    dropped or repeated are shuffled.
     """
+    counted = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    contested = materialize(counted.where(~F.col("kept") | (F.col("rows") > 1)))
     others = F.to_json(F.struct("*").dropFields("text"))
     # With the very type of a stored key, the join below needs no cast and reuses the aggregate's partitions.
     rows = docs.select(document_key().cast(KEY_TYPE), F.struct("*"), others).toDF("key", "row", "others")
-    distinct = rows.groupBy("key").agg(F.min_by("row", "others").alias("row"))
-    return distinct.join(verdicts.where("kept").select("key").distinct(), "key", "left_semi").select("row.*")
+    rows = with_suspicion(rows, F.col("key"), contested.select("key"))
+    distinct = rows.where("suspect").groupBy("key").agg(F.min_by("row", "others").alias("row"))
+    cleared = distinct.join(contested.where(~F.col("kept")), "key", "left_anti")
+    return rows.where(~F.col("suspect")).select("row.*").union(cleared.select("row.*"))

@@ -35,7 +35,7 @@ class Sample:
     seed: int = 0
 
     def draw(self, docs: DataFrame, labels: DataFrame) -> pa.Table:
-        """Whole ``text`` and ``label`` of the documents that a seeded hash puts first, as far as they fit."""
+        """Whole ``text``, ``label`` and ``text_hash`` of the documents that a seeded hash puts first and that fit."""
         lot = F.xxhash64(F.lit(self.seed), "text").alias("lot")
         sized = docs.select("doc_id", lot, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
         labelled = sized.distinct().join(usable_labels(labels), "doc_id").select("lot", "size", "label").distinct()
@@ -49,5 +49,5 @@ class Sample:
                 chosen.append((number, label))
         # Texts are fetched by a broadcast of at most max_examples rows, and copies are folded before they move.
         wanted = F.broadcast(literal_table(docs.sparkSession, chosen, "lot bigint, label int"))
-        examples = docs.select(lot, "text").join(wanted, "lot").distinct()
-        return examples.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")]).select(["text", "label"])
+        examples = docs.select(lot, "text").join(wanted, "lot").distinct().withColumn("text_hash", F.xxhash64("text"))
+        return examples.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")]).drop_columns("lot")

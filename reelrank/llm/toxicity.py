@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.buffers import slices
 from reelrank.llm.convnet import ConvNet
-from reelrank.llm.corpus import document_key
-from reelrank.llm.descent import Weights
+from reelrank.llm.corpus import document_key, with_suspicion
 from reelrank.llm.labelled import Sample, usable_labels
 from reelrank.operators.joins import salted_join
+from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -21,24 +20,35 @@ THRESHOLD_STEPS = 20
 MIN_CALIBRATION_ROWS = 20
 
 
-def score_texts(docs: DataFrame, network: ConvNet, weights: Weights) -> DataFrame:
-    """Per row its ``key``, ``lang`` and ``score``, which depends on the text alone."""
+def _fit(docs: DataFrame, labels: DataFrame, network: ConvNet, sample: Sample) -> tuple[Column, DataFrame]:
+    """The score of the column ``text``, which depends on nothing else, and each ``text_hash`` that was learned from."""
+    examples = sample.draw(docs, labels)
     # The network's shape fixes the size of this broadcast: 16 MB by default.
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(network.fit(examples))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(network.score(shared.value, part["text"]) for part in parts)]))
+
+    learned = literal_table(docs.sparkSession, zip(examples["text_hash"].to_pylist()), "text_hash bigint")
+    return score("text"), learned
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            scores = network.score(shared.value, batch["text"])
-            yield batch.drop_columns("text").append_column("score", pa.array(scores))
+def _scores(docs: DataFrame, score: Column) -> DataFrame:
+    return docs.select(document_key().alias("key"), "lang", score.alias("score"))
 
-    rows = docs.select(document_key().alias("key"), "lang", "text")
-    return rows.mapInArrow(score, rows.drop("text").withColumn("score", F.lit(None).cast("double")).schema)
+
+def _unlearned(scores: DataFrame, learned: DataFrame) -> DataFrame:
+    """Without the texts that the network has seen, on which it is surer than on others. The sample bounds them."""
+    return scores.join(F.broadcast(learned), F.col("key.text_hash") == F.col("text_hash"), "left_anti")
 
 
 def language_thresholds(scores: DataFrame, labels: DataFrame, min_rows: int = MIN_CALIBRATION_ROWS) -> DataFrame:
     """For each ``lang`` with ``min_rows`` labelled rows of either kind, the ``threshold`` that misjudges fewest.
 
-    All labelled rows count, by way of a histogram. Of equally good thresholds the one nearest the default is taken.
+    All labelled rows of ``scores`` count, by way of a histogram. Of equally good thresholds the one nearest the default
+    is taken.
     """
     labelled = scores.select("key.doc_id", "lang", "score").distinct().join(usable_labels(labels), "doc_id")
     histogram = labelled.groupBy("lang", "label", F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")).count()
@@ -59,16 +69,16 @@ def judge_toxicity(
 ) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 for toxic) and judge every row of ``docs``, which has a ``lang``.
 
-    The network is fitted on a bounded ``sample`` of the labelled rows, and all of them calibrate the thresholds.
+    The network is fitted on a bounded ``sample`` of the labelled rows, and all the others calibrate the thresholds.
     Returns per row ``doc_id``, ``lang``, ``score``, ``threshold``, ``rejected`` (a score equal to the threshold is)
     and ``key``. A null language, or one with too few labels, has the default threshold. Null and empty texts get the
     score of a text without words; long ones are read whole, in bounded pieces. Repeated rows are each returned with
     the same result. Rows without an id are judged but never learned from. Without any label, nothing is rejected.
     Other columns are ignored, and an empty table gives no rows.
     """
-    weights = network.fit(sample.draw(docs, labels))
-    scores = materialize(score_texts(docs, network, weights))
-    thresholds = materialize(language_thresholds(scores, labels))
+    score, learned = _fit(docs, labels, network, sample)
+    scores = materialize(_scores(docs, score))
+    thresholds = materialize(language_thresholds(_unlearned(scores, learned), labels))
     judged = salted_join(scores, thresholds, ["lang"]).fillna({"threshold": DEFAULT_THRESHOLD})
     rejected = (F.col("score") >= F.col("threshold")).alias("rejected")
     return judged.select("key.doc_id", "lang", "score", "threshold", rejected, "key")
@@ -77,8 +87,15 @@ def judge_toxicity(
 def drop_toxic(
     docs: DataFrame, labels: DataFrame, network: ConvNet = ConvNet(), sample: Sample = Sample()
 ) -> DataFrame:
-    """``docs``, with all their columns and repeated rows, without those that ``judge_toxicity`` rejects."""
-    verdicts = judge_toxicity(docs, labels, network, sample)
-    rejected = materialize(verdicts.where("rejected").select(F.struct("key", "lang").alias("case")).distinct())
-    rows = docs.select(F.struct(document_key().alias("key"), "lang").alias("case"), F.struct("*").alias("row"))
-    return rows.join(rejected.hint("shuffle_hash"), "case", "left_anti").select("row.*")
+    """``docs``, with all their columns and repeated rows, without those that ``judge_toxicity`` rejects.
+
+    Labelled rows are scored first, for the thresholds. All rows are then filtered as they are scored, where they lie.
+    """
+    score, learned = _fit(docs, labels, network, sample)
+    doc_id = F.col("doc_id").cast("bigint")
+    labelled = with_suspicion(docs.select("doc_id", "lang", "text"), doc_id, labels.select(doc_id)).where("suspect")
+    thresholds = materialize(language_thresholds(_unlearned(_scores(labelled, score), learned), labels))
+    rows = docs.select("doc_id", "lang", "text", F.struct("*").dropFields("text").alias("others"))
+    judged = salted_join(rows, thresholds, ["lang"], salt_from=["doc_id"])
+    clean = judged.where(score < F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
+    return clean.select([name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])

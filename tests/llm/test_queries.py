@@ -82,6 +82,10 @@ def test_classifiers_predict_held_out_labels_without_reading_them(spark, tmp_pat
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     held_out = [row for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id][label] for row in held_out]) > 0.97
+    rare = int(label == "toxic")
+    caught = sum(row.predicted == labels[row.doc_id][label] == rare for row in held_out)
+    assert caught > 0.88 * sum(labels[row.doc_id][label] == rare for row in held_out)
+    assert caught > 0.88 * sum(row.predicted == rare for row in held_out)
 
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     flipped = {row.doc_id for row in held_out}
@@ -112,13 +116,13 @@ def test_native_queries_need_neither_python_nor_a_shuffle(spark, sample_folder,
 
 
 def test_empty_tables_give_empty_results(spark, sample_folder, tmp_path):
-    for table in ("documents", "labels"):
+    for table in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{sample_folder}/{table}.parquet").slice(0, 0), tmp_path / f"{table}.parquet")
-    outside_the_pipeline = (
-        *(queries.quality_rules, queries.line_dedup, queries.personal_data, queries.source_mix),
-        *(queries.quality_classifier, queries.license_scan),
+    every = (
+        *(corpus_pipeline.run, queries.jaccard_join, queries.exact_dedup, queries.quality_rules, queries.line_dedup),
+        *(queries.personal_data, queries.source_mix, queries.toxicity, queries.quality_classifier),
+        *(queries.license_scan, queries.packing, queries.lexical_search, queries.secret_scan),
     )
-    every = [corpus_pipeline.run, *outside_the_pipeline]
     assert not any(concurrently(spark, lambda query: query(spark, str(tmp_path)).collect(), every))
 
 

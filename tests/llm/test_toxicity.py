@@ -48,13 +48,13 @@ def test_without_a_toxic_example_nothing_is_rejected(spark, labels):
 
 def test_wider_filters_learn_a_phrase_of_harmless_words():
     texts = [with_words(n, *(["flib dorn"] if n % 2 else ["dorn", "flib"])) for n in range(1200)]
-    network, labels = ConvNet(max_steps=1000), np.arange(1200) % 2
+    network, labels = ConvNet(steps=1000), np.arange(1200) % 2
     weights = network.fit(pa.table({"text": texts[:1000], "label": labels[:1000]}))
     assert np.mean((network.score(weights, pa.array(texts[1000:])) >= 0.5) == labels[1000:]) > 0.95
 
 
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch():
-    network = ConvNet(bits=12, max_steps=20)
+    network = ConvNet(bits=12, steps=20)
     weights = network.fit(pa.table({"text": [row[1] for row in ROWS], "label": [int(row[0] % 4 == 0) for row in ROWS]}))
     texts = [text for _, text in odd_rows()]
     alone = [network.score(weights, pa.array([text], pa.string()))[0] for text in texts]
@@ -77,3 +77,62 @@ def test_the_sample_keeps_its_bounds_with_whole_distinct_texts(spark):
     assert by_count == Sample(max_examples=20).draw(documents(spark, ROWS[::-1], partitions=5), labels)
     texts = Sample(max_bytes=3000).draw(documents(spark, ROWS), labels)["text"].to_pylist()
     assert 2000 < sum(len(text.encode()) for text in texts) <= 3000 and set(texts) <= {row[1] for row in ROWS}
+
+
+@pytest.fixture(scope="module")
+def small_network():
+    network, random = ConvNet(bits=6, dimensions=3, filters=2), np.random.default_rng(0)
+    shapes = {"embeddings": (64, 3), "kernel": (6, 3, 3), "bias": 6, "output": 6, "intercept": 1}
+    weights = {name: random.normal(0, 0.4, shape) for name, shape in shapes.items()}
+    weights["embeddings"][0], weights["kernel"] = 0, weights["kernel"] * network._reach()
+    texts = [prose(1, 9), prose(2, 4), "one", None]
+    return network, weights, texts, [network._encode(pa.array([text], pa.string()))[0] for text in texts]
+
+
+def plain_score(weights, rows):
+    """Every filter at every place of a text, given the table rows of its words."""
+    words, logit = [sum(weights["embeddings"][row] for row in own) for own in rows.T], weights["intercept"][0]
+    for kernel, bias, output in zip(weights["kernel"], weights["bias"], weights["output"], strict=True):
+        responses = [sum(kernel[step] @ words[start + step] for step in range(3)) for start in range(len(words) - 2)]
+        logit += output * max(max(responses) + bias, 0)
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_equal_plain_loops(small_network):
+    network, weights, texts, encoded = small_network
+    assert network.score(weights, pa.array(texts)) == pytest.approx([plain_score(weights, rows) for rows in encoded])
+
+
+def test_gradients_equal_finite_differences(small_network):
+    (network, weights, _, encoded), labels, shares = small_network, np.array([1, 0, 1, 0]), np.array([1, 2, 3, 4]) / 10
+    found, used, of_rows = network.gradients(weights, encoded, labels, shares)
+    np.add.at(found.setdefault("embeddings", np.zeros((64, 3))), used, of_rows)
+
+    def loss(name, change):
+        scores = np.array([plain_score(weights | {name: weights[name] + change}, rows) for rows in encoded])
+        return -shares @ np.log(np.where(labels, scores, 1 - scores))
+
+    for name, values in weights.items():
+        for direction in np.random.default_rng(1).normal(size=(5, *values.shape)) * (values != 0):
+            slope = (loss(name, 1e-6 * direction) - loss(name, -1e-6 * direction)) / 2e-6
+            assert np.vdot(found[name], direction) == pytest.approx(slope, abs=1e-5)
+
+
+def test_a_very_long_labelled_text_does_not_shorten_training(monkeypatch):
+    steps = []
+    monkeypatch.setattr("reelrank.llm.descent.Adam.step", lambda _, gradients: steps.append(1))
+    texts = [row[1] for row in ROWS] + ["many words " * 500_000]
+    ConvNet().fit(pa.table({"text": texts, "label": [int(n % 4 == 0) for n in range(len(texts))]}))
+    assert len(steps) == ConvNet.steps
+
+
+def test_only_labels_outside_the_sample_calibrate_the_thresholds(spark, monkeypatch):
+    counted = []
+
+    def count_and_calibrate(scores, labels):
+        counted.append(scores.count())
+        return language_thresholds(scores, labels)
+
+    monkeypatch.setattr("reelrank.llm.toxicity.language_thresholds", count_and_calibrate)
+    judge_toxicity(documents(spark, ROWS), labels_table(spark, LABELS), sample=Sample(max_examples=100))
+    assert counted == [len(ROWS) - 100]
