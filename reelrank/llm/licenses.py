@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import let, sliding, text_or_empty
-from reelrank.llm.license_templates import TEMPLATES
+from reelrank.llm.license_templates import RESERVED, TEMPLATES
 
 MIN_DICE = 0.8
 
@@ -22,14 +22,24 @@ MIN_DICE = 0.8
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _LINE_BREAK = r"\n"
 _SENTENCE_BREAK = r"[.!?]\s"
+_MOST_PARAGRAPHS = 4
+
+# The many ways of opening a one-line notice, which all count as "licensed under".
+_LEAD_IN = (
+    r"\b(?:(?:this|the) \w+ is )?(?:licensed|released|distributed|published|available) under(?: the terms of)?\b"
+)
 _ROUNDING = 1e-9
-_MATCHES = "array<struct<dice double, license string, passage string>>"
+_MATCHES = "array<struct<dice double, license string, shared int, passage string>>"
 
 
 def _bigrams(text: Column) -> Column:
     """The pairs of neighbouring words, in lower case and without punctuation. Pairs may repeat."""
     spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    tokens = F.array_remove(F.split(spelled, r"[^\p{L}\p{N}]+"), "")
+
+    def led_in_alike(plain: Column) -> Column:
+        return F.when(plain.contains(" under"), F.regexp_replace(plain, _LEAD_IN, "licensed under")).otherwise(plain)
+
+    tokens = F.array_remove(F.split(let(spelled, led_in_alike), r"[^\p{L}\p{N}]+"), "")
     return let(tokens, lambda bound: sliding(bound, 2, lambda pair: F.concat_ws(" ", *pair)))
 
 
@@ -42,8 +52,12 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list
 
 
 def _passages(text: Column) -> Column:
-    breaks = (_PARAGRAPH_BREAK, _LINE_BREAK, _SENTENCE_BREAK, f"{_LINE_BREAK}|{_SENTENCE_BREAK}")
-    return F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in breaks)))
+    def runs(paragraphs: Column) -> Column:
+        counts = range(1, _MOST_PARAGRAPHS + 1)
+        return F.concat(*(sliding(paragraphs, count, lambda run: F.concat_ws("\n\n", *run)) for count in counts))
+
+    smaller = (F.split(text, pattern) for pattern in (_LINE_BREAK, _SENTENCE_BREAK, f"{_LINE_BREAK}|{_SENTENCE_BREAK}"))
+    return F.array_distinct(F.concat(F.array(text), let(F.split(text, "\n\n"), runs), *smaller))
 
 
 def _best_match(passage: Column, candidates: Column, size_ratio: float) -> Column:
@@ -57,7 +71,8 @@ def _best_match(passage: Column, candidates: Column, size_ratio: float) -> Colum
         def scored(template: Column) -> Column:
             shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
             dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            return F.struct(dice.alias("dice"), template["license"].alias("license"), passage.alias("passage"))
+            fields = {"dice": dice, "license": template["license"], "shared": shared, "passage": passage}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         return F.array_max(F.transform(F.filter(candidates, fits), scored))
 
@@ -68,17 +83,25 @@ def _best_per_license(matches: Column) -> Column:
     def best(name: Column) -> Column:
         return F.array_max(F.filter(matches, lambda match: match["license"] == name))
 
-    return F.sort_array(F.transform(F.array_distinct(matches["license"]), best), asc=False)
+    def stand_alone(bests: Column) -> Column:
+        def holds(other: Column, match: Column) -> Column:
+            return (other["shared"] > match["shared"]) & F.contains(other["passage"], match["passage"])
+
+        return F.filter(bests, lambda match: ~F.exists(bests, lambda other: holds(other, match)))
+
+    return F.sort_array(let(F.transform(F.array_distinct(matches["license"]), best), stand_alone), asc=False)
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """Compare each text, and each of its paragraphs, lines and sentences, with (identifier, wording) templates.
+    """Compare each text, and its runs of up to four paragraphs, lines and sentences, with (identifier, wording) pairs.
 
     A passage counts for its closest template if their coefficient is ``min_dice`` or more; ties go to the identifier
-    that sorts last. Returns per row ``doc_id``, the best ``license`` with its ``dice`` (null without any), all
-    ``licenses`` in alphabetical order, and ``matches``: each licence's best (dice, license, passage), best first.
+    that sorts last. A licence is dropped if its best passage is part of another's that matches more bigrams, as two BSD
+    clauses are part of three. Returns per row ``doc_id``, the best ``license`` with its ``dice`` (null without any, and
+    "all rights reserved" only if none is granted), all ``licenses`` in alphabetical order, and ``matches``: each
+    licence's best (dice, license, shared bigrams, passage), best first.
 
     The templates are constants of the plan, so there is no join or shuffle. Null and empty texts match nothing, and
     neither do templates of under two words. Repeated rows and null ids pass through, long texts are read whole, other
@@ -100,12 +123,13 @@ def scan_licenses(
         return F.filter(table, reachable)
 
     def matched(candidates: Column) -> Column:
-        closest = F.transform(_passages(text), lambda passage: _best_match(passage, candidates, size_ratio))
+        passages = let(F.regexp_replace(text, _PARAGRAPH_BREAK, "\n\n"), _passages)
+        closest = F.transform(passages, lambda passage: _best_match(passage, candidates, size_ratio))
         close = let(F.filter(closest, lambda match: match["dice"] >= min_dice), _best_per_license)
         return F.when(F.size(candidates) > 0, close).otherwise(F.array().cast(_MATCHES))
 
     def summary(matches: Column) -> Column:
-        best = F.get(matches, 0)
+        best = F.get(F.concat(F.filter(matches, lambda match: match["license"] != RESERVED), matches), 0)
         return F.struct(
             best["license"].alias("license"),
             best["dice"].alias("dice"),

@@ -4,26 +4,31 @@ from itertools import pairwise
 
 import pytest
 
-from reelrank.llm.license_templates import TEMPLATES
+from reelrank.llm.license_templates import RESERVED, TEMPLATES
 from reelrank.llm.licenses import scan_licenses
 from tests.llm.documents import documents, in_order, odd_rows, prose
 
 
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+    lead_in = r"\b((this|the) \w+ is )?(licensed|released|distributed|published|available) under( the terms of)?\b"
+    plain = re.sub(lead_in, "licensed under", text.lower().replace("licence", "license"))
+    return set(pairwise(re.findall(r"[^\W_]+", plain)))
 
 
 def brute_force(doc_id, text, min_dice):
     """Every passage against every template."""
-    text, best = text or "", {}
-    templates = [(name, bigrams(wording)) for name, wording in TEMPLATES]
-    for breaks in (r"\Z", r"\n[^\w\n]*\n", r"\n", r"[.!?]\s", r"\n|[.!?]\s"):
-        for own in map(bigrams, re.split(breaks, text)):
-            dice, name = max((2 * len(own & theirs) / (len(own) + len(theirs)), name) for name, theirs in templates)
-            if dice >= min_dice:
-                best[name] = max(dice, best.get(name, 0))
-    dice, name = max(((dice, name) for name, dice in best.items()), default=(None, None))
-    return doc_id, name, dice, sorted(best)
+    text, best = re.sub(r"\n[^\w\n]*\n", "\n\n", text or ""), {}
+    templates, paragraphs = [(name, bigrams(wording)) for name, wording in TEMPLATES], text.split("\n\n")
+    passages = ["\n\n".join(paragraphs[start:][:count]) for start in range(len(paragraphs)) for count in range(1, 5)]
+    passages += [part for breaks in (r"\Z", r"\n", r"[.!?]\s", r"\n|[.!?]\s") for part in re.split(breaks, text)]
+    for passage, own in zip(passages, map(bigrams, passages), strict=True):
+        shared = ((len(own & theirs), len(theirs), name) for name, theirs in templates)
+        match = max((2 * count / (len(own) + size), name, count, passage) for count, size, name in shared)
+        if match[0] >= min_dice:
+            best[match[1]] = max(match, best.get(match[1], match))
+    alone = [one for one in best.values() if not any(one[2] < two[2] and one[3] in two[3] for two in best.values())]
+    dice, name, *_ = max(alone, key=lambda match: (match[1] != RESERVED, match), default=(None, None))
+    return doc_id, name, dice, sorted(match[1] for match in alone)
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
@@ -46,3 +51,63 @@ def test_each_template_is_told_from_the_others_in_a_comment(spark):
 @pytest.mark.parametrize("templates", [[], [("Short", "word")]])
 def test_without_a_usable_template_nothing_matches(spark, templates):
     assert in_order(scan_licenses(documents(spark, [(1, "word")]), templates)) == [(1, None, None, [], [])]
+
+
+# Notices as they are found in files, with made-up holders.
+GNU_HEADER = """ * Copyright (C) 2020 Example Ltd.
+ *
+ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public
+ * License as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version.
+ *
+ * It is distributed in the hope that it will be useful."""
+BSD_TEXT = """Copyright (c) 2019, Example Ltd.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+THIRD_CLAUSE = """
+* Neither the name of Example Ltd. nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+"""
+CC_NOTICE = "This work is licensed under a Creative Commons Attribution{} License."
+NOTICES = [
+    ("CC-BY-4.0", CC_NOTICE.format(" 4.0 International")),
+    ("CC-BY-ND-4.0", CC_NOTICE.format("-NoDerivatives 4.0 International")),
+    ("CC-BY-NC-SA-4.0", CC_NOTICE.format("-NonCommercial-ShareAlike 4.0 International")),
+    ("CC-BY-NC-ND-4.0", CC_NOTICE.format("-NonCommercial-NoDerivatives 4.0 International")),
+    ("CC-BY-NC-ND-3.0", CC_NOTICE.format("-NonCommercial-NoDerivs 3.0 Unported")),
+    ("GPL-3.0-or-later", GNU_HEADER.format("library", "", 3)),
+    ("AGPL-3.0-or-later", GNU_HEADER.format("program", "Affero ", 3)),
+    ("LGPL-3.0-or-later", GNU_HEADER.format("program", "Lesser ", 3)),
+    ("LGPL-2.1-or-later", GNU_HEADER.format("library", "Lesser ", 2.1)),
+    ("LGPL-3.0-only", "    GNU LESSER GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+    ("BSD-2-Clause", BSD_TEXT.format("")),
+    ("BSD-3-Clause", BSD_TEXT.format(THIRD_CLAUSE)),
+    ("BSD-3-Clause", BSD_TEXT.format(THIRD_CLAUSE).replace("\n", "\r\n// ")),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n  CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM"),
+    ("MIT", "## License\nThis project is licensed under the MIT License."),
+    ("MIT", "The gem is available under the terms of the MIT licence. Enjoy!"),
+    ("Apache-2.0", "#!/bin/sh\n# SPDX-License-Identifier: Apache-2.0\nset -e"),
+    ("GPL-2.0-or-later", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+    (None, "// SPDX-License-Identifier: Zlib"),
+    (None, "She was released under the terms of her bail, and her driving license was returned."),
+]
+
+
+def test_notices_as_found_in_files_name_their_own_licence_alone(spark):
+    texts = [f"{prose(1)}\n\n{notice}\n\n{prose(2)}" for _, notice in NOTICES]
+    found = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [name for name, _ in NOTICES]
+    assert all(set(row.licenses) <= {row.license, RESERVED} for row in found)
