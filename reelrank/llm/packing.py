@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ from reelrank.llm.buffers import cut_bytes
 from reelrank.llm.shards import ordered_runs
 from reelrank.llm.tokenizing import ID_TYPE, Encoder, Tokens
 from reelrank.operators.matrices import ranges, run_starts
+from reelrank.operators.ranking import union_all
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -21,21 +23,36 @@ _PIECES = (
 )
 
 
-def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
+def cheapest_cuts(places: Sequence[int] | np.ndarray, penalties: list[int], length: int) -> list[int]:
     """Of rising ``places`` from 0 to the end, those to cut at for the least padding plus penalties.
 
-    The padding up to a cut is ``length`` for each window less the cut's place, which no choice affects. So a cut costs
-    ``length`` and its penalty more than the cheapest within reach, and a queue of rising costs has that one in front.
+    A window takes up ``length`` tokens, or just its own if their number is a power of two. The padding is what all
+    windows take up less the tokens, which no choice affects. So a cut costs ``length`` more than the cheapest within
+    reach, which a queue of rising costs has in front, or a power of two more than a cut exactly that far back. Of
+    equally cheap windows a padded one wins, the shortest, and then the longest of the others.
     """
-    previous = [0] * len(places)
+    powers = [2**bits for bits in reversed(range((length - 1).bit_length()))]
+    shortcuts = defaultdict(list)
+    for power in powers:
+        earlier = np.searchsorted(places, np.subtract(places, power))
+        for index in np.flatnonzero(np.take(places, earlier) + power == places).tolist():
+            shortcuts[index].append((power, int(earlier[index])))
+
+    places, costs, previous = np.asarray(places).tolist(), [0], [0]
     reachable = deque([(0, 0, 0)])
     for index in range(1, len(places)):
         place = places[index]
         while reachable[0][1] < place - length:
             reachable.popleft()
-        cost, _, previous[index] = reachable[0]
-        cost += length + penalties[index]
-        while reachable[-1][0] >= cost:
+        cost, _, start = reachable[0]
+        cost += length
+        for power, other in shortcuts.get(index, ()):
+            if costs[other] + power < cost:
+                cost, start = costs[other] + power, other
+        cost += penalties[index]
+        costs.append(cost)
+        previous.append(start)
+        while reachable and reachable[-1][0] >= cost:
             reachable.pop()
         reachable.append((cost, place, index))
     chosen = [len(places) - 1]
@@ -50,14 +67,14 @@ class Packer:
 
     A token of padding costs 1. Cutting between documents is free, and at the end of a sentence or line it costs
     ``sentence_penalty``. A sentence longer than an eighth of a sequence may be cut inside, for ``inside_penalty``.
-    The optimum is found for runs of up to ``run_bytes`` of text, each of which ends with one short sequence.
+    The optimum is found for runs of about ``run_bytes`` of text, each of which ends with one short sequence.
     """
 
     length: int = 1024
     separator: int = 0
     sentence_penalty: int = 16
     inside_penalty: int = 128
-    run_bytes: int = 6_000_000
+    run_bytes: int = 3_000_000
 
     def __post_init__(self):
         if self.length < 1 or min(self.sentence_penalty, self.inside_penalty) < 0:
@@ -74,7 +91,7 @@ class Packer:
         counts = np.where(gaps > self.length // 8, (gaps - 1) // stride, 0)
         penalties[np.repeat(natural[:-1], counts) + stride * ranges(1, counts)] = self.inside_penalty
         places = np.flatnonzero(penalties >= 0)
-        return np.array(cheapest_cuts(places.tolist(), penalties[places].tolist(), self.length))
+        return np.array(cheapest_cuts(places, penalties[places].tolist(), self.length))
 
     def _pack_run(self, run: pa.Table, encoder: Encoder) -> pa.Table:
         run = run.flatten().sort_by("place")
@@ -111,7 +128,9 @@ class Packer:
 
         A null or empty text is its separator alone, and a long one spans many sequences. Texts under one id are
         ordered by a hash. Repeated rows are all packed, the repeats at the end of their run so that they don't follow
-        each other. Other columns are ignored, and an empty table gives no rows.
+        each other; if they fill more than a run, they come after all other rows. Ties between cuts are settled as in
+        ``cheapest_cuts``, and nothing depends on the partitioning. Other columns are ignored, and an empty table gives
+        no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer})
 
@@ -122,11 +141,16 @@ class Packer:
                 state["encoder"] = Encoder(state["definition"])
             return self._pack_run(run, state["encoder"])
 
-        return ordered_runs(docs, self.run_bytes).groupBy("shard", "run").applyInArrow(pack_run, _PIECES)
+        tables = ordered_runs(docs, self.run_bytes)
+        return union_all(runs.groupBy("shard", "run").applyInArrow(pack_run, _PIECES) for runs in tables)
 
     def sequences(self, pieces: DataFrame) -> DataFrame:
-        """The pieces put together: ``sequence_id``, ``n_tokens`` and ``ids``, padded with the separator."""
+        """The pieces put together: ``sequence_id``, ``n_tokens`` and ``ids``.
+
+        The ids are padded to ``length`` with the separator, unless their number is a power of two.
+        """
         in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
         ids = F.aggregate(in_order, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
         padded = F.rpad(ids, self.length * ID_TYPE.itemsize, F.lit(np.array(self.separator, ID_TYPE).tobytes()))
-        return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
+        fitted = F.when(F.bit_count(F.sum("length")) == 1, ids).otherwise(padded)
+        return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), fitted.alias("ids"))

@@ -1,74 +1,93 @@
-"""Cutting the corpus, in the order of its ids, into runs of bounded size that are the same on every cluster.
+"""Cutting the corpus, in the order of its ids, into runs of one size that are the same on every cluster.
 
-Spark's own range partitioning samples at random, so its cuts move from one job to the next. Here a hash of each
-document, weighted by its size, picks the sample.
+A document's place is the exact number of bytes before it, and its run follows from that alone. Places are summed in two
+levels on the documents' keys. The texts are then shuffled once, to shards of whole runs whose first places are known.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.buffers import ROW_BYTES
-from reelrank.llm.corpus import document_key, text_or_empty
-from reelrank.operators.matrices import offsets_of
-from reelrank.sources.scratch import Workspace
-
-MAX_SHARDS = 2**16
+from reelrank.llm.corpus import KEY_TYPE, document_key, text_or_empty
+from reelrank.operators.joins import salted_join, spread
+from reelrank.operators.running import earlier_totals
+from reelrank.sources.scratch import Workspace, materialize
 
-_MARKS_PER_SHARD = 8
-_OFFSET_BITS = 44
+# Bounds the first keys that are fetched and broadcast. It decides how many runs share a shard, and nothing about them.
+MOST_SHARDS = 2**20
 
 
 def _weight() -> Column:
     return F.octet_length(text_or_empty()).cast("bigint") + ROW_BYTES
 
 
+def _stretch(end: Column, size: int) -> Column:
+    """Which stretch of ``size`` bytes holds the last byte before ``end``."""
+    return F.floor((end - 1) / size)
+
+
 def _sortable(keys: pa.StructArray) -> np.ndarray:
     return np.rec.fromarrays([field.cast(pa.int64()).fill_null(0).to_numpy() for field in keys.flatten()])
 
 
-def _shard(rows: DataFrame, shard_bytes: int) -> Column:
-    """The number of a row's shard, which rises with its ``key``. About eight keys a shard are fetched for it."""
-    with Workspace(rows.sparkSession) as workspace:
-        weights = workspace.store(rows.groupBy("key").agg(F.sum(_weight()).alias("bytes"), F.count("*").alias("n")))
-        total = weights.agg(F.sum("bytes")).first()[0] or 0
-        step = max(shard_bytes, total / MAX_SHARDS) / _MARKS_PER_SHARD
-        marks = F.floor(F.col("bytes") / step + F.shiftrightunsigned(F.xxhash64("key"), 12) / 2**52)
-        sample = weights.select("key", "n", marks.alias("marks")).where(F.col("marks") > 0).toArrow()
-    keys = _sortable(sample["key"].combine_chunks())
-    order = keys.argsort()
-    numbers = offsets_of(sample["marks"].to_numpy()[order]) // _MARKS_PER_SHARD
-    opening = np.diff(numbers) > 0
-    bounds, opened = keys[order][opening], np.unique(numbers)
-    # A row repeated often enough to fill several shards is dealt over all of them.
-    spans = np.concatenate([[1], np.where(sample["n"].to_numpy()[order][opening] > 1, np.diff(opened), 1)])
+def _in_runs(rows: DataFrame, placed: DataFrame, run_bytes: int, most_shards: int) -> DataFrame:
+    """``rows`` by shard, given the ``bytes`` of each of their keys and those ``before`` it."""
+    total, before = placed.agg(F.sum("bytes")).first()[0] or 1, F.col("before")
+    shard_bytes = run_bytes * math.ceil(total / run_bytes / most_shards)
+    opens = _stretch(before + F.col("bytes"), shard_bytes) > _stretch(before, shard_bytes)
+    firsts = placed.where(opens).select("key", "before").toArrow().sort_by("before")
+    shared = rows.sparkSession.sparkContext.broadcast(
+        (_sortable(firsts["key"].combine_chunks()), firsts["before"].to_numpy())
+    )
 
     @F.arrow_udf("bigint")
-    def locate(key: pa.Array, partition: pa.Array) -> pa.Array:
-        sought = _sortable(key)
-        place = bounds.searchsorted(sought, "right")
-        on_bound = place > bounds.searchsorted(sought)
-        return pa.array(opened[place] - on_bound * (partition.to_numpy() % spans[place]))
-
-    return locate("key", F.spark_partition_id())
-
-
-def ordered_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
-    """Per row its ``key``, ``text``, ``shard``, ``run`` and ``place``, partitioned by shard. Texts move once.
-
-    Places rise with the keys, each by more than the bytes of the text before it. A (shard, run) holds consecutive
-    documents of at most ``run_bytes``, not counting its last one. Shards are half that size until there are
-    ``MAX_SHARDS`` of them, and then hold more runs each.
+    def first_place(key: pa.Array) -> pa.Array:
+        keys, places = shared.value
+        return pa.array(places[keys.searchsorted(_sortable(key), "right") - 1])
+
+    shard, in_order = F.col("shard"), Window.partitionBy("shard").orderBy("key")
+    # A window's usual frame takes in all rows of the same key, which keeps them in one run.
+    run = _stretch(shard + F.sum(_weight()).over(in_order), run_bytes)
+    end = shard + F.sum(_weight()).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("shard", first_place("key")).withColumns({"run": run, "place": end - _weight()})
+
+
+def _repeats_in_runs(rows: DataFrame, placed: DataFrame, run_bytes: int) -> DataFrame:
+    """The ``n`` equal rows of each key of ``placed``, folded into one where they lie and unfolded in their own runs."""
+    by_key = salted_join(rows, placed, ["key"], "inner", ["key"]).groupBy("key", "n", F.col("before").alias("shard"))
+    folded = by_key.agg(F.first("text").alias("text"))
+    per_run, first = F.greatest(F.floor(run_bytes / _weight()), F.lit(1)), F.col("run")
+    runs = folded.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("n") - 1, per_run)))
+    copy = F.explode(F.sequence(first, F.least(first + per_run, F.col("n")) - 1))
+    copies = spread(runs, "shard", "run").withColumn("copy", copy)
+    return copies.select("key", "text", "shard", "run", (F.col("shard") + F.col("copy") * _weight()).alias("place"))
+
+
+def ordered_runs(docs: DataFrame, run_bytes: int, most_shards: int = MOST_SHARDS) -> list[DataFrame]:
+    """Per row its ``key``, ``text``, ``shard``, ``run`` and ``place``, partitioned so that each run is in one task.
+
+    Places rise with the keys, each by more than the bytes of the text before it. A (shard, run) holds the consecutive
+    keys that end within one stretch of ``run_bytes``. A row that is repeated often enough to fill more than a run is
+    placed after all others; if there is any, such rows come in a second table.
     """
-    rows = docs.select(document_key().alias("key"), "text")
-    so_far = Window.partitionBy("shard").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("shard", _shard(rows, max(run_bytes // 2, 1)))
-        .withColumn("before", F.sum(_weight()).over(so_far) - _weight())
-        .withColumn("run", F.floor(F.col("before") / run_bytes))
-        .withColumn("place", F.shiftleft("shard", _OFFSET_BITS) + F.col("before"))
-        .drop("before")
-    )
+    rows, order = docs.select(document_key().cast(KEY_TYPE).alias("key"), "text"), ["apart", "key"]
+    with Workspace(docs.sparkSession) as workspace:
+        sizes = rows.groupBy("key").agg(F.sum(_weight()).alias("bytes"), F.count("*").alias("n"))
+        sizes = workspace.store(sizes.withColumn("apart", (F.col("n") > 1) & (F.col("bytes") > run_bytes)))
+        # Spark samples for the ranges, but once they are stored the sums don't depend on where it has cut.
+        ranged = workspace.store(sizes.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+        placed = workspace.store(earlier_totals(ranged, [], "range", order, {"before": F.col("bytes")}))
+        if placed.where("apart").isEmpty():
+            return [_in_runs(rows, placed, run_bytes, most_shards)]
+        repeated = materialize(placed.where("apart").select("key", "n", "before"))
+        others = salted_join(rows, repeated, ["key"], "anti", ["key"])
+        return [
+            _in_runs(others, placed.where("NOT apart"), run_bytes, most_shards),
+            _repeats_in_runs(rows, repeated, run_bytes),
+        ]
