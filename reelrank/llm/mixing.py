@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.corpus import text_or_empty, words
 from reelrank.operators.joins import salted_join
 from reelrank.operators.ranking import union_all
+from reelrank.operators.running import earlier_totals
 from reelrank.sources.scratch import Workspace, materialize
 
 DRAW_BITS = 60
@@ -29,19 +30,22 @@ def cyclic_weights(cycle: Sequence[float]) -> Column:
 
 
 def _thresholds(sized: DataFrame, quotas: DataFrame, bucket_bits: int, workspace: Workspace) -> DataFrame:
-    """Per ``origin`` and ``budget``, the ``threshold`` below which the draws' sizes come nearest to ``wanted``."""
+    """Per ``origin`` and ``budget``, the ``threshold`` below which the draws' sizes come nearest to ``wanted``.
+
+    If equal rows draw the threshold itself, it may take some of them: ``tied``.
+    """
     counted = sized.where(F.col("size") > 0).select("origin", "draw", "size")
     unsettled = quotas.select("origin", "budget", "wanted", F.lit(0).cast("bigint").alias("prefix"))
     earlier = F.sum("tokens").over(Window.partitionBy("origin", "budget").orderBy("prefix")) - F.col("tokens")
     is_single = F.col("lowest") == F.col("highest")
-    settled = []
+    extremes, settled = (F.min("draw").alias("lowest"), F.max("draw").alias("highest")), []
     for bits in range(DRAW_BITS, 0, -bucket_bits):
         placed = counted.withColumn("prefix", F.shiftright("draw", bits))
         finer = F.shiftright("draw", max(bits - bucket_bits, 0)).alias("prefix")
         boundaries = workspace.store(
             salted_join(placed, unsettled, ["origin", "prefix"], "inner")
             .groupBy("origin", "budget", "wanted", finer)
-            .agg(F.sum("size").alias("tokens"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+            .agg(F.sum("size").alias("tokens"), F.count("*").alias("rows"), *extremes)
             .withColumn("wanted", F.col("wanted") - earlier)
             .where((F.col("wanted") >= 0) & (F.col("wanted") < F.col("tokens")))
         )
@@ -49,8 +53,10 @@ def _thresholds(sized: DataFrame, quotas: DataFrame, bucket_bits: int, workspace
         unsettled = boundaries.where(~is_single).select(unsettled.columns)
         if unsettled.isEmpty():
             break
-    nearer_with_it = (2 * F.col("wanted") > F.col("tokens")).cast("bigint")
-    return union_all(settled).select("origin", "budget", (F.col("lowest") + nearer_with_it).alias("threshold"))
+    taken = F.ceil(F.col("wanted") / F.col("tokens") * F.col("rows") - 0.5)
+    threshold = F.col("lowest") + (taken == F.col("rows")).cast("bigint")
+    tied = taken % F.col("rows")
+    return union_all(settled).select("origin", "budget", threshold.alias("threshold"), tied.alias("tied"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,10 +67,11 @@ class Mixer:
     weight is null or not positive is left out. The sources share each budget, a multiple of the corpus's size, by
     weight. None gets more than ``max_repeats`` times its own size, and the excess is shared among the others.
 
-    The null source is a source like any other, and a null text has size 0. Documents are taken whole, however long,
-    so a source misses its target by half a document at most. Rows equal in id and text draw alike and act as one
-    document of their joint size. Null ids need no special care, and other columns have no effect. The result depends
-    on the rows and the ``seed`` alone, and an empty table gives no rows.
+    The null source is a source like any other, and a null text has size 0. Documents are taken whole, however long, so
+    a source misses its target by half a document at most. Rows equal in id and text draw alike; where the threshold
+    falls on them, only as many as are wanted get the last repeat, and those may be any of them. Null ids need no
+    special care, and other columns have no effect. The result depends on the rows and the ``seed`` alone, and an empty
+    table gives no rows.
     """
 
     weight: Column
@@ -113,8 +120,17 @@ class Mixer:
             quotas = workspace.store(self._quotas(sized, budgets))
             thresholds = _thresholds(sized, quotas, self.bucket_bits, workspace)
             plan = materialize(quotas.join(thresholds, ["origin", "budget"], "left").hint("rebalance"))
+        planned = salted_join(rows, plan, ["origin"], "inner", ["draw"])
         once_more = F.when(F.col("draw") < F.col("threshold"), 1).otherwise(0)
-        return salted_join(rows, plan, ["origin"], "inner", ["draw"]).withColumn("copies", F.col("whole") + once_more)
+        assigned = planned.withColumn("copies", F.col("whole") + once_more)
+        if plan.where(F.col("tied") > 0).isEmpty():
+            return assigned
+        # Equal rows are numbered where they lie, so that however many there are, they never meet in one task.
+        is_tied = F.col("draw").eqNullSafe(F.when(F.col("tied") > 0, F.col("threshold")))
+        tied = materialize(planned.where(is_tied).withColumn("part", F.spark_partition_id()))
+        numbered = earlier_totals(tied, ["origin", "budget"], "part", ["draw"], {"earlier": F.lit(1)})
+        some = numbered.select(*planned.columns, F.col("whole") + (F.col("earlier") < F.col("tied")).cast("int"))
+        return assigned.where(~is_tied).union(some)
 
     def assign(self, docs: DataFrame, budgets: Sequence[float] = (1.0,)) -> DataFrame:
         """Per row and budget: ``doc_id``, ``source``, ``size``, ``budget``, ``source_size``, ``target``, ``copies``."""

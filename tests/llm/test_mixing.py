@@ -64,3 +64,21 @@ def test_odd_rows_are_all_assigned_and_unweighted_sources_left_out(spark):
     rows = [*odd_rows(), (1, prose(1), None, "unwanted")]
     found = Mixer(F.when(F.col("source").isNull(), 1)).assign(documents(spark, rows), [9]).select("doc_id", "copies")
     assert in_order(found) == in_order((row[0], 0 if row[0] == 1 else 3) for row in rows)
+
+
+def test_thresholds_take_what_a_sort_and_a_running_sum_would(spark, assigned):
+    draws = dict(documents(spark, ROWS).selectExpr("doc_id", "xxhash64(0, doc_id, text) >>> 4").collect())
+    in_turn = sorted((row for row in assigned if row.budget == 1), key=lambda row: draws[row.doc_id])
+    for source in set(SOURCES):
+        rows = [row for row in in_turn if row.source == source]
+        whole, wanted = divmod(round(rows[0].target), rows[0].source_size)
+        for row in rows:
+            assert row.size == 0 or row.copies == whole + (2 * wanted > row.size)
+            wanted -= row.size
+
+
+def test_a_source_of_one_repeated_row_meets_its_target(spark):
+    docs = documents(spark, [(1, "w " * 50, None, "a")] * 1000 + [(n, "w " * 50, None, "b") for n in range(2, 1002)])
+    mixer = Mixer(cyclic_weights((5, 2, 1)))
+    assert dict(mixer.assign(docs).groupBy("source").sum("copies").collect()) == {"a": 1429, "b": 571}
+    assert dict(mixer.mix(docs).groupBy("source").count().collect()) == {"a": 1429, "b": 571}
