@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,11 +32,11 @@ KNOWN_PATTERNS = tuple(
     for sign in ("=", ":", '= "', ': "')
 )
 
-_WORTH_READING = "[0-9@]|AKIA"
+_WORTH_READING = "[0-9@=:]|AKIA"
+_ASSIGNED = re.compile(r"""[=:][ \t]*+(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"',;]{5,}[^\s"',;.]))""")
 _IDENTIFIER = re.compile(r"(?<![\w.@+/-])(?=[\w.+/-]*?[0-9@])[\w.@+/-]{5,}\w")
 _CONTEXT_WORD = re.compile(r"\w+|[^\w\s]")
 _DIGITS = re.compile(r"\d+")
-_CONTEXT_CHARS = 64
 _SETTLED = 0.01
 
 _MENTION = pa.struct(
@@ -55,32 +56,39 @@ class Bootstrap:
     """A pattern is trusted once it has ``min_support`` known fillers of a kind and a confidence of ``min_confidence``.
 
     The confidence is those fillers' summed certainty over one more than the number of all its fillers. ``known``
-    (pattern, kind) pairs are trusted from the start. Scoring ends when no filler gets surer, or after ``max_passes``.
+    (pattern, kind) pairs are trusted from the start. Scoring goes on until no filler gets surer.
     """
 
     min_confidence: float = 0.6
     min_support: int = 4
-    max_passes: int = 4
     known: tuple[tuple[str, str], ...] = KNOWN_PATTERNS
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span: up to three words or signs before it and up to two after."""
-    sides = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
-    before, after = (_CONTEXT_WORD.findall(_DIGITS.sub("0", side.lower())) for side in sides)
+def _words_from(text: str, start: int, count: int) -> list[str]:
+    return [match[0] for match in islice(_CONTEXT_WORD.finditer(text, start), count)]
+
+
+def _patterns(text: str, backwards: str, start: int, end: int) -> list[str]:
+    """The lexical patterns around a span: up to three whole words or signs before it and up to two after."""
+    sides = [word[::-1] for word in _words_from(backwards, len(text) - start, 3)][::-1], _words_from(text, end, 2)
+    before, after = ([_DIGITS.sub("0", word.lower()) for word in side] for side in sides)
     frames = [(before[-count:], []) for count in (1, 2, 3)] + [(before[-1:], after[:1]), ([], after[:2])]
     patterns = {" ".join([*left, "_", *right]) for left, right in frames}
     return sorted(pattern for pattern in patterns if any(map(str.isalpha, pattern)))
 
 
 def _mentions(text: str) -> list[tuple]:
-    """The seeds of a text with their kinds, and its other identifier-like strings without any."""
+    """The seeds of a text with their kinds, and without any its assigned values and identifier-like strings."""
     spans = [(kind, *span) for kind, find in FORMATS.items() for span in find(text)]
-    taken = bytearray(len(text))
+    taken, backwards = bytearray(len(text)), text[::-1]
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
-    spans += [(None, *match.span()) for match in _IDENTIFIER.finditer(text) if taken.find(1, *match.span()) < 0]
-    return [(kind, start, end, text[start:end], _patterns(text, start, end)) for kind, start, end in spans]
+    for match in chain(_ASSIGNED.finditer(text), _IDENTIFIER.finditer(text)):
+        start, end = match.span(match.lastindex or 0)
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            spans.append((None, start, end))
+    return [(kind, start, end, text[start:end], _patterns(text, backwards, start, end)) for kind, start, end in spans]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,12 +123,13 @@ def _trusted_patterns(uses: DataFrame, settings: Bootstrap, workspace: Workspace
         return workspace.store(best.select(key, "best.kind", "best.confidence"))
 
     certainty = 0.0
-    for _ in range(settings.max_passes):
+    # Certainties never fall and are at most 1, so they settle.
+    while True:
         extracted = salted_join(edges, trusted, ["pattern"], "inner").drop("pattern")
         instances = surest(seeds.unionByName(extracted), "instance")
         before, certainty = certainty, instances.agg(F.sum("confidence")).first()[0] or 0.0
         if certainty - before < _SETTLED:
-            break
+            return trusted
         support = salted_join(edges, instances, ["instance"], "inner").groupBy("pattern", "kind")
         scored = (
             support.agg(F.sum("confidence").alias("evidence"), F.count("*").alias("support"))
@@ -129,7 +138,6 @@ def _trusted_patterns(uses: DataFrame, settings: Bootstrap, workspace: Workspace
             .select("pattern", "kind", F.round(F.col("evidence") / (F.col("n") + 1), 9).alias("confidence"))
         )
         trusted = surest(scored.where(F.col("confidence") >= settings.min_confidence).unionByName(known), "pattern")
-    return trusted
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:

@@ -76,7 +76,27 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers_and_on_from_those(spar
     assert found[20] == found[30] == [("phone", "555-0100", False)]
     assert found[40] == [("phone", "0800/555000", False)]
     assert found.keys() == {*range(28), *range(30, 38), 40, 70}
-    assert spans_by_id(spark, rows, Bootstrap(max_passes=1)).keys() == {*range(28), 70}
+
+
+def test_a_chain_of_six_patterns_is_followed_to_its_end_and_scored_as_a_plain_loop_does(spark):
+    fillers = [[f"user{n}@example.com" for n in range(8)], *([f"id-{step}-{n}" for n in range(4)] for step in range(6))]
+    edges = [(word, value) for step, word in enumerate("abcdef") for value in fillers[step] + fillers[step + 1]]
+    certainty, confidence = dict.fromkeys(fillers[0], 1.0), {None: 1.0}
+    for word in "abcdef" * 50:
+        own = [value for before, value in edges if before == word]
+        confidence[f"{word} _"] = sum(certainty.get(value, 0) for value in own) / (len(own) + 1)
+        certainty |= {value: max(confidence[f"{word} _"], certainty.get(value, 0)) for value in own}
+
+    docs = documents(spark, enumerate(map(" ".join, edges)))
+    spans = [span for row in find_personal_data(docs, Bootstrap(min_confidence=0.005)).collect() for span in row.spans]
+    assert len(spans) == len(edges)
+    assert {span.pattern: span.confidence for span in spans} == pytest.approx(confidence, abs=0.01)
+
+
+def test_assigned_secrets_are_marked_whole(spark):
+    rows = enumerate(["password = correcthorse.", 'Secret: "hunter2!Xy#9zz"', f"token{' ' * 99}= abcdef", "a: nothing"])
+    found = {number: spans[0][1] for number, spans in spans_by_id(spark, list(rows)).items()}
+    assert found == {0: "correcthorse", 1: "hunter2!Xy#9zz", 2: "abcdef"}
 
 
 def test_spans_count_code_points_and_come_by_kind(spark):
