@@ -3,8 +3,9 @@
 1. Shingles are counted over the corpus and each set is ordered rarest first (``shingles``). Equal sets are folded.
 2. Similar sets share a token of their prefixes, so only prefixes are indexed. Each inverted list is handed to its
    leader, and a set travels once per leader instead of once per token or candidate.
-3. In a large group, the sets within half the allowed distance of its centre all link with each other. Their answers
-   follow from that one comparison, so a huge family of close copies costs no more than its size.
+3. In a large group, each set is expressed as its difference from a centre, such as the template that most share. Those
+   within half the allowed difference all link with each other. Their answers follow from that one comparison, so a huge
+   family of close copies or filled-in templates costs no more than its size.
 4. The rest is joined in tiles of bounded size, by block skipping and derived answers (``set_index``).
 5. Tiles return link counts and spanning forests, never pairs, and the forests are merged (``components``).
 """
@@ -35,20 +36,28 @@ PART_TOKENS = 400_000
 _SET_WEIGHT = 400
 # Parts shrink to this share of their bound at most, since each set is copied once for every part of its group.
 _SMALLEST_PART = 1 / 8
+# The members that vote on a large group's template, and how many of them are tried as its centre themselves.
+_VOTERS, _CANDIDATES = 9, 3
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row per shared prefix ``token`` of a set and ``band`` of sizes in which it may have smaller partners."""
+    """One row per shared prefix ``token`` of a set and ``band`` of sizes in which it may have smaller partners.
+
+    Of two similar sets, the smaller has the first token that they share ``early``: in about half of its prefix.
+    """
     size = F.col("size")
 
     def band(count: Column) -> Column:
         return F.floor(F.log(count) / max(-4 * math.log(threshold), 0.1))
 
-    room = F.floor(size * (1 - threshold) + SLACK) + 1 - (size - F.size("shared"))
+    last_place = F.floor(size * (1 - threshold) + SLACK)
+    room = last_place + 1 - (size - F.size("shared"))
     bands = F.sequence(band(F.greatest(F.ceil(size * threshold - SLACK), F.lit(1))), band(size))
     prefixes = sets.select("node", "size", F.reverse(F.slice("shared", 1, room.cast("int"))).alias("prefix"))
     banded = prefixes.withColumn("band", F.explode(bands)).withColumn("at_home", F.col("band") == band(size))
-    return banded.select("node", "size", "band", "at_home", F.posexplode("prefix").alias("room", "token"))
+    listed = banded.select("node", "size", "band", "at_home", F.posexplode("prefix").alias("room", "token"))
+    early = last_place - F.col("room") <= size * (1 - threshold) / (1 + threshold) + SLACK
+    return listed.withColumn("early", F.col("at_home") & early).drop("at_home")
 
 
 def _memberships(postings: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def _memberships(postings: DataFrame) -> DataFrame:
     """
     lists = postings.groupBy("token", "band").agg(
         F.max(F.struct("room", "node"))["node"].alias("leader"),
-        ((F.count("*") > 1) & F.bool_or("at_home")).alias("has_pair"),
+        ((F.count("*") > 1) & F.bool_or("early")).alias("has_pair"),
     )
     led = salted_join(postings, lists.where("has_pair").drop("has_pair"), ["token", "band"], "inner")
     return led.select("node", "size", "leader").distinct()
@@ -76,28 +85,40 @@ def _fair_part(members: DataFrame, part_tokens: int, n_tasks: int) -> int:
     return math.ceil(part_tokens * min(max(share, _SMALLEST_PART), 1))
 
 
+def _centres(sets: DataFrame, large: DataFrame) -> DataFrame:
+    """For each ``leader``, the tokens of each ``centre`` to try: those of some ``voters``, and those that most have."""
+    seated = large.select("leader", F.size("voters").alias("voters"), F.posexplode("voters").alias("seat", "node"))
+    voters = seated.join(sets, "node")
+    votes = voters.select("leader", "voters", F.explode("shared").alias("token")).groupBy("leader", "voters", "token")
+    common = votes.count().where(2 * F.col("count") > F.col("voters")).groupBy("leader")
+    templates = common.agg(F.lit(-1).alias("centre"), F.collect_list("token").alias("its"))
+    return templates.union(voters.where(F.col("seat") < _CANDIDATES).select("leader", "node", "shared"))
+
+
 def _cliques(
     sets: DataFrame, members: DataFrame, threshold: Fraction, part_tokens: int, workspace: Workspace
 ) -> DataFrame:
     """The sets close to the centre of a large group: ``node``, ``clique``, and within that ``reached`` and ``n_links``.
 
-    A set belongs to its largest group here. The leader and two members picked by hash are tried as the centre, and
-    the one that has most sets within half the allowed distance is taken.
+    Two sets that together lack m tokens of a centre C and add e share at least |C| - m of at most |C| + e. So at a
+    threshold t they link if for each of them, what it lacks plus t times what it adds is at most (1 - t) |C| / 2.
+
+    A set belongs to its largest group here. The leader and members picked by hash propose the centres, and the one
+    that has most sets that close is taken.
     """
-    tried = F.array_distinct(F.array("leader", *(F.min_by("node", F.xxhash64("node", F.lit(n))) for n in (1, 2))))
-    groups = members.groupBy("leader").agg(_weight(part_tokens), tried.alias("tried"))
-    large = workspace.store(groups.where(F.col("weight") > 1))
+    picked = (F.min_by("node", F.xxhash64("node", F.lit(n))) for n in range(1, _VOTERS))
+    voters = F.array_distinct(F.array("leader", *picked)).alias("voters")
+    large = workspace.store(members.groupBy("leader").agg(_weight(part_tokens), voters).where(F.col("weight") > 1))
     largest = F.max(F.struct("weight", "leader"))["leader"].alias("leader")
     homes = salted_join(members, large, ["leader"], "inner").groupBy("node").agg(largest)
-    centres = large.select("leader", F.explode("tried").alias("node")).join(sets, "node")
-    centres = centres.select("leader", F.col("node").alias("centre"), F.struct("size", "shared").alias("its"))
+    centres = workspace.store(_centres(sets, large))
 
-    shared = F.size(F.array_intersect("shared", "its.shared")).cast("bigint")
-    halfway, both = (1 + threshold) / 2, F.col("size") + F.col("its.size")
-    is_close = shared * (halfway.numerator + halfway.denominator) >= both * halfway.numerator
     compared = salted_join(sets.join(homes, "node"), centres, ["leader"], "inner", ["node"])
-    close = compared.where(is_close | (F.col("node") == F.col("centre"))).select("node", "copies", "leader", "centre")
-    close = workspace.store(close)
+    shared, its = (F.size(tokens).cast("bigint") for tokens in (F.array_intersect("shared", "its"), "its"))
+    # The bound above, solved for the shared tokens and in whole numbers.
+    above, below = threshold.as_integer_ratio()
+    is_close = (2 * shared - its) * (below + above) >= 2 * above * F.col("size")
+    close = workspace.store(compared.where(is_close).select("node", "copies", "leader", "centre"))
 
     tally = F.struct(F.count("*"), "centre", F.min("node").alias("reached"), F.sum("copies").alias("total"))
     tallies = close.groupBy("leader", "centre").agg(tally.alias("tally"))

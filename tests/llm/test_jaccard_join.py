@@ -70,6 +70,30 @@ def test_a_huge_family_of_close_copies_is_answered_without_comparing_its_members
     assert tiled[0] < 3 * 3001
 
 
+def filled_templates(count, slots):
+    """Pages of a 200-word template in which some words take any of 40 values."""
+    chance, words = random.Random(0), [f"w{n}" for n in range(200)]
+    for doc_id in range(count):
+        words[20 : 20 + 25 * slots : 25] = [f"v{chance.randrange(40)}" for _ in range(slots)]
+        yield doc_id, " ".join(words)
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (3, 0.9)])
+def test_a_family_of_filled_templates_makes_no_more_tile_rows_than_it_has_pages(spark, monkeypatch, width, threshold):
+    tiled, deal = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: tiled.append(deal(*given).count()) or deal(*given))
+    linked = link_documents(documents(spark, filled_templates(8000, slots=3)), width, threshold)
+    assert linked.groupBy("component_id", "n_links").count().collect() == [(0, 7999, 8000)]
+    assert tiled[0] <= 8000
+
+
+def test_templates_on_both_sides_of_the_threshold_match_all_pairs(spark):
+    rows = [(100 * slots + n, text) for slots in (3, 4, 5, 6) for n, text in filled_templates(50, slots)]
+    linked = link_documents(documents(spark, rows), part_tokens=30_000)
+    found = linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    assert in_order(found) == in_order(brute_force(rows, 5, Fraction("0.8")))
+
+
 def random_sets(seed):
     chance = random.Random(seed)
     sets = [set(chance.sample(range(90), chance.choice([1, 9, 10, 40]))) for _ in range(5)]
