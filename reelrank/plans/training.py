@@ -139,11 +139,15 @@ def compare(
     plans = {experiment.split for experiment in experiments.values()}
     splits = {plan: make_splits(data.interactions, plan) for plan in plans}
 
-    def run(name: str) -> tuple[str, Evaluation]:
-        started, experiment = time.monotonic(), experiments[name]
-        evaluation = evaluate(data, experiment, splits[experiment.split])
-        params = {"data": data_folder, "name": name, **flat_params(experiment)}
-        log_run(spark, run_log, "compare", evaluation.summary, params, time.monotonic() - started)
-        return name, evaluation
-
-    return dict(concurrently(spark, run, experiments))
+    def run(name: str) -> tuple[str, Evaluation, dict[str, float], float]:
+        started = time.monotonic()
+        evaluation = evaluate(data, experiments[name], splits[experiments[name].split])
+        return name, evaluation, evaluation.summary, time.monotonic() - started
+
+    evaluations = {}
+    # Two jobs can't append to one table at the same time, so the runs are logged once all have ended.
+    for name, evaluation, metrics, elapsed in concurrently(spark, run, experiments):
+        params = {"data": data_folder, "name": name, **flat_params(experiments[name])}
+        log_run(spark, run_log, "compare", metrics, params, elapsed)
+        evaluations[name] = evaluation
+    return evaluations

@@ -532,14 +532,14 @@ def test_inferred_vectors_mind_the_order_and_recognize_their_user(check):
         dated="""SELECT *, if(event_timestamp::DATE > max(event_timestamp::DATE) OVER () - 28, 'new', 'old') AS period
                  FROM action_log WHERE user_id IS NOT NULL AND action IS NOT NULL""",
         known="SELECT action, true AS known FROM dated WHERE period = 'old' GROUP BY action HAVING count(*) > 1",
-        documents="""SELECT user_id, period, count(*) AS doc_len, count(known) AS n_known,
+        sequences="""SELECT user_id, period, count(*) AS doc_len, count(known) AS n_known,
                             list(action ORDER BY event_timestamp, action) FILTER (known) AS tokens
                      FROM dated LEFT JOIN known USING (action) GROUP BY ALL""",
         both_orders="""SELECT unnest([tokens, list_sort(tokens)]) AS tokens, unnest([vector, sorted_vector]) AS vector
-                       FROM result JOIN documents USING (user_id, period)""",
+                       FROM result JOIN sequences USING (user_id, period)""",
         long="FROM result WHERE n_known >= 10",
     )
-    check.assert_same(*(f"SELECT user_id, period, doc_len, n_known FROM {name}" for name in ("result", "documents")))
+    check.assert_same(*(f"SELECT user_id, period, doc_len, n_known FROM {name}" for name in ("result", "sequences")))
     check.assert_none("SELECT tokens FROM both_orders GROUP BY tokens HAVING count(DISTINCT vector) > 1")
     check.assert_none("FROM both_orders WHERE (list_dot_product(vector, vector) = 0) <> (tokens IS NULL)")
     check.assert_none("FROM both_orders WHERE len(vector) <> 50 OR NOT isfinite(list_sum(vector))")
