@@ -21,7 +21,8 @@ from reelrank.sources.scratch import Workspace, materialize
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that score below their language's toxicity threshold, learned from the folder's labels.
 
-    Each row is judged on its whole text, whatever is null in it; repeated rows stay or go together.
+    Each row is judged on its whole text, whatever is null in it; repeated rows stay or go together. A score equal to
+    the threshold goes. Other columns are ignored, and an empty table stays empty.
     """
     return drop_toxic(docs.select(*DOCUMENT_COLUMNS), training_labels(spark, sf_dir, "toxic"))
 
@@ -29,7 +30,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of all texts that differ only in blanks: the longest, then that with the smallest id, null last.
 
-    Null, empty and blank texts are copies of each other, and so are repeated rows.
+    Null, empty and blank texts are copies of each other, and so are repeated rows. Long texts are compared whole, by
+    their chunks. Other columns are ignored, and an empty table stays empty.
     """
     return drop_copies(docs.select(*DOCUMENT_COLUMNS))
 
@@ -37,7 +39,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by an 80% overlap of five-word shingles, that with the smallest id, null last.
 
-    Texts without a word link with nothing and stay. Of repeated rows one stays.
+    Texts without a word link with nothing and stay. Of repeated rows one stays. Long texts count with all their
+    shingles. Other columns are ignored, and an empty table stays empty.
     """
     return drop_near_copies(docs.select(*DOCUMENT_COLUMNS))
 
@@ -45,17 +48,21 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many words again, with sources weighing 5, 2, 1 in turn; each row appears up to three times, or not at all.
 
-    The null source comes last in that turn, null texts have no words, and repeated rows are taken equally often.
+    The null source comes last in that turn, null texts have no words, and long ones are taken whole or not at all. Of
+    repeated rows, as many are taken as the target wants. Other columns are ignored, and an empty table stays empty.
     """
     return Mixer(cyclic_weights(SOURCE_WEIGHTS)).mix(docs.select(*DOCUMENT_COLUMNS))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeated or not, as pieces of sequences of 1,024; a null text is one separator."""
+    """The token ids of every row, repeated or not, as pieces of sequences of 1,024; a null text is one separator.
+
+    Long texts span many sequences, and rows under one id are ordered by a hash. Other columns are ignored, and an empty
+    table stays empty.
+    """
     return with_checksums(Packer().pack(docs, read_tokenizer()))
 
 
-# Every stage ignores columns other than those of the documents, and turns an empty table into an empty one.
 STAGES = [
     ("toxicity", without_toxic),
     ("exact_dedup", without_copies),
