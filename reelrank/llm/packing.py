@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections import deque
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.buffers import cut_bytes
+from reelrank.llm.buffers import cut_bytes, slices
 from reelrank.llm.shards import ordered_runs
 from reelrank.llm.tokenizing import ID_TYPE, Encoder, Tokens
 from reelrank.operators.matrices import ranges, run_starts
@@ -23,42 +23,39 @@ _PIECES = (
 )
 
 
-def cheapest_cuts(places: Sequence[int] | np.ndarray, penalties: list[int], length: int) -> list[int]:
+def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
     """Of rising ``places`` from 0 to the end, those to cut at for the least padding plus penalties.
 
     A window takes up ``length`` tokens, or just its own if their number is a power of two. The padding is what all
     windows take up less the tokens, which no choice affects. So a cut costs ``length`` more than the cheapest within
     reach, which a queue of rising costs has in front, or a power of two more than a cut exactly that far back. Of
-    equally cheap windows a padded one wins, the shortest, and then the longest of the others.
+    equally cheap windows a padded one wins, and then the shortest.
     """
-    powers = [2**bits for bits in reversed(range((length - 1).bit_length()))]
-    shortcuts = defaultdict(list)
-    for power in powers:
-        earlier = np.searchsorted(places, np.subtract(places, power))
-        for index in np.flatnonzero(np.take(places, earlier) + power == places).tolist():
-            shortcuts[index].append((power, int(earlier[index])))
-
-    places, costs, previous = np.asarray(places).tolist(), [0], [0]
-    reachable = deque([(0, 0, 0)])
-    for index in range(1, len(places)):
-        place = places[index]
+    powers, shifted = [2**bits for bits in range((length - 1).bit_length())], np.add(places, length)
+    is_place = np.zeros(shifted[-1] + 1, bool)
+    is_place[shifted] = True
+    # For each place, the sum of the powers of two by which other places lie before it.
+    masks = sum((is_place[shifted - power] * power for power in powers), np.zeros(len(places), int)).tolist()
+    distances = {mask: [power for power in powers if mask & power] for mask in set(masks)}
+
+    costs, previous, reachable = {0: 0}, {}, deque([(0, 0)])
+    for place, penalty, mask in islice(zip(places, penalties, masks, strict=True), 1, None):
         while reachable[0][1] < place - length:
             reachable.popleft()
-        cost, _, start = reachable[0]
+        cost, start = reachable[0]
         cost += length
-        for power, other in shortcuts.get(index, ()):
-            if costs[other] + power < cost:
-                cost, start = costs[other] + power, other
-        cost += penalties[index]
-        costs.append(cost)
-        previous.append(start)
+        for power in distances[mask]:
+            if costs[place - power] + power < cost:
+                cost, start = costs[place - power] + power, place - power
+        cost += penalty
+        costs[place], previous[place] = cost, start
         while reachable and reachable[-1][0] >= cost:
             reachable.pop()
-        reachable.append((cost, place, index))
-    chosen = [len(places) - 1]
+        reachable.append((cost, place))
+    chosen = [places[-1]]
     while chosen[-1]:
         chosen.append(previous[chosen[-1]])
-    return [places[index] for index in reversed(chosen)]
+    return chosen[::-1]
 
 
 @dataclass(frozen=True)
@@ -91,14 +88,16 @@ class Packer:
         counts = np.where(gaps > self.length // 8, (gaps - 1) // stride, 0)
         penalties[np.repeat(natural[:-1], counts) + stride * ranges(1, counts)] = self.inside_penalty
         places = np.flatnonzero(penalties >= 0)
-        return np.array(cheapest_cuts(places, penalties[places].tolist(), self.length))
+        return np.array(cheapest_cuts(places.tolist(), penalties[places].tolist(), self.length))
 
     def _pack_run(self, run: pa.Table, encoder: Encoder) -> pa.Table:
         run = run.flatten().sort_by("place")
         ids, hashes = run["key.doc_id"].fill_null(0).to_numpy(), run["key.text_hash"].to_numpy()
         firsts = np.union1d(run_starts(ids), run_starts(hashes))
         run = run.take(np.argsort(ranges(0, np.diff(firsts, append=len(run))), kind="stable"))
-        tokens = encoder.encode(run["text"].combine_chunks())
+        tokens = Tokens.concatenate([encoder.encode(part["text"]) for part in slices(run.to_batches())])
+        # Arrow keeps what it has freed, also in the worker's earlier tasks, and numpy and Python can't reuse that.
+        pa.default_memory_pool().release_unused()
         stream = np.insert(tokens.ids, tokens.offsets[1:], self.separator)
         bounds = tokens.offsets + np.arange(len(run) + 1)
         cuts = self._cuts(tokens, bounds)

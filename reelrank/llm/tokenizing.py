@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelrank.llm.buffers import byte_class, cut_bytes, joined
+from reelrank.operators.matrices import offsets_of
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_PIECES = 400_000
@@ -62,6 +63,16 @@ class Tokens:
     offsets: np.ndarray
     sentence_ends: np.ndarray
 
+    @classmethod
+    def concatenate(cls, parts: list[Tokens]) -> Tokens:
+        """The tokens of consecutive batches of texts as those of one."""
+        placed = list(zip(parts, offsets_of([len(part.ids) for part in parts]), strict=False))
+        return cls(
+            np.concatenate([part.ids for part in parts]),
+            np.concatenate([[0], *(part.offsets[1:] + start for part, start in placed)]),
+            np.concatenate([part.sentence_ends + start for part, start in placed]),
+        )
+
 
 def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(2, np.uint8)])
