@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.streaming.distinct import DistinctLog
+from reelrank.sources.scratch import Workspace
 from reelrank.streaming.runner import StreamJob
 
-USER_BUCKETS = 16
-
-_VISITS = "user_id bigint, last_watch_dt date"
-_FIRST_DAYS = "user_id bigint, first_day date, former_day date, bucket int"
 _DAILY = "last_watch_dt date, n_users bigint, n_new_users bigint"
 
 
@@ -19,34 +15,31 @@ class NewcomerStream(StreamJob):
     """Updates the stored daily counts after each batch by what the batch changes.
 
     A (user, day) that is new adds an active user to the day. If it is the user's earliest so far, it also
-    adds a newcomer there, and takes one away from the day that had been their first. First days are stored
-    in buckets of users, of which a batch reads only those that its users fall in.
+    adds a newcomer there, and takes one away from the day that had been their first. Each user's days are
+    in Spark's keyed state, so a batch looks up only its own users.
     """
 
     table = "interactions"
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """For each user of a batch: all their ``days``, and the ``former`` ones that earlier batches brought."""
+        # In a stream this is the batch's own time, which stays the same when the batch is replayed.
+        now = F.current_timestamp()
+        stamped = rows.select("user_id", F.col("last_watch_dt").alias("day"), now.alias("arrived"))
+        users = stamped.groupBy("user_id").agg(F.collect_set(F.struct("day", "arrived")).alias("visits"))
+        former = F.filter("visits", lambda visit: visit["arrived"] != F.col("now"))["day"].alias("former")
+        return users.withColumn("now", now).select(F.col("visits.day").alias("days"), former)
+
     def process(self, batch: DataFrame, number: int) -> None:
-        first_days = self.state("first_days", _FIRST_DAYS, grows=True, partition_by=["bucket"])
-        daily = self.state("daily", _DAILY)
-        visits = DistinctLog(self, "visits", _VISITS).add(number, batch.select("user_id", "last_watch_dt"))
-
-        bucket = F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)).alias("bucket")
-        buckets = [row.bucket for row in visits.select(bucket).distinct().collect()]
-        arrived = visits.groupBy("user_id").agg(F.min("last_watch_dt").alias("first_day"), bucket)
-        stored = first_days.before(number).where(F.col("bucket").isin(buckets)).join(visits, "user_id", "semi")
-        former = stored.groupBy("user_id").agg(F.min("first_day").alias("former_day"))
-        is_earlier = F.coalesce(F.col("first_day") < F.col("former_day"), F.lit(True))
-        first_days.add(number, arrived.join(former, "user_id", "left").where(is_earlier))
-
-        moves = first_days.batch(number)
-        changes = (
-            daily.batch(number - 1)
-            .union(visits.select("last_watch_dt", F.lit(1), F.lit(0)))
-            .union(moves.select("first_day", F.lit(0), F.lit(1)))
-            .union(moves.select("former_day", F.lit(0), F.lit(-1)).dropna())
-        )
-        totals = (F.sum(name).alias(name) for name in ("n_users", "n_new_users"))
-        daily.add(number, changes.groupBy("last_watch_dt").agg(*totals))
+        daily, day = self.state("daily", _DAILY), F.col("last_watch_dt")
+        is_new = ~F.array_contains("former", day)
+        is_first, was_first = (day.eqNullSafe(F.array_min(days)).cast("int") for days in ("days", "former"))
+        by_day = batch.withColumn("last_watch_dt", F.explode(F.array_distinct("days"))).groupBy(day)
+        with Workspace(self.spark) as workspace:
+            # Spark commits its state only if the batch is read, so it is read even if its counts are stored already.
+            changes = workspace.store(by_day.agg(F.count_if(is_new), F.sum(is_first - was_first)))
+            totals = (F.sum(name).alias(name) for name in ("n_users", "n_new_users"))
+            daily.add(number, daily.batch(number - 1).union(changes).groupBy(day).agg(*totals))
 
     def result(self) -> DataFrame:
         return self.state("daily", _DAILY).current()

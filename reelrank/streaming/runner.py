@@ -1,8 +1,8 @@
 """What the streaming jobs share: a file source with a declared schema, and a restartable batch loop.
 
-The jobs keep their state in Parquet parts numbered by batch, not in the state store. None of them may drop
-a late row, so no watermark could bound that store. A batch builds only on the parts of earlier batches and
-skips any part that it has already written, so replaying it after a crash neither loses nor doubles a row.
+The jobs keep their tables in Parquet parts numbered by batch. None of them may drop a late row, so none has a
+watermark. A batch builds only on the parts of earlier batches and skips any part that it has already written, so
+replaying it after a crash neither loses nor doubles a row.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The stream whose batches are processed. Of an aggregation, a batch has the groups that have changed."""
+        return rows
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Bring the stored tables up to date with one batch."""
@@ -40,7 +44,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.parquet(source).writeStream.foreachBatch(self.process)
+        writer = self.prepare(reader.parquet(source)).writeStream.outputMode("update").foreachBatch(self.process)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

@@ -63,6 +63,18 @@ def test_a_late_row_moves_its_user_to_the_earlier_day(spark, tmp_path):
     assert rows_of(job.catch_up(str(arrivals))) == [(day(2), 1, 1), (day(5), 1, 0)]
 
 
+def test_a_batch_handles_its_own_users_however_many_came_before(spark, tmp_path):
+    job, arrivals = NewcomerStream(spark, str(tmp_path / "output")), tmp_path / "arrivals"
+    write_file(arrivals / "first.parquet", "interactions", [watch(user, 1, 0) for user in range(5000)])
+    job.catch_up(str(arrivals))
+    write_file(arrivals / "second.parquet", "interactions", [watch(user, 1, 1) for user in range(4950, 5050)])
+    query = job.start(str(arrivals))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (100, 5050) and state.customMetrics["rocksdbGetCount"] < 500
+    assert rows_of(job.result()) == [(day(0), 5000, 5000), (day(1), 100, 50)]
+
+
 def test_invalid_lines_are_set_aside_once(spark, tmp_path):
     lines = awkward_tables()["watch_lines"][:5]
     write_file(tmp_path / "arrivals" / "lines.parquet", "watch_lines", lines)
