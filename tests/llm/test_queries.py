@@ -56,8 +56,9 @@ def test_personal_data_digests_list_the_well_formed_spans(spark, sample_folder):
         assert [span for span in row.spans.split(",") if span in listed] == listed
 
 
-def test_secret_digests_list_the_spans_of_known_formats(spark, sample_folder):
-    docs, rows = by_id(sample_folder, "documents"), queries.secret_scan(spark, sample_folder).collect()
+def test_secret_digests_list_the_spans_of_known_formats(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, rows = by_id(folder, "documents"), queries.secret_scan(spark, folder).collect()
     for row in rows:
         spans = plain_secrets(docs[row.doc_id]["text"])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]

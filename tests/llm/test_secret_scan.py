@@ -63,7 +63,7 @@ def test_words_names_digests_and_identifiers_are_left_alone(scanner):
     digest = hashlib.sha512(b"made up")
     by_tokens = [
         *("getUserAccountByEmail2", "AbstractSingletonProxyFactoryBean", "MAX_CONNECTION_POOL_SIZE_V2"),
-        *("/usr/local/lib/python3/site-packages", "state-of-the-art-results-2024", "ab" * 30 + "_1"),
+        *("/usr/local/lib/python3/site-packages", "state-of-the-art-results-2024", "to" * 30 + "_1"),
     ]
     by_shape = [
         *(digest.hexdigest().upper(), f"sha512-{base64.b64encode(digest.digest()).decode()}"),
