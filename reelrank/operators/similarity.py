@@ -200,7 +200,7 @@ class _Tiles:
         bundles = bundles.select((F.col("bundle") % shards * blocks).alias("first_tile"), "entries")
         self._bundles, self._routes = bundles, None
         if shards > 1:
-            self._bundles = workspace.store(bundles)
+            self._bundles = workspace.store_packed(bundles)
             listed = self._bundles.select("first_tile", F.explode(F.array_distinct("entries.item_id")).alias("item_id"))
             tile = (F.col("first_tile") + deal("item_id", blocks)).alias("tile")
             self._routes = workspace.store(listed.select("item_id", tile).distinct())

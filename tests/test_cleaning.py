@@ -108,7 +108,8 @@ def test_one_hot_takes_thousands_of_values(spark):
 def test_feature_encoder_treats_a_missing_id_like_a_row_of_nulls(spark):
     rows = [title(0, release_year=1990, content_type="film", countries="A, b", genres="b"), title(1)]
     items = cleaning.clean_items(table(spark, "items", [*rows, title(3, genres="genres_unknown")]))
-    encoder = features.FeatureEncoder.fit(items, "item_id", ["release_year"], ["content_type"], ["countries", "genres"])
+    columns = features.FeatureColumns(["release_year"], ["content_type"], ["countries", "genres"])
+    encoder = features.FeatureEncoder.fit(items, "item_id", columns)
     filled, nulls, missing, named = (row[1:] for row in rows_of(encoder.attach(spark.range(4).toDF("item_id"))))
     assert (filled[0], nulls[0]) == ([1990], [2020]) and nulls == missing == named
     assert (len(filled[1]), len(nulls[1]), len({*filled[1], *nulls[1]})) == (4, 3, 7)

@@ -227,13 +227,27 @@ def test_boosted_ranks_tell_watched_from_unwatched(check):
                   FROM candidates GROUP BY ALL) USING (user_id, item_id)
             GROUP BY item_id, age, sex, scores HAVING count(DISTINCT probability) > 1"""
     )
-    area_under_curve = check.value(
-        """SELECT sum(watched * (up_to_here - others / 2)) / sum(watched) / sum(others)
-           FROM (SELECT sum(y) AS watched, sum(1 - y) AS others,
-                        sum(sum(1 - y)) OVER (ORDER BY probability) AS up_to_here FROM result GROUP BY probability)"""
+    if check.has_signal:
+        assert area_under_curve(check) >= 0.6
+
+
+def area_under_curve(check, which="true"):
+    return check.value(
+        f"""SELECT sum(watched * (up_to_here - others / 2)) / sum(watched) / sum(others)
+            FROM (SELECT sum(y) AS watched, sum(1 - y) AS others,
+                         sum(sum(1 - y)) OVER (ORDER BY probability) AS up_to_here
+                  FROM result WHERE {which} GROUP BY probability)"""
+    )
+
+
+@checks(recommendations.target_encoded_rerank)
+def test_target_statistics_rank_the_candidates_of_unseen_users(check):
+    check.assert_same("SELECT user_id, item_id FROM result", "SELECT DISTINCT user_id, item_id FROM candidates")
+    check.assert_none(
+        "FROM result QUALIFY rank <> row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, item_id)"
     )
     if check.has_signal:
-        assert area_under_curve >= 0.6
+        assert area_under_curve(check, "held_out") >= 0.6
 
 
 @checks(experiments.search_popular_params)
