@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filtering, deduplication, mixing and packing.
+"""Preparing a text corpus for language-model training: filtering, deduplication, search, mixing and packing.
 
 Operators take a DataFrame with ``doc_id`` and ``text``. They read only the columns that they name, so other
 columns never clash with their own, and an empty table gives an empty result. A null text counts as empty.
