@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import salted_join
-from reelrank.operators.matrices import PIECE_SCHEMA, pieces, sum_pieces, to_matrix, to_vectors
+from reelrank.operators.matrices import PIECE_SCHEMA, pack_rows, pieces, sum_pieces, to_matrix, to_vectors, unpack_rows
+from reelrank.operators.sharding import in_shards, reduce_by_key, shard_count
 from reelrank.session import task_count
 from reelrank.sources.scratch import Workspace, materialize
 
@@ -32,6 +34,10 @@ logger = logging.getLogger(__name__)
 # Column vectors are broadcast while they have no more than this many numbers in all (128 MB).
 MAX_BROADCAST_NUMBERS = 16_000_000
 CELLS_PER_TASK = 5_000_000
+# Beyond that, a shard has so few cells that its vectors stay within about this many numbers (64 MB).
+NUMBERS_PER_SHARD = 8_000_000
+# A row that would fill more than this share of a shard is dealt over several.
+LONG_ROW_SHARE = 0.25
 
 TOLERANCE = 0.003
 MAX_PASSES = 50
@@ -43,6 +49,8 @@ SPARE_DIRECTIONS = 6
 ROW_PRIOR = 3.0
 COLUMN_PRIOR = 5.0
 
+_PARTIAL_SUMS = "shard int, key bigint, vector binary"
+
 
 @dataclass(frozen=True)
 class Factorization:
@@ -68,12 +76,12 @@ def factorize(
     """Factorize ``cells``: one ``weight`` for each distinct (``row``, ``column``), with keys of any type.
 
     Passes end once what the factors explain of the matrix changes by no more than the share ``tolerance``. The start
-    is a hash of the keys, and the arithmetic is the same whether vectors are broadcast or joined, so ``max_broadcast``
+    is a hash of the keys, and the arithmetic is the same whether vectors are broadcast or routed, so ``max_broadcast``
     has no effect on the result. The cells are read more than once, so they should come from a stored table.
     """
     if rank < 1 or max_passes < 1:
         raise ValueError("rank and max_passes must be at least 1")
-    with Workspace(cells.sparkSession) as workspace:
+    with Workspace(cells.sparkSession) as workspace, ExitStack() as cleanup:
         totals = workspace.store(cells.groupBy("column").agg(F.sum("weight").alias("total"), F.count("*").alias("n")))
         n_columns, n_cells, weight = totals.agg(F.count("*"), F.sum("n"), F.sum("total")).first()
         if n_columns == 0:
@@ -91,7 +99,7 @@ def factorize(
         if n_columns * (width + 2) <= max_broadcast:
             vectors = _BroadcastVectors(cells, columns, n_cells, workspace)
         else:
-            vectors = _JoinedVectors(cells, columns, width, workspace)
+            vectors = _ShardedVectors(cells, columns, n_cells, width, workspace, cleanup)
 
         explained = -1.0
         for passes in range(1, max_passes + 1):
@@ -135,13 +143,23 @@ def _step(gram: np.ndarray, width: int, weakest: float) -> np.ndarray:
     return np.hstack([mix @ whitening, np.kron([[1], [0], [0]], whitening)])
 
 
-def _row_means(batch: pa.RecordBatch, keys: np.ndarray, factors: np.ndarray):
-    """For packed rows, each factor's damped weighted means, with the cells' (row, column, weight)."""
-    row = pc.list_parent_indices(batch["cells"]).to_numpy()
-    key, weight = (field.to_numpy() for field in pc.list_flatten(batch["cells"]).flatten())
+def _row_sums(rows: pa.RecordBatch | pa.Table, keys: np.ndarray, factors: np.ndarray):
+    """For packed rows, each factor's weighted sums and last the weights', with the cells' (row, column, weight)."""
+    row = pc.list_parent_indices(rows["cells"]).to_numpy()
+    key, weight = (field.to_numpy() for field in pc.list_flatten(rows["cells"]).flatten())
     column = np.searchsorted(keys, key)
-    totals = np.bincount(row, weight) + ROW_PRIOR
-    return np.stack([np.bincount(row, weight * factor[column]) / totals for factor in factors]), (row, column, weight)
+    sums = (np.bincount(row, weight * factor[column]) for factor in factors)
+    return np.stack([*sums, np.bincount(row, weight)]), (row, column, weight)
+
+
+def _damped_means(sums: np.ndarray) -> np.ndarray:
+    return sums[:-1] / (sums[-1] + ROW_PRIOR)
+
+
+def _row_means(rows: pa.RecordBatch | pa.Table, keys: np.ndarray, factors: np.ndarray):
+    """Like ``_row_sums``, with each factor's damped weighted means."""
+    sums, cells = _row_sums(rows, keys, factors)
+    return _damped_means(sums), cells
 
 
 class _BroadcastVectors:
@@ -218,35 +236,114 @@ def _mapped(vector: Column | str, matrix: np.ndarray) -> Column:
     return product(vector)
 
 
-def _weighted_sum(width: int, divisor: Column) -> Column:
-    return F.array(*(F.sum(F.col("weight") * F.col("vector")[j]) / divisor for j in range(width))).alias("vector")
+def _packed(vector: Column | str, scale: Column | str) -> Column:
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array, scales: pa.Array) -> pa.Array:
+        return pack_rows(to_matrix(vectors) * scales.to_numpy()[:, None])
+
+    return pack(vector, scale)
+
+
+def _unpacked(vector: Column | str, scale: Column | str, width: int) -> Column:
+    @F.arrow_udf("array<double>")
+    def unpack(vectors: pa.Array, scales: pa.Array) -> pa.Array:
+        return to_vectors(unpack_rows(vectors, width, np.float64) * scales.to_numpy()[:, None])
+
+    return unpack(vector, scale)
+
 
+def _received(sent: pa.Table, width: int, of_rows: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The rising keys of the long rows or of the columns that a shard was sent, and their numbers factor by factor."""
+    own = sent.filter(pc.equal(sent["of_row"], of_rows)).sort_by("key")
+    return own["key"].to_numpy(), np.ascontiguousarray(unpack_rows(own["vector"], width, np.float64).T)
 
-class _JoinedVectors:
-    """The same for any number of columns: each half of a pass joins vectors to the cells and sums them."""
 
-    def __init__(self, cells: DataFrame, columns: DataFrame, width: int, workspace: Workspace):
-        self._cells, self._width, self._workspace = cells, width, workspace
-        self._columns = columns.withColumn("former", F.array_repeat(F.lit(0.0), width))
+def _shard_means(rows: pa.Table, sent: pa.Table, width: int):
+    """``_row_means`` for a shard, with its columns' keys. The means of its long rows are those that it was sent."""
+    keys, factors = _received(sent, width, of_rows=False)
+    means, cells = _row_means(rows, keys, factors)
+    long_keys, long_means = _received(sent, width, of_rows=True)
+    places = long_keys.searchsorted(rows["long_key"].drop_null().to_numpy())
+    means[:, rows["long_key"].is_valid().to_numpy()] = long_means[:, places]
+    return means, cells, keys
 
-    def _row_means(self, columns: DataFrame, width: int) -> DataFrame:
-        scaled = columns.select("column", _times("basis", F.col("scale")).alias("vector"))
-        by_row = salted_join(self._cells, scaled, ["column"], "inner").groupBy("row")
-        return by_row.agg(_weighted_sum(width, F.sum("weight") + ROW_PRIOR))
+
+def _partial_sums(shard: int, keys: np.ndarray | pa.ChunkedArray, sums: np.ndarray) -> pa.Table:
+    return pa.table({"shard": np.full(len(keys), shard, np.int32), "key": keys, "vector": pack_rows(sums.T)})
+
+
+class _ShardedVectors:
+    """The same for any number of columns: rows are packed once into shards, and no vector travels with a cell.
+
+    In a pass, a column's vector goes once to each shard that has the column, and one partial sum comes back. A row's
+    mean is formed and used within its shard. Only long rows lie in several, and their means are added up beforehand.
+    A pass's table is freed once the next one is stored.
+    """
+
+    def __init__(
+        self, cells: DataFrame, columns: DataFrame, n_cells: int, width: int, workspace: Workspace, cleanup: ExitStack
+    ):
+        per_shard = max(NUMBERS_PER_SHARD // width, 1)
+        self._width, self._shards = width, shard_count(n_cells, per_shard)
+        self._cleanup, self._last_pass = cleanup, None
+        key = F.xxhash64("column")
+        self._columns = columns.withColumns({"key": key, "former": F.array_repeat(F.lit(0.0), width)})
+
+        lengths = cells.groupBy("row").agg(F.ceil(F.count("*") / (LONG_ROW_SHARE * per_shard)).alias("parts"))
+        placed = salted_join(cells, workspace.store(lengths.where(F.col("parts") > 1)), ["row"])
+        shard = F.pmod(F.hash("row") + F.pmod(key, F.coalesce("parts", F.lit(1))), F.lit(self._shards)).cast("int")
+        long_key = F.when(F.col("parts") > 1, F.xxhash64("row"))
+        by_row = placed.groupBy(shard.alias("shard"), "row", long_key.alias("long_key"))
+        self._rows = workspace.store(by_row.agg(F.collect_list(F.struct(key.alias("key"), "weight")).alias("cells")))
+
+        is_long = F.col("long_key").isNotNull()
+        needed = self._rows.select("shard", "long_key", F.explode("cells.key").alias("key"))
+        self._routes = workspace.store(needed.groupBy("shard", "key").agg(F.bool_or(is_long).alias("in_long_row")))
+        self._long_rows = None if self._rows.where(is_long).isEmpty() else self._rows.where(is_long)
+
+    def _sent(self, columns: DataFrame, width: int) -> DataFrame:
+        """What each shard needs: its columns' scaled basis and, marked ``of_row``, its long rows' means."""
+
+        def long_sums(shard: int, rows: pa.Table, sent: pa.Table) -> pa.Table:
+            return _partial_sums(shard, rows["long_key"], _row_sums(rows, *_received(sent, width, of_rows=False))[0])
+
+        def routed(routes: DataFrame, vectors: DataFrame, of_row: bool) -> DataFrame:
+            return routes.join(vectors, "key").select("shard", "key", "vector", F.lit(of_row).alias("of_row"))
+
+        scaled = columns.select("key", _packed("basis", "scale").alias("vector"))
+        sent = routed(self._routes, scaled, False)
+        if self._long_rows is None:
+            return sent
+        needed = routed(self._routes.where("in_long_row"), scaled, False)
+        means = reduce_by_key(
+            in_shards(self._long_rows, needed, self._shards, long_sums, _PARTIAL_SUMS),
+            lambda batch: unpack_rows(batch["vector"], width + 1, np.float64),
+            lambda sums: _damped_means(sums.T).T,
+        )
+        return sent.union(routed(self._long_rows.select("shard", F.col("long_key").alias("key")), means, True))
 
     def multiply(self) -> np.ndarray:
-        shape = (3 * self._width,) * 2
+        width, shape = self._width, (3 * self._width,) * 2
+
+        def column_sums(shard: int, rows: pa.Table, sent: pa.Table) -> pa.Table:
+            means, (row, column, weight), keys = _shard_means(rows, sent, width)
+            sums = [np.bincount(column, weight * mean[row], len(keys)) for mean in means]
+            return _partial_sums(shard, keys, np.stack(sums))
 
         def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matrices = (to_matrix(batch["blocks"]) for batch in batches)
             return pieces(sum((matrix.T @ matrix for matrix in matrices), np.zeros(shape)))
 
-        with Workspace(self._cells.sparkSession) as this_pass:
-            means = this_pass.store(self._row_means(self._columns, self._width))
-            by_column = salted_join(self._cells, means, ["row"], "inner").groupBy("column")
-            summed = self._columns.join(by_column.agg(_weighted_sum(self._width, F.lit(1))), "column")
-            blocks = F.concat("basis", _times("vector", F.col("scale")), "former").alias("blocks")
-            self._columns = self._workspace.store(summed.select("column", "bias", "scale", blocks))
+        sent = self._sent(self._columns, width)
+        partial = in_shards(self._rows.drop("row"), sent, self._shards, column_sums, _PARTIAL_SUMS)
+        image = reduce_by_key(partial, lambda batch: unpack_rows(batch["vector"], width, np.float64), lambda sums: sums)
+        blocks = F.concat("basis", _unpacked("vector", "scale", width), "former").alias("blocks")
+        this_pass = self._cleanup.enter_context(Workspace(image.sparkSession))
+        summed = self._columns.join(image, "key")
+        self._columns = this_pass.store(summed.select("column", "key", "bias", "scale", blocks))
+        if self._last_pass:
+            self._last_pass.release()
+        self._last_pass = this_pass
         return sum_pieces(self._columns.select("blocks").mapInArrow(gram, PIECE_SCHEMA), shape)
 
     def advance(self, step: np.ndarray) -> None:
@@ -254,8 +351,14 @@ class _JoinedVectors:
         self._columns = self._columns.withColumns({"basis": basis, "former": former}).drop("blocks")
 
     def finish(self, axes: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        rank = axes.shape[1]
+
+        def row_factors(shard: int, rows: pa.Table, sent: pa.Table) -> pa.Table:
+            means = _shard_means(rows, sent, rank)[0]
+            return pa.table({"row": rows["row"], "factors": to_vectors(means.T.astype(np.float32))})
+
         columns = self._columns.withColumn("basis", _mapped(F.slice("blocks", 1, self._width), axes))
-        means = self._row_means(columns, axes.shape[1])
-        rows = means.select("row", F.col("vector").cast("array<float>").alias("factors"))
+        schema = f"row {dict(self._rows.dtypes)['row']}, factors array<float>"
+        rows = in_shards(self._rows, self._sent(columns, rank), self._shards, row_factors, schema)
         factors = _times("basis", 1 / F.col("scale")).cast("array<float>").alias("factors")
-        return materialize(rows), materialize(columns.select("column", "bias", factors))
+        return materialize(rows.dropDuplicates(["row"])), materialize(columns.select("column", "bias", factors))

@@ -40,13 +40,40 @@ def test_factorization_runs_until_it_has_the_leading_singular_vectors(spark, wei
     assert fitted(spark, weights, tolerance=0.01)[2] < passes < factorization.MAX_PASSES
 
 
-def test_broadcast_and_joined_vectors_give_one_model_long_before_it_converges(spark, weights):
-    broadcast, joined = (fitted(spark, weights, max_passes=3, max_broadcast=limit)[0] for limit in (10**6, 0))
-    assert joined == pytest.approx(broadcast, abs=1e-6)
+def test_broadcast_and_sharded_vectors_give_one_model_long_before_it_converges(spark, weights):
+    broadcast, sharded = (fitted(spark, weights, max_passes=3, max_broadcast=limit)[0] for limit in (10**6, 0))
+    assert sharded == pytest.approx(broadcast, abs=1e-6)
     assert fitted(spark, weights, max_passes=3, seed=1)[0] != pytest.approx(broadcast, abs=1e-3)
 
 
-@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "joins"])
+def test_a_full_row_and_column_are_split_and_vectors_travel_once_per_shard(spark, weights, tmp_path, monkeypatch):
+    crowded, exchanges, in_shards = weights.copy(), [], factorization.in_shards
+    crowded[1], crowded[:, 1] = 1.5, 1.5
+    filled = [(row, column, weight) for (row, column), weight in np.ndenumerate(crowded) if weight]
+    cells = literal_table(spark, filled, "row int, column int, weight double")
+
+    def scores(max_broadcast):
+        result = factorization.factorize(cells, 3, max_passes=4, tolerance=0, max_broadcast=max_broadcast)
+        rows, columns = (np.array([row[-1] for row in rows_of(side)]) for side in (result.rows, result.columns))
+        return rows @ columns.T
+
+    def recorded(rows, sent, *arguments):
+        if len(exchanges) < 2:
+            longest, routed = rows.selectExpr("max(size(cells))").first()[0], rows_of(sent.drop("vector"))
+            assert longest < 40 and len(routed) == len(set(routed)) < len(filled) / 2
+        exchanges.append(len(list(tmp_path.iterdir())))
+        return in_shards(rows, sent, *arguments)
+
+    expected = scores(10**6)
+    monkeypatch.setattr(factorization, "NUMBERS_PER_SHARD", 9 * 100)
+    monkeypatch.setattr(factorization, "in_shards", recorded)
+    monkeypatch.setattr("reelrank.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    assert scores(0) == pytest.approx(expected, abs=1e-6)
+    # Besides the shards, only the last pass is ever stored.
+    assert len(exchanges) == 10 and max(exchanges) == 2
+
+
+@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "shards"])
 @pytest.mark.parametrize("weight", [0.0, 1.0])
 def test_factors_beyond_the_matrix_are_zero(spark, max_broadcast, weight):
     cells = literal_table(spark, [(1, 1, weight)], "row int, column int, weight double")
