@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.models import RankingFactors, RankingLoss
 from reelrank.models.specs import from_spec, with_param
 from reelrank.operators.matrices import hashed_fractions
-from reelrank.operators.ranking_loss import learn_vectors
+from reelrank.operators.ranking_loss import DEFAULT_RATES, learn_vectors
 from reelrank.operators.sharding import MIN_SHARDS, deal
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import Workspace
@@ -82,7 +82,7 @@ def plain_tile(loss, state, own_users, block, random):
                 uses[key] += 1
         for key, total in totals.items():
             squares = state[key][1] + total**2
-            state[key] = np.array([state[key][0] - loss.learning_rate * total / np.sqrt(squares), squares])
+            state[key] = np.array([state[key][0] - loss.rate * total / np.sqrt(squares), squares])
     return state, uses
 
 
@@ -186,3 +186,8 @@ def test_the_loss_is_a_setting():
     assert with_param(recommender, "loss.max_sampled", 3).loss == RankingLoss("bpr", max_sampled=3)
     with pytest.raises(ValueError, match="loss must be"):
         replace(recommender.loss, name="hinge")
+
+
+def test_the_rate_follows_the_loss_unless_it_is_set():
+    assert with_param(RankingFactors(), "loss.name", "bpr").loss.rate == DEFAULT_RATES["bpr"] != RankingLoss().rate
+    assert replace(RankingLoss(learning_rate=0.05), name="bpr").rate == 0.05
