@@ -19,6 +19,7 @@ from reelrank.sources.scratch import materialize
 LIST_COLUMNS = ("genres", "countries", "studios", "directors", "actors", "keywords")
 
 UNKNOWN = "unknown"
+MAX_INDICATORS = 50_000
 
 
 def category(name: str) -> Column:
@@ -71,10 +72,16 @@ class OneHot:
     values: Mapping[str, list[str]]
 
     @classmethod
-    def fit(cls, table: DataFrame, prefixes: Mapping[str, str]) -> OneHot:
-        """An indicator for each value of the columns in ``prefixes``, named prefix + value."""
+    def fit(cls, table: DataFrame, prefixes: Mapping[str, str], max_indicators: int = MAX_INDICATORS) -> OneHot:
+        """An indicator for each value of the columns in ``prefixes``, named prefix + value.
+
+        More than ``max_indicators`` values are refused, not fetched; ``FeatureEncoder`` takes any number.
+        """
+        found = value_counts(table, list(prefixes)).select("column_name", "value").take(max_indicators + 1)
+        if len(found) > max_indicators:
+            raise ValueError(f"{list(prefixes)} have over {max_indicators} values; encode them with FeatureEncoder")
         values = {column: [] for column in prefixes}
-        for column, value in sorted(value_counts(table, list(prefixes)).select("column_name", "value").collect()):
+        for column, value in sorted(found):
             values[column].append(value)
         return cls(prefixes, values)
 

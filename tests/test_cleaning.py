@@ -105,6 +105,12 @@ def test_one_hot_takes_thousands_of_values(spark):
         assert (len(flags), sum(flags), flags[value - 1000]) == (2100, 1, 1)
 
 
+def test_one_hot_refuses_more_values_than_it_may_fetch(spark):
+    assert features.OneHot.fit(spark.range(3), {"id": ""}, max_indicators=3).values == {"id": ["0", "1", "2"]}
+    with pytest.raises(ValueError, match="over 3 values"):
+        features.OneHot.fit(spark.range(4), {"id": ""}, max_indicators=3)
+
+
 def test_feature_encoder_treats_a_missing_id_like_a_row_of_nulls(spark):
     rows = [title(0, release_year=1990, content_type="film", countries="A, b", genres="b"), title(1)]
     items = cleaning.clean_items(table(spark, "items", [*rows, title(3, genres="genres_unknown")]))
