@@ -109,6 +109,20 @@ def _backwards(rows: DataFrame) -> DataFrame:
     return numbered.sortWithinPartitions(*_SECTION, *order)
 
 
+def with_sections(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with their ``section``: how many times ``size`` rows their ``conv`` has before their ``turn``.
+
+    Rows are counted along ranges that Spark balances, so sections are even however unevenly turns are numbered.
+    """
+    place = _as_text("turn").alias("place")
+    turns = rows.groupBy("conv", "turn").count().repartitionByRange("conv", "turn")
+    with Workspace(rows.sparkSession) as workspace:
+        ranged = workspace.store(turns.withColumn("range", F.spark_partition_id()))
+        counted = earlier_totals(ranged, ["conv"], "range", ["turn"], {"before": F.col("count")})
+        sections = materialize(counted.select("conv", place, F.floor(F.col("before") / size).alias("section")))
+    return salted_join(rows.select("*", place), sections, ["conv", "place"], "inner").drop("place")
+
+
 def _summaries(conversations: Iterator) -> Iterator[tuple]:
     for conv, edits in conversations:
         counts, audit, digest = Counter(), bytearray(), hashlib.sha256()
@@ -141,7 +155,7 @@ class ConversationRepair:
     duplicate. A null text is blank, a null role is never in place, and the rows without ``conv_id`` are one
     conversation. Texts of any length are read whole. Other columns are ignored, and an empty table gives no rows.
 
-    A conversation of more than ``section_turns`` rows is cut into even ranges of turns, to the same result. Rows with
+    A conversation of more than ``section_turns`` rows is cut into sections of that many, to the same result. Rows with
     the same turn stay together; however many, they stream through their task in bounded memory.
     """
 
@@ -173,14 +187,10 @@ class ConversationRepair:
     def _edits(self, turns: DataFrame) -> list[DataFrame]:
         """The edits of the whole conversations and, if there are any, of the cut ones; each section's are in order."""
         rows = turns.select(_as_text("conv_id").alias("conv"), F.col("turn").cast("bigint"), "role", "text")
-        turn, one_section = F.col("turn").cast("double"), {"section": 0, "first_state": START, "last_state": _OPEN}
-        bounds = F.min(turn).alias("low"), F.max(turn).alias("high")
-        sizes = rows.groupBy("conv").agg(F.count("*").alias("size"), *bounds)
-        giants, cut = materialize(sizes.where(F.col("size") > self.section_turns)), []
+        one_section = {"section": 0, "first_state": START, "last_state": _OPEN}
+        giants, cut = materialize(rows.groupBy("conv").count().where(F.col("count") > self.section_turns)), []
         if not giants.isEmpty():
-            along = (turn - F.col("low")) / (F.col("high") - F.col("low") + 1)
-            section = F.coalesce(F.floor(along * F.ceil(F.col("size") / self.section_turns)), F.lit(-1))
-            sections = salted_join(rows, giants, ["conv"], "inner").select(*rows.columns, section.alias("section"))
+            sections = with_sections(salted_join(rows, giants, ["conv"], "semi"), self.section_turns)
             rows, cut = salted_join(rows, giants, ["conv"], "anti"), [self._with_states(sections)]
         uncut = rows.withColumns({name: F.lit(value) for name, value in one_section.items()})
         whole = _with_faults(uncut.repartition("conv"), F.lit(False))

@@ -10,7 +10,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm.conversations import ConversationRepair
+from reelrank.llm.conversations import ConversationRepair, with_sections
 from reelrank.llm.turn_grammar import CLOSING, START, EditCosts, follow, step_back
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import materialize
@@ -137,6 +137,15 @@ def test_the_last_turn_of_a_giant_conversation_decides_all_edits_before_it(spark
     assert cut.report(turns).collect() == [report]
 
 
+def test_sections_are_even_though_a_few_turns_lie_far_from_the_rest(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = [None, None, -(2**63), *range(2**60, 2**60 + 996), 2**63 - 1]
+    rows = literal_table(session, [(conv, turn) for turn in turns for conv in "ab"], "conv string, turn bigint")
+    expected = [(conv, turn, place // 100) for place, turn in enumerate(turns) for conv in "ab"]
+    assert in_order(with_sections(rows, 100)) == in_order(expected)
+
+
 def test_turns_are_shuffled_once_and_an_empty_table_gives_no_rows(spark, capsys):
     turns = turns_table(spark, ODD_TURNS)
     ConversationRepair().report(turns).explain()
