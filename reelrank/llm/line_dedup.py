@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import document_key, let, sliding, text_or_empty
+from reelrank.llm.corpus import KEY_TYPE, document_key, let, sliding, text_or_empty
 from reelrank.operators.joins import salted_join
 from reelrank.sources.scratch import Workspace, materialize
 
@@ -74,14 +74,16 @@ def remove_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFra
 
     Returns per row ``doc_id``, the remaining ``text``, the ``removed`` spans of line numbers (from 0, end
     exclusive), ``n_lines`` and ``n_removed``. A null text stays null and has no lines; a text with fewer than
-    ``width`` lines is unchanged. Rows equal in id and text are one document, and each gets its result. The work for a
-    long text is linear. Other columns are ignored, and an empty table gives no rows.
+    ``width`` lines is unchanged. Rows equal in id and text are one document, and each gets its result; if they are very
+    many, they are salted too. The work for a long text is linear. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if width < 1:
         raise ValueError("a window needs at least one line")
     # The spans grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
     spans = repeated_spans(docs, width).hint("shuffle_hash")
-    rows = docs.select(document_key().alias("key"), "text").join(spans, "key", "left")
+    keyed = docs.select(document_key().cast(KEY_TYPE).alias("key"), "text")
+    rows = salted_join(keyed, spans, ["key"], salt_from=["key"])
     removed = F.coalesce("removed", F.array())
     remaining = F.array_join(let(F.split("text", "\n"), lambda lines: _outside(lines, F.col("removed"))), "\n")
     return rows.select(

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.llm.line_dedup import remove_repeated_lines
 from tests.llm.documents import documents, in_order, null_last, odd_rows
@@ -36,3 +37,14 @@ def test_overlapping_windows_become_one_span(spark):
     first, second = remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
     assert (first.text, first.removed) == ("a\nb\nc\nd", [])
     assert (second.text, second.removed) == ("new\nown\na\nb", [(1, 6), (7, 10)])
+
+
+def test_a_row_that_makes_up_half_the_table_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = session.range(0, 4000, 1, 16).select(
+        F.expr("if(id % 2 = 1, 1, id)").alias("doc_id"), F.lit("a\nb\nc").alias("text")
+    )
+    found = remove_repeated_lines(docs).select("doc_id", "text", F.spark_partition_id()).collect()
+    assert len(found) == 4000 and [doc_id for doc_id, text, _ in found if text] == [0]
+    assert len({task for doc_id, _, task in found if doc_id == 1}) > 3
