@@ -10,13 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from reelrank.models import Recommender
+from reelrank.models import RankingFactors, Recommender
 from reelrank.models.specs import from_spec
 from reelrank.operators.folds import RecentFolds
 from reelrank.operators.holdout import Holdout
 from reelrank.plans.embeddings import store_embeddings
 from reelrank.plans.grouping import search_groups
 from reelrank.plans.preprocess import JOBS, folder_summary, preprocess
+from reelrank.plans.refreshing import REFRESH_EPOCHS, keep_current
 from reelrank.plans.samplers import Interval, ParzenSampler
 from reelrank.plans.serving import Lineup
 from reelrank.plans.submission import submit
@@ -117,6 +118,13 @@ def _embeddings(spark: SparkSession, args: argparse.Namespace) -> None:
     store_embeddings(spark, args.data, args.model, args.output)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a stored RankingFactors model further on the recent users, or fit it if there is none."""
+    if not isinstance(args.model, RankingFactors):
+        raise SystemExit("only a model of type RankingFactors can be refreshed")
+    keep_current(args.model, Dataset.load(spark, args.data, _keys(args)), args.output, args.days, args.epochs)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of arriving Parquet files."""
     STREAMS[args.job](spark, args.output).start(args.data, args.interval).awaitTermination()
@@ -167,6 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
     validating.add_argument("--run-log")
     add_job("submit", _submit, keys, fitting, lineup, output).add_argument("--template", required=True)
     add_job("embeddings", _embeddings, fitting, output)
+    refreshing = add_job("refresh", _refresh, keys, fitting, output)
+    refreshing.add_argument("--days", type=int, required=True, help="how many days the stored model lacks")
+    refreshing.add_argument("--epochs", type=int, default=REFRESH_EPOCHS)
     streaming = add_job("stream", _stream, output)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--interval", help='such as "5 minutes"; without it, stop once the folder is drained')

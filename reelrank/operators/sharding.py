@@ -19,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.matrices import hashed_fractions, pack_rows, run_starts, to_vectors, unpack_rows
+from reelrank.operators.matrices import hashed_fractions, pack_rows, run_starts, to_matrix, to_vectors, unpack_rows
 from reelrank.session import settle_worker
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import Workspace
 
 MIN_SHARDS = 8
 
-_TRAINED = "shard int, key bigint, vector binary, own boolean, uses double"
+_SENT = "shard int, key bigint, vector binary, own boolean"
+_TRAINED = f"{_SENT}, uses double"
 # The weight of an unused copy, which counts only where no shard has used the vector.
 _UNUSED = 1e-9
 
@@ -89,6 +90,17 @@ def unpacked(vectors: DataFrame, width: int, packed_width: int | None = None) ->
     return vectors.select("key", "vector").mapInArrow(convert, "key bigint, vector array<float>")
 
 
+def _resumed(vectors: DataFrame) -> DataFrame:
+    """Learned vectors packed for further descent, with AdaGrad's sums begun anew."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = to_matrix(batch["vector"]).astype(np.float32)
+            yield batch.set_column(2, "vector", pack_rows(np.hstack([values, np.ones_like(values)])))
+
+    return vectors.select("shard", "key", "vector", F.col("shard").isNotNull().alias("own")).mapInArrow(convert, _SENT)
+
+
 class Parameters:
     """One task's ``values``, a row for each of the rising ``keys``, with AdaGrad's sums of squared gradients.
 
@@ -154,6 +166,7 @@ def descend_in_shards(
     strata: int,
     turns: int,
     workspace: Workspace,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Store in ``workspace`` the ``key`` and ``vector`` that so many ``turns`` of gradient descent lead to.
 
@@ -162,11 +175,13 @@ def descend_in_shards(
     ``train(turn, shard, its rows, its vectors)``, which returns ``Parameters.to_table``, and the copies of a vector are
     then averaged (McDonald and others, "Distributed Training Strategies for the Structured Perceptron", 2010).
 
+    ``start`` has the first ``vector`` of some keys, with the ``shard`` that owns it or null.
+
     Each turn's result is stored, so a lost executor costs a part of one turn, and is freed once the next is there.
     """
     spark = rows.sparkSession
-    own = literal_table(spark, [], _TRAINED).drop("uses")
-    shared = own.select("key", "vector")
+    begun = literal_table(spark, [], _SENT) if start is None else workspace.store(_resumed(start))
+    own, shared = begun.where("own"), begun.where("NOT own").select("key", "vector")
     with ExitStack() as cleanup:
         former = None
         for turn in range(turns):

@@ -13,6 +13,7 @@ from reelrank.models.specs import from_spec, with_param
 from reelrank.operators.matrices import hashed_fractions
 from reelrank.operators.ranking_loss import DEFAULT_RATES, learn_vectors
 from reelrank.operators.sharding import MIN_SHARDS, deal
+from reelrank.plans.refreshing import keep_current
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import Workspace
 from reelrank.sources.tables import Dataset
@@ -26,6 +27,8 @@ ITEMS = {item: [item, *range(8000, 8000 + item % 3)] for item in range(14)}
 WATCHES = {
     (user, item): (user * item) % 4 / 2 for user in USERS for item in ITEMS if user == 1000 or (user + item**2) % 5 < 2
 }
+# Vectors to go on from, for some of the users, items and features, and for a key that is gone.
+EARLIER = {key: [math.sin(key + n) for n in range(WIDTH)] for key in [*range(1000, 1040), *range(9), 8000, 9001, 7777]}
 
 
 def sigmoid(logit):
@@ -87,19 +90,21 @@ def plain_tile(loss, state, own_users, block, random):
 
 
 @pytest.mark.parametrize(
-    ("name", "blocks", "batch_size"), [("warp", 2, 1), ("bpr", 2, 4), ("warp-kos", 1, 4), ("logistic", 1, 1)]
+    ("name", "blocks", "batch_size", "earlier"),
+    [("warp", 2, 1, {}), ("bpr", 2, 4, {}), ("warp-kos", 1, 4, {}), ("logistic", 1, 1, {}), ("warp", 2, 4, EARLIER)],
 )
-def test_an_epoch_equals_a_plain_loop(spark, name, blocks, batch_size):
+def test_an_epoch_equals_a_plain_loop(spark, name, blocks, batch_size, earlier):
+    start = literal_table(spark, earlier.items(), "key bigint, vector array<float>") if earlier else None
     loss = RankingLoss(name, max_sampled=3, epochs=1, batch_size=batch_size, items_per_block=len(ITEMS) // blocks)
     members = [literal_table(spark, side.items(), "key bigint, parts array<bigint>") for side in (USERS, ITEMS)]
     watches = literal_table(spark, [(*pair, w) for pair, w in WATCHES.items()], "user long, item long, weight double")
     with Workspace(spark) as workspace:
-        found = dict(learn_vectors(watches, *members, loss, WIDTH, SEED, workspace).collect())
+        found = dict(learn_vectors(watches, *members, loss, WIDTH, SEED, workspace, start).collect())
 
     shard_of = dict(members[0].select("key", deal("key", MIN_SHARDS)).collect())
     block_of = dict(members[1].select("key", deal("key", blocks)).collect())
     starts = (hashed_fractions(np.array(list(found)), WIDTH, SEED) - 0.5) / WIDTH
-    state = {key: np.array([start, np.ones(WIDTH)]) for key, start in zip(found, starts, strict=True)}
+    state = {key: np.array([earlier.get(key, new), np.ones(WIDTH)]) for key, new in zip(found, starts, strict=True)}
     for turn in range(blocks):
         sums, counts = defaultdict(float), Counter()
         for shard in range(MIN_SHARDS):
@@ -165,6 +170,36 @@ def test_new_profiles_and_titles_count_without_a_refit(spark, data, model):
     assert lists("ЖМ", 5, longer) == ([*SERIES, 21], [*FILMS, 20])
 
 
+def test_a_stored_model_is_refreshed_for_the_recent_users_only(spark, data, model, tmp_path):
+    first = keep_current(FEATURED, data, str(tmp_path), days=1)
+    assert rows_of(first.user_factors) == rows_of(model.user_factors)
+    assert rows_of(first.item_factors) == rows_of(model.item_factors)
+
+    # User 500 has no profile, and item 30 is new.
+    arrived = [watch(user, item, 20) for user in (1, 500) for item in (*SERIES, 30)]
+    grown = data.with_interactions(data.interactions.union(table(spark, "interactions", arrived)))
+    second = keep_current(FEATURED, grown, str(tmp_path), days=1)
+    before, after = (dict(fitted.users.ids.collect()) for fitted in (first, second))
+    assert {user for user in {*before, *after} if before.get(user) != after.get(user)} == {1, 500}
+    before, after = ({row.value: row.vector for row in fitted.users.values.collect()} for fitted in (first, second))
+    assert before["М"] == after["М"] and before["Ж"] != after["Ж"]
+    found = lists_of(second.lists(users(spark, 0, 500), 5))
+    assert sorted(found[500]) == [*SERIES, 30] and set(FILMS) < set(found[0])
+
+
+def test_a_refresh_without_active_users_changes_nothing(data, model):
+    once = replace(FEATURED, loss=RankingLoss(epochs=1))
+    refreshed = once.refresh(model, data, data.interactions.limit(0)).vectors()
+    assert sorted(map(repr, refreshed.collect())) == sorted(map(repr, model.vectors().collect()))
+
+
+def test_vectors_of_another_width_are_refused(data, model):
+    with pytest.raises(ValueError, match="5 factors"):
+        replace(FEATURED, factors=5).restore(model.vectors(), data)
+    with pytest.raises(ValueError, match="not 5"):
+        replace(FEATURED, factors=5).refresh(model, data, data.interactions)
+
+
 @pytest.mark.parametrize(("weighted", "best"), [(False, 1), (True, 2)])
 def test_watch_shares_are_sample_weights(spark, weighted, best):
     log = [watch(user, 1, pct=2) if user % 4 else watch(user, 2, pct=100) for user in range(200)]
