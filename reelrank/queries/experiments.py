@@ -26,6 +26,7 @@ from reelrank.operators.folds import FoldPlan, LastDay, RecentFolds
 from reelrank.operators.ranking import labelled_union, union_all
 from reelrank.plans import validation
 from reelrank.plans.grouping import search_groups
+from reelrank.plans.refreshing import refresh_gain
 from reelrank.plans.samplers import Interval, ParzenSampler
 from reelrank.plans.serving import Lineup
 from reelrank.plans.training import Evaluation, Experiment, compare, train
@@ -147,6 +148,11 @@ def compare_factor_models(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.where(F.col("metric") == "map10").select("model", F.col("value").alias("map10"), "n_users")
 
 
+def refresh_ranking_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The last week's MAP@10 of a WARP model that is a week old, before and after training it on that week's users."""
+    return refresh_gain(RankingFactors(exclude="learned"), Dataset.load(spark, folder), 7, presets.LIST_LENGTH)
+
+
 def tune_popular_days(spark: SparkSession, folder: str) -> DataFrame:
     """The MAP@10 of each popularity window from 2 to 7 days, with the best one marked."""
     trials = search(spark, folder, Experiment(Lineup(POPULAR)), {"days": range(2, 8)}, 6, scratch_folder(spark))

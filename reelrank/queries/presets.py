@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from reelrank.models import BoostedRanker, Factors, Popular, SegmentPopular
+from reelrank.models import BoostedRanker, Factors, Popular, SegmentPopular, TargetEncoding
 from reelrank.operators.features import UNKNOWN
 
 LIST_LENGTH = 10
@@ -49,3 +49,9 @@ ONE_HOT_RANKER = BoostedRanker(
     min_gain=1e-6,
     max_bins=None,
 )
+
+# The delivered scores, and one target statistic for each of the categories, the directors and the lists of words.
+TARGET_ENCODED_RANKER = BoostedRanker(
+    numeric=("score_0", "score_1"),
+    targets=TargetEncoding((*RANKER_CATEGORIES, "directors"), ("countries", "genres"), prior=0.05),
+)

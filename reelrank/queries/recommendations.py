@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.watches import abandoned_or_finished
-from reelrank.models import BoostedRanker, Factors, ItemNeighbours, Popular, RankingFactors, Recommender, TargetEncoding
+from reelrank.models import BoostedRanker, Factors, ItemNeighbours, Popular, RankingFactors, Recommender
 from reelrank.models.hybrid import ranker_tables
 from reelrank.operators.blending import rank_product_blend, scores_by_model
+from reelrank.operators.classification import classifier_quality
 from reelrank.operators.joins import distinct_pairs, label_watched
-from reelrank.operators.ranking import STABLE_DECIMALS, best_first, rank_candidates, to_ranked
+from reelrank.operators.ranking import STABLE_DECIMALS, best_first, labelled_union, rank_candidates, to_ranked
 from reelrank.operators.scoring import promising_items, top_items
 from reelrank.queries import presets
 from reelrank.queries.presets import CANDIDATE_DEPTH, LIST_LENGTH
+from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset, read_table, read_tables
 
@@ -138,11 +140,19 @@ def rank_blend_unseen(spark: SparkSession, folder: str) -> DataFrame:
     return rank_product_blend(rank_candidates(candidates, CANDIDATE_DEPTH), CANDIDATE_DEPTH, LIST_LENGTH, log)
 
 
+def _delivered_examples(spark: SparkSession, folder: str, log: DataFrame) -> DataFrame:
+    scores = scores_by_model(read_table(spark, folder, "candidates"), presets.DELIVERING_MODELS).fillna(0.0)
+    return materialize(label_watched(scores, log))
+
+
+def _held_out() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+
+
 def _rerank_delivered(spark: SparkSession, folder: str, ranker: BoostedRanker, learns: Column) -> DataFrame:
     """All delivered candidates with their label and rank, by a ranker fitted on those for which ``learns`` holds."""
     data = Dataset.load(spark, folder)
-    scores = scores_by_model(read_table(spark, folder, "candidates"), presets.DELIVERING_MODELS).fillna(0.0)
-    examples = materialize(label_watched(scores, data.interactions))
+    examples = _delivered_examples(spark, folder, data.interactions)
     scored = ranker.fit(examples.where(learns), *ranker_tables(data)).score(examples, "y")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first("probability")))
     return scored.select("user_id", "item_id", "y", "probability", rank.alias("rank"))
@@ -156,10 +166,30 @@ def boosted_rerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_encoded_rerank(spark: SparkSession, folder: str) -> DataFrame:
     """The same with categories, directors and words as target statistics; a fifth of the users is ``held_out``."""
-    targets = TargetEncoding((*presets.RANKER_CATEGORIES, "directors"), ("countries", "genres"), prior=0.05)
-    held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
-    ranked = _rerank_delivered(spark, folder, BoostedRanker(("score_0", "score_1"), targets=targets), ~held_out)
-    return ranked.withColumn("held_out", held_out)
+    ranked = _rerank_delivered(spark, folder, presets.TARGET_ENCODED_RANKER, ~_held_out())
+    return ranked.withColumn("held_out", _held_out())
+
+
+def symmetric_rerank(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``target_encoded_rerank``, by symmetric trees of six levels."""
+    ranker = replace(presets.TARGET_ENCODED_RANKER, symmetric=True, depth=6, penalty=3.0)
+    return _rerank_delivered(spark, folder, ranker, ~_held_out()).withColumn("held_out", _held_out())
+
+
+def compare_boosters(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC and log loss of free trees on indicators and of symmetric ones on target statistics, fitted and held out."""
+    data, encoded = Dataset.load(spark, folder), presets.TARGET_ENCODED_RANKER
+    examples = _delivered_examples(spark, folder, data.interactions)
+    rankers = {
+        "one_hot": BoostedRanker(encoded.numeric, encoded.targets.categorical, encoded.targets.text),
+        "symmetric": replace(encoded, symmetric=True),
+    }
+
+    def scored(ranker: BoostedRanker) -> DataFrame:
+        return ranker.fit(examples.where(~_held_out()), *ranker_tables(data)).score(examples, "y")
+
+    both = labelled_union("booster", dict(zip(rankers, concurrently(spark, scored, rankers.values()), strict=True)))
+    return classifier_quality(materialize(both).withColumn("held_out", _held_out()), ["booster", "held_out"])
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:

@@ -240,8 +240,7 @@ def area_under_curve(check, which="true"):
     )
 
 
-@checks(recommendations.target_encoded_rerank)
-def test_target_statistics_rank_the_candidates_of_unseen_users(check):
+def assert_ranks_the_candidates_of_unseen_users(check):
     check.assert_same("SELECT user_id, item_id FROM result", "SELECT DISTINCT user_id, item_id FROM candidates")
     check.assert_none(
         "FROM result QUALIFY rank <> row_number() OVER (PARTITION BY user_id ORDER BY probability DESC, item_id)"
@@ -250,6 +249,39 @@ def test_target_statistics_rank_the_candidates_of_unseen_users(check):
         assert area_under_curve(check, "held_out") >= 0.6
 
 
+@checks(recommendations.target_encoded_rerank)
+def test_target_statistics_rank_the_candidates_of_unseen_users(check):
+    assert_ranks_the_candidates_of_unseen_users(check)
+
+
+@checks(recommendations.symmetric_rerank)
+def test_symmetric_trees_rank_the_candidates_of_unseen_users(check):
+    assert_ranks_the_candidates_of_unseen_users(check)
+
+
+@checks(recommendations.compare_boosters)
+def test_both_boosters_are_judged_on_all_candidates(check):
+    check.define(pairs="SELECT DISTINCT user_id, item_id FROM candidates")
+    counts = check.count("FROM pairs"), check.count("FROM pairs INTERSECT FROM watched")
+    judged = check.rows("SELECT booster, sum(n_cases), sum(n_positive) FROM result GROUP BY ALL ORDER BY ALL")
+    assert judged == [("one_hot", *counts), ("symmetric", *counts)]
+    if check.has_signal:
+        check.assert_none("FROM result WHERE auc < 0.6 OR log_loss > ln(2)")
+
+
+@checks(experiments.refresh_ranking_factors)
+def test_stale_and_refreshed_factors_are_judged_on_the_last_weeks_users(check):
+    check.define(
+        weeks="SELECT user_id, (max(last_watch_dt) OVER () - last_watch_dt) // 7 AS ago FROM interactions",
+        asked="SELECT bool_or(ago = 1) AS active FROM weeks GROUP BY user_id HAVING min(ago) = 0",
+    )
+    expected = "SELECT model, active, count(*) FROM asked, (VALUES ('stale'), ('refreshed')) m(model) GROUP BY ALL"
+    check.assert_same("SELECT model, active, n_users FROM result", expected)
+    check.assert_none("FROM result WHERE NOT map10 BETWEEN 0 AND 1")
+    if check.has_signal:
+        assert check.value("SELECT min(map10) FROM result WHERE model = 'refreshed'") >= 0.02
+
+
 @checks(experiments.search_popular_params)
 def test_searched_popularity_settings_are_scored_exactly(check):
     check.assert_same("SELECT trial FROM result", "FROM range(1, 11)")
