@@ -14,7 +14,7 @@ from reelrank.sources.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # By default Parquet takes in a hundred rows before it first looks at their size.
-_PACKED_ROWS = {
+PACKED_ROWS = {
     "parquet.block.size": 16 * 2**20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -58,7 +58,7 @@ class Workspace:
 
     def store_packed(self, rows: DataFrame) -> DataFrame:
         """Like ``store``, for rows of megabytes each, of which a writer or reader should hold only a few."""
-        return self._write(rows, _PACKED_ROWS)
+        return self._write(rows, PACKED_ROWS)
 
     def _write(self, rows: DataFrame, options: Mapping[str, object]) -> DataFrame:
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
