@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.buffers import slices
@@ -22,6 +22,7 @@ from reelrank.llm.segments import (
     Bm25,
     Segment,
     SegmentSearch,
+    TermCounts,
     Top,
     build_segment,
     count_terms,
@@ -31,14 +32,17 @@ from reelrank.llm.segments import (
 from reelrank.operators.matrices import PIECE_SCHEMA, flat, offsets_of, pieces, ragged, sum_pieces
 from reelrank.operators.ranking import top_n, union_all
 from reelrank.operators.running import earlier_totals
+from reelrank.sources.files import literal_path
 from reelrank.sources.literal import literal_table
-from reelrank.sources.scratch import Workspace, materialize
+from reelrank.sources.scratch import PACKED_ROWS, Workspace, materialize
 
 # At 128 bytes a row or more, a segment has fewer documents than 16 bits count.
 SEGMENT_BYTES = 6_000_000
 TERMS_PER_BLOCK = 250_000
 
 _QUERY_BUCKETS = 4096
+_SEGMENTS = ", ".join(f"{name} binary" for name in Segment._fields)
+_TOTALS = "n_documents bigint, n_terms bigint, k1_tenths int, b_percent int"
 
 
 def _corpus_size(docs: DataFrame) -> tuple[int, int]:
@@ -73,12 +77,27 @@ def _fields(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             yield [np.frombuffer(packed.as_py(), kind) for packed, kind in zip(row, types, strict=True)]
 
 
+def _row(segment: Segment) -> pa.RecordBatch:
+    packed = ([values.astype(kind).tobytes()] for values, kind in zip(segment, FIELD_TYPES, strict=True))
+    return pa.record_batch(dict(zip(Segment._fields, packed, strict=True)))
+
+
+def _segments(docs: DataFrame, ranking: Bm25, n_documents: int, n_terms: int) -> DataFrame:
+    """The segments of ``docs``, as a part of a corpus with these totals."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_row(build_segment(batch, ranking, n_documents, n_terms)) for batch in slices(batches, SEGMENT_BYTES))
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(index, _SEGMENTS)
+
+
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The stored ``segments`` of a corpus in which ``n_documents`` have a term."""
+    """The stored ``segments`` of a corpus in which ``n_documents`` have a term, and ``n_terms`` in all."""
 
     segments: DataFrame
     n_documents: int
+    n_terms: int
     ranking: Bm25
 
     @classmethod
@@ -90,16 +109,38 @@ class LexicalIndex:
         Every row is a document, also if it repeats another or has no id. Other columns are ignored.
         """
         n_documents, n_terms = _corpus_size(docs)
+        segments = _segments(docs, ranking, n_documents, max(n_terms, 1))
+        return cls(workspace.store_packed(segments), n_documents, n_terms, ranking)
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, SEGMENT_BYTES):
-                segment = build_segment(batch, ranking, n_documents, max(n_terms, 1))
-                packed = ([values.astype(kind).tobytes()] for values, kind in zip(segment, FIELD_TYPES, strict=True))
-                yield pa.record_batch(dict(zip(Segment._fields, packed, strict=True)))
+    def extended(self, docs: DataFrame, workspace: Workspace, ranking: Bm25 | None = None) -> LexicalIndex:
+        """An index that ranks like one built from the earlier documents and ``docs``, if wanted by another ``ranking``.
 
-        schema = ", ".join(f"{name} binary" for name in Segment._fields)
-        segments = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(index, schema)
-        return cls(workspace.store_packed(segments), n_documents, ranking)
+        New documents change the average length, and with it every stratum. So each segment is stratified anew from its
+        own postings: the earlier texts aren't needed, and nothing is shuffled. Rows are taken as in ``build``, so an id
+        that the index has already is added once more.
+        """
+        added_documents, added_terms = _corpus_size(docs)
+        n_documents, n_terms = self.n_documents + added_documents, self.n_terms + added_terms
+        corpus = ranking or self.ranking, n_documents, max(n_terms, 1)
+
+        def restratify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_row(TermCounts.of_segment(Segment(*fields)).stratified(*corpus)) for fields in _fields(batches))
+
+        segments = self.segments.mapInArrow(restratify, _SEGMENTS).union(_segments(docs, *corpus))
+        return LexicalIndex(workspace.store_packed(segments), n_documents, n_terms, ranking or self.ranking)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its totals come last, so one that is half written can't be loaded."""
+        totals = [(self.n_documents, self.n_terms, *astuple(self.ranking))]
+        self.segments.write.options(**PACKED_ROWS).parquet(f"{path}/segments")
+        literal_table(self.segments.sparkSession, totals, _TOTALS).write.parquet(f"{path}/totals")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LexicalIndex:
+        """The index that was saved to ``path``. It is searched where it lies."""
+        folder = literal_path(path)
+        n_documents, n_terms, *ranking = spark.read.schema(_TOTALS).parquet(f"{folder}/totals").first()
+        return cls(spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments"), n_documents, n_terms, Bm25(*ranking))
 
     def search(self, queries: DataFrame, k: int = 10, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
         """Each ``item_id`` with the ``rank``, ``doc_id`` and ``score`` of the ``k`` best documents for its ``text``.

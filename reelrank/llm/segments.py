@@ -92,36 +92,64 @@ class Segment(NamedTuple):
 FIELD_TYPES = Segment("<i8", "?", "<i8", "<u2", "<i8", "<i8", "<u2", "<u2", "<u4", "<u2", "<u2")
 
 
+class TermCounts(NamedTuple):
+    """What a segment holds whatever the corpus around it: the ``frequency`` of each ``term`` in each ``document``."""
+
+    doc_ids: np.ndarray
+    unnamed: np.ndarray
+    terms: np.ndarray
+    term: np.ndarray
+    document: np.ndarray
+    frequency: np.ndarray
+
+    @classmethod
+    def of_texts(cls, docs: pa.RecordBatch) -> TermCounts:
+        """The counts of rows with ``doc_id`` and ``text``."""
+        ids, (hashes, lengths) = docs["doc_id"], hash_terms(docs["text"])
+        terms, term = np.unique(hashes, return_inverse=True)
+        pairs, frequency = np.unique(term * len(docs) + np.repeat(np.arange(len(docs)), lengths), return_counts=True)
+        unnamed = ids.is_null().to_numpy(zero_copy_only=False)
+        return cls(ids.fill_null(0).to_numpy(), unnamed, terms, *np.divmod(pairs, len(docs)), frequency)
+
+    @classmethod
+    def of_segment(cls, segment: Segment) -> TermCounts:
+        """The counts that a segment was made from, read back from its postings."""
+        term = np.repeat(np.arange(len(segment.terms)), segment.term_holders)
+        frequency = np.repeat(segment.cell_frequencies[segment.run_cells], segment.run_sizes)
+        return cls(segment.doc_ids, segment.unnamed, segment.terms, term, segment.postings, frequency)
+
+    def stratified(self, ranking: Bm25, n_documents: int, n_terms: int) -> Segment:
+        """The segment within a corpus, given how many of its documents have a term and how many terms there are."""
+        count = len(self.doc_ids)
+        lengths, kind = np.unique(np.bincount(self.document, self.frequency, count), return_inverse=True)
+        normaliser = np.array([ranking.normaliser(int(length), n_documents, n_terms) for length in lengths])[kind]
+        normalisers, stratum = np.unique(normaliser, return_inverse=True)
+        by_stratum = stratum.argsort(kind="stable")
+
+        span = self.frequency.max(initial=0) + 1
+        cells, cell = np.unique((stratum[self.document] + 1) * span - self.frequency, return_inverse=True)
+        renumbered = by_stratum.argsort()[self.document]
+        run, document = np.divmod(np.sort((self.term * len(cells) + cell) * count + renumbered), count)
+        starts = run_starts(run)
+        run_terms, run_cells = np.divmod(run[starts], max(len(cells), 1))
+        return Segment(
+            doc_ids=self.doc_ids[by_stratum],
+            unnamed=self.unnamed[by_stratum],
+            normalisers=normalisers,
+            cell_strata=cells // span,
+            cell_frequencies=span - cells % span,
+            terms=self.terms,
+            term_holders=np.bincount(self.term),
+            term_runs=np.bincount(run_terms),
+            run_cells=run_cells,
+            run_sizes=np.diff(starts, append=len(run)),
+            postings=document,
+        )
+
+
 def build_segment(docs: pa.RecordBatch, ranking: Bm25, n_documents: int, n_terms: int) -> Segment:
     """The segment of some of a corpus's documents, given how many of all have a term and how many terms there are."""
-    hashes, lengths = hash_terms(docs["text"])
-    distinct, kind = np.unique(lengths, return_inverse=True)
-    normaliser = np.array([ranking.normaliser(length, n_documents, n_terms) for length in distinct.tolist()])[kind]
-    normalisers, stratum = np.unique(normaliser, return_inverse=True)
-    by_stratum = stratum.argsort(kind="stable")
-
-    terms, term = np.unique(hashes, return_inverse=True)
-    pairs, frequency = np.unique(term * len(docs) + np.repeat(by_stratum.argsort(), lengths), return_counts=True)
-    term, document = np.divmod(pairs, len(docs))
-    span = frequency.max(initial=0) + 1
-    cells, cell = np.unique((stratum[by_stratum][document] + 1) * span - frequency, return_inverse=True)
-    run, document = np.divmod(np.sort((term * len(cells) + cell) * len(docs) + document), len(docs))
-    starts = run_starts(run)
-    run_terms, run_cells = np.divmod(run[starts], max(len(cells), 1))
-    ids = docs["doc_id"].take(by_stratum)
-    return Segment(
-        doc_ids=ids.fill_null(0).to_numpy(),
-        unnamed=ids.is_null().to_numpy(zero_copy_only=False),
-        normalisers=normalisers,
-        cell_strata=cells // span,
-        cell_frequencies=span - cells % span,
-        terms=terms,
-        term_holders=np.bincount(term),
-        term_runs=np.bincount(run_terms),
-        run_cells=run_cells,
-        run_sizes=np.diff(starts, append=len(run)),
-        postings=document,
-    )
+    return TermCounts.of_texts(docs).stratified(ranking, n_documents, n_terms)
 
 
 def look_up(terms: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

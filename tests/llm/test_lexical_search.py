@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelrank.llm import lexical_search
 from reelrank.llm.lexical_search import LexicalIndex
-from reelrank.llm.segments import Bm25, SegmentSearch, Top, build_segment, hash_terms
+from reelrank.llm.segments import Bm25, SegmentSearch, TermCounts, Top, build_segment, hash_terms
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import Workspace
 from tests.llm.documents import documents, in_order, null_last, odd_rows, prose
@@ -73,6 +74,33 @@ def test_without_a_score_above_zero_there_are_no_rows(spark, rows, queries):
     assert search(spark, rows, queries).collect() == []
 
 
+def test_a_saved_index_takes_further_documents_without_its_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(lexical_search, "SEGMENT_BYTES", 30_000)
+    earlier = [*((n, prose(n, 1 + n % 40)) for n in range(200)), *odd_rows()]
+    later = [*((n, prose(n, 3 * n)) for n in range(200, 260)), earlier[7], (None, None)]
+    queries, path = [(f"q{n}", prose(n * 31, 8)) for n in range(9)], str(tmp_path / "index [1]")
+    with Workspace(spark) as workspace:
+        LexicalIndex.build(documents(spark, earlier), workspace, Bm25(20, 0)).save(path)
+    loaded = LexicalIndex.load(spark, path)
+    assert loaded.ranking == Bm25(20, 0)
+    with pytest.raises(AnalysisException, match="already exists"):
+        loaded.save(path)
+    with Workspace(spark) as workspace:
+        extended = loaded.extended(documents(spark, later), workspace, Bm25())
+        found = extended.search(literal_table(spark, queries, "item_id string, text string"))
+    assert in_order(found) == in_order(brute_force(earlier + later, queries, 10))
+
+
+@pytest.mark.parametrize("texts", [[None, *(prose(n, 1 + n * 7 % 90) for n in range(60)), ""], ["?"]])
+def test_stratifying_anew_keeps_every_count(texts):
+    def entries(counts):
+        return sorted(zip(counts.doc_ids[counts.document], counts.terms[counts.term], counts.frequency, strict=True))
+
+    counts = TermCounts.of_texts(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
+    again = TermCounts.of_segment(counts.stratified(Bm25(), 60, 3000)).stratified(Bm25(), 100, 90_000)
+    assert entries(TermCounts.of_segment(again)) == entries(counts)
+
+
 def test_strata_are_opened_by_falling_bound_and_only_while_they_can_win():
     texts = [prose(n, 20 + n) for n in range(300)]
     segment = build_segment(pa.record_batch({"doc_id": range(300), "text": texts}), Bm25(), 300, 300 * 170)
