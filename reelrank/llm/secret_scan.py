@@ -45,6 +45,9 @@ HARMLESS = {
     "word of any language": r"[A-Z]?[a-z]+|[A-Z]+",
 }
 
+# Those that are known by their shape within a longer name or path too.
+_INNER_IDENTIFIER = rf"(?<![^/_-])(?:{HARMLESS['UUID']}|{HARMLESS['ULID']}|[0-9A-F]{{24,}}+)(?![^/_-])"
+
 # How the public byte-level rank files split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _EMBEDDED_FILE = ";base64,"
@@ -73,6 +76,9 @@ class SecretScanner:
 
     A run of ``min_length`` or more characters of the Base64 alphabets is random if it has fewer than
     ``max_chars_per_token``, unless it is ``HARMLESS``, a file embedded in a data URL, or overlaps a format's value.
+
+    The words of a path or name would hide a key among them, and an identifier would make them look random. So where a
+    run isn't random as a whole, or holds an identifier or a format's value, its pieces between ``/_-`` are tested.
     """
 
     vocabulary: bytes
@@ -103,13 +109,21 @@ class SecretScanner:
         taken, harmless = bytearray(len(text)), re.compile("|".join(HARMLESS.values()))
         for _, _, end, start, _ in formatted:
             taken[start:end] = b"\1" * (end - start)
-        for match in re.finditer(self._candidate, text):
-            start, end = match.span()
-            is_known = harmless.fullmatch(match[0]) or text.endswith(_EMBEDDED_FILE, 0, start)
-            if is_known or taken.find(1, start, end) >= 0:
+
+        def tested(match: re.Match) -> tuple | None:
+            if harmless.fullmatch(match[0]) or taken.find(1, *match.span()) >= 0:
+                return None
+            ratio = self.chars_per_token(match[0])
+            return (RANDOM, *match.span(), match.start(), ratio) if ratio < self.max_chars_per_token else None
+
+        piece = re.compile(f"[A-Za-z0-9+]{{{self.min_length},}}={{0,2}}")
+        for run in re.finditer(self._candidate, text):
+            if harmless.fullmatch(run[0]) or text.endswith(_EMBEDDED_FILE, 0, run.start()):
                 continue
-            if (ratio := self.chars_per_token(match[0])) < self.max_chars_per_token:
-                yield RANDOM, start, end, start, ratio
+            if not re.search(_INNER_IDENTIFIER, run[0]) and (span := tested(run)):
+                yield span
+            else:
+                yield from filter(None, map(tested, piece.finditer(text, *run.span())))
 
     def spans(self, texts: pa.Array) -> list[list[tuple]]:
         """The spans of each text. Arrow's faster matcher first tells which texts have any match of a pattern."""

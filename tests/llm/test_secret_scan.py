@@ -74,6 +74,20 @@ def test_words_names_digests_and_identifiers_are_left_alone(scanner):
     assert flagged(replace(scanner, max_chars_per_token=99), by_tokens + by_shape) == by_tokens
 
 
+def test_a_key_is_exposed_within_a_path_or_name_and_an_identifier_is_not(scanner):
+    key, identifier = "q7Zp0XvK2mRw9LtYc4HbN8dJ", uuid.UUID(bytes=hashlib.md5(b"made up").digest())
+    hiding = [
+        f"https://example.com/services/incoming-notifications/production/{key}",
+        f"production_database_connection_{key}_backup",
+        f"objects/{'0123456789abcdef' * 2}/{key}",
+        f"{identifier}/{key}",
+    ]
+    for text, spans in zip(hiding, scanner.spans(pa.array(hiding)), strict=True):
+        assert [text[start:end] for kind, start, end, *_ in spans if kind == "random"] == [key]
+    named = [f"user_{identifier}", f"v2/{identifier}/edit", f"md5/{identifier.hex.upper()}"]
+    assert flagged(scanner, [*named, "id-01HZX3Q8W5T7K9M2N4P6R8S0VB"]) == []
+
+
 def test_spans_count_code_points_and_are_masked_once(spark, scanner):
     key, digest = "q7Zp0XvK2mRw9LtYc4HbN8dJ", "0123456789abcdef" * 2
     text = f"😀 use {key}, Token = '{digest}' or AKIA{'Z' * 16}; secret: {key} pass=short"
@@ -96,7 +110,7 @@ def test_odd_rows_pass_through_and_a_long_text_is_read_to_its_end(spark, scanner
     assert scanner.scan(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("unit", ["a", "aB", "token ", "token=a ", " ", "0-", "AKIA "])
+@pytest.mark.parametrize("unit", ["a", "aB", "token ", "token=a ", " ", "0-", "AKIA ", "AF", "/pathOfOrdinaryLongWords"])
 def test_very_long_runs_take_linear_time(scanner, unit):
     started = time.process_time()
     scanner.spans(pa.array(["token" + unit * 200_000 + "Z9"]))
