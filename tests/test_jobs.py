@@ -200,6 +200,15 @@ def test_the_command_line_takes_other_key_names_and_text_ids(spark, tmp_path, ca
     assert written == {"uid,iid", 'u9,"[i3, i4, i5]"'}
 
 
+def test_the_command_line_fits_a_model_to_refresh_and_refuses_other_types(spark, raw, tmp_path):
+    shared = ["refresh", "--data", raw, "--output", f"{tmp_path}/model", "--days", "1", "--model"]
+    cli.main([*shared, '{"type": "RankingFactors", "factors": 2, "loss": {"epochs": 1}}'])
+    stored = read_table(spark, f"{tmp_path}/model", "ranking_vectors")
+    assert {(row.side, len(row.vector)) for row in stored.collect() if row.vector} == {("user_id", 3), ("item_id", 3)}
+    with pytest.raises(SystemExit, match="RankingFactors"):
+        cli.main([*shared, '{"type": "Popular"}'])
+
+
 def test_a_search_space_may_have_whole_real_and_stepped_ranges():
     ranges = {"a": {"low": 1, "high": 3}, "b": {"low": 0.1, "high": 0.9}, "c": {"low": 0.1, "high": 0.3, "step": 0.1}}
     assert cli.search_space(json.dumps(ranges)) == {"a": range(1, 4), "b": Interval(0.1, 0.9), "c": [0.1, 0.2, 0.3]}
