@@ -110,7 +110,9 @@ def test_odd_rows_pass_through_and_a_long_text_is_read_to_its_end(spark, scanner
     assert scanner.scan(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("unit", ["a", "aB", "token ", "token=a ", " ", "0-", "AKIA ", "AF", "/pathOfOrdinaryLongWords"])
+@pytest.mark.parametrize(
+    "unit", ["a", "aB", "token ", "token=a ", " ", "0-", "AKIA ", "AF", "/pathOfOrdinaryLongWords"]
+)
 def test_very_long_runs_take_linear_time(scanner, unit):
     started = time.process_time()
     scanner.spans(pa.array(["token" + unit * 200_000 + "Z9"]))
