@@ -8,6 +8,8 @@ lets only the best ``n`` per user out, so user-item pairs never become rows and
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,54 @@ _USERS_PER_STEP = 64
 _ITEMS_PER_SLAB = 256
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """So many ``shards`` of users and ``blocks`` of items."""
+
+    shards: int
+    blocks: int
+
+    @classmethod
+    def of(cls, n_users: int, item_factors: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> Tiling:
+        """The tiling that keeps shards and blocks within their sizes."""
+        shards = task_count(item_factors.sparkSession, n_users, USERS_PER_SHARD)
+        return cls(shards, max(1, math.ceil(item_factors.count() / items_per_block)))
+
+    @property
+    def block_of_item(self) -> Column:
+        """The block of a row's ``item_id``."""
+        return F.pmod(F.hash("item_id"), F.lit(self.blocks))
+
+    def apply(
+        self,
+        users: DataFrame,
+        item_factors: DataFrame,
+        barred: DataFrame | None,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """``work`` on each shard of ``users`` with each block. Users come with their ``barred`` items of the block."""
+
+        def each_of(count: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+        def tiled(side: DataFrame, shard: Column, block: Column):
+            placed = side.withColumn("tile", shard * self.blocks + block)
+            return placed.repartitionById(self.shards * self.blocks, "tile").groupBy("tile")
+
+        users = users.withColumn("block", each_of(self.blocks))
+        if barred is None:
+            users = users.withColumn("barred", F.array().cast(f"array<{dict(item_factors.dtypes)['item_id']}>"))
+        else:
+            # Only scored items are gathered, and by block, so a user's array is no longer than a block.
+            scored = barred.join(item_factors.select("item_id"), "item_id", "semi")
+            by_block = scored.groupBy("user_id", self.block_of_item.alias("block"))
+            users = users.join(by_block.agg(F.collect_set("item_id").alias("barred")), ["user_id", "block"], "left")
+        items = item_factors.select("item_id", "bias", "factors").withColumn("shard", each_of(self.shards))
+        shards = tiled(users, F.pmod(F.hash("user_id"), F.lit(self.shards)), F.col("block"))
+        return shards.cogroup(tiled(items, F.col("shard"), self.block_of_item)).applyInArrow(work, schema)
+
+
 class _Tile:
     """A shard of users and a block of items as matrices, with the biases as two more factors.
 
@@ -117,34 +167,13 @@ def top_items(
     """
     kinds = dict(user_factors.dtypes + item_factors.dtypes)
     schema = f"user_id {kinds['user_id']}, item_ids array<{kinds['item_id']}>, scores array<double>"
-    n_users = user_factors.count() if most_users is None else most_users
-    shards = task_count(user_factors.sparkSession, n_users, USERS_PER_SHARD)
-    blocks = max(1, math.ceil(item_factors.count() / items_per_block))
-    shard_of_user = F.pmod(F.hash("user_id"), F.lit(shards))
-    block_of_item = F.pmod(F.hash("item_id"), F.lit(blocks))
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def tiled(side: DataFrame, shard: Column, block: Column):
-        placed = side.withColumn("tile", shard * blocks + block)
-        return placed.repartitionById(shards * blocks, "tile").groupBy("tile")
+    tiling = Tiling.of(user_factors.count() if most_users is None else most_users, item_factors, items_per_block)
 
     def best(users: pa.Table, items: pa.Table) -> pa.Table:
         return _best_in_tile(users, items, n, decimals)
 
-    users = user_factors.select("user_id", "bias", "factors").withColumn("block", each_of(blocks))
-    if barred is None:
-        users = users.withColumn("barred", F.array().cast(f"array<{kinds['item_id']}>"))
-    else:
-        # Only scored items are gathered, and by block, so a user's array is no longer than a block.
-        scored = barred.join(item_factors.select("item_id"), "item_id", "semi")
-        by_block = scored.groupBy("user_id", block_of_item.alias("block"))
-        users = users.join(by_block.agg(F.collect_set("item_id").alias("barred")), ["user_id", "block"], "left")
-    items = item_factors.select("item_id", "bias", "factors").withColumn("shard", each_of(shards))
-    tiles = tiled(users, shard_of_user, F.col("block")).cogroup(tiled(items, F.col("shard"), block_of_item))
-    lists = tiles.applyInArrow(best, schema)
-    return lists if blocks == 1 else _merge_blocks(lists, n, decimals)
+    lists = tiling.apply(user_factors.select("user_id", "bias", "factors"), item_factors, barred, best, schema)
+    return lists if tiling.blocks == 1 else _merge_blocks(lists, n, decimals)
 
 
 def promising_items(
