@@ -47,7 +47,7 @@ def _settings(spec: Mapping) -> dict:
         if name in _NESTED and value is not None:
             return _NESTED[name](**_settings(dict(value)))
         if isinstance(value, list):
-            return tuple(map(from_spec, value) if name == "models" else value)
+            return tuple(from_spec(entry) if name == "models" else setting(name, entry) for entry in value)
         return value
 
     return {name: setting(name, value) for name, value in spec.items()}

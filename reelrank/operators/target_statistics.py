@@ -22,6 +22,7 @@ from reelrank.sources.scratch import Workspace, materialize
 
 _PAIR = ["user_id", "item_id"]
 _VALUE = ["feature", "value"]
+_CASE = ["_profile", "item_id"]
 
 
 @dataclass(frozen=True)
@@ -32,33 +33,62 @@ class TargetEncoding:
     ``text`` column gets the mean over its distinct words, the pieces between commas and spaces, or null without any.
     Nothing is trimmed, and case matters. A value that m pairs have, s of them positive, has the statistic
     (s + ``strength`` * ``prior``) / (m + ``strength``).
+
+    Each of the ``crosses`` names several of those columns, such as ``("age", "genres")``, and gives a further statistic
+    ``age_x_genres_stat`` of their values taken together. That tells in one number what an age group makes of a genre.
+    A cross may have one text column, and then gets the mean over its words.
     """
 
     categorical: tuple[str, ...] = ()
     text: tuple[str, ...] = ()
     prior: float = 0.5
     strength: float = 1.0
+    crosses: tuple[tuple[str, ...], ...] = ()
 
     def __post_init__(self) -> None:
         if not self.features or self.strength <= 0:
             raise ValueError("name at least one column, and give the prior a positive strength")
+        for columns in map(set, self.crosses):
+            if len(columns) < 2 or columns.difference(self.features) or len(columns.intersection(self.text)) > 1:
+                raise ValueError("a cross needs two or more of the encoded columns, of which at most one is text")
 
     @property
     def features(self) -> list[str]:
         """The columns that are encoded."""
         return [*self.categorical, *self.text]
 
+    @property
+    def crossed(self) -> dict[str, Sequence[str]]:
+        """The columns of each cross, by its name."""
+        return {"_x_".join(columns): columns for columns in self.crosses}
+
+    @property
+    def names(self) -> list[str]:
+        """All that gets a statistic: the columns and then the crosses."""
+        return [*self.features, *self.crossed]
+
     @property
     def outputs(self) -> list[str]:
-        """The names of their statistics."""
-        return [f"{name}_stat" for name in self.features]
+        """The names of the statistics."""
+        return [f"{name}_stat" for name in self.names]
 
     def values(self, names: Sequence[str]) -> Column:
         """A row for each ``feature`` among ``names`` and each ``value`` that it has."""
 
+        def words(name: str) -> Column:
+            return F.array_distinct(F.array_remove(F.split(F.coalesce(F.col(name), F.lit("")), "[, ]"), ""))
+
+        def combined(columns: Sequence[str]) -> Column:
+            # As JSON, the labels can't run into each other or into a word.
+            labels = F.to_json(F.array(*(category(name) for name in columns if name not in self.text)))
+            text = next((name for name in columns if name in self.text), None)
+            return F.transform(words(text), lambda word: F.concat(labels, word)) if text else F.array(labels)
+
         def values_of(name: str) -> Column:
-            words = F.array_distinct(F.array_remove(F.split(F.coalesce(F.col(name), F.lit("")), "[, ]"), ""))
-            found = words if name in self.text else F.array(category(name))
+            if name in self.crossed:
+                found = combined(self.crossed[name])
+            else:
+                found = words(name) if name in self.text else F.array(category(name))
             return F.transform(found, lambda value: F.struct(F.lit(name).alias("feature"), value.alias("value")))
 
         return F.inline(F.concat(*map(values_of, names)))
@@ -95,13 +125,39 @@ class TargetEncoding:
         bucket = F.substring("ticket", 1, math.ceil(math.log(shuffle_partitions(examples) + 1, 16)))
         with Workspace(examples.sparkSession) as workspace:
             drawn = pairs.withColumn("ticket", ticket).withColumn("bucket", bucket)
-            uses = workspace.store(drawn.select(*_PAIR, "hits", "n", "ticket", "bucket", self.values(self.features)))
+            uses = workspace.store(drawn.select(*_PAIR, "hits", "n", "ticket", "bucket", self.values(self.names)))
             sums = {"positives": F.col("hits"), "total": F.col("n")}
             totals = uses.groupBy(*_VALUE).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
             earlier = earlier_totals(uses, _VALUE, "bucket", ["ticket", *_PAIR], sums)
-            encoded = earlier.groupBy(*_PAIR).agg(*self.means(self.features))
+            encoded = earlier.groupBy(*_PAIR).agg(*self.means(self.names))
             return TargetModel(self, materialize(totals), tables), store(encoded)
 
+    def screen(self, examples: DataFrame, users: DataFrame | None, items: DataFrame | None) -> DataFrame:
+        """Each column and cross as a ``feature``, with the ``log_loss`` of taking its statistic for the probability.
+
+        No pair sees its own label, so this is a held-out loss for which nothing is fitted or set aside. A cross's
+        ``gain`` is how much lower its loss is than that of the best of its columns, and is negative if its values are
+        too rare to learn. A missing statistic counts as the prior. Without examples there are no rows.
+        """
+        if not 0 < self.prior < 1:
+            raise ValueError("a log loss needs a prior between 0 and 1")
+        weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+
+        def loss(name: str) -> Column:
+            chance = F.coalesce(f"{name}_stat", F.lit(self.prior))
+            surprise = -F.log(F.when(F.col("y") == 1, chance).otherwise(1 - chance))
+            return F.try_divide(F.sum(F.col("weight") * surprise), F.sum("weight")).alias(name)
+
+        def row(name: str) -> Column:
+            gain = F.least(*self.crossed[name]) - F.col(name) if name in self.crossed else F.lit(None).cast("double")
+            return F.struct(F.lit(name).alias("feature"), F.col(name).alias("log_loss"), gain.alias("gain"))
+
+        with Workspace(examples.sparkSession) as workspace:
+            folded = workspace.store(examples.groupBy(*_PAIR, "y").agg(F.sum(weight).alias("weight")))
+            _, statistics = self.fit_transform(folded, users, items, workspace.store)
+            losses = folded.join(statistics, _PAIR, "left").agg(*map(loss, self.names))
+            return materialize(losses.select(F.inline(F.array(*map(row, self.names)))).dropna(subset="log_loss"))
+
 
 @dataclass(frozen=True)
 class TargetModel:
@@ -122,15 +178,40 @@ class TargetModel:
 
         def lookup(key: str, table: DataFrame) -> Lookup:
             names = table.columns[1:]
-            counted = table.select(key, self.encoding.values(names)).join(self.totals, _VALUE, "left")
-            encoded = counted.fillna(0, ["positives", "total"]).groupBy(key).agg(*self.encoding.means(names))
-            return Lookup(materialize(encoded), key, {f"{name}_stat": blank(name) for name in names})
+            return Lookup(self._encoded(table, [key], names), key, {f"{name}_stat": blank(name) for name in names})
 
         return [lookup(key, table) for key, table in self.tables.items()]
 
+    def _with_crosses(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with the statistics of the crosses, which are worked out once per item and kind of profile.
+
+        There are hardly more of those as users are added, so the pairs are never multiplied by their words.
+        """
+        users, items, names = self.tables.get("user_id"), self.tables.get("item_id"), list(self.encoding.crossed)
+        used = {column for columns in self.encoding.crosses for column in columns}
+        own = [] if users is None else [column for column in users.columns if column in used]
+        blank = F.array_repeat(F.lit(None).cast("string"), len(own))
+        if own:
+            profiles = users.select("user_id", F.array(*(F.col(name).cast("string") for name in own)).alias("_profile"))
+            profiled = Lookup(profiles, "user_id", {"_profile": blank}).attach(pairs)
+        else:
+            profiled = pairs.withColumn("_profile", blank)
+        spelled_out = (F.col("_profile")[place].alias(name) for place, name in enumerate(own))
+        cases = profiled.select(*_CASE).distinct().select("*", *spelled_out)
+        cases = cases if items is None else cases.join(items, "item_id", "left")
+        return profiled.join(self._encoded(cases, _CASE, names), _CASE, "left")
+
+    def _encoded(self, rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+        """A stored table of the ``keys`` of ``rows`` with the statistics of ``names``."""
+        counted = rows.select(*keys, self.encoding.values(names)).join(self.totals, _VALUE, "left")
+        return materialize(counted.fillna(0, ["positives", "total"]).groupBy(*keys).agg(*self.encoding.means(names)))
+
     def transform(self, pairs: DataFrame) -> DataFrame:
-        """Unlabelled ``pairs`` with their statistics. A value that no labelled pair had gets the prior."""
-        encoded = pairs
+        """Unlabelled ``pairs`` with their statistics. A value that no labelled pair had gets the prior.
+
+        With crosses, ``pairs`` is read twice.
+        """
+        encoded = self._with_crosses(pairs) if self.encoding.crosses else pairs
         for lookup in self._lookups:
             encoded = lookup.attach(encoded)
         return encoded.select(*pairs.columns, *self.encoding.outputs)

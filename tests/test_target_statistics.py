@@ -4,12 +4,15 @@ import hashlib
 import random
 import re
 from collections import Counter
+from dataclasses import replace
+from itertools import product
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.models import BoostedRanker, TargetEncoding
+from reelrank.models.specs import from_spec
 from reelrank.operators.running import earlier_totals
 from reelrank.sources.literal import literal_table
 from tests.tables import rows_of, table, title
@@ -24,42 +27,49 @@ EXAMPLES = [
 ]
 
 
-def values_of(user, item):
+def values_of(user, item, crosses):
     directors, genres = TITLES.get(item, (None, None))
-    return {
+    values = {
         "sex": [SEXES.get(user) or "unknown"],
         "directors": [directors or "unknown"],
         "genres": set(re.findall("[^, ]+", genres or "")),
     }
+    return values | {columns: list(product(*map(values.get, columns))) for columns in crosses}
 
 
-def encode(pair, hits, counts):
+def encode(pair, hits, counts, crosses):
     def mean(name, values):
         return fmean((hits[name, value] + 0.4) / (counts[name, value] + 2) for value in values) if values else None
 
-    return pytest.approx((*pair, *(mean(name, values) for name, values in values_of(*pair).items())))
+    return pytest.approx((*pair, *(mean(name, values) for name, values in values_of(*pair, crosses).items())))
 
 
-def fitted(spark, examples):
+def fitted(spark, examples, crosses=()):
     profiles = table(spark, "users", [(user, None, None, sex, 0) for user, sex in SEXES.items()])
     items = table(spark, "items", [title(n, directors=names, genres=genres) for n, (names, genres) in TITLES.items()])
     rows = literal_table(spark, examples, "user_id bigint, item_id bigint, y int, weight double")
-    return ENCODING.fit_transform(rows, profiles, items)
+    return replace(ENCODING, crosses=crosses).fit_transform(rows, profiles, items)
 
 
-def test_statistics_equal_a_sequential_pass_and_then_the_totals(spark):
-    model, statistics = fitted(spark, EXAMPLES)
+@pytest.mark.parametrize(
+    "crosses",
+    [(), (("genres", "sex"), ("sex", "directors"), ("sex", "directors", "genres")), (("directors", "genres"),)],
+    ids=["single columns", "crossed with profiles", "crossed within the catalogue"],
+)
+def test_statistics_equal_a_sequential_pass_and_then_the_totals(spark, crosses):
+    model, statistics = fitted(spark, EXAMPLES, crosses)
     hits, counts, expected = Counter(), Counter(), {}
     for pair in sorted({row[:2] for row in EXAMPLES}, key=lambda pair: hashlib.md5(b"%d:%d" % pair).hexdigest()):
-        expected[pair] = encode(pair, hits, counts)
-        for name, values in values_of(*pair).items():
+        expected[pair] = encode(pair, hits, counts, crosses)
+        for name, values in values_of(*pair, crosses).items():
             for value in values:
                 hits[name, value] += sum(y * weight for *key, y, weight in EXAMPLES if tuple(key) == pair)
                 counts[name, value] += sum(weight for *key, _, weight in EXAMPLES if tuple(key) == pair)
     assert rows_of(statistics) == [expected[pair] for pair in sorted(expected)]
 
     unlabelled = [(user, item) for user in (0, 1, 99) for item in (0, 1, 2, 3, 99)]
-    assert rows_of(model.transform(table(spark, "unused", unlabelled))) == [encode(p, hits, counts) for p in unlabelled]
+    encoded = model.transform(table(spark, "unused", unlabelled))
+    assert rows_of(encoded) == [encode(pair, hits, counts, crosses) for pair in unlabelled]
 
 
 def test_no_pair_sees_its_own_label(spark):
@@ -78,6 +88,31 @@ def test_a_ranker_spends_one_feature_on_hundreds_of_directors(spark):
     assert [item for _, item, probability in rows_of(scored) if probability > 0.5] == list(range(600, 900, 3))
 
 
+def test_a_cross_shows_a_taste_that_neither_of_its_columns_does(spark):
+    users = table(spark, "users", [(user, None, None, "МЖ"[user % 2], 0) for user in range(50)])
+    items = table(spark, "items", [title(item, genres=f"genre{item % 2}") for item in range(50)])
+    pairs = spark.range(2500).selectExpr("id div 50 AS user_id", "id % 50 AS item_id")
+    pairs = pairs.withColumn("y", F.expr("int(user_id % 2 = item_id % 2)"))
+    examples, unseen = pairs.where("user_id < 40 AND item_id < 40"), pairs.where("user_id >= 40 AND item_id >= 40")
+    encoding = TargetEncoding(("sex",), ("genres",), crosses=(("sex", "genres"),))
+    gains = {row.feature: row.gain for row in encoding.screen(examples, users, items).collect()}
+    assert gains == {"sex": None, "genres": None, "sex_x_genres": pytest.approx(0.69, abs=0.02)}
+    scored = BoostedRanker(targets=encoding, trees=1, depth=1).fit(examples, users, items).score(unseen, "y")
+    assert Counter((y, probability > 0.5) for *_, y, probability in rows_of(scored)) == {(0, 0): 50, (1, 1): 50}
+
+
+@pytest.mark.parametrize("cross", [("sex",), ("sex", "sex"), ("sex", "age"), ("genres", "countries")])
+def test_impossible_crosses_are_refused(cross):
+    with pytest.raises(ValueError, match="a cross needs"):
+        TargetEncoding(("sex",), ("genres", "countries"), crosses=(cross,))
+
+
+def test_crosses_can_be_given_as_plain_data():
+    ranker = {"targets": {"categorical": ["age", "sex"], "crosses": [["age", "sex"]]}}
+    model = from_spec({"type": "TwoStep", "models": [{"type": "Popular"}], "ranker": ranker})
+    assert model.ranker.targets == TargetEncoding(("age", "sex"), crosses=(("age", "sex"),))
+
+
 def test_a_group_of_all_rows_is_summed_by_bucket_and_never_in_one_window(spark, capsys):
     rows = spark.range(1000).selectExpr("id div 1000 AS value", "id div 100 AS bucket", "id")
     summed = earlier_totals(rows, ["value"], "bucket", ["id"], {"before": F.col("id")})
