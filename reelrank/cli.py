@@ -91,7 +91,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try settings of the model and log the best."""
-    how = {"seed": args.seed, "keys": _keys(args), "sampler": ParzenSampler() if args.adaptive else None}
+    sampler = ParzenSampler() if args.adaptive else None
+    how = {"seed": args.seed, "keys": _keys(args), "sampler": sampler, "journal": args.journal}
     found = search(spark, args.data, _experiment(args), args.space, args.trials, args.run_log, **how)
     found.table().show(args.trials)
 
@@ -165,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     searching.add_argument("--trials", type=int, default=10)
     searching.add_argument("--seed", type=int, default=0)
     searching.add_argument("--adaptive", action="store_true", help="propose later trials from earlier scores")
+    searching.add_argument("--journal", help="a folder for the scores, from which a rerun goes on")
     grouping = add_job("search-groups", _search_groups)
     grouping.add_argument("--attributes", nargs="+", required=True, help="the profile columns to choose from")
     grouping.add_argument("--days", nargs="+", type=int, required=True, help="the windows to choose from")
