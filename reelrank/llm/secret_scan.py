@@ -9,11 +9,13 @@ away, so their known shapes are set aside first.
 from __future__ import annotations
 
 import base64
+import math
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +49,13 @@ HARMLESS = {
 
 # Those that are known by their shape within a longer name or path too.
 _INNER_IDENTIFIER = rf"(?<![^/_-])(?:{HARMLESS['UUID']}|{HARMLESS['ULID']}|[0-9A-F]{{24,}}+)(?![^/_-])"
+# What parts a key from the rest of a path or name, with the separators around it. Hardly any key holds such a word.
+_ORDINARY_PIECE = (
+    rf"(?:^|[/_-])(?:(?:{HARMLESS['UUID']}|{HARMLESS['ULID']}|[0-9A-Fa-f]{{24,}}+|[A-Z]?[a-z]{{4,}}+)(?:[/_-]|$))++"
+)
+# A whole line of Base64 after a line break, and the line lengths of PEM, OpenSSH and MIME.
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*+(?P<line>[A-Za-z0-9+/]++={0,2})(?=\r?\n|\Z)")
+_WRAP_WIDTHS = (64, 70, 76)
 
 # How the public byte-level rank files split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +87,9 @@ class SecretScanner:
     ``max_chars_per_token``, unless it is ``HARMLESS``, a file embedded in a data URL, or overlaps a format's value.
 
     The words of a path or name would hide a key among them, and an identifier would make them look random. So where a
-    run isn't random as a whole, or holds an identifier or a format's value, its pieces between ``/_-`` are tested.
+    run isn't random as a whole, or holds an identifier or a format's value, its parts between words and identifiers
+    are tested, and failing that their pieces between ``/_-``. The last line of a key that is wrapped at a usual width
+    may be too short to judge, and counts as random like the line before it.
     """
 
     vocabulary: bytes
@@ -110,20 +121,34 @@ class SecretScanner:
         for _, _, end, start, _ in formatted:
             taken[start:end] = b"\1" * (end - start)
 
-        def tested(match: re.Match) -> tuple | None:
-            if harmless.fullmatch(match[0]) or taken.find(1, *match.span()) >= 0:
-                return None
-            ratio = self.chars_per_token(match[0])
-            return (RANDOM, *match.span(), match.start(), ratio) if ratio < self.max_chars_per_token else None
+        def tested(start: int, end: int, bar: float = self.max_chars_per_token) -> list[tuple]:
+            if harmless.fullmatch(text, start, end) or taken.find(1, start, end) >= 0:
+                return []
+            ratio = self.chars_per_token(text[start:end])
+            return [(RANDOM, start, end, start, ratio)] if ratio < bar else []
+
+        def within(start: int, end: int) -> list[tuple]:
+            # Short pieces such as "v2/a/07" take many tokens too, but unlike a key they have letters of one case.
+            part = text[start:end]
+            whole = tested(start, end) if len(part) >= self.min_length and part.lower() != part != part.upper() else []
+            return whole or [span for match in piece.finditer(text, start, end) for span in tested(*match.span())]
+
+        def last_line(run: re.Match) -> list[tuple]:
+            after = len(run[0]) in _WRAP_WIDTHS and not run[0].endswith("=") and _NEXT_LINE.match(text, run.end())
+            return tested(*after.span("line"), math.inf) if after and len(after["line"]) < len(run[0]) else []
 
-        piece = re.compile(f"[A-Za-z0-9+]{{{self.min_length},}}={{0,2}}")
+        piece, reached = re.compile(f"[A-Za-z0-9+]{{{self.min_length},}}={{0,2}}"), 0
         for run in re.finditer(self._candidate, text):
-            if harmless.fullmatch(run[0]) or text.endswith(_EMBEDDED_FILE, 0, run.start()):
+            if run.start() < reached or harmless.fullmatch(run[0]) or text.endswith(_EMBEDDED_FILE, 0, run.start()):
                 continue
-            if not re.search(_INNER_IDENTIFIER, run[0]) and (span := tested(run)):
-                yield span
+            if not re.search(_INNER_IDENTIFIER, run[0]) and (spans := tested(*run.span())):
+                spans += last_line(run)
+                reached = spans[-1][2]
+                yield from spans
             else:
-                yield from filter(None, map(tested, piece.finditer(text, *run.span())))
+                edges = (run.start() + edge for match in re.finditer(_ORDINARY_PIECE, run[0]) for edge in match.span())
+                for start, end in batched([run.start(), *edges, run.end()], 2):
+                    yield from within(start, end)
 
     def spans(self, texts: pa.Array) -> list[list[tuple]]:
         """The spans of each text. Arrow's faster matcher first tells which texts have any match of a pattern."""

@@ -88,6 +88,27 @@ def test_a_key_is_exposed_within_a_path_or_name_and_an_identifier_is_not(scanner
     assert flagged(scanner, [*named, "id-01HZX3Q8W5T7K9M2N4P6R8S0VB"]) == []
 
 
+@pytest.mark.parametrize("signs", ["+/", "-_"])
+def test_keys_with_separators_are_found_whole_within_a_long_path(scanner, signs):
+    alphabet, path = string.ascii_letters + string.digits + signs, "services/incoming-notifications/production/" * 2
+    drawn = ("".join(chance.choices(alphabet, k=40)) for chance in [random.Random(1)] * 600)
+    keys = [key for key in drawn if re.search("[/_-]", key)]
+    texts = [f"{path}{key}/settings" for key in keys]
+    found = scanner.spans(pa.array(texts))
+    whole = [(len(path), len(path) + 40)]
+    assert sum([span[1:3] for span in spans] == whole for spans in found) >= 0.98 * len(keys) > 200
+    assert flagged(scanner, [f"{path}v2/a/07/b3/x9/2024/01/05/q/settings"]) == []
+
+
+@pytest.mark.parametrize(("size", "width", "newline"), [(100, 64, "\n"), (130, 64, "\r\n"), (119, 76, "\n    ")])
+def test_a_wrapped_key_is_found_to_the_end_of_its_last_line(scanner, size, width, newline):
+    encoded = base64.b64encode(random.Random(size).randbytes(size)).decode()
+    lines = [encoded[start : start + width] for start in range(0, len(encoded), width)]
+    texts = [newline.join(["key:", *own, "Regards"]) for own in (lines, lines[:2])]
+    for text, spans, own in zip(texts, scanner.spans(pa.array(texts)), (lines, lines[:2]), strict=True):
+        assert [text[start:end] for _, start, end, *_ in spans] == own
+
+
 def test_spans_count_code_points_and_are_masked_once(spark, scanner):
     key, digest = "q7Zp0XvK2mRw9LtYc4HbN8dJ", "0123456789abcdef" * 2
     text = f"😀 use {key}, Token = '{digest}' or AKIA{'Z' * 16}; secret: {key} pass=short"
