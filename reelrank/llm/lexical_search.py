@@ -77,6 +77,14 @@ def _fields(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             yield [np.frombuffer(packed.as_py(), kind) for packed, kind in zip(row, types, strict=True)]
 
 
+def _pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[TermCounts, TermCounts]]:
+    """For each stored segment, its counts with and without the ids that are ``gone`` from it."""
+    for batch in batches:
+        for fields, gone in zip(_fields([batch.select(Segment._fields)]), batch["gone"].to_pylist(), strict=True):
+            counts = TermCounts.of_segment(Segment(*fields))
+            yield counts, counts.without(np.array(gone, np.int64)) if gone else counts
+
+
 def _row(segment: Segment) -> pa.RecordBatch:
     packed = ([values.astype(kind).tobytes()] for values, kind in zip(segment, FIELD_TYPES, strict=True))
     return pa.record_batch(dict(zip(Segment._fields, packed, strict=True)))
@@ -129,6 +137,39 @@ class LexicalIndex:
         segments = self.segments.mapInArrow(restratify, _SEGMENTS).union(_segments(docs, *corpus))
         return LexicalIndex(workspace.store_packed(segments), n_documents, n_terms, ranking or self.ranking)
 
+    def without(self, docs: DataFrame, workspace: Workspace) -> LexicalIndex:
+        """An index that ranks like one built without the documents whose ``doc_id`` is in ``docs``, from no text.
+
+        Each segment learns just which of its own ids go, so any number may be removed at once. All rows of a repeated
+        id go. Null, repeated and unknown ids in ``docs`` change nothing, and other columns are ignored.
+        """
+
+        def list_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                ids = np.unique(np.frombuffer(row["doc_ids"], FIELD_TYPES.doc_ids))
+                yield pa.record_batch({"segment": np.full(len(ids), row["segment"]), "doc_id": ids})
+
+        def count_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for both in _pruned(batches):
+                before, after = (np.array([[len(np.unique(own.document))], [own.frequency.sum()]]) for own in both)
+                yield pa.record_batch(list(before - after), ["documents", "terms"])
+
+        # Segments that share a name get each other's ids too, which does no harm.
+        named = self.segments.withColumn("segment", F.xxhash64("doc_ids"))
+        listed = named.select("segment", "doc_ids").mapInArrow(list_ids, "segment bigint, doc_id bigint")
+        found = listed.join(docs.select(F.col("doc_id").cast("bigint")).distinct(), "doc_id", "semi")
+        gone = workspace.store(found.groupBy("segment").agg(F.collect_set("doc_id").alias("gone")))
+        losses = named.join(gone, "segment").mapInArrow(count_losses, "documents bigint, terms bigint")
+        lost_documents, lost_terms = losses.groupBy().sum().fillna(0).first()
+        n_documents, n_terms = self.n_documents - lost_documents, self.n_terms - lost_terms
+        corpus = self.ranking, n_documents, max(n_terms, 1)
+
+        def restratify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_row(left.stratified(*corpus)) for _, left in _pruned(batches) if len(left.doc_ids))
+
+        segments = named.join(gone, "segment", "left").mapInArrow(restratify, _SEGMENTS)
+        return LexicalIndex(workspace.store_packed(segments), n_documents, n_terms, self.ranking)
+
     def save(self, path: str) -> None:
         """Write the index to a new folder. Its totals come last, so one that is half written can't be loaded."""
         totals = [(self.n_documents, self.n_terms, *astuple(self.ranking))]

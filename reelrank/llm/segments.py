@@ -118,6 +118,14 @@ class TermCounts(NamedTuple):
         frequency = np.repeat(segment.cell_frequencies[segment.run_cells], segment.run_sizes)
         return cls(segment.doc_ids, segment.unnamed, segment.terms, term, segment.postings, frequency)
 
+    def without(self, doc_ids: np.ndarray) -> TermCounts:
+        """The counts of the documents that have none of these ids, with only the terms that they hold."""
+        stays = self.unnamed | ~np.isin(self.doc_ids, doc_ids)
+        entries, renumbered = stays[self.document], stays.cumsum() - 1
+        held, term = np.unique(self.term[entries], return_inverse=True)
+        document, frequency = renumbered[self.document[entries]], self.frequency[entries]
+        return TermCounts(self.doc_ids[stays], self.unnamed[stays], self.terms[held], term, document, frequency)
+
     def stratified(self, ranking: Bm25, n_documents: int, n_terms: int) -> Segment:
         """The segment within a corpus, given how many of its documents have a term and how many terms there are."""
         count = len(self.doc_ids)

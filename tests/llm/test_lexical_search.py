@@ -91,6 +91,19 @@ def test_a_saved_index_takes_further_documents_without_its_texts(spark, monkeypa
     assert in_order(found) == in_order(brute_force(earlier + later, queries, 10))
 
 
+@pytest.mark.parametrize("gone", [[*range(0, 200, 3), *range(100, 160), 7, 7, None, -5], [], range(2000)], ids=len)
+def test_an_index_without_some_documents_ranks_like_one_that_never_had_them(spark, monkeypatch, gone):
+    monkeypatch.setattr(lexical_search, "SEGMENT_BYTES", 3000)
+    rows = [*((n, prose(n, 1 + n % 40)) for n in range(200)), (7, prose(31)), (9, None), *odd_rows()]
+    queries = [(f"q{n}", prose(n * 31, 8)) for n in range(9)]
+    with Workspace(spark) as workspace:
+        index = LexicalIndex.build(documents(spark, rows), workspace)
+        index = index.without(documents(spark, [(doc_id, None) for doc_id in gone]), workspace)
+        found = index.search(literal_table(spark, queries, "item_id string, text string"))
+    left = [row for row in rows if row[0] is None or row[0] not in gone]
+    assert in_order(found) == in_order(brute_force(left, queries, 10))
+
+
 @pytest.mark.parametrize("texts", [[None, *(prose(n, 1 + n * 7 % 90) for n in range(60)), ""], ["?"]])
 def test_stratifying_anew_keeps_every_count(texts):
     def entries(counts):
