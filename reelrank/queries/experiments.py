@@ -25,12 +25,13 @@ from reelrank.operators.features import UNKNOWN
 from reelrank.operators.folds import FoldPlan, LastDay, RecentFolds
 from reelrank.operators.ranking import labelled_union, union_all
 from reelrank.plans import validation
+from reelrank.plans.depth import compare_in_depth
 from reelrank.plans.grouping import search_groups
 from reelrank.plans.refreshing import refresh_gain
 from reelrank.plans.samplers import Interval, ParzenSampler
 from reelrank.plans.serving import Lineup
 from reelrank.plans.training import Evaluation, Experiment, compare, train
-from reelrank.plans.tuning import search
+from reelrank.plans.tuning import Search, search
 from reelrank.queries import presets
 from reelrank.queries.presets import POPULAR, RANKER_CATEGORIES
 from reelrank.sources.scratch import scratch_folder
@@ -148,6 +149,12 @@ def compare_factor_models(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.where(F.col("metric") == "map10").select("model", F.col("value").alias("map10"), "n_users")
 
 
+def compare_catalogue_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC, reciprocal rank and recall at 10, 100 and 1,000 of later watches, when each model ranks every item."""
+    models = {loss: RankingFactors(loss=RankingLoss(loss)) for loss in ("warp", "bpr")} | {"svd": Factors()}
+    return compare_in_depth(Dataset.load(spark, folder), models, depths=(10, 100, 1000))
+
+
 def refresh_ranking_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The last week's MAP@10 of a WARP model that is a week old, before and after training it on that week's users."""
     return refresh_gain(RankingFactors(exclude="learned"), Dataset.load(spark, folder), 7, presets.LIST_LENGTH)
@@ -165,12 +172,24 @@ def search_popular_params(spark: SparkSession, folder: str) -> DataFrame:
     return search(spark, folder, Experiment(Lineup(POPULAR)), space, 10, scratch_folder(spark)).table()
 
 
-def adaptive_segment_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Forty settings of the segment model with the warm users' MAP@10; after ten, each learns from earlier ones."""
+def _search_segments(spark: SparkSession, folder: str, trials: int, journal: str | None = None) -> Search:
     space = {"days": range(2, 15), "min_pct": Interval(0, 100), "min_dur": Interval(100, 200_000, log=True)}
     experiment = Experiment(Lineup(SegmentPopular(missing=UNKNOWN), fallback=POPULAR))
-    found = search(spark, folder, experiment, space, 40, scratch_folder(spark), sampler=ParzenSampler(startup=10))
-    return found.table()
+    sampler = ParzenSampler(startup=10)
+    return search(spark, folder, experiment, space, trials, scratch_folder(spark), sampler=sampler, journal=journal)
+
+
+def adaptive_segment_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty settings of the segment model with the warm users' MAP@10; after ten, each learns from earlier ones."""
+    return _search_segments(spark, folder, 40).table()
+
+
+def resume_segment_search(spark: SparkSession, folder: str) -> DataFrame:
+    """That search ended after 12 trials and taken up again for 20, of which the ``resumed`` ones cost nothing."""
+    journal = scratch_folder(spark)
+    _search_segments(spark, folder, 12, journal)
+    found = _search_segments(spark, folder, 20, journal)
+    return found.table().withColumn("resumed", (F.col("trial") - 1).isin(found.resumed))
 
 
 def tune_factor_model(spark: SparkSession, folder: str) -> DataFrame:

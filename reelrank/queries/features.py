@@ -17,7 +17,7 @@ from reelrank.operators.sampling import sample_pairs_exactly, sample_unwatched
 from reelrank.operators.scoring import look_up_users, pair_scores
 from reelrank.operators.sequences import ordered_sequences
 from reelrank.plans.embeddings import store_embeddings
-from reelrank.queries.presets import CANDIDATE_DEPTH, DELIVERING_MODELS, RANKER_CATEGORIES
+from reelrank.queries.presets import CANDIDATE_DEPTH, CROSSED_TARGETS, DELIVERING_MODELS, RANKER_CATEGORIES
 from reelrank.sources.scratch import materialize, scratch_folder
 from reelrank.sources.tables import Dataset, read_table, read_tables, store_table
 
@@ -152,6 +152,19 @@ def ordered_target_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return examples.join(statistics, ["user_id", "item_id"])
 
 
+def crossed_target_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with statistics of profile and catalogue values taken together, such as an age group and a genre."""
+    candidates, log, users, items = read_tables(spark, folder, "candidates", "interactions", "users", "items")
+    examples = materialize(label_watched(distinct_pairs(candidates), log))
+    return examples.join(CROSSED_TARGETS.fit_transform(examples, users, items)[1], ["user_id", "item_id"])
+
+
+def screen_category_crosses(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each of those statistics alone predicts a watch, and what each cross gains over its best column."""
+    candidates, log, users, items = read_tables(spark, folder, "candidates", "interactions", "users", "items")
+    return CROSSED_TARGETS.screen(label_watched(distinct_pairs(candidates), log), users, items)
+
+
 def pair_factor_features(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered candidate pairs with the stored vectors of their user and item, and their score."""
     candidates, users, items = read_tables(spark, folder, "candidates", "user_factors", "item_factors")

@@ -118,3 +118,47 @@ SELECT user_id, item_id, y,
        avg(statistic) FILTER (feature = 'genres') AS genres_stat
 FROM encoded GROUP BY user_id, item_id, y
 """
+
+CROSSED_TARGET_STATISTICS = """
+WITH pairs AS (
+    SELECT user_id, item_id, (watched IS NOT NULL)::INT AS y, md5(user_id || ':' || item_id) AS ticket,
+           coalesce(age, 'unknown') AS a, coalesce(sex, 'unknown') AS s, coalesce(content_type, 'unknown') AS c, genres
+    FROM (SELECT DISTINCT user_id, item_id FROM candidates)
+    LEFT JOIN (SELECT DISTINCT user_id, item_id, true AS watched FROM interactions) USING (user_id, item_id)
+    LEFT JOIN viewers USING (user_id) LEFT JOIN titles USING (item_id)
+),
+uses AS (
+    SELECT *, unnest(['age', 'sex', 'content_type', 'age_x_sex_x_content_type']) AS feature,
+           unnest([[a], [s], [c], [a, s, c]]) AS value FROM pairs
+    UNION ALL
+    SELECT * EXCLUDE (g), unnest(['genres', 'age_x_genres', 'sex_x_genres']), unnest([[g], [a, g], [s, g]])
+    FROM (SELECT *, unnest(list_distinct(regexp_extract_all(genres, '[^, ]+'))) AS g FROM pairs)
+),
+encoded AS (
+    SELECT *, (coalesce(sum(y) OVER earlier, 0)::DOUBLE + 1) / (count(*) OVER earlier + 20) AS statistic FROM uses
+    WINDOW earlier AS (
+        PARTITION BY feature, value ORDER BY ticket, user_id, item_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT user_id, item_id, y,
+       avg(statistic) FILTER (feature = 'age') AS age_stat,
+       avg(statistic) FILTER (feature = 'sex') AS sex_stat,
+       avg(statistic) FILTER (feature = 'content_type') AS content_type_stat,
+       avg(statistic) FILTER (feature = 'genres') AS genres_stat,
+       avg(statistic) FILTER (feature = 'age_x_genres') AS age_x_genres_stat,
+       avg(statistic) FILTER (feature = 'sex_x_genres') AS sex_x_genres_stat,
+       avg(statistic) FILTER (feature = 'age_x_sex_x_content_type') AS age_x_sex_x_content_type_stat
+FROM encoded GROUP BY user_id, item_id, y
+"""
+
+LOSSES_OF_TARGET_STATISTICS = f"""
+WITH statistics AS ({CROSSED_TARGET_STATISTICS}),
+losses AS (
+    SELECT name[:-6] AS feature, avg(-ln(if(y = 1, coalesce(chance, 0.05), 1 - coalesce(chance, 0.05)))) AS log_loss
+    FROM statistics UNPIVOT INCLUDE NULLS (chance FOR name IN (COLUMNS('_stat$'))) GROUP BY name
+)
+SELECT whole.feature, whole.log_loss, min(part.log_loss) - whole.log_loss AS gain
+FROM losses whole
+LEFT JOIN losses part ON part.feature <> whole.feature AND list_contains(split(whole.feature, '_x_'), part.feature)
+GROUP BY whole.feature, whole.log_loss
+"""

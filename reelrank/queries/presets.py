@@ -55,3 +55,12 @@ TARGET_ENCODED_RANKER = BoostedRanker(
     numeric=("score_0", "score_1"),
     targets=TargetEncoding((*RANKER_CATEGORIES, "directors"), ("countries", "genres"), prior=0.05),
 )
+
+# What each age group and sex makes of each kind of title. Crossed values are rarer, so the prior weighs more.
+CROSSED_TARGETS = TargetEncoding(
+    categorical=("age", "sex", "content_type"),
+    text=("genres",),
+    prior=0.05,
+    strength=20.0,
+    crosses=(("age", "genres"), ("sex", "genres"), ("age", "sex", "content_type")),
+)

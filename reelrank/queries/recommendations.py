@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.watches import abandoned_or_finished
+from reelrank.functions.watches import abandoned_or_finished, within_days
 from reelrank.models import BoostedRanker, Factors, ItemNeighbours, Popular, RankingFactors, Recommender
 from reelrank.models.hybrid import ranker_tables
 from reelrank.operators.blending import rank_product_blend, scores_by_model
+from reelrank.operators.catalogue_ranks import catalogue_ranks
 from reelrank.operators.classification import classifier_quality
 from reelrank.operators.joins import distinct_pairs, label_watched
 from reelrank.operators.ranking import STABLE_DECIMALS, best_first, labelled_union, rank_candidates, to_ranked
@@ -103,6 +104,14 @@ def approx_factor_recs(spark: SparkSession, folder: str) -> DataFrame:
     return to_ranked(top_items(users, promising_items(users, items, LIST_LENGTH, recall=0.97), LIST_LENGTH))
 
 
+def stored_factor_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair first watched in the last week, how many unwatched items the stored factor model puts above it."""
+    log, users, items = read_tables(spark, folder, "interactions", "user_factors", "item_factors")
+    firsts = materialize(log.groupBy("user_id", "item_id").agg(F.min("last_watch_dt").alias("last_watch_dt")))
+    recent = firsts.where(within_days(7, log.agg(F.max("last_watch_dt")).first()[0]))
+    return catalogue_ranks(recent, users, items, firsts)
+
+
 def factor_unseen_recs(spark: SparkSession, folder: str) -> DataFrame:
     """For each warm target user, ten new items by a factor model of the partly watched rows."""
     recommender = Factors(factors=10, pct_low=10, pct_high=90, exclude="learned")
@@ -176,6 +185,19 @@ def symmetric_rerank(spark: SparkSession, folder: str) -> DataFrame:
     return _rerank_delivered(spark, folder, ranker, ~_held_out()).withColumn("held_out", _held_out())
 
 
+def crossed_rerank(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``target_encoded_rerank``, with statistics of age and sex crossed with genres and content type."""
+    ranker = replace(presets.TARGET_ENCODED_RANKER, targets=presets.CROSSED_TARGETS)
+    return _rerank_delivered(spark, folder, ranker, ~_held_out()).withColumn("held_out", _held_out())
+
+
+def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trees the re-ranker needs: the held-out users' loss after each of up to 60, until three gain nothing."""
+    data, features = Dataset.load(spark, folder), (("score_0", "score_1"), presets.RANKER_CATEGORIES, ("genres",))
+    ranker = BoostedRanker(*features, trees=60, learning_rate=0.5, patience=3)
+    return ranker.fit(_delivered_examples(spark, folder, data.interactions), *ranker_tables(data)).learning_curve()
+
+
 def compare_boosters(spark: SparkSession, folder: str) -> DataFrame:
     """AUC and log loss of free trees on indicators and of symmetric ones on target statistics, fitted and held out."""
     data, encoded = Dataset.load(spark, folder), presets.TARGET_ENCODED_RANKER

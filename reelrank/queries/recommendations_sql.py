@@ -78,3 +78,18 @@ scores AS (
 RANK_BLEND = _blend("products")
 
 RANK_BLEND_UNSEEN = _blend("products ANTI JOIN interactions USING (user_id, item_id)")
+
+STORED_FACTOR_RANKS = """
+WITH firsts AS (SELECT user_id, item_id, min(last_watch_dt) AS first_day FROM interactions GROUP BY ALL),
+recent AS (FROM firsts WHERE first_day > (SELECT max(last_watch_dt) - 7 FROM interactions)),
+scores AS (
+    SELECT user_id, item_id,
+           list_dot_product(u.factors::DOUBLE[], i.factors::DOUBLE[]) + u.bias::DOUBLE + i.bias::DOUBLE AS score
+    FROM (FROM user_factors SEMI JOIN recent USING (user_id)) u, item_factors i
+),
+rivals AS (SELECT user_id, score AS rival FROM scores ANTI JOIN firsts USING (user_id, item_id))
+SELECT user_id, item_id, score, count(*) FILTER (rival > score + 1e-9) AS n_above,
+       count(*) FILTER (rival BETWEEN score - 1e-9 AND score + 1e-9) AS n_tied, count(rival) AS n_rivals
+FROM (FROM scores SEMI JOIN recent USING (user_id, item_id)) LEFT JOIN rivals USING (user_id)
+GROUP BY user_id, item_id, score
+"""

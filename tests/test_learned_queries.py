@@ -259,6 +259,41 @@ def test_symmetric_trees_rank_the_candidates_of_unseen_users(check):
     assert_ranks_the_candidates_of_unseen_users(check)
 
 
+@checks(recommendations.crossed_rerank)
+def test_crossed_statistics_rank_the_candidates_of_unseen_users(check):
+    assert_ranks_the_candidates_of_unseen_users(check)
+
+
+@checks(recommendations.boosting_learning_curve)
+def test_the_learning_curve_ends_three_trees_after_its_lowest_loss(check):
+    counts, losses, is_best = map(list, zip(*check.rows("FROM result ORDER BY n_trees"), strict=True))
+    (best,) = np.flatnonzero(is_best)
+    assert counts == list(range(min(best + 3, 60) + 1))
+    assert (losses[0], losses[best]) == pytest.approx((np.log(2), min(losses)))
+    if check.has_signal:
+        assert losses[best] < 0.3
+
+
+@checks(experiments.compare_catalogue_ranks)
+def test_all_models_rank_the_same_later_watches_in_the_whole_catalogue(check):
+    check.define(
+        later="""SELECT DISTINCT user_id, item_id FROM test ANTI JOIN train USING (user_id, item_id)
+                 WHERE user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train)"""
+    )
+    expected = "SELECT unnest(['warp', 'bpr', 'svd', 'viewers']), count(DISTINCT user_id), count(*) FROM later"
+    check.assert_same("SELECT model, n_users, n_pairs FROM result", expected)
+    check.assert_none("FROM result WHERE NOT (0 <= recall_10 AND recall_10 <= recall_100 AND recall_1000 <= 1)")
+    if check.has_signal:
+        assert check.value("SELECT min(auc) FROM result") > 0.55
+
+
+@checks(experiments.resume_segment_search)
+def test_a_resumed_search_scores_only_its_further_trials(check):
+    assert check.rows("SELECT trial, resumed FROM result ORDER BY trial") == [(n, n <= 12) for n in range(1, 21)]
+    best = "SELECT trial FROM result ORDER BY round(map10, 9) DESC, trial LIMIT 1"
+    check.assert_same("SELECT trial FROM result WHERE is_best", best)
+
+
 @checks(recommendations.compare_boosters)
 def test_both_boosters_are_judged_on_all_candidates(check):
     check.define(pairs="SELECT DISTINCT user_id, item_id FROM candidates")

@@ -57,6 +57,8 @@ STATEMENTS = {
     features.candidate_union: features_sql.CANDIDATE_UNION,
     features.two_stage_features: features_sql.TWO_STAGE_FEATURES,
     features.ordered_target_statistics: features_sql.ORDERED_TARGET_STATISTICS,
+    features.crossed_target_statistics: features_sql.CROSSED_TARGET_STATISTICS,
+    features.screen_category_crosses: features_sql.LOSSES_OF_TARGET_STATISTICS,
     features.pair_factor_features: features_sql.PAIR_FACTOR_FEATURES,
     features.user_factor_lookup: features_sql.USER_FACTOR_LOOKUP,
     recommendations.popular_titles: recommendations_sql.POPULAR_TITLES,
@@ -69,6 +71,7 @@ STATEMENTS = {
     recommendations.item_neighbours: recommendations_sql.ITEM_NEIGHBOURS,
     recommendations.neighbour_recs: recommendations_sql.NEIGHBOUR_RECS,
     recommendations.stored_factor_recs: recommendations_sql.STORED_FACTOR_RECS,
+    recommendations.stored_factor_ranks: recommendations_sql.STORED_FACTOR_RANKS,
     recommendations.rank_blend: recommendations_sql.RANK_BLEND,
     recommendations.rank_blend_unseen: recommendations_sql.RANK_BLEND_UNSEEN,
     list_quality.check_served_lists: list_quality_sql.CHECK_SERVED_LISTS,
