@@ -186,8 +186,9 @@ def symmetric_rerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crossed_rerank(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``target_encoded_rerank``, with statistics of age and sex crossed with genres and content type."""
-    ranker = replace(presets.TARGET_ENCODED_RANKER, targets=presets.CROSSED_TARGETS)
+    """As ``target_encoded_rerank``, with further statistics of age and sex crossed with genres and content type."""
+    plain = presets.TARGET_ENCODED_RANKER
+    ranker = replace(plain, targets=replace(plain.targets, crosses=presets.CROSSED_TARGETS.crosses))
     return _rerank_delivered(spark, folder, ranker, ~_held_out()).withColumn("held_out", _held_out())
 
 
