@@ -26,7 +26,7 @@ from reelrank.llm.buffers import (
     joined,
     slices,
 )
-from reelrank.llm.corpus import KEY_TYPE, document_key, keep_documents, text_or_empty
+from reelrank.llm.corpus import KEY_TYPE, document_key, keep_documents, text_or_empty, with_suspicion
 from reelrank.operators.joins import salted_join
 from reelrank.operators.matrices import ragged
 from reelrank.sources.scratch import materialize
@@ -102,8 +102,11 @@ def recipes(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
         listed = listed.withColumn("variants", F.lit(None).cast("map<int, int>"))
     else:
         by_place = F.map_from_entries(F.collect_set(F.struct("pos", "variant"))).alias("variants")
-        variants = chunks.join(collisions, ["fingerprint", "chunk"]).groupBy("text_sha256").agg(by_place)
-        listed = listed.join(materialize(variants), "text_sha256", "left")
+        # Only the chunks that may collide move again, and one of them may be in a third of all texts.
+        suspects = with_suspicion(chunks, F.col("fingerprint"), collisions.select("fingerprint")).where("suspect")
+        colliding = salted_join(materialize(suspects.distinct()), collisions, ["fingerprint", "chunk"], "inner")
+        variants = materialize(colliding.groupBy("text_sha256").agg(by_place))
+        listed = salted_join(materialize(listed), variants, ["text_sha256"])
 
     def identifier(fingerprint: Column, place: Column) -> Column:
         variant = F.coalesce(F.try_element_at("variants", place), F.lit(0))
