@@ -155,8 +155,8 @@ def ordered_target_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def crossed_target_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The same with statistics of profile and catalogue values taken together, such as an age group and a genre."""
     candidates, log, users, items = read_tables(spark, folder, "candidates", "interactions", "users", "items")
-    examples = materialize(label_watched(distinct_pairs(candidates), log))
-    return examples.join(CROSSED_TARGETS.fit_transform(examples, users, items)[1], ["user_id", "item_id"])
+    examples = label_watched(distinct_pairs(candidates), log)
+    return CROSSED_TARGETS.fit_transform(examples, users, items, whole_rows=True)[1]
 
 
 def screen_category_crosses(spark: SparkSession, folder: str) -> DataFrame:

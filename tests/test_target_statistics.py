@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from reelrank.models import BoostedRanker, TargetEncoding
 from reelrank.models.specs import from_spec
+from reelrank.operators import target_statistics
 from reelrank.operators.running import earlier_totals
 from reelrank.sources.literal import literal_table
+from reelrank.sources.scratch import Workspace
 from tests.tables import rows_of, table, title
 
 ENCODING = TargetEncoding(("sex", "directors"), ("genres",), prior=0.2, strength=2)
@@ -72,6 +74,41 @@ def test_statistics_equal_a_sequential_pass_and_then_the_totals(spark, crosses):
     assert rows_of(encoded) == [encode(pair, hits, counts, crosses) for pair in unlabelled]
 
 
+def test_statistics_go_on_from_shard_to_shard(spark, monkeypatch):
+    crosses = (("genres", "sex"), ("sex", "directors"))
+    whole_model, whole = fitted(spark, EXAMPLES, crosses)
+    monkeypatch.setattr(target_statistics, "PAIRS_PER_SHARD", 40)
+    model, statistics = fitted(spark, EXAMPLES, crosses)
+    assert rows_of(statistics) == [pytest.approx(row) for row in rows_of(whole)]
+    assert rows_of(model.totals) == rows_of(whole_model.totals)
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The columns and row count of each table that gets stored."""
+    tables, store = [], Workspace.store
+
+    def record(workspace, rows):
+        rows = store(workspace, rows)
+        tables.append((rows.columns, rows.count()))
+        return rows
+
+    monkeypatch.setattr(Workspace, "store", record)
+    return tables
+
+
+def test_pairs_are_not_multiplied_by_their_words(spark, stored):
+    fitted(spark, EXAMPLES, (("genres", "sex"),))
+    assert max(count for _, count in stored) <= len(EXAMPLES)
+
+
+def test_pairs_without_any_word_have_no_statistic(spark):
+    examples = spark.range(2).selectExpr("id AS user_id", "id AS item_id", "1 AS y")
+    items = table(spark, "items", [title(0, genres=None)])
+    model, statistics = TargetEncoding(text=("genres",)).fit_transform(examples, None, items, whole_rows=True)
+    assert rows_of(statistics) == [(0, 0, 1, None), (1, 1, 1, None)] and model.totals.isEmpty()
+
+
 def test_no_pair_sees_its_own_label(spark):
     pair = EXAMPLES[0][:2]
     labelled = ([(*row[:2], y, row[3]) if row[:2] == pair else row for row in EXAMPLES] for y in (0, 1))
