@@ -1,6 +1,7 @@
 """Running totals and ordered target statistics against a sequential pass."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -102,6 +103,13 @@ def test_pairs_are_not_multiplied_by_their_words(spark, stored):
     assert max(count for _, count in stored) <= len(EXAMPLES)
 
 
+def test_screening_finds_each_label_beside_its_statistics(spark, stored):
+    examples = spark.range(2).selectExpr("0L AS user_id", "0L AS item_id", "int(id) AS y", "1 + 2 * id AS weight")
+    screened = TargetEncoding(("directors",), prior=0.2).screen(examples, None, table(spark, "items", [title(0)]))
+    assert screened.first().log_loss == pytest.approx(-(math.log(0.8) + 3 * math.log(0.2)) / 4)
+    assert (["user_id", "item_id", "y", "weight", "directors_stat"], 2) in stored
+
+
 def test_pairs_without_any_word_have_no_statistic(spark):
     examples = spark.range(2).selectExpr("id AS user_id", "id AS item_id", "1 AS y")
     items = table(spark, "items", [title(0, genres=None)])
