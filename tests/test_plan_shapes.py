@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.watches import substantial
+from reelrank.models import SegmentPopular
 from reelrank.operators import similarity
+from reelrank.operators.features import Lookup
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.joins import spread
 from reelrank.operators.similarity import nearest_items, watch_counts
 from reelrank.queries import exploration, features, list_quality, recommendations
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import read_table
+from reelrank.sources.tables import Dataset, read_table
 
 
 @pytest.fixture
@@ -59,6 +61,14 @@ def test_scans_read_only_the_columns_in_use(spark, sample_folder, plan_of):
     assert read == ["struct<user_id:bigint>"] * 3
 
 
+def test_tables_of_many_users_are_not_broadcast_however_small_their_files(spark, sample_folder, monkeypatch, capsys):
+    monkeypatch.setattr("reelrank.operators.joins.MAX_BROADCAST_ROWS", 100)
+    data = Dataset.load(spark, sample_folder)
+    Lookup(data.users, "user_id", {}).attach(data.interactions).explain()
+    SegmentPopular().fit(data).lists(read_table(spark, sample_folder, "target_users"), 3).explain()
+    assert re.findall(r"(\w+Join) \[user_id#", capsys.readouterr().out) == ["SortMergeJoin"] * 2
+
+
 def test_lists_are_cut_before_they_are_shuffled(spark, sample_folder, plan_of):
     assert "row_number(), 100, Partial" in plan_of(features.candidate_union(spark, sample_folder))
 
