@@ -146,10 +146,9 @@ def sample_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_target_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled candidate pairs with their categories and genres as one number each, from earlier pairs' labels."""
     candidates, log, users, items = read_tables(spark, folder, "candidates", "interactions", "users", "items")
-    examples = materialize(label_watched(distinct_pairs(candidates), log))
+    examples = label_watched(distinct_pairs(candidates), log)
     encoding = TargetEncoding(categorical=("age", "sex", "content_type", "directors"), text=("genres",))
-    _, statistics = encoding.fit_transform(examples, users, items)
-    return examples.join(statistics, ["user_id", "item_id"])
+    return encoding.fit_transform(examples, users, items, whole_rows=True)[1]
 
 
 def crossed_target_statistics(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,11 @@ def test_tables_of_many_users_are_not_broadcast_however_small_their_files(spark,
     assert re.findall(r"(\w+Join) \[user_id#", capsys.readouterr().out) == ["SortMergeJoin"] * 2
 
 
+@pytest.mark.parametrize("query", [features.ordered_target_statistics, features.crossed_target_statistics])
+def test_target_statistics_are_not_joined_back_to_their_labels(spark, awkward_folder, plan_of, query):
+    assert not re.search("Join|Exchange", plan_of(query(spark, awkward_folder)))
+
+
 def test_lists_are_cut_before_they_are_shuffled(spark, sample_folder, plan_of):
     assert "row_number(), 100, Partial" in plan_of(features.candidate_union(spark, sample_folder))
 
