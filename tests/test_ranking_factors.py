@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.models import RankingFactors, RankingLoss
 from reelrank.models.specs import from_spec, with_param
-from reelrank.operators.matrices import hashed_fractions
+from reelrank.operators.matrices import hashed_fractions, offsets_of, run_sums
 from reelrank.operators.ranking_loss import DEFAULT_RATES, learn_vectors
 from reelrank.operators.sharding import MIN_SHARDS, deal
 from reelrank.plans.refreshing import keep_current
@@ -119,6 +119,14 @@ def test_an_epoch_equals_a_plain_loop(spark, name, blocks, batch_size, earlier):
     assert np.array(list(found.values())) == pytest.approx(np.array([state[key][0] for key in found]), abs=1e-5)
 
 
+@pytest.mark.parametrize("lengths", [[1, 1], [30, 1], [*range(12, 0, -1), 2, 8]])
+def test_runs_of_any_length_are_added_up_side_by_side(lengths):
+    random, bounds = np.random.default_rng(0), offsets_of(np.array(lengths))
+    matrix, rows = random.integers(100, size=(20, 3)).astype(np.float32), random.integers(20, size=sum(lengths))
+    expected = [matrix[run].sum(axis=0).tolist() for run in np.split(rows, bounds[1:-1])]
+    assert run_sums(matrix, rows, bounds[:-1], np.array(lengths)).tolist() == expected
+
+
 FEATURED = RankingFactors(
     factors=3,
     weighted=True,
