@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.models import RankingFactors, RankingLoss
 from reelrank.models.specs import from_spec, with_param
+from reelrank.operators import ranking_loss
 from reelrank.operators.matrices import hashed_fractions, offsets_of, run_sums
 from reelrank.operators.ranking_loss import DEFAULT_RATES, learn_vectors
 from reelrank.operators.sharding import MIN_SHARDS, deal
@@ -127,6 +128,15 @@ def test_runs_of_any_length_are_added_up_side_by_side(lengths):
     assert run_sums(matrix, rows, bounds[:-1], np.array(lengths)).tolist() == expected
 
 
+def test_a_turn_moves_one_row_of_watches_per_shard(spark, monkeypatch):
+    monkeypatch.setattr(ranking_loss, "descend_in_shards", lambda rows, *_, **__: rows.select("shard", "stratum"))
+    members = [literal_table(spark, side.items(), "key bigint, parts array<bigint>") for side in (USERS, ITEMS)]
+    watches = literal_table(spark, [(*pair, w) for pair, w in WATCHES.items()], "user long, item long, weight double")
+    with Workspace(spark) as workspace:
+        moved = learn_vectors(watches, *members, RankingLoss(items_per_block=7), WIDTH, SEED, workspace)
+        assert rows_of(moved) == [(shard, stratum) for shard in range(MIN_SHARDS) for stratum in range(2)]
+
+
 FEATURED = RankingFactors(
     factors=3,
     weighted=True,
