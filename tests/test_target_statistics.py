@@ -110,6 +110,16 @@ def test_screening_finds_each_label_beside_its_statistics(spark, stored):
     assert (["user_id", "item_id", "y", "weight", "directors_stat"], 2) in stored
 
 
+def test_users_get_their_statistics_before_their_lists_become_pairs(spark):
+    model, _ = fitted(spark, EXAMPLES, (("genres", "sex"),))
+    lists = spark.range(3).selectExpr("id * 11 AS user_id", "array(1L, 2L, 3L, 99L) AS item_ids")
+
+    def unpack(rows):
+        return rows.withColumn("item_id", F.explode("item_ids")).drop("item_ids")
+
+    assert rows_of(model.transform(lists, unpack)) == list(map(pytest.approx, rows_of(model.transform(unpack(lists)))))
+
+
 def test_pairs_without_any_word_have_no_statistic(spark):
     examples = spark.range(2).selectExpr("id AS user_id", "id AS item_id", "1 AS y")
     items = table(spark, "items", [title(0, genres=None)])
