@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.watches import substantial
 from reelrank.models import SegmentPopular
+from reelrank.models.ranker import PairEncoder
 from reelrank.operators import similarity
 from reelrank.operators.features import Lookup
 from reelrank.operators.holdout import Holdout
@@ -74,6 +75,13 @@ def test_target_statistics_are_not_joined_back_to_their_labels(spark, awkward_fo
     assert not re.search("Join|Exchange", plan_of(query(spark, awkward_folder)))
 
 
+def test_binned_scores_are_shuffled_as_one_column(spark, plan_of):
+    pairs = spark.range(4).selectExpr("0 AS item_id", "1 AS y", "1 AS weight", *(f"id AS s{n}" for n in range(9)))
+    cases = PairEncoder(None, None, {f"s{n}": [0.5] for n in range(9)}).cases(pairs, lambda rows: rows)
+    assert int(re.search(r"Exchange\nInput \[(\d+)\]", plan_of(cases))[1]) <= 4
+    assert sorted((row.numbers, row.weight) for row in cases.collect()) == [([0] * 9, 1), ([1] * 9, 3)]
+
+
 def test_lists_are_cut_before_they_are_shuffled(spark, sample_folder, plan_of):
     assert "row_number(), 100, Partial" in plan_of(features.candidate_union(spark, sample_folder))
 
