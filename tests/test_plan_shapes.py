@@ -12,6 +12,7 @@ from reelrank.operators import similarity
 from reelrank.operators.features import Lookup
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.joins import spread
+from reelrank.operators.scoring import LISTED_PER_SHARD, Tiling
 from reelrank.operators.similarity import nearest_items, watch_counts
 from reelrank.queries import exploration, features, list_quality, recommendations
 from reelrank.sources.scratch import materialize
@@ -82,6 +83,11 @@ def test_binned_scores_are_shuffled_as_one_column(spark, plan_of):
     assert sorted((row.numbers, row.weight) for row in cases.collect()) == [([0] * 9, 1), ([1] * 9, 3)]
 
 
+@pytest.mark.parametrize("n", [10, 150, 1000])
+def test_a_tile_lists_a_bounded_number_of_items_however_long_the_lists(spark, n):
+    assert 10**7 * n / Tiling.of(10**7, spark.range(2000), n=n).shards <= LISTED_PER_SHARD
+
+
 def test_lists_are_cut_before_they_are_shuffled(spark, sample_folder, plan_of):
     assert "row_number(), 100, Partial" in plan_of(features.candidate_union(spark, sample_folder))
 
