@@ -11,7 +11,7 @@ from reelrank.models.ranker import PairEncoder
 from reelrank.operators import similarity
 from reelrank.operators.features import Lookup
 from reelrank.operators.holdout import Holdout
-from reelrank.operators.joins import spread
+from reelrank.operators.joins import pair_counts, spread
 from reelrank.operators.scoring import LISTED_PER_SHARD, Tiling
 from reelrank.operators.similarity import nearest_items, watch_counts
 from reelrank.queries import exploration, features, list_quality, recommendations
@@ -88,6 +88,13 @@ def test_a_tile_lists_a_bounded_number_of_items_however_long_the_lists(spark, n)
     assert 10**7 * n / Tiling.of(10**7, spark.range(2000), n=n).shards <= LISTED_PER_SHARD
 
 
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.joins.COUNTED_PER_TASK", 500)
+    counts = pair_counts(spark.range(0, 20_000, 1, 2).selectExpr("id % 5000 AS user_id", "id % 10000 AS item_id"))
+    assert counts.groupBy("n_rows").count().collect() == [(2, 10_000)]
+    assert counts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 500
+
+
 def test_lists_are_cut_before_they_are_shuffled(spark, sample_folder, plan_of):
     assert "row_number(), 100, Partial" in plan_of(features.candidate_union(spark, sample_folder))
 
