@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.models import RankingFactors, RankingLoss
 from reelrank.models.specs import from_spec, with_param
-from reelrank.operators import ranking_loss
+from reelrank.operators import ranking_loss, sharding
 from reelrank.operators.matrices import hashed_fractions, offsets_of, run_sums
 from reelrank.operators.ranking_loss import DEFAULT_RATES, learn_vectors
 from reelrank.operators.sharding import MIN_SHARDS, deal
@@ -137,6 +137,24 @@ def test_a_turn_moves_one_row_of_watches_per_shard(spark, monkeypatch):
         assert rows_of(moved) == [(shard, stratum) for shard in range(MIN_SHARDS) for stratum in range(2)]
 
 
+def test_shards_stay_in_place_between_turns_and_learn_what_routed_ones_do(spark, monkeypatch):
+    members = [literal_table(spark, side.items(), "key bigint, parts array<bigint>") for side in (USERS, ITEMS)]
+    watches = literal_table(spark, [(*pair, w) for pair, w in WATCHES.items()], "user long, item long, weight double")
+    moves, in_shards = [], sharding.in_shards
+
+    def learned():
+        with Workspace(spark) as workspace:
+            loss = RankingLoss(epochs=2, items_per_block=7)
+            return dict(learn_vectors(watches, *members, loss, WIDTH, SEED, workspace).collect())
+
+    monkeypatch.setattr(sharding, "in_shards", lambda *arguments: moves.append(1) or in_shards(*arguments))
+    monkeypatch.setattr(sharding, "CACHED_TURNS", 3, raising=False)
+    in_place = learned()
+    assert len(moves) == 2
+    monkeypatch.setattr(sharding, "MAX_SHARED_NUMBERS", 0)
+    assert learned() == in_place and len(moves) == 2 + 4
+
+
 FEATURED = RankingFactors(
     factors=3,
     weighted=True,
