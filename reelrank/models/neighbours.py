@@ -11,9 +11,14 @@ from reelrank.functions.watches import latest_day, within_days
 from reelrank.models.base import Model, Recommender
 from reelrank.operators.ranking import RANKED_COLUMNS, STABLE_DECIMALS, best_first, top_n
 from reelrank.operators.similarity import nearest_items, watch_counts
+from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Dataset
 
+VOTES_PER_TASK = 5_000_000
+# The neighbours of all items are broadcast while they number no more than this (32 MB).
+MAX_BROADCAST_VOTES = 1_000_000
+
 
 @dataclass(frozen=True)
 class NeighbourModel(Model):
@@ -23,13 +28,28 @@ class NeighbourModel(Model):
     watched: DataFrame
 
     def recommend(self, users: DataFrame, n: int) -> DataFrame:
-        """Each watch adds its item's similarity to every neighbour; what the user watched is left out."""
-        own = self.watched.join(users, "user_id", "semi")
-        votes = own.join(self.neighbours, "item_id")
-        scores = votes.groupBy("user_id", F.col("neighbour_id").alias("item_id")).agg(
-            F.sum(F.col("n_rows") * F.col("similarity")).alias("score")
+        """Each watch adds its item's similarity to every neighbour; what the user watched is left out.
+
+        Watches are dealt to tasks by user before they multiply into votes, which are then added up and cut in place.
+        """
+        vote = F.struct(F.col("neighbour_id").alias("item_id"), "similarity")
+        lists = materialize(self.neighbours.groupBy("item_id").agg(F.collect_list(vote).alias("votes")))
+        n_votes, longest = lists.agg(F.sum(F.size("votes")), F.max(F.size("votes"))).first()
+        tasks = task_count(users.sparkSession, self.watched.count() * (longest or 0), VOTES_PER_TASK)
+        watched, asking = (rows.repartition(tasks, "user_id") for rows in (self.watched, users.select("user_id")))
+        own = watched.join(asking.hint("shuffle_hash"), "user_id", "semi")
+        if (n_votes or 0) <= MAX_BROADCAST_VOTES:
+            own = own.join(F.broadcast(lists), "item_id", "left")
+        else:
+            own = own.join(lists, "item_id", "left").repartition(tasks, "user_id")
+
+        # A vote without a similarity marks the watched item itself.
+        mark = F.struct("item_id", F.lit(None).cast("double").alias("similarity"))
+        votes = own.select("user_id", "n_rows", F.inline(F.concat(F.array(mark), F.coalesce("votes", F.array()))))
+        scores = votes.groupBy("user_id", "item_id").agg(
+            F.sum(F.col("n_rows") * F.col("similarity")).alias("score"), F.bool_or(F.isnull("similarity")).alias("seen")
         )
-        unseen = scores.join(own, ["user_id", "item_id"], "left_anti")
+        unseen = scores.where("NOT seen")
         return top_n(unseen, ["user_id"], best_first(F.round("score", STABLE_DECIMALS)), n).select(*RANKED_COLUMNS)
 
 

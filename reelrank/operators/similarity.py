@@ -17,6 +17,7 @@ Calculation in Distributed Networks", 2004). That takes three passes, or one if
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -26,14 +27,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from reelrank.operators.joins import pair_counts
-from reelrank.operators.matrices import ragged
+from reelrank.operators.matrices import narrowed, ragged
 from reelrank.operators.ranking import STABLE_DECIMALS
-from reelrank.operators.sharding import deal
+from reelrank.operators.sharding import deal, in_shards
 from reelrank.session import task_count
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import Workspace, materialize
@@ -44,7 +45,7 @@ PRODUCTS_PER_TASK = 500_000_000
 # With a tolerance, only users with more items than this have their weakest products skipped.
 HEAVY_USER_ITEMS = 100
 
-_BUNDLES_PER_SHARD = 64
+_SHARDS = "shard int, entries binary"
 _ITEMS_PER_BATCH = 64
 # The first pass sends this many times the neighbours that are wanted.
 _FIRST_DEPTH = 3
@@ -66,12 +67,13 @@ class Vector(NamedTuple):
 
 def watch_counts(log: DataFrame) -> DataFrame:
     """The distinct (user, item) with their ``n_rows``, and the user's number of items as ``user_items``."""
-    counts = pair_counts(log)
-    return counts.join(materialize(counts.groupBy("user_id").agg(F.count("*").alias("user_items"))), "user_id")
+    # A user has one row per item, so the window is no larger than the catalogue.
+    counts = pair_counts(log).dropna(subset="user_id")
+    return counts.withColumn("user_items", F.count("*").over(Window.partitionBy("user_id")))
 
 
-def _unit_vectors(counts: DataFrame, n_items: int, tolerance: float) -> DataFrame:
-    """The non-zero entries (``weight``) of each item's normalized vector, with the ``floor`` for partners.
+def _item_vectors(counts: DataFrame, n_items: int, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The non-zero entries (``weight``) of the items' vectors, and each item's ``norm`` and ``floor`` for partners.
 
     A user's entries all have one sign, which cancels in every product, so it is dropped. An item may skip
     its heavy users' entries below ``tolerance`` / (its own weight on those users): the skipped products then
@@ -79,25 +81,56 @@ def _unit_vectors(counts: DataFrame, n_items: int, tolerance: float) -> DataFram
     """
     weight, heavy = F.col("weight"), F.col("user_items") > HEAVY_USER_ITEMS
     tf_idf = F.sqrt("n_rows") * F.abs(F.log(F.lit(n_items)) - F.log(F.col("user_items") + 1))
-    entries = counts.withColumn("weight", tf_idf).where(weight > 0)
+    entries = counts.withColumn("weight", tf_idf).where(weight > 0).dropna(subset="item_id")
     items = entries.groupBy("item_id").agg(
         F.sqrt(F.sum(weight * weight)).alias("norm"), F.sum(F.when(heavy, weight)).alias("on_heavy")
     )
-    floor = F.when(heavy, F.least(tolerance * F.col("norm") / F.col("on_heavy"), F.lit(1.0))).otherwise(0.0)
-    return entries.join(materialize(items), "item_id").select(
-        "user_id", "item_id", (weight / F.col("norm")).alias("weight"), floor.alias("floor")
-    )
+    floor = F.least(tolerance * F.col("norm") / F.col("on_heavy"), F.lit(1.0))
+    return entries.select("user_id", "item_id", "weight"), items.select("item_id", "norm", floor.alias("floor"))
+
+
+class _Shard(NamedTuple):
+    """Some users' entries in a few bytes each, which go to every tile of the shard as a single row.
+
+    A user has ``lengths`` of the entries. Each has a place among the ``weights``, its ``level``, and one among the
+    rising ``ids`` with their ``norms``, ``floors`` and ``blocks``, its ``item``.
+    """
+
+    ids: np.ndarray
+    norms: np.ndarray
+    floors: np.ndarray
+    blocks: np.ndarray
+    weights: np.ndarray
+    lengths: np.ndarray
+    level: np.ndarray
+    item: np.ndarray
+
+    def unit_weights(self) -> np.ndarray:
+        """The entries of the normalized vectors."""
+        return self.weights[self.level] / self.norms[self.item]
+
+
+def _packed_shard(number: int, entries: pa.Table, items: pa.Table) -> pa.Table:
+    items = items.sort_by("item_id")
+    users, weights = (entries[name].combine_chunks().dictionary_encode() for name in ("user_id", "weight"))
+    user, item = users.indices.to_numpy(), pc.index_in(entries["item_id"], items["item_id"]).to_numpy()
+    order = user.argsort(kind="stable")
+    places = np.bincount(user), weights.indices.to_numpy()[order], item[order]
+    of_items = (items[name].to_numpy() for name in ("item_id", "norm", "floor", "block"))
+    packed = pickle.dumps((*of_items, weights.dictionary.to_numpy(), *map(narrowed, places)))
+    return pa.table({"shard": pa.array([number], pa.int32()), "entries": [packed]})
 
 
-def _cosine_rows(shard: pa.Table, item: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _cosine_rows(shard: _Shard, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each item that has ``wanted`` entries, the shard's part of its cosine with every other item."""
-    user = shard["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    weight = shard["weight"].to_numpy()
+    user = np.repeat(np.arange(len(shard.lengths), dtype=np.int32), shard.lengths)
+    item, weight = shard.item, shard.unit_weights()
+    floor = np.where(shard.lengths[user[wanted]] > HEAVY_USER_ITEMS, shard.floors[item[wanted]], 0.0)
     # Entries are laid out by user, strongest first, so an entry's partners are a stretch of the layout.
     place = 4.0 * user - weight
     layout = np.argsort(place)
     first = np.searchsorted(place[layout], 4.0 * user[wanted] - 2)
-    reach = np.searchsorted(place[layout], 4.0 * user[wanted] - shard["floor"].to_numpy()[wanted], "right") - first
+    reach = np.searchsorted(place[layout], 4.0 * user[wanted] - floor, "right") - first
     partner_item, partner_weight = item[layout], weight[layout]
 
     by_item = np.argsort(item[wanted], kind="stable")
@@ -132,12 +165,12 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Vector]:
 
 def _answers(tile: pa.Table, block: int, depth: int | None) -> Iterator[Vector]:
     """A tile's partial sums: for each item the ``depth`` greatest, or else those that its request asks for."""
-    shard = pa.Table.from_struct_array(pc.list_flatten(tile["entries"]))
-    ids, item = np.unique(shard["item_id"].to_numpy(), return_inverse=True)
+    shard = _Shard(*pickle.loads(tile["entries"].drop_null()[0].as_buffer()))
+    ids = shard.ids
     requests = {asked.item_id: asked for asked in _unpacked(tile.filter(tile["item_id"].is_valid()).to_batches())}
     # Item vectors have length 1, so over all shards these shares add up to 1.
-    shares = np.bincount(item, shard["weight"].to_numpy() ** 2)
-    for owner, row in _cosine_rows(shard, item, np.flatnonzero(shard["block"].to_numpy() == block)):
+    shares = np.bincount(shard.item, shard.unit_weights() ** 2)
+    for owner, row in _cosine_rows(shard, np.flatnonzero((shard.blocks == block)[shard.item])):
         found = np.flatnonzero(row > 0)
         neighbours, sums = ids[found], row[found]
         if depth:
@@ -189,21 +222,15 @@ def _survivors(k: int, item: object, neighbours: np.ndarray, least: np.ndarray,
 class _Tiles:
     """The unit vectors in ``shards`` of users, each of which is worked on in ``blocks`` of items."""
 
-    def __init__(self, entries: DataFrame, shards: int, blocks: int, workspace: Workspace):
+    def __init__(self, entries: DataFrame, items: DataFrame, shards: int, blocks: int, workspace: Workspace):
         self._shards, self._blocks, self._id_type = shards, blocks, entries.schema["item_id"].dataType
         name = self._id_type.simpleString()
         self._schema = f"item_id {name}, neighbour_ids array<{name}>, sums array<double>, bound double"
-        # Entries are bundled first, so that copying a shard to its tiles moves few large rows, not many small ones.
-        entries = entries.withColumn("block", deal("item_id", blocks))
-        bundle = F.pmod(F.xxhash64("user_id"), F.lit(shards * _BUNDLES_PER_SHARD)).cast("int").alias("bundle")
-        bundles = entries.groupBy(bundle).agg(F.collect_list(F.struct(*entries.columns)).alias("entries"))
-        bundles = bundles.select((F.col("bundle") % shards * blocks).alias("first_tile"), "entries")
-        self._bundles, self._routes = bundles, None
-        if shards > 1:
-            self._bundles = workspace.store_packed(bundles)
-            listed = self._bundles.select("first_tile", F.explode(F.array_distinct("entries.item_id")).alias("item_id"))
-            tile = (F.col("first_tile") + deal("item_id", blocks)).alias("tile")
-            self._routes = workspace.store(listed.select("item_id", tile).distinct())
+        entries = entries.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)).cast("int"))
+        present = entries.select("shard", "item_id").distinct().join(items, "item_id")
+        present = workspace.store(present.withColumn("block", deal("item_id", blocks)))
+        self._packed = workspace.store_packed(in_shards(entries, present, shards, _packed_shard, _SHARDS))
+        self._routes = present.select("item_id", (F.col("shard") * blocks + F.col("block")).alias("tile"))
 
     def ask(self, depth: int | None = None, requests: DataFrame | None = None) -> DataFrame:
         """One pass of all tiles; see ``_answers``."""
@@ -212,11 +239,12 @@ class _Tiles:
         def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _packed(_answers(pa.Table.from_batches(batches), key[0].as_py() % blocks, depth), id_type)
 
-        tile = F.explode(F.sequence("first_tile", F.col("first_tile") + blocks - 1)).alias("tile")
-        asked = literal_table(self._bundles.sparkSession, [], self._schema)
+        first_tile = F.col("shard") * blocks
+        tile = F.explode(F.sequence(first_tile, first_tile + blocks - 1)).alias("tile")
+        asked = literal_table(self._packed.sparkSession, [], self._schema)
         if requests is not None:
             asked = requests.withColumn("sums", F.slice("sums", 1, 0)).hint("merge").join(self._routes, "item_id")
-        rows = self._bundles.select(tile, "entries").unionByName(asked, allowMissingColumns=True)
+        rows = self._packed.select(tile, "entries").unionByName(asked, allowMissingColumns=True)
         return rows.repartitionById(self._shards * blocks, "tile").groupBy("tile").applyInArrow(answer, self._schema)
 
     def add(self, partials: DataFrame, choose: Callable[..., Vector]) -> DataFrame:
@@ -243,7 +271,7 @@ def nearest_items(
     shards = math.ceil((rows or 1) / rows_per_shard)
     blocks = math.ceil(task_count(counts.sparkSession, products or 0, PRODUCTS_PER_TASK) / shards)
     with Workspace(counts.sparkSession) as workspace:
-        tiles = _Tiles(_unit_vectors(counts, n_items, tolerance), shards, blocks, workspace)
+        tiles = _Tiles(*_item_vectors(counts, n_items, tolerance), shards, blocks, workspace)
         if shards == 1:
             complete = tiles.ask(k)
         else:
