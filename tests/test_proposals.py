@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.models import BoostedRanker, Factors, Popular, SegmentPopular, TwoStage, hybrid
+from reelrank.models import BoostedRanker, Factors, Popular, SegmentPopular, TwoStage, TwoStep, hybrid
+from reelrank.operators.ranking import labelled_union
 from reelrank.operators.scoring import top_items
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import Workspace, materialize
@@ -61,6 +62,18 @@ def test_many_proposals_are_learned_from_and_ranked_without_being_stored(data, s
     assert {row.y for row in examples} == {0, 1} and examples == _examples(recommender, model.proposers, data)
 
 
+def test_lists_before_and_after_ranking_need_no_stored_proposals(data, stored_columns, monkeypatch):
+    ranker = BoostedRanker(categorical=("age",), trees=1, depth=1)
+    model = TwoStep((Factors(factors=3, max_passes=1),), ranker, depth=8).fit(data)
+    users = materialize(data.interactions.sparkSession.range(43).toDF("user_id"))
+    with monkeypatch.context() as patch:
+        patch.setattr(hybrid, "MAX_STORED_PROPOSALS", 100)
+        found = sorted(model.stages(users, 3).collect())
+    assert "item_ids" not in stored_columns
+    stages = {"before": model.proposers.models[0].lists(users, 3), "after": model.lists(users, 3)}
+    assert found == sorted(labelled_union("stage", stages).drop("scores").collect())
+
+
 def test_user_vectors_are_formed_where_they_are_scored(data):
     spark, model = data.interactions.sparkSession, Factors(factors=5, max_passes=2, exclude="learned").fit(data)
     assert "factors" not in spark.read.parquet(*model.user_factors.inputFiles()).columns
