@@ -1,6 +1,7 @@
 """The tiled matrix operators against dense numpy, with tiles small enough that there are many."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.operators import factorization, similarity
@@ -40,6 +41,17 @@ def test_factorization_runs_until_it_has_the_leading_singular_vectors(spark, wei
     assert fitted(spark, weights, tolerance=0.01)[2] < passes < factorization.MAX_PASSES
 
 
+def test_a_pass_visits_its_cells_once_however_many_the_factors(monkeypatch):
+    random, calls, bincount = np.random.default_rng(1), [], np.bincount
+    weights, basis = random.random((40, 30)) * (random.random((40, 30)) < 0.1), random.random((30, 200))
+    weights[0], weights[1] = 0, 1
+    cells = [[{"key": key, "weight": weight} for key, weight in enumerate(row)] for row in weights]
+    monkeypatch.setattr(np, "bincount", lambda *terms, **how: calls.append(1) or bincount(*terms, **how))
+    sums = factorization._column_sums([pa.record_batch({"cells": cells})], np.arange(30), basis)
+    means = weights @ basis / (weights.sum(axis=1, keepdims=True) + factorization.ROW_PRIOR)
+    assert sums == pytest.approx(weights.T @ means, abs=1e-12) and len(calls) < 5
+
+
 def test_broadcast_and_sharded_vectors_give_one_model_long_before_it_converges(spark, weights):
     broadcast, sharded = (fitted(spark, weights, max_passes=3, max_broadcast=limit)[0] for limit in (10**6, 0))
     assert sharded == pytest.approx(broadcast, abs=1e-6)
