@@ -86,3 +86,14 @@ def test_kept_columns_come_back_with_lists_from_several_blocks(spark):
     users = vectors.withColumnRenamed("id", "user_id").withColumn("note", F.struct(F.array("user_id").alias("own")))
     lists = top_items(users, vectors.withColumnRenamed("id", "item_id"), 2, items_per_block=3, kept=["note"]).collect()
     assert sorted((row.user_id, row.note.own, row.item_ids) for row in lists) == [(u, [u], [5, 4]) for u in range(6)]
+
+
+def test_many_popular_proposals_are_labelled_without_being_stored(data, stored_columns, monkeypatch):
+    recommender = TwoStage((SegmentPopular(fall_back=False), Popular()), RANKER, depth=6, sample=0.3)
+    without_a_segment = data.with_interactions(data.interactions.where("user_id % 3 > 0"))
+    proposers = hybrid.Proposers.fit(recommender.models, without_a_segment, 6)
+    with monkeypatch.context() as patch:
+        patch.setattr(hybrid, "MAX_STORED_PROPOSALS", 100)
+        examples = _examples(recommender, proposers, data)
+    assert "item_ids" not in stored_columns
+    assert examples and examples == _examples(recommender, proposers, data)
