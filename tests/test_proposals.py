@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -10,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.models import BoostedRanker, Factors, Popular, SegmentPopular, TwoStage, TwoStep, hybrid
+from reelrank.operators.accuracy import with_recall
 from reelrank.operators.ranking import labelled_union
 from reelrank.operators.scoring import top_items
+from reelrank.plans import validation
 from reelrank.sources.literal import literal_table
 from reelrank.sources.scratch import Workspace, materialize
 from reelrank.sources.tables import Dataset
@@ -97,3 +100,13 @@ def test_many_popular_proposals_are_labelled_without_being_stored(data, stored_c
         examples = _examples(recommender, proposers, data)
     assert "item_ids" not in stored_columns
     assert examples and examples == _examples(recommender, proposers, data)
+
+
+def test_coverage_shuffles_no_list_of_candidates(data, capsys):
+    model, users = Factors(factors=3, max_passes=1).fit(data), data.interactions.select("user_id").distinct()
+    recalls = validation._recalls(model, users, data.interactions, 8)
+    recalls.explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("item_ids" in columns for columns in shuffled)
+    joined = with_recall(model.lists(users, 8), data.interactions).select("recall")
+    assert sorted(recalls.collect()) == sorted(joined.collect())
