@@ -30,6 +30,21 @@ def fitted(spark, weights, **settings):
     return rows @ columns.T, bias, result.passes
 
 
+def test_a_pass_shuffles_a_matrix_per_core_and_not_per_file(spark, weights, monkeypatch):
+    session, matrices, sum_pieces = spark.newSession(), [], factorization.sum_pieces
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+
+    def count_and_sum(partials, shape):
+        matrices.append(partials.count())
+        return sum_pieces(partials, shape)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(factorization, "CELLS_PER_TASK", weights.size // 6)
+    monkeypatch.setattr(factorization, "sum_pieces", count_and_sum)
+    fitted(session, weights, max_passes=1)
+    assert matrices == [2]
+
+
 def test_factorization_runs_until_it_has_the_leading_singular_vectors(spark, weights):
     scores, bias, passes = fitted(spark, weights, tolerance=1e-12)
     row_totals = weights.sum(axis=1, keepdims=True) + factorization.ROW_PRIOR
