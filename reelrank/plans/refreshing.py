@@ -53,6 +53,6 @@ def refresh_gain(recommender: RankingFactors, data: Dataset, days: int, n: int)
 
     seen = membership("user_id", asked=log.where(tested), active=log.where(lacking & ~tested))
     users = materialize(seen.where("asked").drop("asked"))
-    lists = labelled_union("model", {name: model.lists(users, n) for name, model in models.items()})
+    lists = labelled_union("model", {name: model.lists(users, n).drop("scores") for name, model in models.items()})
     scored = with_average_precision(lists, log.where(tested), ["model"]).join(users, "user_id")
     return scored.groupBy("model", "active").agg(F.count("*").alias("n_users"), F.avg("ap").alias(f"map{n}"))

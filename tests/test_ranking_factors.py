@@ -155,6 +155,19 @@ def test_shards_stay_in_place_between_turns_and_learn_what_routed_ones_do(spark,
     assert learned() == in_place and len(moves) == 2 + 4
 
 
+@pytest.mark.parametrize("most_shared", [sharding.MAX_SHARED_NUMBERS, 0], ids=["in place", "routed"])
+def test_users_get_their_vectors_under_their_labels(spark, monkeypatch, most_shared):
+    monkeypatch.setattr(sharding, "MAX_SHARED_NUMBERS", most_shared)
+    viewers, items = (literal_table(spark, side.items(), "key bigint, parts array<bigint>") for side in (USERS, ITEMS))
+    watches = literal_table(spark, [(*pair, w) for pair, w in WATCHES.items()], "user long, item long, weight double")
+    with Workspace(spark) as workspace:
+        settings = RankingLoss(epochs=1), WIDTH, SEED, workspace
+        keyed = dict(learn_vectors(watches, viewers, items, *settings).collect())
+        rows = learn_vectors(watches, viewers.selectExpr("*", "string(key) AS label"), items, *settings).collect()
+    assert {row.label: row.vector for row in rows if row.own} == {str(user): keyed.get(user) for user in USERS}
+    assert {row.key: row.vector for row in rows if not row.own} == {key: keyed[key] for key in keyed.keys() - USERS}
+
+
 FEATURED = RankingFactors(
     factors=3,
     weighted=True,
