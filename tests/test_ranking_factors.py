@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,21 @@ def test_runs_of_any_length_are_added_up_side_by_side(lengths):
     assert run_sums(matrix, rows, bounds[:-1], np.array(lengths)).tolist() == expected
 
 
+@pytest.mark.parametrize("sizes", [[1, 3, 8, 2], [2, 12, 1, 9]])
+def test_members_with_few_parts_are_summed_from_a_table_to_the_same_bits(monkeypatch, sizes):
+    random, sizes, sorted_out = np.random.default_rng(0), np.array(sizes), []
+    nothing = pa.schema({"key": pa.int64(), "vector": pa.binary(), "own": pa.bool_()}).empty_table()
+    parameters = sharding.Parameters(np.arange(30), nothing, WIDTH, SEED)
+    rows, members, starts = random.integers(30, size=sizes.sum()), random.integers(4, size=50), offsets_of(sizes)
+    monkeypatch.setattr(ranking_loss, "run_sums", lambda *terms: sorted_out.extend(terms[3]) or run_sums(*terms))
+    sums = ranking_loss.Sums(rows, sizes, parameters)
+    assert np.array_equal(sums.vectors(members), np.add.reduceat(parameters.values[rows], starts[:-1])[members])
+    assert min(sorted_out, default=9) > 8
+    parts, gradients = sums.spread(members, members[:, None])
+    expected = [(row, member) for member in members for row in rows[starts[member] : starts[member + 1]]]
+    assert list(zip(parts, gradients[:, 0], strict=True)) == expected
+
+
 def test_a_turn_moves_one_row_of_watches_per_shard(spark, monkeypatch):
     monkeypatch.setattr(ranking_loss, "descend_in_shards", lambda rows, *_, **__: rows.select("shard", "stratum"))
     members = [literal_table(spark, side.items(), "key bigint, parts array<bigint>") for side in (USERS, ITEMS)]
