@@ -31,3 +31,16 @@ def test_rows_are_reduced_for_a_table_that_is_too_long_to_broadcast(spark, monke
     assert kept >= set(range(0, 10_000, 20)) and len(kept) < 1000
     assert {row.id for row in joins.split_by_keys(rows, table, "id")[1].collect()} == set(range(10_000)) - kept
     assert joins.reduced_for_join(rows, table.selectExpr("int(id) AS id"), "id").count() == 10_000
+
+
+@pytest.mark.parametrize(("kind", "size"), [("bigint", 2000), ("string", 2000), ("bigint", 0)])
+def test_watched_sets_are_gathered_without_shuffling_the_rows_of_the_log(spark, monkeypatch, capsys, kind, size):
+    monkeypatch.setattr(parcels, "ROWS_AT_ONCE", 500)
+    user = f"cast(nullif(id % 97, 0) AS {kind}) AS user_id"
+    log = spark.range(0, size, 1, 2).selectExpr(user, "if(id % 97 = 5, NULL, nullif(id % 31, 0) % 9) AS item_id")
+    found, plain = parcels.watched_sets(log), log.groupBy("user_id").agg(F.collect_set("item_id"))
+    expected = Counter((user, *sorted(items)) for user, items in plain.collect())
+    assert Counter((user, *sorted(items)) for user, items in found.collect()) == expected
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert not size or plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")
