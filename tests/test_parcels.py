@@ -44,3 +44,12 @@ def test_watched_sets_are_gathered_without_shuffling_the_rows_of_the_log(spark,
     found.explain()
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert not size or plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")
+
+
+def test_the_parcels_of_a_whole_log_are_shuffled_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(parcels, "ROWS_AT_ONCE", 200)
+    found = parcels.pair_weights(spark.range(0, 2000, 1, 2).selectExpr("id % 97 user_id", "id item_id", "1 weight"))
+    assert len(found.collect()) == 2000
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "CoGroups" not in plan
