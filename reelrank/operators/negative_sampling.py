@@ -8,18 +8,21 @@ output vector under the complement of that.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from reelrank.operators.matrices import flat, offsets_of, run_starts, to_matrix
+from reelrank.operators.matrices import flat, offsets_of, run_starts, sums_by_row, to_matrix
 from reelrank.operators.sharding import Parameters
 
 # Tokens are drawn in proportion to this power of their counts.
 NOISE_POWER = 0.75
 
 _PLACES_AT_ONCE = 2048
+# A power of two, so that a fraction's cell is found without rounding.
+_GRID_CELLS = 2**17
 
 
 def contexts(places: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,8 +55,23 @@ class Noise:
 
 
 def _draw(weights: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+    """The tokens that lie at these ``fractions`` of the summed ``weights``.
+
+    Most are looked up by their cell of an even grid, and only those in a cell with several tokens are searched for.
+    """
     bounds = weights.cumsum()
-    return bounds[:-1].searchsorted(fractions * bounds[-1], "right")
+    edges = bounds[:-1].searchsorted(np.arange(_GRID_CELLS + 1) / _GRID_CELLS * bounds[-1], "right")
+    drawn = np.where(edges[:-1] == edges[1:], edges[:-1], -1).take((fractions * _GRID_CELLS).astype(np.intp))
+    unsure = np.flatnonzero(drawn < 0)
+    drawn.put(unsure, bounds[:-1].searchsorted(fractions.take(unsure) * bounds[-1], "right"))
+    return drawn
+
+
+@lru_cache
+def _sources(places: int, inputs: int, outputs: int) -> np.ndarray:
+    """Which term of a batch is the gradient of each of its places' inputs, and then of each of their outputs."""
+    of_inputs = np.arange(places)[:, None] + places * (np.arange(inputs) > 0)
+    return np.concatenate([of_inputs.ravel(), 2 * places + np.arange(places * outputs)])
 
 
 @dataclass(frozen=True)
@@ -80,26 +98,46 @@ class NegativeSampling:
         documents, (tokens, lengths) = pieces["key"].to_numpy(), flat(pieces["tokens"])
         known, token, counts = np.unique(tokens, return_inverse=True, return_counts=True)
         parameters = Parameters(np.concatenate([documents, known, ~known]), sent, size, seed)
-        document_rows, context_rows = np.repeat(parameters.rows(documents), lengths), parameters.rows(tokens)
-        output_rows, offsets, values = parameters.rows(~known), offsets_of(lengths), parameters.values
+        inputs, shares = self._inputs(parameters, documents, tokens, lengths)
+        output_rows, noise = parameters.rows(~known).astype(np.int32), counts**NOISE_POWER
         random = np.random.default_rng([seed, *stream])
         for _ in range(passes):
-            drawn = _draw(counts**NOISE_POWER, random.random((len(tokens), self.negatives)))
+            drawn = _draw(noise, random.random((len(tokens), self.negatives)))
+            outputs = output_rows.take(np.column_stack([token, drawn]))
             order = random.permutation(len(tokens))
             for places in np.split(order, range(self.batch_size, len(order), self.batch_size)):
-                around, shares = contexts(places, offsets, self.window)
-                inputs = np.column_stack([document_rows[places], context_rows[around]])
-                shares = np.column_stack([np.ones(len(places), np.float32), shares])
-                outputs = output_rows[np.column_stack([token[places], drawn[places]])]
-                hidden = np.einsum("pi,pid->pd", shares, values.take(inputs, axis=0))
-                of_hidden, errors = gradients(hidden, values.take(outputs, axis=0), outputs)
-                used = np.nonzero(shares)
-                of_inputs = shares[used][:, None] * of_hidden.take(used[0], axis=0)
-                of_outputs = (errors[:, :, None] * hidden[:, None]).reshape(-1, size)
-                rows = np.concatenate([inputs[used], outputs.ravel()])
-                parameters.step(rows, np.vstack([of_inputs, of_outputs]), self.learning_rate, self.penalty)
+                self._step(parameters, *(table.take(places, axis=0) for table in (inputs, shares, outputs)))
         return parameters
 
+    def _inputs(
+        self, parameters: Parameters, documents: np.ndarray, tokens: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each place the rows of its document and context, padded at a piece's ends, and the context's share."""
+        padding, offsets, context_rows = len(parameters.keys), offsets_of(lengths), parameters.rows(tokens)
+        inputs, share = np.empty((len(tokens), 1 + 2 * self.window), np.int32), np.empty(len(tokens), np.float32)
+        inputs[:, 0] = np.repeat(parameters.rows(documents), lengths)
+        for places in np.split(np.arange(len(tokens)), range(_PLACES_AT_ONCE, len(tokens), _PLACES_AT_ONCE)):
+            around, shares = contexts(places, offsets, self.window)
+            inputs[places, 1:] = np.where(shares > 0, context_rows[around], padding)
+            share[places] = shares.max(axis=1, initial=0)
+        return inputs, share
+
+    def _step(self, parameters: Parameters, inputs: np.ndarray, share: np.ndarray, outputs: np.ndarray) -> None:
+        """One step for a batch of places. All of a place's context has the same gradient, which is formed once."""
+        count, size = len(inputs), parameters.values.shape[1]
+        shares = np.ones(inputs.shape, np.float32)
+        shares[:, 1:] = share[:, None]
+        hidden = np.einsum("pi,pid->pd", shares, parameters.padded.take(inputs, axis=0))
+        of_hidden, errors = gradients(hidden, parameters.values.take(outputs, axis=0), outputs)
+        terms = np.empty((2 * count + outputs.size, size), np.float32)
+        terms[:count] = of_hidden
+        np.einsum("p,pd->pd", share, of_hidden, out=terms[count : 2 * count])
+        np.einsum("pt,pd->ptd", errors, hidden, out=terms[2 * count :].reshape(*outputs.shape, size))
+        rows, sources = np.concatenate([inputs.ravel(), outputs.ravel()]), _sources(*inputs.shape, outputs.shape[1])
+        used = np.flatnonzero(rows < len(parameters.keys))
+        moved, totals, uses = sums_by_row(rows.take(used), terms, sources.take(used))
+        parameters.step(moved, totals, self.learning_rate, self.penalty, uses)
+
     def infer(self, pieces: pa.ChunkedArray, model: pa.Table, noise: Noise, passes: int, seed: int) -> np.ndarray:
         """A vector for each piece of tokens, by one step per pass; ``model`` has their ``context`` and ``output``.
 
@@ -121,10 +159,12 @@ class NegativeSampling:
             places = np.arange(len(own)) - np.repeat(offsets[:-1], sizes)
             vectors = np.zeros((len(sizes), nearby.shape[1]), np.float32)
             squares = np.ones_like(vectors)
+            outputs = np.repeat(own[:, None] + len(noise.tokens), 1 + self.negatives, axis=1)
             for number in range(passes):
-                outputs = np.column_stack([own + len(noise.tokens), drawn[places, number]])
-                hidden = nearby + np.repeat(vectors, sizes, axis=0)
-                of_hidden, _ = gradients(hidden, output_vectors.take(outputs, axis=0), names[outputs])
+                outputs[:, 1:] = drawn[:, number].take(places, axis=0)
+                hidden = np.repeat(vectors, sizes, axis=0)
+                hidden += nearby
+                of_hidden, _ = gradients(hidden, output_vectors.take(outputs, axis=0), names.take(outputs))
                 total = np.add.reduceat(of_hidden, offsets[:-1]) + self.penalty * sizes[:, None] * vectors
                 squares += total * total
                 vectors -= self.learning_rate * total / np.sqrt(squares)
