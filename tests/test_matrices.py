@@ -7,7 +7,7 @@ import pytest
 from reelrank.operators import factorization, similarity
 from reelrank.operators.scoring import look_up_users, promising_items, top_items
 from reelrank.sources.literal import literal_table
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import Workspace, materialize
 from tests.tables import lists_of, rows_of, table, watch
 
 
@@ -67,6 +67,39 @@ def test_a_pass_visits_its_cells_once_however_many_the_factors(monkeypatch):
     assert sums == pytest.approx(weights.T @ means, abs=1e-12) and len(calls) < 5
 
 
+def test_a_pass_reads_blocks_of_rows_that_spark_never_gathered(spark, weights, monkeypatch, capsys):
+    keys = [None, (None, None), ("a", None), (None, "a"), *((f"u{row % 9}", f"f{row // 9}") for row in range(86))]
+    filled = [(keys[row - 1], column, float(weight)) for (row, column), weight in np.ndenumerate(weights) if weight]
+    cells = spark.createDataFrame(filled, "row struct<id: string, feature: string>, column int, weight double")
+    write, sizes = Workspace._write, []
+
+    def explain_and_write(workspace, rows, options):
+        rows.explain()
+        stored = write(workspace, rows, options)
+        sizes.extend([stored.count()] if "cells" in rows.columns else [])
+        return stored
+
+    def scores(max_broadcast):
+        result = factorization.factorize(cells, 3, max_passes=3, max_broadcast=max_broadcast)
+        rows = [row.factors for row in result.rows.orderBy("row").collect()]
+        return np.array(rows) @ np.array([factors for *_, factors in rows_of(result.columns)]).T
+
+    expected = scores(0)
+    monkeypatch.setattr(Workspace, "_write", explain_and_write)
+    assert scores(10**6) == pytest.approx(expected, abs=1e-6)
+    assert "collect_list" not in capsys.readouterr().out and sizes[0] <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("keys", [[7, None, 3], [[1, 2], [], None], [{"id": 1, "tags": ["a"]}, {"id": 1}, None]])
+def test_blocks_keep_each_row_whole_whatever_its_key(monkeypatch, keys):
+    monkeypatch.setattr(factorization, "CELLS_PER_BLOCK", 3)
+    cells = pa.table({"row": keys * 4, "key": range(12), "weight": np.ones(12)})
+    blocks = factorization._blocks(0, cells, None)
+    rows, packed = ([factorization._opened(block)[0][0].as_py() for block in column] for column in blocks.columns)
+    found = {repr(row): [cell["key"] for cell in own] for row, own in zip(rows, packed, strict=True)}
+    assert found == {repr(row): list(range(first, 12, 3)) for first, row in enumerate(cells["row"][:3].to_pylist())}
+
+
 def test_broadcast_and_sharded_vectors_give_one_model_long_before_it_converges(spark, weights):
     broadcast, sharded = (fitted(spark, weights, max_passes=3, max_broadcast=limit)[0] for limit in (10**6, 0))
     assert sharded == pytest.approx(broadcast, abs=1e-6)
